@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from widescore.errors import CannotFitError
 from widescore.models.recipes import Inputs
 from widescore.operators.features import FeatureTable
-from widescore.operators.moments import MAX_ONE_PASS_WIDTH, fold_moments
+from widescore.operators.moments import fold_moments, is_narrow
 from widescore.operators.scaling import Projection, Scaled
 from widescore.operators.screening import screens_without
 from widescore.operators.splits import ClassSizes, by_label
@@ -53,7 +53,7 @@ def prepare(
 ) -> dict[tuple[Inputs, int | None], TrainingSet]:
     """Learn the inputs for each (preparation, held-out fold). All of them share one pass, and one more to screen."""
     requests = list(dict.fromkeys(requests))
-    pairwise = table.width <= MAX_ONE_PASS_WIDTH and any(inputs.reducer for inputs, _ in requests)
+    pairwise = is_narrow(table) and any(inputs.reducer for inputs, _ in requests)
     per_fold = fold_moments(table, pairwise)
     to_screen = list(dict.fromkeys(held_out for inputs, held_out in requests if inputs.screen is not None))
     screens = dict(zip(to_screen, screens_without(table, to_screen))) if to_screen else {}

@@ -21,8 +21,11 @@ from widescore.operators.features import FeatureTable
 from widescore.session import cached, concurrently, shared_folder
 from widescore.sources.folders import temporary_folder
 
-# MLlib holds the trees that it is growing as objects, so a forest is grown in parts of this size.
-TREES_PER_PART = 50
+# A forest is grown in parts, side by side. A part must be worth its own Spark jobs, and must fit in
+# memory as the objects that MLlib holds while it grows them.
+MIN_PART_NODES = 100_000
+MAX_PART_NODES = 2_000_000
+USUAL_PARTS = 8
 # Every task returns a histogram for every open node, which makes small tasks expensive.
 FOREST_TASK_CELLS = 16_000_000
 BOOSTING_TASK_CELLS = (250_000, 16_000_000)
@@ -74,23 +77,26 @@ def fit_forests(table: FeatureTable, training: TrainingSet, forests: Sequence[Fo
     settings = forests[0]
     n_trees, depth = max(forest.n_trees for forest in forests), max(forest.max_depth for forest in forests)
     tasks = math.ceil(training.n_rows * training.n_inputs / FOREST_TASK_CELLS)
+    nodes = n_trees * min(2 ** (depth + 1), training.n_rows / settings.min_leaf)
+    n_parts = max(math.ceil(nodes / MAX_PART_NODES), min(USUAL_PARTS, math.ceil(nodes / MIN_PART_NODES)))
+    per_part = math.ceil(n_trees / n_parts)
     with _repeatable_vectors(table, training, settings.balanced, tasks) as vectors:
 
         def grow(first_tree: int) -> list[np.ndarray]:
             learner = RandomForestRegressor(
-                numTrees=min(TREES_PER_PART, n_trees - first_tree),
+                numTrees=min(per_part, n_trees - first_tree),
                 maxDepth=depth,
                 minInstancesPerNode=settings.min_leaf,
                 minInfoGain=1e-12,
                 featureSubsetStrategy="sqrt",
                 weightCol="weight",
                 cacheNodeIds=True,
-                checkpointInterval=-1,
+                checkpointInterval=25,
                 seed=int(np.random.SeedSequence([settings.seed, first_tree]).generate_state(1)[0]),
             )
             return node_tables(table.spark, learner.fit(vectors), settings.min_split)
 
-        parts = concurrently(table.spark, grow, range(0, n_trees, TREES_PER_PART), threads)
+        parts = concurrently(table.spark, grow, range(0, n_trees, per_part), threads)
     trees = [tree for part in parts for tree in part]
     return [
         Ensemble(trees[: forest.n_trees], np.full(forest.n_trees, 1 / forest.n_trees), forest.max_depth, boosted=False)

@@ -15,7 +15,6 @@ from widescore.errors import CannotFitError
 from widescore.operators.splits import ClassSizes
 from widescore.plans.matrix import Matrix, summarize
 
-# Up to this width a task can hold a covariance matrix for every fold at once.
 MAX_ONE_PASS_WIDTH = 1024
 STRIP_HEIGHT = 128
 
@@ -72,6 +71,11 @@ class Moments:
         return type(self)(self.count, self.mean[kept], self.low[kept], self.high[kept], self.squares[kept], products)
 
 
+def is_narrow(matrix: Matrix) -> bool:
+    """Whether a task can hold a covariance matrix for every fold at once, so that one pass yields them all."""
+    return matrix.width <= MAX_ONE_PASS_WIDTH
+
+
 def fold_moments(matrix: Matrix, pairwise: bool = False) -> dict[int, Moments]:
     """The moments of each ``fold`` that has rows, in one pass."""
 
@@ -91,7 +95,7 @@ def fold_moments(matrix: Matrix, pairwise: bool = False) -> dict[int, Moments]:
 def moments(matrix: Matrix, pairwise: bool = False) -> Moments:
     """The moments of all rows. Pairwise ones of a wide matrix take a second pass."""
     unsplit = replace(matrix, rows=matrix.rows.withColumn("fold", F.lit(0)))
-    found = fold_moments(unsplit, pairwise and matrix.width <= MAX_ONE_PASS_WIDTH)
+    found = fold_moments(unsplit, pairwise and is_narrow(matrix))
     if not found:
         raise CannotFitError("No training row is usable")
     return with_products(matrix, found[0]) if pairwise else found[0]

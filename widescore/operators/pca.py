@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widescore.functions.arrays import blocks, to_lists, to_matrix
-from widescore.operators.moments import MAX_ONE_PASS_WIDTH, from_strips, product_strips
+from widescore.operators.moments import from_strips, is_narrow, product_strips
 from widescore.operators.scaling import Scaled, scale
 from widescore.operators.splits import SEED
 from widescore.plans.matrix import Matrix, summarize
@@ -127,7 +127,7 @@ def spectrum(matrix: Matrix, standardize: bool = True) -> Spectrum:
     """
     if not matrix.height:
         return Spectrum(np.empty(0))
-    data = scale(matrix, standardize, pairwise=matrix.width <= MAX_ONE_PASS_WIDTH)
+    data = scale(matrix, standardize, pairwise=is_narrow(matrix))
     if data.moments.products is None and data.moments.count < data.width:
         products = _products_of_people(data)
     else:

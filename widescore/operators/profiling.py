@@ -5,7 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widescore.cohort import Cohort
@@ -74,9 +74,8 @@ def missing_cells(cohort: Cohort) -> DataFrame:
     others = [F.when(F.col("ancestry").isNotNull(), 0.0), *([F.col("label")] if cohort.labelled else [])]
     rows = cohort.rows.select(F.concat(F.array(*others), "scores").alias("cells"))
     faulty = rows.select(F.posexplode(F.when(~all_finite("cells", width + len(others)), F.col("cells"))))
-    one_clean_row = cohort.spark.range(len(names)).select(F.col("id").cast("int").alias("pos"), F.lit(0.0).alias("col"))
     counts = (
-        faulty.unionByName(one_clean_row)
+        faulty.unionByName(_positions(cohort.spark, len(names)).withColumn("col", F.lit(0.0)))
         .groupBy("pos")
         .agg(
             F.count_if(F.isnull("col")).alias("n_null"),
@@ -94,9 +93,8 @@ def missing_cells(cohort: Cohort) -> DataFrame:
 def score_totals(cohort: Cohort) -> DataFrame:
     """Control totals of every score over all rows, for checking that a load lost or changed nothing."""
     cells = cohort.rows.select(F.posexplode("scores")).withColumn("is_cell", F.lit(True))
-    every_score = cohort.spark.range(len(cohort.score_names)).select(F.col("id").cast("int").alias("pos"))
     totals = (
-        cells.unionByName(every_score, allowMissingColumns=True)
+        cells.unionByName(_positions(cohort.spark, len(cohort.score_names)), allowMissingColumns=True)
         .groupBy("pos")
         .agg(
             F.count("col").alias("n_values"),
@@ -141,7 +139,8 @@ def distributions(cohort: Cohort, fractions: Mapping[str, float] = QUARTILES) ->
         tasks = task_count(people, height * width)
         matrix = Matrix(people.withColumnRenamed("scores", "features").coalesce(tasks), width, height, tasks)
         quantiles = exact_quantiles(matrix, {"min_value": 0.0, **fractions, "max_value": 1.0})
-        summary = finite_cells(people).groupBy("pos").agg(*count_mean_std("value"))
+        cells = finite_cells(people).unionByName(_positions(cohort.spark, width), allowMissingColumns=True)
+        summary = cells.groupBy("pos").agg(*count_mean_std("value"))
         return checkpointed(_named(summary.join(quantiles, "pos", "left"), cohort.score_names))
 
 
@@ -174,7 +173,7 @@ def exact_quantiles(matrix: Matrix, fractions: Mapping[str, float]) -> DataFrame
             found[name] = pa.array(values.take(ends.searchsorted(ranks, "right"), mode="clip"), mask=elsewhere)
         yield pa.record_batch(found)
 
-    def quantile(number: int):
+    def quantile(number: int) -> Column:
         below, above, weight = (F.max(F.when(F.col("number") == number, F.col(c))) for c in ("below", "above", "weight"))
         return below + weight * (above - below)
 
@@ -187,6 +186,11 @@ def exact_quantiles(matrix: Matrix, fractions: Mapping[str, float]) -> DataFrame
     )
 
 
+def _positions(spark: SparkSession, count: int) -> DataFrame:
+    """A row for each ``pos``. Added to the cells before grouping, it keeps a column without any in the result."""
+    return spark.range(count, numPartitions=1).select(F.col("id").cast("int").alias("pos"))
+
+
 def _named(per_score: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace the position of a score, which is cheaper to shuffle, with its name."""
     return per_score.select(name_at(names, "pos").alias("feature"), "*").drop("pos")

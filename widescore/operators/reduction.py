@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widescore.operators.features import FeatureTable
-from widescore.operators.moments import MAX_ONE_PASS_WIDTH
+from widescore.operators.moments import is_narrow
 from widescore.operators.scaling import Projection, Scaled, scale
 from widescore.session import checkpointed, small_frame
 
@@ -21,7 +21,7 @@ class Reducer(Protocol):
 
 def learn_components(table: FeatureTable, reducer: Reducer) -> Projection:
     """Standardize the features of all rows and fit ``reducer`` on them."""
-    data = scale(table, pairwise=table.width <= MAX_ONE_PASS_WIDTH)
+    data = scale(table, pairwise=is_narrow(table))
     return data.scaler.rotated(reducer.rotation(data))
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from widescore.functions.arrays import blocks, to_matrix
 
+# Once all cores are busy, tasks are made to read at least this many times what they return.
+MIN_REDUCTION = 16
 MERGE_FAN_IN = 32
 MAX_COLLECTED_BYTES = 64 << 20
 PARTIAL_SCHEMA = "key long, slot long, summary binary"
@@ -68,8 +70,9 @@ def summarize[S](
         merged = reduce(merge, (pickle.loads(summary.as_py()) for summary in group["summary"]))
         return pa.table(_partial(group["key"][0].as_py(), group["slot"][0].as_py(), merged))
 
-    partials = matrix.rows.select("features", *extras).mapInArrow(summarize_task, PARTIAL_SCHEMA)
-    copies = matrix.partitions
+    worthwhile = matrix.height * width // (MIN_REDUCTION * max(1, numbers))
+    copies = min(matrix.partitions, max(worthwhile, matrix.spark.sparkContext.defaultParallelism))
+    partials = matrix.rows.select("features", *extras).coalesce(copies).mapInArrow(summarize_task, PARTIAL_SCHEMA)
     while copies > MERGE_FAN_IN or (copies > 1 and copies * numbers * 8 > MAX_COLLECTED_BYTES):
         copies = math.ceil(copies / MERGE_FAN_IN)
         regrouped = partials.withColumn("slot", F.col("slot") % copies).groupBy("key", "slot")

@@ -15,11 +15,17 @@ from widescore.functions.columns import constant_list
 from widescore.operators.validation import OK, is_ok
 from widescore.plans.segments import total_before
 from widescore.sources.csv_fields import DECIMAL, INTEGER, as_integer, present, split_fields
+from widescore.sources.folders import holds_csv
 
 # A long file is joined to its header in stretches of this many lines, so that no task gets all of it.
 LINES_PER_STRETCH = 4096
 
 
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The table of lines at ``path``, which holds either that table as Parquet or the CSV files themselves."""
+    return read_lines(spark, path) if holds_csv(spark, path) else spark.read.parquet(path)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder as a table of lines, numbered from 1 in each file.
 

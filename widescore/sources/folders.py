@@ -105,6 +105,12 @@ def list_folder(spark: SparkSession, path: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is CSV, going by the name of its first visible file, or by its own if it is no folder."""
+    visible = (name for name in list_folder(spark, path) if not name.startswith(("_", ".")))
+    return ".csv" in next(visible, path.rstrip("/").rpartition("/")[2]).lower()
+
+
 def _number(name: str) -> int:
     return int(name[1:].partition("-")[0])
 

@@ -8,7 +8,7 @@ from widescore.cohort import DEFAULT_ROLES, NAMES_METADATA, Cohort, Roles, numbe
 from widescore.errors import MissingColumnError
 from widescore.functions.columns import all_finite, quoted
 from widescore.sources.csv_fields import as_integer, present
-from widescore.sources.folders import VersionedFolder, list_folder
+from widescore.sources.folders import VersionedFolder, holds_csv
 
 UNREADABLE_LINE = "_unreadable_line"
 
@@ -19,7 +19,7 @@ def read_cohort(spark: SparkSession, path: str, roles: Roles = DEFAULT_ROLES) ->
     A Parquet table may have a column per score or one ``scores`` list. Unless the list carries
     its names, they are numbered up to its most common length.
     """
-    if _holds_csv(spark, path):
+    if holds_csv(spark, path):
         return read_csv_cohort(spark, path, roles)
     frame = spark.read.parquet(*(VersionedFolder(spark, path).current() or [path]))
     if "scores" not in frame.columns or not isinstance(frame.schema["scores"].dataType, ArrayType):
@@ -67,7 +67,7 @@ def read_csv_cohort(
         F.col("id").alias(roles.id),
         F.col("ancestry").alias(roles.ancestry),
         *([F.col("label").alias(roles.label)] if labelled else []),
-        (_scores_or_error(len(names)) if strict else F.col("scores")).alias("scores"),
+        _final_scores(len(names), strict).alias("scores"),
     )
     return Cohort.from_lists(columns, names, roles)
 
@@ -88,21 +88,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def _scores_or_error(n_scores: int) -> Column:
+def _final_scores(n_scores: int, strict: bool) -> Column:
+    """The scores with NaN as missing. Only the few lines that are not all numbers are gone through cell by cell."""
+
     def lost(field: Column, value: Column) -> Column:
         return value.isNull() & present(field).isNotNull()
 
-    any_score_lost = F.array_contains(F.zip_with("score_fields", "scores", lost), True)
+    complete = all_finite("scores", n_scores)
+    scores = F.when(complete, F.col("scores")).otherwise(F.transform("scores", lambda x: F.nanvl(x, F.lit(None))))
+    if not strict:
+        return scores
     unreadable = (
         ~F.col("fits_header")
         | F.col("id").isNull()
         | lost(F.col("label_field"), F.col("label"))
-        | (~all_finite("scores", n_scores) & any_score_lost)
+        | (~complete & F.array_contains(F.zip_with("score_fields", "scores", lost), True))
     )
     complaint = F.format_string("The CSV line with id '%s' does not fit its header", "id_field")
-    return F.when(unreadable, F.raise_error(complaint)).otherwise(F.col("scores"))
-
-
-def _holds_csv(spark: SparkSession, path: str) -> bool:
-    visible = (name for name in list_folder(spark, path) if not name.startswith(("_", ".")))
-    return ".csv" in next(visible, path.rstrip("/").rpartition("/")[2]).lower()
+    return F.when(unreadable, F.raise_error(complaint)).otherwise(scores)

@@ -1,7 +1,9 @@
 """Reading Parquet feeds as streams, and running the queries over them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -39,6 +41,19 @@ def cohort_feed(
     return Cohort.from_columns(_feed(spark, path, schema, files_per_batch), roles)
 
 
+def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Let each ``key`` through once, however late or often it comes again.
+
+    Streaming deduplication shuffles every copy to its key's task, so tasks first drop the copies that they can see.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Start a query whose offsets and state are kept with its output."""
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -13,7 +13,7 @@ from widescore.functions.columns import all_finite, constant_list, count_mean_st
 from widescore.operators.profiling import finite_cells
 from widescore.operators.screening import AUC_TOLERANCE, SCORING_THRESHOLD, is_selected
 from widescore.operators.validation import OK, training_status
-from widescore.streaming.feeds import keep_current
+from widescore.streaming.feeds import drop_repeats, keep_current
 
 DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
@@ -37,9 +37,9 @@ def start_daily_audit(
         "n_late": received - sampled > DAY_MICROS,
     }
     day = F.date_from_unix_date(((instant - F.pmod(instant, F.lit(DAY_MICROS))) / DAY_MICROS).cast("int"))
+    judged = arrivals.select("arrival_id", day.alias("sample_day"), *(faults[name].alias(name) for name in faults))
     daily = (
-        arrivals.select("arrival_id", day.alias("sample_day"), *(fault.alias(name) for name, fault in faults.items()))
-        .dropDuplicates(["arrival_id"])
+        drop_repeats(judged, "arrival_id")
         .groupBy("sample_day")
         .agg(F.count("*").alias("n_arrivals"), *(F.count_if(name).alias(name) for name in faults))
     )
@@ -56,7 +56,7 @@ def start_drift_watch(
 
     whole = arrivals.where(F.array_size("scores") == len(score_names)).select("arrival_id", "scores")
     running = (
-        finite_cells(whole.dropDuplicates(["arrival_id"]))
+        finite_cells(drop_repeats(whole, "arrival_id"))
         .dropna(subset="value")
         .groupBy("pos")
         .agg(*count_mean_std("value"))
@@ -81,9 +81,8 @@ def start_running_screen(
     n_quantiles = round(2.5 / tolerance)
     midpoints = constant_list((np.arange(n_quantiles) + 0.5) / n_quantiles, "double")
     summaries = (
-        people.rows.where(training_status(people) == OK)
-        .select("id", "label", "scores")
-        .dropDuplicates(["id"])
+        drop_repeats(people.rows, "id")
+        .where(training_status(people) == OK)
         .select("label", F.posexplode("scores"))
         .groupBy((2 * F.col("pos") + F.col("label")).alias("stratum"))
         .agg(F.count("*").alias("n"), F.percentile_approx("col", midpoints, round(5 / tolerance)).alias("quantiles"))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from widescore.cohort import COHORT_SCORES
+from widescore.cohort import COHORT_SCORES, DEFAULT_ROLES, Roles
 from widescore.functions.columns import checked_probability
 from widescore.jobs.merge import recency
 from widescore.models.stored_terms import MODEL_IN_SERVICE, model_probability, unscorable_reason
 from widescore.sources.folders import VersionedFolder
-from widescore.streaming.feeds import start
+from widescore.streaming.feeds import drop_repeats, start
 
 OUTCOME_SCHEMA = "arrival_id bigint, id bigint, sampled_at timestamp, probability double, reason string, status string"
 RISK_SCHEMA = "id bigint, arrival_id bigint, sampled_at timestamp, probability double"
@@ -19,13 +19,18 @@ MAX_UNMERGED_BATCHES = 16
 
 
 def score_arrivals(
-    arrivals: DataFrame, terms: DataFrame, model_name: str = MODEL_IN_SERVICE, score_names: Sequence[str] = COHORT_SCORES
+    arrivals: DataFrame,
+    terms: DataFrame,
+    model_name: str = MODEL_IN_SERVICE,
+    score_names: Sequence[str] = COHORT_SCORES,
+    roles: Roles = DEFAULT_ROLES,
 ) -> DataFrame:
     """Each arrival as 'scored' with a checked probability, or as 'rejected' with a reason (``OUTCOME_SCHEMA``)."""
     whole = F.array_size("scores").eqNullSafe(len(score_names))
     probability = F.col("probability")
     reason = F.when(~whole, "wrong_number_of_scores").otherwise(unscorable_reason())
-    return arrivals.withColumn("probability", F.when(whole, model_probability(terms, score_names, model_name))).select(
+    risk = F.when(whole, model_probability(terms, score_names, model_name, roles))
+    return arrivals.withColumn("probability", risk).select(
         "arrival_id",
         "id",
         "sampled_at",
@@ -41,7 +46,7 @@ def start_recording(outcomes: DataFrame, output: str, every: str | None = None)
     The predictions are the partition ``status=scored`` of ``output`` and the quarantine is
     ``status=rejected``, so the file sink commits both together.
     """
-    writer = outcomes.dropDuplicates(["arrival_id"]).writeStream.format("parquet").partitionBy("status")
+    writer = drop_repeats(outcomes, "arrival_id").writeStream.format("parquet").partitionBy("status")
     return start(outcomes.sparkSession, writer.option("path", output), output, every)
 
 
@@ -70,8 +75,7 @@ def start_latest_risk(outcomes: DataFrame, output: str, every: str | None = None
 
 def current_risks(spark: SparkSession, output: str) -> DataFrame:
     """The table that ``start_latest_risk`` keeps, with one row per person."""
-    folder = VersionedFolder(spark, output)
-    return _latest(folder.read(RISK_SCHEMA))
+    return _latest(VersionedFolder(spark, output).read(RISK_SCHEMA))
 
 
 def _latest(scored: DataFrame) -> DataFrame:
