@@ -16,7 +16,7 @@ HEADER = "b,id,predicted_ancestry,a.x,breast_cancer\n"
 
 def test_csv_values_and_their_missing_forms(spark, tmp_path):
     (tmp_path / "people.csv").write_text(HEADER + '1e-3,4000000000,"x, ""y""\nz",-0.1,1\nN/A,2,NA,"",null\nNaN,3, EUR,7,0\n')
-    cohort = load_csv(spark, f"{tmp_path}/people.csv", f"{tmp_path}/table", multiline=True)
+    cohort = load_csv(spark, f"{tmp_path}/people.csv", f"{tmp_path}/table")
     assert cohort.score_names == ("a.x", "b")
     assert cohort.rows.dtypes == [("id", "bigint"), ("ancestry", "string"), ("label", "int"), ("scores", "array<double>")]
     assert sorted(cohort.rows.collect()) == [

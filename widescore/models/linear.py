@@ -2,7 +2,7 @@
 
 A search over seven strengths and five folds is 35 fits and a refit. One after another, each would
 read the table dozens of times. Here a single pass returns the loss, gradient and curvature of every
-unfinished fit, and Newton's method needs about six such passes for all of them together.
+unfinished fit, and Newton's method needs three to six such passes for all of them together.
 
 The curvature grows with the square of the inputs, so very wide models use MLlib's L-BFGS instead.
 """
@@ -26,7 +26,7 @@ MAX_NUMBERS_PER_PASS = 8_000_000
 # The fit is done once a step promises to lower the mean loss by less than this. Convergence is
 # quadratic, so that last step leaves an error of about the square of it.
 NEWTON_TOLERANCE = 1e-10
-LBFGS_TOLERANCE = 1e-7
+LBFGS_TOLERANCE = 1e-6
 # Few enough cells for the processor's cache to hold them while every fit takes its turn.
 SLICE_CELLS = 100_000
 
@@ -74,8 +74,9 @@ class _Newton:
         self.penalties = np.append(np.full(training.n_inputs, classifier.penalty(training.n_rows)), 0.0)
         self.steps_left = classifier.max_iterations
         controls, cases = self.weights * training.classes
-        self.point = self.best_point = np.append(np.zeros(training.n_inputs), np.log(cases / controls))
-        self.best_value = np.inf
+        self.best_point = np.append(np.zeros(training.n_inputs), np.log(cases / controls))
+        self.best_value = -cases * np.log(cases) - controls * np.log(controls)
+        self.point = self.best_point + _discriminant(training, classifier.penalty(training.n_rows) / (cases * controls))
         self.done = False
 
     def advance(self, derivatives: np.ndarray) -> None:
@@ -101,17 +102,30 @@ class _Newton:
         return Hyperplane(self.point[:-1], float(self.point[-1]))
 
 
+def _discriminant(training: TrainingSet, ridge: float) -> np.ndarray:
+    """The log-odds if both classes were normal with one covariance: a start that costs no pass and saves two or three."""
+    if training.covariance is None:
+        return np.zeros(training.n_inputs + 1)
+    among_inputs, with_label = training.covariance[:-1, :-1], training.covariance[:-1, -1]
+    gap = with_label / training.covariance[-1, -1]
+    within_classes = among_inputs - np.outer(gap, with_label)
+    coefficients = np.linalg.solve(within_classes + np.diag(ridge + 1e-4 * among_inputs.diagonal()), gap)
+    midpoint = gap * (0.5 - training.classes.cases / training.n_rows)
+    return np.append(coefficients, -midpoint @ coefficients)
+
+
 def _take_step(table: FeatureTable, searches: Sequence[_Newton]) -> None:
-    by_training: dict[TrainingSet, list] = {}
+    by_training: dict[tuple[int | None, Projection], list] = {}
     for number, search in enumerate(searches):
-        by_training.setdefault(search.training, []).append((number, search.point, search.weights))
+        rows = (search.training.held_out, search.training.projection)
+        by_training.setdefault(rows, []).append((number, search.point, search.weights))
 
     def derivatives(features: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        for training, trials in by_training.items():
-            fitted = np.flatnonzero(folds != training.held_out)
+        for (held_out, projection), trials in by_training.items():
+            fitted = np.flatnonzero(folds != held_out)
             height = max(1024, SLICE_CELLS // features.shape[1])
             for rows in np.split(fitted, range(height, len(fitted), height)):
-                inputs = np.column_stack([training.projection(features[rows]), np.ones(len(rows))])
+                inputs = np.column_stack([projection(features[rows]), np.ones(len(rows))])
                 outcomes = labels[rows]
                 for number, point, weights in trials:
                     yield number, _derivatives(inputs, outcomes, weights[outcomes], point)

@@ -72,6 +72,7 @@ class Boosting:
     row_fraction: float = 0.8
     feature_fraction: float = 0.8
     min_leaf: int = 20
+    max_leaves: int = 31
     balanced: bool = False
     seed: int = SEED
 

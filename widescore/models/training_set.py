@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,15 @@ from widescore.operators.splits import ClassSizes, by_label
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """The rows outside fold ``held_out``, or all rows if that is None, as seen through ``projection``."""
+    """The rows outside fold ``held_out``, or all rows if that is None, as seen through ``projection``.
+
+    ``covariance`` is that of the inputs followed by the label, unless the table is too wide to have it at hand.
+    """
 
     held_out: int | None
     classes: ClassSizes
     projection: Projection
+    covariance: np.ndarray | None
 
     @property
     def n_rows(self) -> int:
@@ -53,8 +58,7 @@ def prepare(
 ) -> dict[tuple[Inputs, int | None], TrainingSet]:
     """Learn the inputs for each (preparation, held-out fold). All of them share one pass, and one more to screen."""
     requests = list(dict.fromkeys(requests))
-    pairwise = is_narrow(table) and any(inputs.reducer for inputs, _ in requests)
-    per_fold = fold_moments(table, pairwise)
+    per_fold = fold_moments(table, pairwise=is_narrow(table))
     to_screen = list(dict.fromkeys(held_out for inputs, held_out in requests if inputs.screen is not None))
     screens = dict(zip(to_screen, screens_without(table, to_screen))) if to_screen else {}
 
@@ -71,6 +75,15 @@ def prepare(
             raise CannotFitError(f"No feature is kept by {inputs}")
         data = Scaled.from_moments(table.outside(held_out), known, table.space.positions(names), inputs.standardize)
         projection = data.scaler.rotated(inputs.reducer.rotation(data)) if inputs.reducer else data.scaler
-        return TrainingSet(held_out, known.classes, projection)
+        covariance = _rotated(data.covariance(), projection.rotation) if is_narrow(table) else None
+        return TrainingSet(held_out, known.classes, projection, covariance)
 
     return {request: training_set(*request) for request in requests}
+
+
+def _rotated(covariance: np.ndarray, rotation: np.ndarray | None) -> np.ndarray:
+    if rotation is None:
+        return covariance
+    with_label = np.pad(rotation, (0, 1))
+    with_label[-1, -1] = 1.0
+    return with_label.T @ covariance @ with_label

@@ -105,7 +105,11 @@ def fit_forests(table: FeatureTable, training: TrainingSet, forests: Sequence[Fo
 
 
 def fit_boosting(table: FeatureTable, training: TrainingSet, boosting: Boosting) -> Ensemble:
-    """Fit boosted trees. MLlib cuts the lineage of the running predictions in the shared checkpoint folder."""
+    """Fit boosted trees.
+
+    MLlib has no limit on the number of leaves, so ``max_leaves`` is kept by requiring each to hold its
+    share of the rows. It cuts the lineage of the running predictions in the shared checkpoint folder.
+    """
     shared_folder(table.spark)
     learner = GBTClassifier(
         maxIter=boosting.n_trees,
@@ -114,6 +118,7 @@ def fit_boosting(table: FeatureTable, training: TrainingSet, boosting: Boosting)
         subsamplingRate=boosting.row_fraction,
         featureSubsetStrategy=str(float(boosting.feature_fraction)),
         minInstancesPerNode=boosting.min_leaf,
+        minWeightFractionPerNode=min(boosting.row_fraction / boosting.max_leaves, 0.49),
         weightCol="weight",
         seed=boosting.seed,
     )

@@ -8,13 +8,12 @@ is a whole number, so the result does not depend on how the rows were partitione
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widescore.plans.matrix import Matrix
 from widescore.plans.segments import SEGMENT, segmented, total_before
-from widescore.plans.value_ranges import RANGE_KEYS, boundaries, range_count, sorted_runs, tally
+from widescore.plans.value_ranges import boundaries, map_ranges, range_count, sorted_runs, tally
 
 # Pair counts pass 64 bits at a few billion rows.
 PAIR_COUNT = "decimal(38, 0)"
@@ -51,23 +50,15 @@ def subset_aucs(matrix: Matrix, group: Column, subsets: np.ndarray) -> np.ndarra
     n_strata = 2 * subsets.shape[1]
     members = [np.flatnonzero(subset) for subset in subsets]
 
-    def count_pairs(key: tuple[pa.Scalar, ...], runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, counts = tally(runs, n_strata)
-        totals = [_pairs(counts[:, 2 * groups + 1].sum(1), counts[:, 2 * groups].sum(1)) for groups in members]
-        n_cases, n_controls, half_wins = zip(*totals)
-        yield pa.record_batch(
-            {
-                **{name: pa.repeat(value, len(members)) for name, value in zip(RANGE_KEYS, key)},
-                "subset": np.arange(len(members)),
-                "n_cases": pa.array(n_cases, pa.int64()),
-                "n_controls": pa.array(n_controls, pa.int64()),
-                "half_wins": pa.array(half_wins, pa.decimal128(38)),
-            }
-        )
+    def count_pairs(place: dict, pieces: Iterator[np.ndarray]) -> Iterator[tuple]:
+        _, counts = tally(pieces, n_strata)
+        for subset, groups in enumerate(members):
+            cases, controls = counts[:, 2 * groups + 1].sum(axis=1), counts[:, 2 * groups].sum(axis=1)
+            yield place["feature_idx"], place["value_range"], subset, *_pairs(cases, controls)
 
     runs = sorted_runs(matrix, boundaries(matrix, range_count(matrix, n_strata)), 2 * group + F.col("label"))
     schema = f"feature_idx int, value_range int, subset long, n_cases long, n_controls long, half_wins {PAIR_COUNT}"
-    stretches = runs.groupBy(*RANGE_KEYS).applyInArrow(count_pairs, schema)
+    stretches = map_ranges(runs, count_pairs, schema)
     result = _finish(stretches, ["subset", "feature_idx"], "value_range").toArrow()
     aucs = np.full((len(subsets), matrix.width), np.nan)
     aucs[result["subset"].to_numpy(), result["feature_idx"].to_numpy()] = result["auc"].to_numpy()

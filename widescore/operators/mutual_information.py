@@ -13,8 +13,7 @@ each class, whose neighbourhoods may reach into other ranges. Their radii follow
 of all ranges, and they are then sent as *probes* to be counted in each range they may reach.
 """
 
-from collections.abc import Mapping
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +24,8 @@ from widescore.functions.special import digamma
 from widescore.operators.features import FeatureTable
 from widescore.operators.splits import SEED
 from widescore.plans.matrix import Matrix
-from widescore.plans.value_ranges import RANGE_KEYS, SortKey, boundaries, range_count, sorted_runs
-from widescore.session import cached, small_frame
+from widescore.plans.value_ranges import RANGE_KEYS, SortKey, boundaries, map_ranges, range_count, sorted_runs
+from widescore.session import checkpointed, small_frame
 
 N_NEIGHBOURS = 3
 # Settling a point takes about as much memory as tallying this many plain cells.
@@ -71,27 +70,24 @@ def _crowding(table: FeatureTable, neighbours: Mapping[int, int], seed: int) ->
     n_ranges = range_count(matrix, CELLS_PER_POINT)
     runs = sorted_runs(matrix, boundaries(matrix, n_ranges, BY_POINT), F.col("label"), BY_POINT)
 
-    def settle(group: pa.Table) -> pa.Table:
-        return _settle_range(group, neighbours, whole_column=n_ranges == 1)
-
-    schema = "feature_idx int, crowding double, rim binary"
-    with ExitStack() as stack:
-        if n_ranges == 1:
-            parts = runs.groupBy(*RANGE_KEYS).applyInArrow(settle, schema)
-        else:
-            runs = stack.enter_context(cached(runs.repartition(*RANGE_KEYS)))
-            settled = stack.enter_context(cached(runs.groupBy(*RANGE_KEYS).applyInArrow(settle, schema)))
-            parts = settled.drop("rim").unionByName(_settle_rims(runs, settled, neighbours))
-        totals = dict(parts.groupBy("feature_idx").sum("crowding").collect())
+    def settle(place: dict, pieces: Iterator[np.ndarray]) -> Iterator[tuple]:
+        entries = np.concatenate(list(pieces))
+        yield place["feature_idx"], *_settle_range(entries, place["value_range"], neighbours, n_ranges == 1)
+
+    parts = map_ranges(runs, settle, "feature_idx int, crowding double, rim binary", BY_POINT)
+    if n_ranges > 1:
+        settled = checkpointed(parts)
+        parts = settled.drop("rim").unionByName(_settle_rims(runs, settled, neighbours))
+    totals = dict(parts.groupBy("feature_idx").sum("crowding").collect())
     return np.array([totals[column] for column in range(table.width)])
 
 
-def _settle_range(runs: pa.Table, neighbours: Mapping[int, int], whole_column: bool) -> pa.Table:
-    """Finish the rows of one range whose neighbourhoods lie inside it, and describe its rim."""
-    entries = BY_POINT.entries(runs)
+def _settle_range(
+    entries: np.ndarray, value_range: int, neighbours: Mapping[int, int], whole_column: bool
+) -> tuple[float, bytes]:
+    """The crowding of the rows of one range whose neighbourhoods lie inside it, and the range's rim."""
     order = np.argsort(entries["value"], kind="stable")
     points, labels = entries["value"][order], entries["stratum"][order]
-    value_range = runs["value_range"][0].as_py()
     crowding, rim = 0.0, []
     for label, k in neighbours.items():
         places = np.flatnonzero(labels == label)
@@ -104,8 +100,7 @@ def _settle_range(runs: pa.Table, neighbours: Mapping[int, int], whole_column: b
         counts, times = np.unique(1 + left + right, return_counts=True)
         crowding += digamma(counts) @ times
         rim += [(points[places[i]], label, value_range, not closed[i]) for i in np.flatnonzero(depth < 2 * k)]
-    packed = np.array(rim, RIM_POINT).tobytes()
-    return pa.table({"feature_idx": runs["feature_idx"][:1], "crowding": [crowding], "rim": [packed]})
+    return crowding, np.array(rim, RIM_POINT).tobytes()
 
 
 def _settle_rims(runs: DataFrame, settled: DataFrame, neighbours: Mapping[int, int]) -> DataFrame:
@@ -153,7 +148,7 @@ def _probes(rims: pa.Table, neighbours: Mapping[int, int]) -> pa.Table:
 
 
 def _count_in_range(probes: pa.Table, runs: pa.Table) -> pa.Table:
-    points = BY_POINT.entries(runs)["value"]
+    points = np.frombuffer(b"".join(runs["entries"].to_pylist()), BY_POINT.entry)["value"]
     counts = []
     for ball in probes["ball"].to_pylist():
         centre, radius = np.frombuffer(ball, np.complex128)

@@ -1,10 +1,10 @@
 """First looks at a cohort: its size, its labels, its gaps and the distribution of every score."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from widescore.functions.columns import all_finite, constant_list, count_mean_st
 from widescore.operators.features import task_count
 from widescore.plans.matrix import Matrix
 from widescore.plans.segments import total_before
-from widescore.plans.value_ranges import RANGE_KEYS, boundaries, range_count, sorted_runs, tally
+from widescore.plans.value_ranges import RANGE_KEYS, boundaries, map_ranges, range_count, sorted_runs, tally
 from widescore.session import cached, checkpointed, small_frame
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -147,7 +147,7 @@ def distributions(cohort: Cohort, fractions: Mapping[str, float] = QUARTILES) ->
 def exact_quantiles(matrix: Matrix, fractions: Mapping[str, float]) -> DataFrame:
     """A row per column ``pos`` that has finite values, with each named quantile interpolated linearly.
 
-    The sizes of the value ranges tell which few of them hold a wanted rank; only those are shuffled.
+    The sizes of the value ranges tell which few of them hold a wanted rank; only those are merged.
     """
     runs = sorted_runs(matrix, boundaries(matrix, range_count(matrix)))
     column = Window.partitionBy("feature_idx")
@@ -164,26 +164,21 @@ def exact_quantiles(matrix: Matrix, fractions: Mapping[str, float]) -> DataFrame
         .select(*RANGE_KEYS, "places")
     )
 
-    def look_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, counts = tally(batches)
-        ends, places = np.cumsum(counts), np.array(key[2].as_py())
-        found = {"pos": pa.repeat(key[0], len(places)), "number": np.arange(len(places)), "weight": places % 1}
-        for name, ranks in (("below", np.floor(places)), ("above", np.ceil(places))):
-            elsewhere = (ranks < 0) | (ranks >= ends[-1])
-            found[name] = pa.array(values.take(ends.searchsorted(ranks, "right"), mode="clip"), mask=elsewhere)
-        yield pa.record_batch(found)
+    def look_up(run: dict, pieces: Iterator[np.ndarray]) -> Iterator[tuple]:
+        values, counts = tally(pieces)
+        ends = np.cumsum(counts)
+        for number, place in enumerate(run["places"]):
+            ranks = (math.floor(place), math.ceil(place))
+            found = (values[ends.searchsorted(rank, "right")] if 0 <= rank < ends[-1] else None for rank in ranks)
+            yield run["feature_idx"], number, place % 1, *found
 
     def quantile(number: int) -> Column:
-        below, above, weight = (F.max(F.when(F.col("number") == number, F.col(c))) for c in ("below", "above", "weight"))
+        weight, below, above = (F.max(F.when(F.col("number") == number, F.col(part))) for part in ("weight", "below", "above"))
         return below + weight * (above - below)
 
-    return (
-        runs.join(wanted, list(RANGE_KEYS))
-        .groupBy(*RANGE_KEYS, "places")
-        .applyInArrow(look_up, "pos int, number long, weight double, below double, above double")
-        .groupBy("pos")
-        .agg(*(quantile(number).alias(name) for number, name in enumerate(fractions)))
-    )
+    schema = "pos int, number int, weight double, below double, above double"
+    neighbours = map_ranges(runs.join(wanted, list(RANGE_KEYS)), look_up, schema)
+    return neighbours.groupBy("pos").agg(*(quantile(number).alias(name) for number, name in enumerate(fractions)))
 
 
 def _positions(spark: SparkSession, count: int) -> DataFrame:

@@ -5,7 +5,6 @@ import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -67,8 +66,8 @@ def summarize[S](
             yield _partial(key, TaskContext.get().partitionId(), summary)
 
     def merge_group(group: pa.Table) -> pa.Table:
-        merged = reduce(merge, (pickle.loads(summary.as_py()) for summary in group["summary"]))
-        return pa.table(_partial(group["key"][0].as_py(), group["slot"][0].as_py(), merged))
+        ((key, merged),) = _merge_by_key(_unpacked(group), merge).items()
+        return pa.table(_partial(key, group["slot"][0].as_py(), merged))
 
     worthwhile = matrix.height * width // (MIN_REDUCTION * max(1, numbers))
     copies = min(matrix.partitions, max(worthwhile, matrix.spark.sparkContext.defaultParallelism))
@@ -77,7 +76,7 @@ def summarize[S](
         copies = math.ceil(copies / MERGE_FAN_IN)
         regrouped = partials.withColumn("slot", F.col("slot") % copies).groupBy("key", "slot")
         partials = regrouped.applyInArrow(merge_group, PARTIAL_SCHEMA)
-    return _merge_by_key(((row.key, pickle.loads(row.summary)) for row in partials.collect()), merge)
+    return _merge_by_key(_unpacked(partials.toArrow()), merge)
 
 
 def _merge_by_key[S](pairs: Iterable[tuple[int, S]], merge: Callable[[S, S], S]) -> dict[int, S]:
@@ -87,5 +86,9 @@ def _merge_by_key[S](pairs: Iterable[tuple[int, S]], merge: Callable[[S, S], S])
     return merged
 
 
+def _unpacked(partials: pa.Table) -> Iterator[tuple[int, object]]:
+    return zip(partials["key"].to_pylist(), (pickle.loads(summary.as_buffer()) for summary in partials["summary"]))
+
+
 def _partial(key: int, slot: int, summary: object) -> pa.RecordBatch:
     return pa.record_batch({"key": [int(key)], "slot": [slot], "summary": [pickle.dumps(summary)]})

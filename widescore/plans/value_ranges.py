@@ -10,11 +10,15 @@ values however tall or tied the column is.
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from widescore.functions.arrays import blocks, to_matrix
 from widescore.plans.matrix import Matrix
@@ -42,10 +46,6 @@ class SortKey:
         """One entry of a run: a value, and how many rows of one stratum have it."""
         return np.dtype([("value", self.dtype), ("stratum", np.int32), ("count", np.int32)])
 
-    def entries(self, runs: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """The entries of several runs, one run after another."""
-        return np.frombuffer(b"".join(runs["entries"].to_pylist()), self.entry)
-
 
 BY_VALUE = SortKey()
 
@@ -66,16 +66,14 @@ def boundaries(matrix: Matrix, n_ranges: int, key: SortKey = BY_VALUE, by_rows:
     if n_ranges == 1:
         return cuts
 
-    def choose(runs: pa.Table) -> pa.Table:
-        entries = key.entries(runs)
+    def choose(place: dict, pieces: Iterator[np.ndarray]) -> Iterator[tuple]:
+        entries = np.concatenate(list(pieces))
         values = np.sort(entries["value"].repeat(entries["count"])) if by_rows else np.unique(entries["value"])
-        chosen = np.unique(values[np.arange(1, n_ranges) * len(values) // n_ranges])
-        return pa.table({"feature_idx": runs["feature_idx"][:1], "cuts": [chosen.tobytes()]})
+        yield place["feature_idx"], np.unique(values[np.arange(1, n_ranges) * len(values) // n_ranges]).tobytes()
 
     fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / max(1, matrix.height))
-    sample = replace(matrix, rows=matrix.rows.sample(fraction, seed=0))
-    grouped = sorted_runs(sample, cuts, key=key).groupBy("feature_idx")
-    chosen = dict(grouped.applyInArrow(choose, "feature_idx int, cuts binary").collect())
+    sample = sorted_runs(replace(matrix, rows=matrix.rows.sample(fraction, seed=0)), cuts, key=key)
+    chosen = dict(map_ranges(sample, choose, "feature_idx int, cuts binary", key).collect())
     return [np.frombuffer(chosen.get(column, b""), key.dtype) for column in range(matrix.width)]
 
 
@@ -99,13 +97,42 @@ def sorted_runs(
     return matrix.rows.select("features", strata.alias("stratum"), *key.needs).mapInArrow(sort_task, RUN_SCHEMA)
 
 
-def tally(batches: Iterable[pa.RecordBatch], n_strata: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the runs of one range into its ascending distinct values and their counts per stratum.
+def map_ranges(
+    runs: DataFrame,
+    process: Callable[[dict, Iterator[np.ndarray]], Iterable[tuple]],
+    schema: str,
+    key: SortKey = BY_VALUE,
+) -> DataFrame:
+    """Shuffle ``runs`` and call ``process`` once for each value range, to yield rows of ``schema``.
+
+    It receives the other columns of the range's first run by name, and the entries of all its runs
+    in pieces of bounded size. Unlike a grouped function, this does not pay for an exchange with
+    Python per range, which would outweigh the work when there are thousands of small ones.
+    """
+    result = to_arrow_schema(StructType.fromDDL(schema))
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
+        for batch in batches:
+            rows = zip(batch.drop_columns("entries").to_pylist(), batch["entries"].to_pylist())
+            for place, alike in groupby(rows, itemgetter(0)):
+                yield place, np.frombuffer(b"".join(map(itemgetter(1), alike)), key.entry)
+
+    def process_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges = groupby(pieces(batches), itemgetter(0))
+        rows = (row for place, alike in ranges for row in process(place, map(itemgetter(1), alike)))
+        for some in batched(rows, 1024):
+            yield pa.record_batch([list(column) for column in zip(*some)], schema=result)
+
+    return runs.drop("n_cells").repartition(*RANGE_KEYS).sortWithinPartitions(*RANGE_KEYS).mapInArrow(process_task, schema)
+
+
+def tally(pieces: Iterable[np.ndarray], n_strata: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the entries of one range into its ascending distinct values and their counts per stratum.
 
-    Runs are folded in batch by batch, so a value that every task has seen takes no more room than a rare one.
+    Pieces are folded in one by one, so a value that every task has seen takes no more room than a rare one.
     """
     values, counts = np.empty(0), np.empty((0, n_strata), np.int64)
-    for entries in map(BY_VALUE.entries, batches):
+    for entries in pieces:
         known = len(values)
         values, places = np.unique(np.concatenate([values, entries["value"]]), return_inverse=True)
         added = np.bincount(places[known:] * n_strata + entries["stratum"], entries["count"], len(values) * n_strata)

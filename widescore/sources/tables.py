@@ -1,16 +1,20 @@
 """Reading a cohort from Parquet or from CSV files that share one header."""
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from widescore.cohort import DEFAULT_ROLES, NAMES_METADATA, Cohort, Roles, numbered_scores
-from widescore.errors import MissingColumnError
-from widescore.functions.columns import all_finite, quoted
-from widescore.sources.csv_fields import as_integer, present
+from widescore.errors import InputError, MissingColumnError
+from widescore.functions.columns import all_finite, constant_list, quoted
+from widescore.sources.csv_fields import as_integer, present, split_fields
 from widescore.sources.folders import VersionedFolder, holds_csv
 
 UNREADABLE_LINE = "_unreadable_line"
+# A code point that Unicode reserves never to occur in text.
+NO_SEPARATOR = "\uffff"
 
 
 def read_cohort(spark: SparkSession, path: str, roles: Roles = DEFAULT_ROLES) -> Cohort:
@@ -37,46 +41,42 @@ def read_csv_cohort(
 
     A value that is no number is read as missing, and a line that does not fit the header gets no
     scores, so both are later set aside; with ``strict`` they fail the job instead. ``multiline``
-    allows line breaks inside quotes, at the price that a file can no longer be split between tasks.
+    allows line breaks inside quotes, which is slower and keeps a file from being split between tasks.
     Files with different headers are refused: ``sources.deliveries`` reads each by its own.
     """
-    options = {"header": True, "escape": '"', "multiLine": multiline, "enforceSchema": False, "maxColumns": 100_000}
-    header = spark.read.options(**options).csv(path).columns
-    if missing := [name for name in (roles.id, roles.ancestry) if name not in header]:
+    header, records = _multiline_records(spark, path) if multiline else _line_records(spark, path)
+    places = {name: place for place, name in enumerate(header)}
+    if missing := [name for name in (roles.id, roles.ancestry) if name not in places]:
         raise MissingColumnError(missing)
-    names, labelled = roles.scores_among(header), roles.label in header
-    text = spark.read.options(**options, columnNameOfCorruptRecord=UNREADABLE_LINE).csv(
-        path, StructType([StructField(name, StringType()) for name in (*header, UNREADABLE_LINE)])
-    )
-    fields = text.selectExpr(
-        f"{quoted(roles.id)} AS id_field",
-        f"{quoted(roles.ancestry)} AS ancestry_field",
-        f"{quoted(roles.label) if labelled else 'CAST(NULL AS string)'} AS label_field",
-        f"CAST(array({', '.join(map(quoted, names))}) AS array<string>) AS score_fields",
-        f"{UNREADABLE_LINE} IS NULL AS fits_header",
-    )
-    typed = fields.withColumns(
-        {
-            "id": as_integer(F.col("id_field"), "bigint"),
-            "ancestry": present(F.col("ancestry_field")),
-            "label": F.col("label_field").try_cast("double"),
-            "scores": F.when(F.col("fits_header"), F.col("score_fields").try_cast("array<double>")),
-        }
+    if len(places) < len(header):
+        raise InputError(f"The header of {path} repeats a column name")
+    names, labelled = roles.scores_among(header), roles.label in places
+    fields = records.select(
+        F.get("fields", places[roles.id]).alias("id_field"),
+        F.get("fields", places[roles.ancestry]).alias("ancestry_field"),
+        F.get("fields", places.get(roles.label, -1)).alias("label_field"),
+        F.transform(constant_list(map(places.get, names), "int"), lambda place: F.get("fields", place)).alias("score_fields"),
+        F.array_size("fields").eqNullSafe(len(header)).alias("fits_header"),
     )
+    typed = fields.withColumn("scores", F.when(F.col("fits_header"), F.col("score_fields").try_cast("array<double>")))
     columns = typed.select(
-        F.col("id").alias(roles.id),
-        F.col("ancestry").alias(roles.ancestry),
-        *([F.col("label").alias(roles.label)] if labelled else []),
+        _id().alias(roles.id),
+        present(F.col("ancestry_field")).alias(roles.ancestry),
+        *([_label().alias(roles.label)] if labelled else []),
         _final_scores(len(names), strict).alias("scores"),
     )
     return Cohort.from_lists(columns, names, roles)
 
 
-def load_csv(spark: SparkSession, csv_path: str, table_path: str, roles: Roles = DEFAULT_ROLES, multiline: bool = False) -> Cohort:
-    """Convert CSV files into a typed table, or publish nothing if any line cannot be read in full."""
-    cohort = read_csv_cohort(spark, csv_path, roles, strict=True, multiline=multiline)
-    VersionedFolder(spark, table_path).replace(cohort.rows.select(cohort.stored_columns()))
-    return read_cohort(spark, table_path, roles)
+def load_csv(spark: SparkSession, csv_path: str, output: str, roles: Roles = DEFAULT_ROLES) -> Cohort:
+    """Convert CSV files into a typed table, or publish nothing if any line cannot be read in full.
+
+    The slower reading that allows line breaks inside quotes is used only if some line leaves a quote open.
+    """
+    open_quotes = spark.read.text(csv_path).where(F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1))
+    cohort = read_csv_cohort(spark, csv_path, roles, strict=True, multiline=open_quotes.count() > 0)
+    VersionedFolder(spark, output).replace(cohort.rows.select(cohort.stored_columns()))
+    return read_cohort(spark, output, roles)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,6 +88,34 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def _line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header, and each line's ``fields``.
+
+    Spark's reader skips and compares the headers but is kept from splitting: one loop over a line's
+    fields is several times as fast as code generated for thousands of columns.
+    """
+    lines = spark.read.csv(path, sep=NO_SEPARATOR, quote="", header=True, enforceSchema=False, mode="FAILFAST")
+    if not lines.columns:
+        raise InputError(f"{path} has no header")
+    return next(csv.reader(lines.columns)), lines.toDF("line").select(split_fields(F.col("line")).alias("fields"))
+
+
+def _multiline_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    reader = spark.read.options(header=True, escape='"', multiLine=True, enforceSchema=False, maxColumns=100_000)
+    header = reader.csv(path).columns
+    schema = StructType([StructField(name, StringType()) for name in (*header, UNREADABLE_LINE)])
+    records = reader.csv(path, schema, columnNameOfCorruptRecord=UNREADABLE_LINE)
+    return header, records.selectExpr(f"if({UNREADABLE_LINE} IS NULL, array({', '.join(map(quoted, header))}), NULL) AS fields")
+
+
+def _id() -> Column:
+    return as_integer(F.col("id_field"), "bigint")
+
+
+def _label() -> Column:
+    return F.col("label_field").try_cast("double")
+
+
 def _final_scores(n_scores: int, strict: bool) -> Column:
     """The scores with NaN as missing. Only the few lines that are not all numbers are gone through cell by cell."""
 
@@ -100,8 +128,8 @@ def _final_scores(n_scores: int, strict: bool) -> Column:
         return scores
     unreadable = (
         ~F.col("fits_header")
-        | F.col("id").isNull()
-        | lost(F.col("label_field"), F.col("label"))
+        | _id().isNull()
+        | lost(F.col("label_field"), _label())
         | (~complete & F.array_contains(F.zip_with("score_fields", "scores", lost), True))
     )
     complaint = F.format_string("The CSV line with id '%s' does not fit its header", "id_field")
