@@ -42,7 +42,8 @@ class Dense:
         people = table.to_pandas().drop_duplicates("id").sort_values("id")
         people = people[people.predicted_ancestry.isin(set(self.ancestries))]
         indicator = "predicted_ancestry_" + people.predicted_ancestry
-        x = np.column_stack([people[name] if name in people else indicator == name for name in self.names]).astype(float)
+        columns = [people[name] if name in people else indicator == name for name in self.names]
+        x = np.column_stack(columns).astype(float)
         finite = np.isfinite(x).all(axis=1)
         return people.id.to_numpy()[finite], x[finite]
 
@@ -108,7 +109,8 @@ def logistic(x: np.ndarray, y: np.ndarray, c: float, balanced: bool) -> np.ndarr
     for _ in range(40):
         p = 1 / (1 + np.exp(-design @ beta))
         working = weights * p * (1 - p)
-        beta = np.linalg.solve(design.T * working @ design + ridge, design.T @ (working * (design @ beta) + weights * (y - p)))
+        response = working * (design @ beta) + weights * (y - p)
+        beta = np.linalg.solve(design.T * working @ design + ridge, design.T @ response)
     return np.append(beta[:-1], beta[-1] - x.mean(axis=0) @ beta[:-1])
 
 
@@ -121,7 +123,13 @@ def log_loss_objective(x: np.ndarray, y: np.ndarray, beta: np.ndarray, alpha: fl
 
 
 def held_out_probabilities(
-    x: np.ndarray, y: np.ndarray, held: np.ndarray, c: float, balanced: bool = True, scale: bool = True, n_components: int = 0
+    x: np.ndarray,
+    y: np.ndarray,
+    held: np.ndarray,
+    c: float,
+    balanced: bool = True,
+    scale: bool = True,
+    n_components: int = 0,
 ) -> np.ndarray:
     """Of the rows marked ``held``, from scaling, components and a logistic model fitted on the others."""
     x = standardized(x, like=x[~held]) if scale else x

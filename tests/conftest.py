@@ -12,7 +12,9 @@ pytest.register_assert_rewrite("tests.support")
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        # Tiny tables never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -1,8 +1,10 @@
 """Made-up cohorts, and comparing results with DuckDB."""
 
 import datetime
+import io
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -67,6 +69,12 @@ def made_up_people(n: int = 300, seed: int = 0, dirty: bool = True) -> pa.Table:
     return pa.concat_tables([people, pa.Table.from_pylist(unusable, people.schema), copies])
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

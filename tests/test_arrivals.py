@@ -61,17 +61,18 @@ def test_each_arrival_is_recorded_once(spark, data_dir, run_on_arrivals, terms):
 
 def test_latest_risks_across_merges(spark, data_dir, run_on_arrivals, terms, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_UNMERGED_BATCHES", 2)
-    output = run_on_arrivals(lambda feed, output: scoring.start_latest_risk(scoring.score_arrivals(feed, terms), output))
+    output = run_on_arrivals(lambda feed, path: scoring.start_latest_risk(scoring.score_arrivals(feed, terms), path))
     assert len(VersionedFolder(spark, output).current()) == 2
     assert_same_rows(scoring.current_risks(spark, output), run_sql(arrivals_sql.STREAM_LATEST_RISK, data_dir))
 
 
 def test_drift_statistics(spark, data_dir, run_on_arrivals):
-    output = run_on_arrivals(lambda feed, output: monitoring.start_drift_watch(feed, train_cohort(spark, data_dir), output))
+    train = train_cohort(spark, data_dir)
+    output = run_on_arrivals(lambda feed, path: monitoring.start_drift_watch(feed, train, path))
     assert_same_rows(VersionedFolder(spark, output).read(), run_sql(arrivals_sql.STREAM_SCALER_STATS, data_dir))
 
 
-def test_the_audit_counts_nothing_twice_when_a_published_batch_is_replayed(spark, data_dir, run_on_arrivals, monkeypatch):
+def test_the_audit_counts_a_replayed_batch_once(spark, data_dir, run_on_arrivals, monkeypatch):
     def stop(_):
         raise ConnectionError("stopped on purpose, after publishing and before committing")
 
@@ -91,7 +92,8 @@ def test_audit_days_are_utc_and_lateness_is_over_a_day(spark, tmp_path, configur
     received = [sampled + timedelta(days=1, microseconds=extra) for extra in (0, 1, 1)]
     feed = pa.table({"arrival_id": [1, 2, 3], "sampled_at": [sampled, sampled, None], "received_at": received})
     pq.write_table(feed, tmp_path / "feed.parquet")
-    monitoring.start_daily_audit(arrivals_feed(spark, f"{tmp_path}/feed.parquet"), f"{tmp_path}/audit").awaitTermination()
+    stream = arrivals_feed(spark, f"{tmp_path}/feed.parquet")
+    monitoring.start_daily_audit(stream, f"{tmp_path}/audit").awaitTermination()
     assert sorted(VersionedFolder(spark, f"{tmp_path}/audit").read().collect()) == [
         (date(1969, 12, 31), 2, 2, 2, 1),
         (date(1970, 1, 1), 1, 1, 1, 0),
@@ -101,7 +103,11 @@ def test_audit_days_are_utc_and_lateness_is_over_a_day(spark, tmp_path, configur
 def test_the_running_screen_keeps_its_tolerance(spark, tmp_path):
     people, feed, output = made_up_people(24_000), tmp_path / "feed", f"{tmp_path}/screen"
     names, dense = cohort_of(spark, people.slice(0, 1)).score_names, Dense.of(people)
-    run_with_a_restart(people, feed, lambda: monitoring.start_running_screen(cohort_feed(spark, str(feed), names, 1), output))
+
+    def start():
+        return monitoring.start_running_screen(cohort_feed(spark, str(feed), names, files_per_batch=1), output)
+
+    run_with_a_restart(people, feed, start)
     found = VersionedFolder(spark, output).read().toPandas().set_index("feature").loc[list(names)]
     assert (set(found.n_cases), set(found.n_controls)) == ({dense.y.sum()}, {(1 - dense.y).sum()})
     assert found.auc.to_numpy() == pytest.approx(brute_force.aucs(dense.x[:, : len(names)], dense.y), abs=0.001)

@@ -30,7 +30,8 @@ def predictions() -> pa.Table:
 
 
 def test_grouped_auc_counts_all_pairs(spark, predictions, at_any_size):
-    found = {row.model: row for row in auc.grouped_auc(spark.createDataFrame(predictions), ["model"], "value").collect()}
+    result = auc.grouped_auc(spark.createDataFrame(predictions), ["model"], "value")
+    found = {row.model: row for row in result.collect()}
     assert found.pop("controls").auc is None
     assert found["constant"].auc == 0.5
     for model, rows in predictions.to_pandas().query("model != 'controls'").groupby("model"):
@@ -41,8 +42,9 @@ def test_grouped_auc_counts_all_pairs(spark, predictions, at_any_size):
 def test_pair_counts_do_not_overflow(spark):
     many = 10**11
     assert auc._pairs(np.array([0, many]), np.array([many, many])) == (many, 2 * many, 3 * many**2)
-    stretches = spark.createDataFrame([(0, many, 3 * many), (1, 3 * many, many)], "place int, n_cases long, n_controls long")
-    tied = stretches.withColumns({"g": F.lit(0), "half_wins": F.col("n_cases").cast(auc.PAIR_COUNT) * F.col("n_controls")})
+    counts = [("all", 0, many, 3 * many), ("all", 1, 3 * many, many)]
+    stretches = spark.createDataFrame(counts, "g string, place int, n_cases long, n_controls long")
+    tied = stretches.withColumn("half_wins", F.col("n_cases").cast(auc.PAIR_COUNT) * F.col("n_controls"))
     assert auc._finish(tied, ["g"], "place").first().auc == 0.75
 
 

@@ -31,16 +31,17 @@ def train_csv(tmp_path) -> str:
 
 def test_from_csv_to_predictions_and_again_from_the_saved_model(spark, tmp_path, train_csv, caplog):
     test = made_up_people(200, seed=1, dirty=False).sort_by("id").rename_columns(OTHER_NAMES)
-    pq.write_table(test.select(test.column_names[-2::-1]), tmp_path / "test.parquet")
+    test_path = f"{tmp_path}/test.parquet"
+    pq.write_table(test.select(test.column_names[-2::-1]), test_path)
     with caplog.at_level(logging.INFO, "widescore"):
-        cli.main([*ROLE_OPTIONS, "train-and-score", train_csv, f"{tmp_path}/test.parquet", f"{tmp_path}/a", "--single-file"])
+        cli.main([*ROLE_OPTIONS, "train-and-score", train_csv, test_path, f"{tmp_path}/a", "--single-file"])
     assert "Best candidate" in caplog.text
     predictions = published_csv(spark, tmp_path / "a")
     assert list(predictions.columns) == ["person", "outcome_prob"]
     assert list(predictions.person) == test["person"].to_pylist()
     assert brute_force.auc(predictions.outcome_prob.to_numpy(), test["outcome"].to_numpy()) > 0.8
 
-    cli.main([*ROLE_OPTIONS, "score", f"{tmp_path}/a/model", f"{tmp_path}/test.parquet", f"{tmp_path}/b", "--single-file"])
+    cli.main([*ROLE_OPTIONS, "score", f"{tmp_path}/a/model", test_path, f"{tmp_path}/b", "--single-file"])
     pd.testing.assert_frame_equal(published_csv(spark, tmp_path / "b"), predictions)
 
 
@@ -56,7 +57,12 @@ def test_the_better_family_wins_and_unusable_people_are_set_aside(spark, tmp_pat
     test = made_up_people(20, seed=1).select(["id", "predicted_ancestry", "two_tailed", "skewed"])
     candidates = {"logistic": Recipe(Logistic()), "forest": Recipe(Forest(n_trees=10, max_depth=3))}
     run = train_and_score(
-        cohort_of(spark, train), cohort_of(spark, test), str(tmp_path), candidates, threshold=0, screen_inside_folds=True
+        cohort_of(spark, train),
+        cohort_of(spark, test),
+        str(tmp_path),
+        candidates,
+        threshold=0,
+        screen_inside_folds=True,
     )
     assert run.search.best == "forest"
     assert run.train == InputSummary(459, n_labels=458, n_ids=307, n_usable=303, n_columns=5, n_columns_encoded=6)

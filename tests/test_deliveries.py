@@ -64,7 +64,8 @@ def lines(spark):
 
 @pytest.fixture
 def terms(spark):
-    return spark.createDataFrame([("current", "s", 1.0, 1.0, 1.0)], ["model_name", "feature", "center", "spread", "coefficient"])
+    columns = ["model_name", "feature", "center", "spread", "coefficient"]
+    return spark.createDataFrame([("current", "s", 1.0, 1.0, 1.0)], columns)
 
 
 def test_fields_survive_a_round_trip_through_standard_quoting(spark):

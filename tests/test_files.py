@@ -15,10 +15,11 @@ HEADER = "b,id,predicted_ancestry,a.x,breast_cancer\n"
 
 
 def test_csv_values_and_their_missing_forms(spark, tmp_path):
-    (tmp_path / "people.csv").write_text(HEADER + '1e-3,4000000000,"x, ""y""\nz",-0.1,1\nN/A,2,NA,"",null\nNaN,3, EUR,7,0\n')
+    records = ['1e-3,4000000000,"x, ""y""\nz",-0.1,1', 'N/A,2,NA,"",null', "NaN,3, EUR,7,0"]
+    (tmp_path / "people.csv").write_text(HEADER + "\n".join(records))
     cohort = load_csv(spark, f"{tmp_path}/people.csv", f"{tmp_path}/table")
     assert cohort.score_names == ("a.x", "b")
-    assert cohort.rows.dtypes == [("id", "bigint"), ("ancestry", "string"), ("label", "int"), ("scores", "array<double>")]
+    assert dict(cohort.rows.dtypes) == {"id": "bigint", "ancestry": "string", "label": "int", "scores": "array<double>"}
     assert sorted(cohort.rows.collect()) == [
         (2, None, None, [None, None]),
         (3, " EUR", 0, [7.0, None]),
@@ -67,9 +68,8 @@ def test_submissions_keep_every_name_and_digit(spark, tmp_path, single_file, as_
     schema = "model_name string, id long, probability double"
     names = ["model", "Model", "étude/2 ..", "", "007", "x" * 400, "_hidden\n"]
     valid = [(name, 1, value) for name in names for value in (0.1 + 0.2, 5e-324, 1.0)]
-    export = export_submissions(
-        spark.createDataFrame([*valid, *valid, ("bad", 1, 0.5), ("bad", 2, None)], schema), str(tmp_path), single_file=single_file
-    )
+    predictions = spark.createDataFrame([*valid, *valid, ("bad", 1, 0.5), ("bad", 2, None)], schema)
+    export = export_submissions(predictions, str(tmp_path), single_file=single_file)
     assert sorted(export.read_back().collect()) == sorted(valid)
     assert [(row.model_name, row.n_null) for row in export.refused().collect()] == [("bad", 1)]
     folders = list(Path(export.path).glob("submissions/name=*"))

@@ -81,7 +81,8 @@ def test_wide_tables_reach_the_same_optimum(spark, request):
 def test_held_out_rows_leave_no_trace_in_a_fit(spark):
     people = made_up_people(dirty=False).sort_by("id").to_pandas()
     held = brute_force.ordered_folds(people.breast_cancer.to_numpy()) == 2
-    altered = people.assign(inverse=np.where(held, 100.0 * people.breast_cancer, people.inverse), weak=people.weak * ~held)
+    telltale = np.where(held, 100.0 * people.breast_cancer, people.inverse)
+    altered = people.assign(inverse=telltale, weak=people.weak * ~held)
     found = []
     for rows in (people, altered):
         with feature_table(cohort_of(spark, rows)) as table:
@@ -92,7 +93,12 @@ def test_held_out_rows_leave_no_trace_in_a_fit(spark):
 
 def test_a_whole_search_takes_a_handful_of_passes(spark, monkeypatch):
     passes, take_step = [], linear._take_step
-    monkeypatch.setattr(linear, "_take_step", lambda table, active: (passes.append(len(active)), take_step(table, active)))
+
+    def counted(table, unfinished):
+        passes.append(len(unfinished))
+        take_step(table, unfinished)
+
+    monkeypatch.setattr(linear, "_take_step", counted)
     people = made_up_people()
     with feature_table(cohort_of(spark, people)) as table:
         found = cross_validate(table.with_folds(), logistic_grid([0.01, 0.1, 1.0, 10.0]), refit=True)
@@ -188,7 +194,8 @@ def test_comparisons_by_fold_on_the_sample_cohort(spark, data_dir, cohort):
     x, y, folds = cohort.x, cohort.y, brute_force.ordered_folds(cohort.y)
 
     def held_out_auc(features, fold, **options):
-        return brute_force.auc(brute_force.held_out_probabilities(features, y, folds == fold, 2, **options), y[folds == fold])
+        held = folds == fold
+        return brute_force.auc(brute_force.held_out_probabilities(features, y, held, 2, **options), y[held])
 
     for row in studies.screening_inside_folds(spark, data_dir).collect():
         seen = (folds != row.fold) | (row.screen == "global")
@@ -209,7 +216,8 @@ def test_predictions_for_the_sample_test_cohort(spark, data_dir, cohort, shuffle
     found = fits.train_and_score(spark, data_dir).toPandas().sort_values("id")
     best_c = max([0.1, 0.5, 0.75, 1, 1.5, 2, 5], key=lambda c: fold_aucs(kept.x, kept.y, shuffled_folds, c).mean())
     ids, x = kept.encode(test)
-    expected = brute_force.predict(standardized(x, kept.x), brute_force.logistic(standardized(kept.x), kept.y, best_c, True))
+    beta = brute_force.logistic(standardized(kept.x), kept.y, best_c, True)
+    expected = brute_force.predict(standardized(x, kept.x), beta)
     assert (list(found.id), set(found.best_c), set(found.n_features)) == (list(ids), {best_c}, {len(kept.names)})
     assert found.breast_cancer_prob.to_numpy() == pytest.approx(expected, abs=1e-7)
 

@@ -4,7 +4,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import Dense
-from tests.support import TINY, cohort_of, made_up_people
+from tests.support import TINY, cohort_of, made_up_people, physical_plan
 from widescore import Cohort, InputError, MissingColumnError, feature_table, read_cohort
 from widescore.jobs.validate import validate_cohorts
 from widescore.operators import encoding
@@ -72,6 +72,9 @@ def test_validation_publishes_tables_that_other_jobs_can_read(spark, tmp_path):
     assert accepted.score_names == cohort_of(spark, train).score_names
     assert sorted(row.id for row in accepted.rows.collect()) == list(Dense.of(train).ids)
     assert not read_cohort(spark, f"{tmp_path}/test").labelled
+    assert "Exchange" not in physical_plan(accepted.people())
+    with feature_table(accepted) as table:
+        assert table.height == 40
 
 
 def test_validation_names_a_missing_column_before_writing(spark, tmp_path):

@@ -4,10 +4,13 @@ import math
 
 import pyarrow as pa
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from tests.support import assert_same_rows, cohort_of, made_up_people
 from widescore import (
     Boosting,
+    Cohort,
     Forest,
     InputError,
     Inputs,
@@ -21,6 +24,7 @@ from widescore import (
     fit,
 )
 from widescore.models import stored_terms
+from widescore.models.pipeline import RiskClassifier
 
 TERMS_SCHEMA = "model_name string, feature string, center double, spread double, coefficient double"
 
@@ -45,6 +49,20 @@ def test_a_loaded_model_scores_like_the_saved_one(spark, tmp_path, recipe):
     )
 
 
+def test_a_recipe_is_a_stage_of_a_spark_pipeline(spark, tmp_path):
+    people = spark.createDataFrame(made_up_people())
+    recipe = Recipe(Logistic(), Inputs(features=("strong", "inverse", "predicted_ancestry_EUR")))
+    without_skewed = SQLTransformer(statement="SELECT * EXCEPT (skewed) FROM __THIS__")
+    Pipeline(stages=[without_skewed, RiskClassifier(recipe)]).fit(people).save(f"{tmp_path}/pipeline")
+    transformed = PipelineModel.load(f"{tmp_path}/pipeline").transform(people)
+    assert transformed.count() == people.count()
+
+    cohort = Cohort.from_columns(people.drop("skewed"))
+    with feature_table(cohort) as table:
+        expected = fit(table, recipe).score(cohort).selectExpr("id", "probability AS breast_cancer_prob")
+    assert_same_rows(transformed.select(expected.columns).dropDuplicates(["id"]), expected)
+
+
 def test_loading_from_an_empty_place_fails_clearly(spark, tmp_path):
     with pytest.raises(InputError, match="No model"):
         RiskModel.load(spark, str(tmp_path))
@@ -53,7 +71,8 @@ def test_loading_from_an_empty_place_fails_clearly(spark, tmp_path):
 def test_only_the_features_that_a_model_reads_are_needed(spark):
     with feature_table(cohort_of(spark, made_up_people())) as table:
         model = fit(table, Recipe(Logistic(), Inputs(features=("weak", "predicted_ancestry_EUR"))))
-    test = pa.table({"id": [1, 2, 3, 4], "predicted_ancestry": ["EUR", "AFR", "eur", "EUR"], "weak": [1, 1, 1, math.nan]})
+    ancestries = ["EUR", "AFR", "eur", "EUR"]
+    test = pa.table({"id": [1, 2, 3, 4], "predicted_ancestry": ancestries, "weak": [1, 1, 1, math.nan]})
     scored = sorted(model.score(cohort_of(spark, test)).collect())
     assert [(row.status, row.bad_column) for row in scored[1:]] == [
         ("ok", None),

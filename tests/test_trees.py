@@ -97,7 +97,7 @@ def test_trees_on_components(table, asked, used):
     classifiers = {"forest": SMALL_FOREST, "boosting": SMALL_BOOSTING}
     strong = table.keep(["strong", "strong_copy", "weak", "far_from_zero"])
     rows = reduction_studies.tree_models_on_components(strong, asked, 0.55, classifiers).collect()
-    assert [(row.model_name, row.n_features, row.n_components) for row in rows] == [(name, 4, used) for name in classifiers]
+    assert [row[:3] for row in rows] == [(name, 4, used) for name in classifiers]
     assert min(row.auc_mean for row in rows) > 0.78
 
 

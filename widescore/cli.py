@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from widescore.cohort import COHORT_SCORES, DEFAULT_ROLES, Cohort, Roles, numbered_scores
 from widescore.errors import InputError
-from widescore.jobs import deliveries, explore, merge, reduction_studies, searches, submissions, train_and_score, validate
+from widescore.jobs import deliveries, explore, merge, reduction_studies, searches, submissions, validate
+from widescore.jobs import train_and_score as main_job
 from widescore.models.risk_model import RiskModel
 from widescore.models.stored_terms import MODEL_IN_SERVICE
 from widescore.operators.features import feature_table
@@ -27,6 +28,7 @@ from widescore.sources.tables import read_cohort
 from widescore.streaming import feeds, monitoring, scoring
 
 SHOWN_ROWS = 200
+DEFAULT_HELP = "default: %(default)r"
 
 
 @dataclass(frozen=True)
@@ -47,14 +49,14 @@ class Commands:
         single_file: bool = False,
     ) -> None:
         """Screen, tune and refit a model, then publish it with a risk for every test person."""
-        candidates = train_and_score.both_families() if with_forests else None
-        train_and_score.train_and_score(
+        candidates = main_job.both_families() if with_forests else None
+        main_job.train_and_score(
             self._cohort(train), self._cohort(test), output, candidates, threshold, screen_inside_folds, single_file
         )
 
     def score(self, model: str, cohort: str, output: str, single_file: bool = False) -> None:
         """Score a cohort with a saved model."""
-        train_and_score.score_cohort(RiskModel.load(self.spark, model), self._cohort(cohort), output, single_file)
+        main_job.score_cohort(RiskModel.load(self.spark, model), self._cohort(cohort), output, single_file)
 
     def explore(self, train: str, threshold: float = STRONG_THRESHOLD) -> DataFrame:
         """Check a cohort, compare a logistic model with a forest and report the variance spectrum."""
@@ -69,10 +71,13 @@ class Commands:
             found.model.save(self.spark, save_model)
         return found.frame(self.spark, "c double")
 
-    def tune_forest(self, train: str, output: str, threshold: float = TUNING_THRESHOLD) -> DataFrame:
-        """Search the forest grid and save the best model. Run again with the same output to resume."""
+    def tune_forest(
+        self, train: str, output: str, threshold: float = TUNING_THRESHOLD, wide_grid: bool = False
+    ) -> DataFrame:
+        """Search a forest grid and save the best model. Run again with the same output to resume."""
+        search = searches.tune_forest_widely if wide_grid else searches.tune_forest
         with feature_table(self._cohort(train)) as table:
-            found = searches.tune_forest(table, f"{output}/journal", threshold)
+            found = search(table, f"{output}/journal", threshold)
         found.model.save(self.spark, f"{output}/model")
         return found.frame(self.spark, searches.FOREST_KEY)
 
@@ -148,11 +153,12 @@ class Commands:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="widescore", description=__doc__)
     for role, name in vars(DEFAULT_ROLES).items():
-        parser.add_argument(f"--{role}-column", default=name, metavar="NAME", help="default: %(default)s")
+        parser.add_argument(f"--{role}-column", default=name, metavar="NAME", help=DEFAULT_HELP)
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, command in vars(Commands).items():
         if not name.startswith("_"):
-            _describe(jobs.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__), command)
+            job = jobs.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+            _describe(job, command)
     return parser
 
 
@@ -179,4 +185,4 @@ def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
         elif parameter.annotation is bool:
             parser.add_argument(option, action="store_true")
         else:
-            parser.add_argument(option, type=parameter.annotation, default=parameter.default, help="default: %(default)r")
+            parser.add_argument(option, type=parameter.annotation, default=parameter.default, help=DEFAULT_HELP)

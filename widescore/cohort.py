@@ -10,11 +10,13 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from widescore.errors import MissingColumnError
 from widescore.functions.columns import pick, quoted
 
 NAMES_METADATA = "score_names"
+UNIQUE_METADATA = "unique"
 
 
 def numbered_scores(count: int) -> tuple[str, ...]:
@@ -54,25 +56,47 @@ class Roles:
 DEFAULT_ROLES = Roles()
 
 
+def packed(frame: DataFrame, names: Sequence[str]) -> Column:
+    """The named columns of ``frame`` as one list of doubles. A value that is no number becomes null."""
+    types = dict(frame.dtypes)
+    if missing := [name for name in names if name not in types]:
+        raise MissingColumnError(missing)
+    cells = (quoted(name) if types[name] == "double" else f"try_cast({quoted(name)} AS double)" for name in names)
+    return F.expr(f"CAST(array({', '.join(cells)}) AS array<double>)")
+
+
 @dataclass(frozen=True)
 class Cohort:
     """Rows of ``id``, ``ancestry``, ``label`` and ``scores`` as delivered, repeats and bad values included.
 
-    Rows with the same id are taken to be copies. The label is null throughout unless ``labelled``.
+    Rows with the same id are taken to be copies; a ``deduplicated`` cohort is known to have none.
+    The label is null throughout unless ``labelled``.
     """
 
     rows: DataFrame
     score_names: tuple[str, ...]
     labelled: bool
     roles: Roles = DEFAULT_ROLES
+    deduplicated: bool = False
+
+    @classmethod
+    def from_frame(cls, frame: DataFrame, roles: Roles = DEFAULT_ROLES) -> Self:
+        """Read a table that has either a column per score or one ``scores`` list.
+
+        Unless the list records its names, they are numbered up to its most common length.
+        """
+        if "scores" not in frame.columns or not isinstance(frame.schema["scores"].dataType, ArrayType):
+            return cls.from_columns(frame, roles)
+        names = frame.schema["scores"].metadata.get(NAMES_METADATA)
+        if names is None:
+            names = numbered_scores(frame.agg(F.mode(F.array_size("scores"), deterministic=True)).first()[0] or 0)
+        return cls.from_lists(frame, names, roles)
 
     @classmethod
     def from_columns(cls, frame: DataFrame, roles: Roles = DEFAULT_ROLES) -> Self:
         """Read a table with a column per score, in any order."""
         names = roles.scores_among(frame.columns)
-        types = dict(frame.dtypes)
-        cells = (quoted(name) if types[name] == "double" else f"try_cast({quoted(name)} AS double)" for name in names)
-        return cls.from_lists(frame, names, roles, F.expr(f"CAST(array({', '.join(cells)}) AS array<double>)"))
+        return cls.from_lists(frame, names, roles, packed(frame, names))
 
     @classmethod
     def from_lists(
@@ -103,6 +127,8 @@ class Cohort:
 
     def people(self) -> DataFrame:
         """Each id once, with its ``n_copies``. Tasks drop their own copies before the shuffle."""
+        if self.deduplicated:
+            return self.rows.withColumn("n_copies", F.lit(1).cast("long"))
         copied = (F.first(name).alias(name) for name in ("ancestry", "label", "scores"))
         return self.rows.groupBy("id").agg(*copied, F.count("*").alias("n_copies"))
 
@@ -120,10 +146,13 @@ class Cohort:
         rows = self.rows.withColumn("scores", pick("scores", map(positions.get, names)))
         return replace(self, rows=rows, score_names=tuple(names))
 
-    def stored_columns(self) -> list[Column]:
-        """The columns of a typed table. The list carries its score names, so the table can be read back alone."""
+    def stored_columns(self, unique_ids: bool = False) -> list[Column]:
+        """The columns of a typed table, which records its score names so that it can be read back alone.
+
+        A table marked as having ``unique_ids`` spares every job that reads it the shuffle that drops copies.
+        """
         return [
-            F.col("id").alias(self.roles.id),
+            F.col("id").alias(self.roles.id, metadata={UNIQUE_METADATA: unique_ids}),
             F.col("ancestry").alias(self.roles.ancestry),
             *([F.col("label").alias(self.roles.label)] if self.labelled else []),
             F.col("scores").alias("scores", metadata={NAMES_METADATA: list(self.score_names)}),

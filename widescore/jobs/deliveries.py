@@ -26,7 +26,9 @@ LINES_PER_WAVE = 50_000_000
 MAX_WAVES = 8
 
 
-def ingest(lines: DataFrame, output: str, score_names: Sequence[str] = COHORT_SCORES, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+def ingest(
+    lines: DataFrame, output: str, score_names: Sequence[str] = COHORT_SCORES, roles: Roles = DEFAULT_ROLES
+) -> DataFrame:
     """Add delivered lines to the tables ``train``, ``test`` and ``quarantine`` under ``output``.
 
     A sound line goes to ``train`` if its header has the label and to ``test`` if not. The result

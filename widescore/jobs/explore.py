@@ -59,7 +59,7 @@ class Exploration:
 def explore(
     table: FeatureTable, threshold: float = STRONG_THRESHOLD, recipes: Mapping[str, Recipe] = FIRST_MODELS
 ) -> Exploration:
-    """Check the labels and gaps, compare a linear model with a forest on the strongest features, and find the spectrum."""
+    """Check labels and gaps, compare a linear model with a forest on the strongest features, and find the spectrum."""
     label_counts, any_missing = _labels_and_gaps(table)
     log.info("%d usable people by %d features, %s", table.height, table.width, table.classes)
     log.info("People by label value: %s. Any feature missing: %s", label_counts, any_missing)
@@ -71,7 +71,8 @@ def explore(
         models = fit_all(split, fits.values())
         aucs = held_out_aucs(split, models)
     for name, request in fits.items():
-        log.info("%s: AUC %.4f ± %.4f, on the holdout %.4f", name, comparison.mean(name), comparison.std(name), aucs[request])
+        mean, std = comparison.mean(name), comparison.std(name)
+        log.info("%s: AUC %.4f ± %.4f, on the holdout %.4f", name, mean, std, aucs[request])
     found = spectrum(table)
     for count in range(1, len(found.ratios) + 1, SPECTRUM_STEP):
         log.info("%d components explain %.2f%% of the variance", count, found.explained_pct(count))

@@ -16,7 +16,7 @@ def recency() -> Column:
 def store_cohort(cohort: Cohort, path: str) -> None:
     """Publish each person of ``cohort`` once, as the table that arrivals are merged into."""
     people = cohort.people().select(
-        *cohort.stored_columns(),
+        *cohort.stored_columns(unique_ids=True),
         F.lit("kept").alias("action"),
         F.lit(None).cast("bigint").alias("arrival_id"),
         F.lit(None).cast("timestamp").alias("sampled_at"),
@@ -33,14 +33,14 @@ def merge_arrivals(arrivals: DataFrame, path: str, roles: Roles = DEFAULT_ROLES)
     """
     folder = VersionedFolder(arrivals.sparkSession, path)
     stored = folder.read()
-    score_names = stored.schema["scores"].metadata
+    score_names = stored.schema["scores"].metadata[NAMES_METADATA]
     supplied = ("sampled_at", "arrival_id", roles.ancestry, "scores")
-    complete = F.col(roles.ancestry).isNotNull() & all_finite("scores", len(score_names[NAMES_METADATA]))
+    complete = F.col(roles.ancestry).isNotNull() & all_finite("scores", len(score_names))
     latest = arrivals.where(complete).groupBy(roles.id).agg(F.max_by(F.struct(*supplied), recency()).alias("sample"))
 
     newer = F.struct("sample.sampled_at", "sample.arrival_id") > recency()
     action = F.when(newer & (F.col("action") == "kept"), "updated").otherwise(F.coalesce("action", F.lit("inserted")))
     values = {name: F.when(newer, F.col("sample")[name]).otherwise(F.col(name)) for name in supplied}
     merged = stored.join(latest, roles.id, "full").withColumns({"action": action, **values}).drop("sample")
-    folder.replace(merged.withMetadata("scores", score_names))
-    return folder.read(merged.schema)
+    folder.replace(merged.to(stored.schema))
+    return folder.read(stored.schema)

@@ -13,6 +13,8 @@ from widescore.sources.predictions import FOLDER_COLUMN, folder_name, read_predi
 
 log = logging.getLogger(__name__)
 
+LOGGED_REFUSALS = 20
+
 
 @dataclass(frozen=True)
 class Export:
@@ -35,7 +37,9 @@ class Export:
         return written.join(self.models(), FOLDER_COLUMN).select("model_name", self.roles.id, self.roles.probability)
 
 
-def export_submissions(predictions: DataFrame, output: str, roles: Roles = DEFAULT_ROLES, single_file: bool = False) -> Export:
+def export_submissions(
+    predictions: DataFrame, output: str, roles: Roles = DEFAULT_ROLES, single_file: bool = False
+) -> Export:
     """Publish the distinct (id, probability) pairs of every model whose values are all probabilities.
 
     The export replaces any earlier one as a whole. The verdicts are written first, so Spark knows
@@ -47,5 +51,7 @@ def export_submissions(predictions: DataFrame, output: str, roles: Roles = DEFAU
         accepted = predictions.join(export.models().where("passed"), "model_name", "left_semi")
         pairs = accepted.select("model_name", "id", "probability").distinct()
         write_named_predictions(pairs, "model_name", f"{version}/submissions", roles, single_file)
-    log.info("Submissions are in %s/submissions; refused models are listed in %s/models", version, version)
+    for refused in export.refused().take(LOGGED_REFUSALS):
+        log.warning("Refused for invalid probabilities: %s", refused.asDict())
+    log.info("The submissions are in %s/submissions, and every model's verdict in %s/models", version, version)
     return export

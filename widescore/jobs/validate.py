@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widescore.cohort import Cohort
+from widescore.functions.columns import quoted
 from widescore.operators.features import feature_table
 from widescore.operators.profiling import by_dataset
 from widescore.operators.validation import OK, bad_column, check_scoring, is_ok
-from widescore.session import cached, side_by_side
+from widescore.session import cached, concurrently
 from widescore.sources.folders import VersionedFolder
 
 
@@ -17,18 +18,17 @@ def validate_cohorts(train: Cohort, test: Cohort, output: str) -> DataFrame:
     The first two hold each accepted id once and can be given to any other job. A test person is
     held to the ancestries of the accepted training people. Nothing is written if ``test`` lacks a score.
     """
-    test = test.with_scores(train.score_names)
-    train_out, test_out, quarantine = (
-        VersionedFolder(train.spark, f"{output}/{name}") for name in ("train", "test", "quarantine")
-    )
+    cohorts = {"train": train, "test": test.with_scores(train.score_names)}
+    folders = {name: VersionedFolder(train.spark, f"{output}/{name}") for name in (*cohorts, "quarantine")}
     with feature_table(train) as table, cached(check_scoring(test, table.space)) as checked_test:
-        rejected = by_dataset({"train": table.checked, "test": checked_test}).where(~is_ok())
-        side_by_side(
-            train.spark,
-            lambda: train_out.replace(table.checked.where(is_ok()).select(*train.stored_columns(), "n_copies")),
-            lambda: test_out.replace(checked_test.where(is_ok()).select(*test.stored_columns(), "n_copies")),
-            lambda: quarantine.replace(rejected.select("*", bad_column(table.space))),
-        )
-    verdict = (F.col(train.roles.id).alias("id"), "n_copies", F.lit(OK).alias("status"))
-    accepted = by_dataset({"train": train_out.read().select(*verdict), "test": test_out.read().select(*verdict)})
-    return accepted.unionByName(quarantine.read().select(*accepted.columns, "bad_column"), allowMissingColumns=True)
+        checked = {"train": table.checked, "test": checked_test}
+        tables = {
+            name: checked[name].where(is_ok()).select(*cohort.stored_columns(unique_ids=True), "n_copies")
+            for name, cohort in cohorts.items()
+        }
+        tables["quarantine"] = by_dataset(checked).where(~is_ok()).select("*", bad_column(table.space))
+        concurrently(train.spark, lambda name: folders[name].replace(tables[name]), tables, len(tables))
+    written = {name: folders[name].read(tables[name].schema) for name in tables}
+    verdict = (F.col(quoted(train.roles.id)).alias("id"), "n_copies", F.lit(OK).alias("status"))
+    accepted = by_dataset({name: written[name].select(*verdict) for name in cohorts})
+    return accepted.unionByName(written["quarantine"].select(*accepted.columns, "bad_column"), allowMissingColumns=True)

@@ -103,7 +103,7 @@ class _Newton:
 
 
 def _discriminant(training: TrainingSet, ridge: float) -> np.ndarray:
-    """The log-odds if both classes were normal with one covariance: a start that costs no pass and saves two or three."""
+    """The log-odds if both classes were normal with one covariance: a start that costs no pass and saves a few."""
     if training.covariance is None:
         return np.zeros(training.n_inputs + 1)
     among_inputs, with_label = training.covariance[:-1, :-1], training.covariance[:-1, -1]

@@ -46,17 +46,20 @@ class RiskModel:
         """The case probability from a column with the features of ``space``. It keeps no state, so it suits streams."""
         return map_lists(lambda block: self.probabilities(block)[:, None], features, len(self.space.names))[0]
 
+    def probability_where(self, scorable: Column, features: Column) -> Column:
+        """The same for ``scorable`` rows, and null for others, whose features may be anything."""
+        stand_in = F.array_repeat(F.lit(0.0), len(self.space.names))
+        return F.when(scorable, self.probability(F.when(scorable, features).otherwise(stand_in)))
+
     def score(self, cohort: Cohort) -> DataFrame:
         """Each person's ``id``, ``n_copies``, ``status``, ``bad_column`` and, if the status is 'ok', ``probability``.
 
         Columns are matched by name, and only those that the model reads have to be present and finite.
         """
-        model = self._trimmed()
-        stand_in = F.array_repeat(F.lit(0.0), len(model.space.names))
-        probability = model.probability(F.when(is_ok(), model.space.features()).otherwise(stand_in))
-        return check_scoring(cohort, model.space).select(
-            "id", "n_copies", "status", bad_column(model.space), F.when(is_ok(), probability).alias("probability")
-        )
+        model = self.trimmed()
+        probability = model.probability_where(is_ok(), model.space.features()).alias("probability")
+        checked = check_scoring(cohort, model.space)
+        return checked.select("id", "n_copies", "status", bad_column(model.space), probability)
 
     def coefficients(self, standardized: bool = False) -> dict[str, float]:
         """A linear model's log-odds per unit of each feature, or of each scaled feature, and its intercept."""
@@ -100,7 +103,7 @@ class RiskModel:
         trees = [arrays[f"tree_{number}"] for number in range(len(arrays["weights"]))]
         return cls(space, projection, Ensemble(trees, arrays["weights"], description["depth"], description["boosted"]))
 
-    def _trimmed(self) -> Self:
+    def trimmed(self) -> Self:
         """The same model over a space of just the features that it reads."""
         projection = replace(self.projection, positions=np.arange(len(self.projection.positions)))
         return replace(self, space=self.space.keep(self.feature_names), projection=projection)

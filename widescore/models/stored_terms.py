@@ -80,13 +80,14 @@ def _compile(name: str, terms: Iterable[Row], positions: dict[str, int], roles:
     baselines, score_terms = dict.fromkeys(KNOWN_ANCESTRIES, 0.0), []
     terms = sorted(terms, key=lambda term: term.feature)
     for term in terms:
-        numbers = {"center": term.center, "spread": term.spread if term.spread != 0 else 1.0, "coefficient": term.coefficient}
+        spread = 1.0 if term.spread == 0 else term.spread
+        numbers = {"center": term.center, "spread": spread, "coefficient": term.coefficient}
         if not all(number is not None and math.isfinite(number) for number in numbers.values()):
             return unusable
         if term.feature == INTERCEPT or term.feature.startswith(roles.indicator("")):
             for level in baselines:
                 value = float(term.feature in (INTERCEPT, roles.indicator(level)))
-                effect = term.coefficient * (value - term.center) / numbers["spread"]
+                effect = term.coefficient * (value - term.center) / spread
                 baselines[level] += max(-LARGEST_TERM, min(effect, LARGEST_TERM))
         elif term.feature in positions:
             score_terms.append({"position": positions[term.feature], **numbers})

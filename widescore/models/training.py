@@ -17,7 +17,7 @@ from widescore.models.trees import family, fit_boosting, fit_forests
 from widescore.operators.auc import subset_aucs
 from widescore.operators.features import FeatureTable
 from widescore.plans.matrix import Matrix
-from widescore.session import concurrently
+from widescore.session import cached, concurrently
 
 CONCURRENT_BATCHES = 5
 CONCURRENT_FOREST_PARTS = 10
@@ -97,9 +97,9 @@ def probabilities_by_fold(table: FeatureTable, columns: Sequence[Mapping[int, Ri
 def aucs_by_fold(table: FeatureTable, columns: Sequence[Mapping[int, RiskModel]]) -> np.ndarray:
     """The exact AUC of each column of ``probabilities_by_fold`` (down) in each fold (across)."""
     scored = table.rows.where(F.col("fold").isin(*{fold for models in columns for fold in models}))
-    rows = scored.select("label", "fold", probabilities_by_fold(table, columns).alias("features"))
-    matrix = Matrix(rows, len(columns), table.height, table.partitions)
-    return subset_aucs(matrix, F.col("fold"), np.eye(table.n_folds, dtype=bool)).T
+    with cached(scored.select("label", "fold", probabilities_by_fold(table, columns).alias("features"))) as rows:
+        matrix = Matrix(rows, len(columns), table.height, table.partitions)
+        return subset_aucs(matrix, F.col("fold"), np.eye(table.n_folds, dtype=bool)).T
 
 
 def held_out_aucs(table: FeatureTable, models: Mapping[Fit, RiskModel]) -> dict[Fit, float]:

@@ -26,9 +26,10 @@ from widescore.sources.folders import temporary_folder
 MIN_PART_NODES = 100_000
 MAX_PART_NODES = 2_000_000
 USUAL_PARTS = 8
-# Every task returns a histogram for every open node, which makes small tasks expensive.
-FOREST_TASK_CELLS = 16_000_000
-BOOSTING_TASK_CELLS = (250_000, 16_000_000)
+# Every task returns a histogram for every open node, so it should hold many more rows than a tree has nodes.
+ROWS_PER_NODE = 16
+MIN_TASK_ROWS = 10_000
+MAX_TASK_CELLS = 16_000_000
 
 NODE = np.dtype([("input", np.int32), ("children", np.int32, 2), ("threshold", np.float64), ("value", np.float64)])
 SAVED_NODES = (
@@ -76,11 +77,10 @@ def fit_forests(table: FeatureTable, training: TrainingSet, forests: Sequence[Fo
     """
     settings = forests[0]
     n_trees, depth = max(forest.n_trees for forest in forests), max(forest.max_depth for forest in forests)
-    tasks = math.ceil(training.n_rows * training.n_inputs / FOREST_TASK_CELLS)
-    nodes = n_trees * min(2 ** (depth + 1), training.n_rows / settings.min_leaf)
+    nodes = n_trees * _nodes_per_tree(training, depth, settings.min_leaf)
     n_parts = max(math.ceil(nodes / MAX_PART_NODES), min(USUAL_PARTS, math.ceil(nodes / MIN_PART_NODES)))
     per_part = math.ceil(n_trees / n_parts)
-    with _repeatable_vectors(table, training, settings.balanced, tasks) as vectors:
+    with _arranged_vectors(table, training, replace(settings, max_depth=depth)) as vectors:
 
         def grow(first_tree: int) -> list[np.ndarray]:
             learner = RandomForestRegressor(
@@ -122,9 +122,7 @@ def fit_boosting(table: FeatureTable, training: TrainingSet, boosting: Boosting)
         weightCol="weight",
         seed=boosting.seed,
     )
-    most, fewest = (math.ceil(training.n_rows * training.n_inputs / cells) for cells in BOOSTING_TASK_CELLS)
-    tasks = max(fewest, min(most, table.spark.sparkContext.defaultParallelism))
-    with _repeatable_vectors(table, training, boosting.balanced, tasks) as vectors:
+    with _arranged_vectors(table, training, boosting) as vectors:
         return boosted_ensemble(table.spark, learner.fit(vectors))
 
 
@@ -158,9 +156,16 @@ def node_tables(
     return np.split(nodes, np.flatnonzero(flat["id"].to_numpy() == 0)[1:])
 
 
+def _nodes_per_tree(training: TrainingSet, depth: int, min_leaf: int) -> float:
+    return min(2 ** (depth + 1), training.n_rows / min_leaf)
+
+
 @contextmanager
-def _repeatable_vectors(table: FeatureTable, training: TrainingSet, balanced: bool, tasks: int) -> Iterator[DataFrame]:
+def _arranged_vectors(table: FeatureTable, training: TrainingSet, trees: Forest | Boosting) -> Iterator[DataFrame]:
     """The training rows in a fixed arrangement, since MLlib draws its samples by partition and position."""
-    with cached(training.vectors(table, balanced).repartition(max(1, tasks), "id").sortWithinPartitions("id")) as vectors:
+    task_rows = max(MIN_TASK_ROWS, ROWS_PER_NODE * _nodes_per_tree(training, trees.max_depth, trees.min_leaf))
+    useful = min(math.ceil(training.n_rows / task_rows), table.spark.sparkContext.defaultParallelism)
+    tasks = max(useful, math.ceil(training.n_rows * training.n_inputs / MAX_TASK_CELLS))
+    with cached(training.vectors(table, trees.balanced).repartition(tasks, "id").sortWithinPartitions("id")) as vectors:
         vectors.count()
         yield vectors

@@ -46,11 +46,10 @@ class Comparison[K: Hashable]:
 
     def frame(self, spark: SparkSession, key_schema: str) -> DataFrame:
         """A row per candidate. ``key_schema`` names and types its key, or the parts of a key that is a tuple."""
-        best = self.best
-        rows = (
-            (number, *(key if isinstance(key, tuple) else [key]), self.n_features, self.mean(key), self.std(key), key == best)
-            for number, key in enumerate(self.fold_aucs)
-        )
+        rows, best = [], self.best
+        for number, key in enumerate(self.fold_aucs):
+            settings = key if isinstance(key, tuple) else (key,)
+            rows.append((number, *settings, self.n_features, self.mean(key), self.std(key), key == best))
         measures = "n_features int, auc_mean double, auc_std double, is_best boolean"
         return small_frame(spark, rows, f"candidate int, {key_schema}, {measures}")
 

@@ -25,5 +25,9 @@ def correlations(table: FeatureTable) -> DataFrame:
         small_frame(table.spark, rows, "feature_a string, place int, with_later array<double>")
         .select("feature_a", "place", F.posexplode("with_later"))
         .withColumn("later", F.col("place") + 1 + F.col("pos"))
-        .select("feature_a", name_at(table.names, "later").alias("feature_b"), F.nanvl("col", F.lit(None)).alias("correlation"))
+        .select(
+            "feature_a",
+            name_at(table.names, "later").alias("feature_b"),
+            F.nanvl("col", F.lit(None)).alias("correlation"),
+        )
     )

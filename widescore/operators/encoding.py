@@ -53,12 +53,12 @@ class FeatureSpace:
 
     def features(self) -> Column:
         """The ``features`` list of a row whose ``scores`` are already this space's."""
-        return F.concat("scores", indicators(self.indicated)).alias("features")
+        return F.concat("scores", indicators(self.indicated, F.col("ancestry"))).alias("features")
 
 
-def indicators(levels: Sequence[str]) -> Column:
+def indicators(levels: Sequence[str], ancestry: Column) -> Column:
     """For each of ``levels``, 1.0 if it is the row's ancestry and 0.0 if not."""
-    return F.array(*(F.col("ancestry") == level for level in levels)).cast("array<double>")
+    return F.array(*(ancestry == level for level in levels)).cast("array<double>")
 
 
 def collect_levels(per_level: DataFrame) -> list[Row]:
@@ -98,5 +98,6 @@ def encode_ancestry(cohort: Cohort, levels: Sequence[str]) -> DataFrame:
     """
     known = F.col("ancestry").isin(*levels)
     status = F.when(F.col("ancestry").isNull(), "missing").when(known, "ok").otherwise("unseen")
+    encoded = F.when(known, indicators(levels[1:], F.col("ancestry")))
     people = cohort.rows.select("id", "ancestry").distinct()
-    return people.select("id", status.alias("status"), F.when(known, indicators(levels[1:])).alias("indicators"))
+    return people.select("id", status.alias("status"), encoded.alias("indicators"))

@@ -79,6 +79,7 @@ def is_narrow(matrix: Matrix) -> bool:
 def fold_moments(matrix: Matrix, pairwise: bool = False) -> dict[int, Moments]:
     """The moments of each ``fold`` that has rows, in one pass."""
 
+    # Moments travel between tasks as plain dictionaries, which need none of this package to be read.
     def per_fold(features: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> Iterator[tuple[int, dict]]:
         columns = np.column_stack([features, labels])
         for fold in np.unique(folds):

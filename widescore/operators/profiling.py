@@ -25,13 +25,11 @@ def by_dataset(frames: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, marked)
 
 
-def shape(cohort: Cohort, n_levels: int) -> DataFrame:
-    """One row of row, label and column counts, before and after ``n_levels`` ancestries become indicators."""
-    return cohort.rows.agg(
-        F.count("*").alias("n_rows"),
-        F.count("label").alias("n_labels"),
-        F.lit(cohort.n_columns).alias("n_columns"),
-        F.lit(cohort.n_columns - 1 + max(n_levels - 1, 0)).alias("n_columns_encoded"),
+def shape(cohort: Cohort, train: Cohort) -> DataFrame:
+    """One row of row, label and column counts, before and after encoding with the ancestries of ``train``."""
+    n_indicators = train.rows.agg(F.greatest(F.count_distinct("ancestry") - 1, F.lit(0)).cast("int")).scalar()
+    return cohort.rows.agg(F.count("*").alias("n_rows"), F.count("label").alias("n_labels")).withColumns(
+        {"n_columns": F.lit(cohort.n_columns), "n_columns_encoded": cohort.n_columns - 1 + n_indicators}
     )
 
 
@@ -57,12 +55,11 @@ def label_counts(cohort: Cohort) -> DataFrame:
     """People per label value, null and stray ones included. The two valid labels appear even if nobody has them."""
     people = cohort.rows.select("id", "label").distinct().select("label", F.lit(1).alias("n_ids"))
     valid = small_frame(cohort.spark, [(0, 0), (1, 0)], "label int, n_ids int")
-    counts = checkpointed(people.unionByName(valid).groupBy("label").agg(F.sum("n_ids").alias("n_ids")))
-    total = counts.agg(F.sum("n_ids")).first()[0]
+    counts = people.unionByName(valid).groupBy("label").agg(F.sum("n_ids").alias("n_ids"))
     return counts.select(
         F.col("label").alias(cohort.roles.label),
         "n_ids",
-        F.try_divide("n_ids", F.lit(total)).alias("share"),
+        F.try_divide("n_ids", counts.agg(F.sum("n_ids")).scalar()).alias("share"),
         F.coalesce(F.col("label").isin(0, 1), F.lit(False)).alias("is_valid"),
     )
 
@@ -147,7 +144,8 @@ def distributions(cohort: Cohort, fractions: Mapping[str, float] = QUARTILES) ->
 def exact_quantiles(matrix: Matrix, fractions: Mapping[str, float]) -> DataFrame:
     """A row per column ``pos`` that has finite values, with each named quantile interpolated linearly.
 
-    The sizes of the value ranges tell which few of them hold a wanted rank; only those are merged.
+    The sizes of the value ranges tell which of them hold a wanted rank. Those are at most two per
+    column and quantile, so their list is broadcast and only they are shuffled.
     """
     runs = sorted_runs(matrix, boundaries(matrix, range_count(matrix)))
     column = Window.partitionBy("feature_idx")
@@ -173,11 +171,12 @@ def exact_quantiles(matrix: Matrix, fractions: Mapping[str, float]) -> DataFrame
             yield run["feature_idx"], number, place % 1, *found
 
     def quantile(number: int) -> Column:
-        weight, below, above = (F.max(F.when(F.col("number") == number, F.col(part))) for part in ("weight", "below", "above"))
+        own = F.col("number") == number
+        weight, below, above = (F.max(F.when(own, F.col(part))) for part in ("weight", "below", "above"))
         return below + weight * (above - below)
 
     schema = "pos int, number int, weight double, below double, above double"
-    neighbours = map_ranges(runs.join(wanted, list(RANGE_KEYS)), look_up, schema)
+    neighbours = map_ranges(runs.join(F.broadcast(wanted), list(RANGE_KEYS)), look_up, schema)
     return neighbours.groupBy("pos").agg(*(quantile(number).alias(name) for number, name in enumerate(fractions)))
 
 

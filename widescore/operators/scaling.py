@@ -8,8 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from widescore.cohort import Cohort
 from widescore.functions.arrays import map_lists
 from widescore.functions.columns import constant_list, is_finite, name_at, pick
+from widescore.operators.encoding import FeatureSpace
 from widescore.operators.moments import Moments, moments, with_products
 from widescore.plans.matrix import Matrix
 
@@ -88,8 +90,13 @@ def scale(matrix: Matrix, standardize: bool = True, pairwise: bool = False) -> S
     return Scaled.from_moments(matrix, moments(matrix, pairwise), standardize=standardize)
 
 
-def z_scores(rows: DataFrame, names: Sequence[str], scaler: Projection) -> DataFrame:
-    """A row per ``id`` and feature with its standardized value ``z``; null where the value is not finite."""
+def z_scores(cohort: Cohort, space: FeatureSpace, scaler: Projection) -> DataFrame:
+    """Standardize another cohort with the training means (``scaler.center``) and deviations (``scaler.spread``).
+
+    There is a row per feature and person of a known ancestry; ``z`` is null where the value is not finite.
+    """
+    people = cohort.with_scores(space.scores).people().where(F.col("ancestry").isin(*space.levels))
     center, spread = (F.get(constant_list(values, "double"), "pos") for values in (scaler.center, scaler.spread))
     z = F.when(is_finite("col"), (F.col("col") - center) / spread)
-    return rows.select("id", F.posexplode("features")).select("id", name_at(names, "pos").alias("feature"), z.alias("z"))
+    cells = people.select("id", F.posexplode(space.features()))
+    return cells.select("id", name_at(space.names, "pos").alias("feature"), z.alias("z"))

@@ -123,7 +123,8 @@ def map_ranges(
         for some in batched(rows, 1024):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=result)
 
-    return runs.drop("n_cells").repartition(*RANGE_KEYS).sortWithinPartitions(*RANGE_KEYS).mapInArrow(process_task, schema)
+    arranged = runs.drop("n_cells").repartition(*RANGE_KEYS).sortWithinPartitions(*RANGE_KEYS)
+    return arranged.mapInArrow(process_task, schema)
 
 
 def tally(pieces: Iterable[np.ndarray], n_strata: int = 1) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,8 @@ WITH lines AS (
                FOR field IN regexp_extract_all(text || ',', '("([^"]|"")*"|[^",]*),')] END AS fields
     FROM (SELECT *, rtrim(line_text, chr(13)) AS text FROM csv_lines) WHERE text <> ''),
 headers AS (
-    SELECT file_name, text AS header, fields AS names FROM lines WHERE line_no = 1 AND list_unique(fields) = len(fields)),
+    SELECT file_name, text AS header, fields AS names
+    FROM lines WHERE line_no = 1 AND list_unique(fields) = len(fields)),
 later AS (FROM lines LEFT JOIN headers USING (file_name) WHERE line_no > 1),
 cells AS (
     SELECT *, CASE WHEN field IN ('', 'NA', 'N/A', 'NaN', 'nan', 'null', 'NULL') THEN 'missing'
@@ -45,7 +46,8 @@ judged AS (
            CASE WHEN NOT coalesce(list_contains(names, 'id'), false) THEN 'bad_header'
                 WHEN cell IS NULL THEN 'malformed' WHEN has_bad_value THEN 'bad_value' ELSE 'ok' END AS status
     FROM later LEFT JOIN by_name USING (file_name, line_no))
-SELECT file_name, line_no, status, TRY_CAST(cell['id'] AS BIGINT) AS id, cell['predicted_ancestry'] AS predicted_ancestry,
+SELECT file_name, line_no, status, TRY_CAST(cell['id'] AS BIGINT) AS id,
+       cell['predicted_ancestry'] AS predicted_ancestry,
        TRY_CAST(cell['breast_cancer'] AS INTEGER) AS breast_cancer,
        [TRY_CAST(cell[name] AS DOUBLE) FOR name IN score_names] AS scores
 FROM judged WHERE status = 'ok'

@@ -2,7 +2,9 @@
 
 from widescore.queries.inputs_sql import DEFINITIONS, stored_model_probabilities
 
-LISTED_TEST_PEOPLE = "SELECT id, predicted_ancestry, list(value ORDER BY feature) AS scores FROM test_cells GROUP BY ALL"
+LISTED_TEST_PEOPLE = """
+SELECT id, predicted_ancestry, list(value ORDER BY feature) AS scores FROM test_cells GROUP BY ALL
+"""
 
 PREDICT_PROBABILITY = f"""{DEFINITIONS},
 people AS ({LISTED_TEST_PEOPLE})

@@ -47,7 +47,8 @@ def aucs(rows: str, keys: str, value: str = "value") -> str:
 def ordered_folds(people: str) -> str:
     """Each person's unshuffled fold: the folds dealt to a class, sorted, go to its people in id order."""
     return f"""
-    SELECT unnest(list(id ORDER BY id)) AS id, breast_cancer, CAST(unnest(list(dealt ORDER BY dealt)) AS INTEGER) AS fold
+    SELECT unnest(list(id ORDER BY id)) AS id, breast_cancer,
+           CAST(unnest(list(dealt ORDER BY dealt)) AS INTEGER) AS fold
     FROM (SELECT *, (row_number() OVER (ORDER BY breast_cancer, id) - 1) % 5 AS dealt FROM {people})
     GROUP BY breast_cancer
     """

@@ -58,10 +58,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     with train_features(spark, data_dir) as table:
         if not table.height:
             return small_frame(spark, [], "id bigint, feature string, z double")
-        scaler = scale(table).scaler
-    people = scoring_cohort(spark, data_dir).with_scores(table.space.scores).people()
-    encoded = people.where(F.col("ancestry").isin(*table.space.levels)).select("id", table.space.features())
-    return z_scores(encoded, table.names, scaler)
+        return z_scores(scoring_cohort(spark, data_dir), table.space, scale(table).scaler)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +90,5 @@ def _per_person(
     spark: SparkSession, data_dir: str, columns: Callable[[DataFrame, splits.ClassSizes], dict[str, Column]]
 ) -> DataFrame:
     people = checkpointed(train_cohort(spark, data_dir).outcomes())
-    return people.withColumns(columns(people, splits.class_sizes(people))).withColumnRenamed("label", DEFAULT_ROLES.label)
+    added = columns(people, splits.class_sizes(people))
+    return people.withColumns(added).withColumnRenamed("label", DEFAULT_ROLES.label)

@@ -60,7 +60,8 @@ FROM train FULL JOIN blocks USING (id)
 """
 
 PROJECT_SELECTED = f"""{DEFINITIONS},
-marked AS (SELECT feature, feature_idx, auc >= 0.5175 AS kept FROM features JOIN ({aucs("cells", "feature")}) USING (feature))
+marked AS (
+    SELECT feature, feature_idx, auc >= 0.5175 AS kept FROM features JOIN ({aucs("cells", "feature")}) USING (feature))
 SELECT dataset, id, coalesce(list(value ORDER BY feature_idx) FILTER (kept), []) AS features
 FROM (SELECT 'train' AS dataset, id, feature, value FROM cells UNION ALL SELECT 'test', * FROM known_test_cells)
 JOIN marked USING (feature)
@@ -77,7 +78,8 @@ FROM known_test_cells JOIN scaling USING (feature)
 """
 
 BALANCED_CLASS_WEIGHTS = f"""{DEFINITIONS}
-SELECT *, count(*) OVER () / (count(DISTINCT breast_cancer) OVER () * count(*) OVER (PARTITION BY breast_cancer)) AS weight
+SELECT id, breast_cancer,
+       count(*) OVER () / (count(DISTINCT breast_cancer) OVER () * count(*) OVER (PARTITION BY breast_cancer)) AS weight
 FROM outcomes
 """
 

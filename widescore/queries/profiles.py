@@ -1,7 +1,6 @@
 """What is in the tables: sizes, labels, gaps and distributions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from widescore.operators import long_form, profiling
 from widescore.operators.profiling import by_dataset
@@ -12,8 +11,7 @@ from widescore.sources.tables import read_table
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, labels and columns of both cohorts, before and after encoding with the training ancestries."""
     cohorts = both_cohorts(spark, data_dir)
-    n_levels = cohorts["train"].rows.agg(F.count_distinct("ancestry")).first()[0]
-    return by_dataset({name: profiling.shape(cohort, n_levels) for name, cohort in cohorts.items()})
+    return by_dataset({name: profiling.shape(cohort, cohorts["train"]) for name, cohort in cohorts.items()})
 
 
 def distinct_id_count(spark: SparkSession, data_dir: str) -> DataFrame:

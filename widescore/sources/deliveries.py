@@ -48,7 +48,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, score_names: Sequence[str] = COHORT_SCORES, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, score_names: Sequence[str] = COHORT_SCORES, roles: Roles = DEFAULT_ROLES
+) -> DataFrame:
     """Every non-empty line after a header, with a ``status`` and whether its header is ``labelled``.
 
     The status is the first that applies of 'bad_header', 'malformed' (broken quoting or a wrong

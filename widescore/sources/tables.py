@@ -1,12 +1,13 @@
 """Reading a cohort from Parquet or from CSV files that share one header."""
 
 import csv
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from widescore.cohort import DEFAULT_ROLES, NAMES_METADATA, Cohort, Roles, numbered_scores
+from widescore.cohort import DEFAULT_ROLES, UNIQUE_METADATA, Cohort, Roles
 from widescore.errors import InputError, MissingColumnError
 from widescore.functions.columns import all_finite, constant_list, quoted
 from widescore.sources.csv_fields import as_integer, present, split_fields
@@ -18,20 +19,14 @@ NO_SEPARATOR = "\uffff"
 
 
 def read_cohort(spark: SparkSession, path: str, roles: Roles = DEFAULT_ROLES) -> Cohort:
-    """Read a cohort from a file or folder of CSV or Parquet, or from a table that a job here has published.
-
-    A Parquet table may have a column per score or one ``scores`` list. Unless the list carries
-    its names, they are numbered up to its most common length.
-    """
+    """Read a cohort from a file or folder of CSV or Parquet, or from a table that a job here has published."""
     if holds_csv(spark, path):
         return read_csv_cohort(spark, path, roles)
-    frame = spark.read.parquet(*(VersionedFolder(spark, path).current() or [path]))
-    if "scores" not in frame.columns or not isinstance(frame.schema["scores"].dataType, ArrayType):
-        return Cohort.from_columns(frame, roles)
-    names = frame.schema["scores"].metadata.get(NAMES_METADATA)
-    if names is None:
-        names = numbered_scores(frame.agg(F.mode(F.array_size("scores"), deterministic=True)).first()[0] or 0)
-    return Cohort.from_lists(frame, names, roles)
+    versions = VersionedFolder(spark, path).current()
+    frame = spark.read.parquet(*(versions or [path]))
+    cohort = Cohort.from_frame(frame, roles)
+    unique = len(versions) == 1 and frame.schema[roles.id].metadata.get(UNIQUE_METADATA, False)
+    return replace(cohort, deduplicated=unique)
 
 
 def read_csv_cohort(
@@ -51,11 +46,12 @@ def read_csv_cohort(
     if len(places) < len(header):
         raise InputError(f"The header of {path} repeats a column name")
     names, labelled = roles.scores_among(header), roles.label in places
+    score_places = constant_list(map(places.get, names), "int")
     fields = records.select(
         F.get("fields", places[roles.id]).alias("id_field"),
         F.get("fields", places[roles.ancestry]).alias("ancestry_field"),
         F.get("fields", places.get(roles.label, -1)).alias("label_field"),
-        F.transform(constant_list(map(places.get, names), "int"), lambda place: F.get("fields", place)).alias("score_fields"),
+        F.transform(score_places, lambda place: F.get("fields", place)).alias("score_fields"),
         F.array_size("fields").eqNullSafe(len(header)).alias("fits_header"),
     )
     typed = fields.withColumn("scores", F.when(F.col("fits_header"), F.col("score_fields").try_cast("array<double>")))
@@ -73,7 +69,8 @@ def load_csv(spark: SparkSession, csv_path: str, output: str, roles: Roles = DEF
 
     The slower reading that allows line breaks inside quotes is used only if some line leaves a quote open.
     """
-    open_quotes = spark.read.text(csv_path).where(F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1))
+    quoting = spark.read.text(csv_path).where(F.col("value").contains('"'))
+    open_quotes = quoting.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
     cohort = read_csv_cohort(spark, csv_path, roles, strict=True, multiline=open_quotes.count() > 0)
     VersionedFolder(spark, output).replace(cohort.rows.select(cohort.stored_columns()))
     return read_cohort(spark, output, roles)
@@ -105,7 +102,8 @@ def _multiline_records(spark: SparkSession, path: str) -> tuple[list[str], DataF
     header = reader.csv(path).columns
     schema = StructType([StructField(name, StringType()) for name in (*header, UNREADABLE_LINE)])
     records = reader.csv(path, schema, columnNameOfCorruptRecord=UNREADABLE_LINE)
-    return header, records.selectExpr(f"if({UNREADABLE_LINE} IS NULL, array({', '.join(map(quoted, header))}), NULL) AS fields")
+    fields = ", ".join(map(quoted, header))
+    return header, records.selectExpr(f"if({UNREADABLE_LINE} IS NULL, array({fields}), NULL) AS fields")
 
 
 def _id() -> Column:

@@ -14,12 +14,16 @@ from widescore.sources.folders import VersionedFolder
 # A repeat may come after any delay, so the keys seen so far can never be forgotten. RocksDB keeps
 # them on disk rather than on the heap. A session's own choices take precedence.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def arrivals_feed(spark: SparkSession, path: str, files_per_batch: int | None = None, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+def arrivals_feed(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, roles: Roles = DEFAULT_ROLES
+) -> DataFrame:
     """Newly measured samples: ``arrival_id``, ``id``, ``sampled_at``, ``received_at``, ``ancestry`` and ``scores``."""
     schema = (
         f"arrival_id bigint, {quoted(roles.id)} bigint, sampled_at timestamp, received_at timestamp, "

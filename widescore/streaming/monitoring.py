@@ -47,12 +47,17 @@ def start_daily_audit(
 
 
 def start_drift_watch(
-    arrivals: DataFrame, train: Cohort, output: str, every: str | None = None, score_names: Sequence[str] = COHORT_SCORES
+    arrivals: DataFrame,
+    train: Cohort,
+    output: str,
+    every: str | None = None,
+    score_names: Sequence[str] = COHORT_SCORES,
 ) -> StreamingQuery:
     """Keep each score's running mean and deviation, and the mean's shift in training deviations (``DRIFT_SCHEMA``)."""
     trained = finite_cells(train.with_scores(score_names).people()).groupBy("pos").agg(*count_mean_std("value"))
     scaling = {row.pos: {"center": row.mean, "spread": row.std or 1.0} for row in trained.collect()}
-    learned = F.get(constant_list(map(scaling.get, range(len(score_names))), "struct<center: double, spread: double>"), "pos")
+    in_order = [scaling.get(position) for position in range(len(score_names))]
+    learned = F.get(constant_list(in_order, "struct<center: double, spread: double>"), "pos")
 
     whole = arrivals.where(F.array_size("scores") == len(score_names)).select("arrival_id", "scores")
     running = (
@@ -106,7 +111,8 @@ def _auc_between(case_lists: pa.Array, control_lists: pa.Array) -> pa.Array:
     """The AUC of each pair of ascending lists; null if either is absent."""
 
     def auc(cases: np.ndarray, controls: np.ndarray) -> float:
-        return (controls.searchsorted(cases, "left") + controls.searchsorted(cases, "right")).mean() / (2 * len(controls))
+        half_wins = controls.searchsorted(cases, "left") + controls.searchsorted(cases, "right")
+        return half_wins.mean() / (2 * len(controls))
 
     pairs = zip(case_lists, control_lists)
     aucs = [auc(a.values.to_numpy(), b.values.to_numpy()) if a.is_valid and b.is_valid else None for a, b in pairs]
