@@ -7,6 +7,7 @@ unfinished fit, and Newton's method needs three to six such passes for all of th
 The curvature grows with the square of the inputs, so very wide models use MLlib's L-BFGS instead.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ MAX_NUMBERS_PER_PASS = 8_000_000
 # quadratic, so that last step leaves an error of about the square of it.
 NEWTON_TOLERANCE = 1e-10
 LBFGS_TOLERANCE = 1e-6
+# An L-BFGS pass is so light that smaller tasks would take longer to start than to run.
+MIN_LBFGS_TASK_CELLS = 4_000_000
 # Few enough cells for the processor's cache to hold them while every fit takes its turn.
 SLICE_CELLS = 100_000
 
@@ -149,11 +152,13 @@ def _log_loss(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _fit_wide(table: FeatureTable, training: TrainingSet, classifier: Linear) -> Hyperplane:
+    vectors = training.vectors(table, classifier.balanced)
+    tasks = math.ceil(training.n_rows * training.n_inputs / MIN_LBFGS_TASK_CELLS)
     model = LogisticRegression(
         regParam=classifier.penalty(training.n_rows),
         standardization=False,
         maxIter=classifier.max_iterations,
         tol=LBFGS_TOLERANCE,
         weightCol="weight",
-    ).fit(training.vectors(table, classifier.balanced))
+    ).fit(vectors.repartition(tasks) if tasks < table.partitions else vectors)
     return Hyperplane(model.coefficients.toArray(), model.intercept)
