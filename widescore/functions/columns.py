@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_SPELLED_OUT = 256
+
 
 def quoted(name: str) -> str:
     """A column name as an SQL identifier, safe for dots, spaces and backticks."""
@@ -43,7 +45,13 @@ def name_at(names: Iterable[str], position: str) -> Column:
 
 
 def pick(values: str, positions: Iterable[int]) -> Column:
-    """The entries of a list column at ``positions``; null for those beyond its end."""
+    """The entries of a list column at ``positions``; null for those beyond its end.
+
+    A short selection is spelled out, which lets Spark skip the other scores when it reads a table.
+    """
+    positions = [int(position) for position in positions]
+    if len(positions) > MAX_SPELLED_OUT:
+        return F.transform(constant_list(positions, "int"), lambda position: F.get(values, position))
     entries = ", ".join(f"get({quoted(values)}, {position})" for position in positions)
     return F.expr(f"CAST(array({entries}) AS array<double>)")
 

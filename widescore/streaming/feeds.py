@@ -9,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from widescore.cohort import COHORT_SCORES, DEFAULT_ROLES, Cohort, Roles
 from widescore.functions.columns import quoted
+from widescore.session import is_local, preferring
 from widescore.sources.folders import VersionedFolder
 
 # A repeat may come after any delay, so the keys seen so far can never be forgotten. RocksDB keeps
-# them on disk rather than on the heap. A session's own choices take precedence.
+# them on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,14 +62,12 @@ def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Start a query whose offsets and state are kept with its output."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # A stream keeps a state store for every shuffle partition, and cannot merge the small ones.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with preferring(spark, settings):
         return writer.option("checkpointLocation", f"{output}/_progress").trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def keep_current(
