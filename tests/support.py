@@ -3,7 +3,8 @@
 import datetime
 import io
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -75,6 +76,13 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def run_together(spark: SparkSession, queries: Iterable[Callable], data_dir: str) -> Callable[[Callable], DataFrame]:
+    """Run queries side by side, as small ones mostly wait. The result gives a query's rows or raises its error."""
+    with ThreadPoolExecutor(5) as pool:
+        outcomes = {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+    return lambda query: spark.createDataFrame(outcomes[query].result())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

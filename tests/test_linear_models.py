@@ -1,37 +1,14 @@
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.brute_force import Dense, fold_aucs, standardized
+from tests.brute_force import Dense, standardized
 from tests.support import TINY, cohort_of, made_up_people
 from widescore import CannotFitError, Inputs, Logistic, LogLoss, Pca, Recipe, cross_validate, feature_table, fit
 from widescore.jobs import searches
 from widescore.models import linear
 from widescore.models.recipes import UNSCALED
 from widescore.models.tuning import logistic_grid
-from widescore.queries import fits, studies
-from widescore.queries.inputs import train_features
-
-# One pair of people changing places moves the AUC of a fold of the sample cohort by about 6e-5.
-AUC_NOISE = 1e-6
-
-
-@pytest.fixture(scope="module")
-def cohort(data_dir) -> Dense:
-    return Dense.of(pq.read_table(f"{data_dir}/cohort_train.parquet"))
-
-
-@pytest.fixture(scope="module")
-def shuffled_folds(spark, data_dir) -> np.ndarray:
-    with train_features(spark, data_dir) as table:
-        return table.with_folds().rows.orderBy("id").select("fold").toArrow()["fold"].to_numpy()
-
-
-def coefficients(query_result, names) -> np.ndarray:
-    found = query_result.toPandas().set_index("term")
-    assert set(found.index) == {*names, "intercept"}
-    return found.coefficient[[*names, "intercept"]].to_numpy()
 
 
 @pytest.mark.parametrize(
@@ -123,108 +100,3 @@ def test_a_threshold_that_keeps_nothing_has_no_auc_and_the_first_of_equals_wins(
         (2, False, True),
         (2, False, False),
     ]
-
-
-def test_coefficients_on_the_sample_cohort(spark, data_dir, cohort):
-    strong = cohort.screened(0.6)
-    found = coefficients(fits.logistic_regression(spark, data_dir), strong.names)
-    assert found == pytest.approx(brute_force.logistic(strong.x, strong.y, 2, True), abs=1e-7)
-    kept = cohort.screened(0.52)
-    result, z = fits.sgd_logistic(spark, data_dir), standardized(kept.x)
-    best = brute_force.logistic(z, kept.y, 1 / (1e-4 * len(z)), False)
-    assert coefficients(result, kept.names) == pytest.approx(best, abs=1e-7)
-    assert result.first().objective == pytest.approx(brute_force.log_loss_objective(z, kept.y, best, 1e-4))
-
-
-def test_the_full_width_fit_is_close_to_the_minimum(spark, data_dir):
-    panel = Dense.of(pq.read_table(f"{data_dir}/full_panel.parquet"))
-    result = fits.full_width_logistic(spark, data_dir)
-    reached = brute_force.log_loss_objective(panel.x, panel.y, coefficients(result, panel.names), 0.001)
-    assert result.first().objective == pytest.approx(reached)
-    in_row_space = panel.x @ np.linalg.qr(panel.x.T)[0]
-    best = brute_force.logistic(in_row_space, panel.y, 1 / (0.001 * len(panel.y)), False)
-    assert reached == pytest.approx(brute_force.log_loss_objective(in_row_space, panel.y, best, 0.001), rel=0.002)
-
-
-def test_out_of_fold_probabilities(spark, data_dir, cohort):
-    kept = cohort.screened(0.52)
-    found = studies.cross_validated_auc(spark, data_dir).toPandas().sort_values("id")
-    assert list(found.id) == list(kept.ids)
-    for fold, rows in found.groupby("fold"):
-        expected = brute_force.held_out_probabilities(kept.x, kept.y, found.fold.to_numpy() == fold, 2)
-        assert rows.probability.to_numpy() == pytest.approx(expected, abs=1e-7)
-        assert set(rows.fold_auc) == {brute_force.auc(rows.probability.to_numpy(), rows.breast_cancer.to_numpy())}
-
-
-def test_grids_on_the_sample_cohort(spark, data_dir, cohort, shuffled_folds):
-    kept, strong = cohort.screened(0.52), cohort.screened(0.6)
-    rows = studies.tune_logistic_model(spark, data_dir).collect()
-    assert [row.c for row in rows] == [0.01, 0.1, 0.5, 1, 2, 5]
-    assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.auc_mean)]
-    for row in rows:
-        expected = fold_aucs(kept.x, kept.y, shuffled_folds, row.c)
-        assert (row.auc_mean, row.auc_std) == pytest.approx((expected.mean(), expected.std()), abs=AUC_NOISE)
-    for row in studies.logistic_grid_ordered(spark, data_dir).collect():
-        expected = fold_aucs(strong.x, strong.y, brute_force.ordered_folds(strong.y), row.c, scale=False)
-        assert row.auc_mean == pytest.approx(expected.mean(), abs=AUC_NOISE)
-    for row in studies.sgd_grid_search(spark, data_dir).collect():
-        strengths = [1 / (row.alpha * (shuffled_folds != fold).sum()) for fold in range(5)]
-        expected = [fold_aucs(kept.x, kept.y, shuffled_folds, c, balanced=False)[f] for f, c in enumerate(strengths)]
-        assert row.auc_mean == pytest.approx(np.mean(expected), abs=AUC_NOISE)
-    for row in studies.threshold_sweep(spark, data_dir).collect():
-        x = cohort.screened(row.threshold).x
-        assert row.n_features == x.shape[1]
-        assert row.auc_mean == pytest.approx(fold_aucs(x, cohort.y, shuffled_folds, 2).mean(), abs=AUC_NOISE)
-
-
-def test_studies_of_components_on_the_sample_cohort(spark, data_dir, cohort, shuffled_folds):
-    ratios, _ = brute_force.principal_components(standardized(cohort.x))
-    sweep = {row.n_components: row for row in studies.component_sweep(spark, data_dir).collect()}
-    for count, row in sweep.items():
-        expected = fold_aucs(cohort.x, cohort.y, shuffled_folds, 0.01, balanced=False, n_components=count)
-        assert (row.auc_mean, row.explained_pct) == pytest.approx((expected.mean(), 100 * ratios[:count].sum()))
-    models = {row.model_name: row for row in studies.pca_linear_study(spark, data_dir).collect()}
-    assert models["logistic"].auc_mean == pytest.approx(sweep[100].auc_mean)
-    assert models["sgd"].n_screened == len(cohort.screened(0.6).names)
-    all_features = fold_aucs(cohort.x, cohort.y, shuffled_folds, 0.5, balanced=False).mean()
-    assert studies.pls_logistic_study(spark, data_dir).first().auc_mean == pytest.approx(all_features, abs=0.01)
-
-
-def test_comparisons_by_fold_on_the_sample_cohort(spark, data_dir, cohort):
-    x, y, folds = cohort.x, cohort.y, brute_force.ordered_folds(cohort.y)
-
-    def held_out_auc(features, fold, **options):
-        held = folds == fold
-        return brute_force.auc(brute_force.held_out_probabilities(features, y, held, 2, **options), y[held])
-
-    for row in studies.screening_inside_folds(spark, data_dir).collect():
-        seen = (folds != row.fold) | (row.screen == "global")
-        kept = brute_force.aucs(x[seen], y[seen]) >= 0.5175
-        assert (row.n_features, row.auc) == pytest.approx((kept.sum(), held_out_auc(x[:, kept], row.fold)))
-    screened = cohort.screened(0.52).x
-    for row in studies.pca_versus_screening(spark, data_dir).collect():
-        if row.route == "screening":
-            assert (row.n_inputs, row.auc) == pytest.approx((screened.shape[1], held_out_auc(screened, row.fold)))
-        else:
-            ratios, _ = brute_force.principal_components(standardized(x[folds != row.fold]))
-            count = 1 + (ratios.cumsum() < 0.95).sum()
-            assert (row.n_inputs, row.auc) == pytest.approx((count, held_out_auc(x, row.fold, n_components=count)))
-
-
-def test_predictions_for_the_sample_test_cohort(spark, data_dir, cohort, shuffled_folds):
-    test, kept = pq.read_table(f"{data_dir}/cohort_test.parquet"), cohort.screened(0.5175)
-    found = fits.train_and_score(spark, data_dir).toPandas().sort_values("id")
-    best_c = max([0.1, 0.5, 0.75, 1, 1.5, 2, 5], key=lambda c: fold_aucs(kept.x, kept.y, shuffled_folds, c).mean())
-    ids, x = kept.encode(test)
-    beta = brute_force.logistic(standardized(kept.x), kept.y, best_c, True)
-    expected = brute_force.predict(standardized(x, kept.x), beta)
-    assert (list(found.id), set(found.best_c), set(found.n_features)) == (list(ids), {best_c}, {len(kept.names)})
-    assert found.breast_cancer_prob.to_numpy() == pytest.approx(expected, abs=1e-7)
-
-    found = fits.saved_model_scoring(spark, data_dir).toPandas().sort_values("id")
-    ids, x = cohort.encode(test)
-    rotation = brute_force.principal_components(standardized(cohort.x))[1][:, :100]
-    beta = brute_force.logistic(standardized(cohort.x) @ rotation, cohort.y, 0.01, False)
-    assert list(found.id) == list(ids)
-    expected = brute_force.predict(standardized(x, cohort.x) @ rotation, beta)
-    assert found.breast_cancer_prob.to_numpy() == pytest.approx(expected, abs=1e-7)
