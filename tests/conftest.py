@@ -72,5 +72,6 @@ def at_any_size(request):
 def as_if_wide(monkeypatch):
     """Send a table with a handful of features down the routes of one with thousands."""
     monkeypatch.setattr("widescore.functions.columns.MAX_SPELLED_OUT", 1)
+    monkeypatch.setattr("widescore.operators.features.MAX_PLANNED_COLUMNS", 1)
     monkeypatch.setattr("widescore.operators.moments.MAX_ONE_PASS_WIDTH", 1)
     monkeypatch.setattr("widescore.models.linear.MAX_NEWTON_INPUTS", 1)

@@ -4,7 +4,18 @@ import pytest
 from tests import brute_force
 from tests.brute_force import Dense, standardized
 from tests.support import TINY, cohort_of, made_up_people
-from widescore import CannotFitError, Inputs, Logistic, LogLoss, Pca, Recipe, cross_validate, feature_table, fit
+from widescore import (
+    CannotFitError,
+    Inputs,
+    Logistic,
+    LogLoss,
+    Pca,
+    RandomizedPca,
+    Recipe,
+    cross_validate,
+    feature_table,
+    fit,
+)
 from widescore.jobs import searches
 from widescore.models import linear
 from widescore.models.recipes import UNSCALED
@@ -55,6 +66,17 @@ def test_wide_tables_reach_the_same_optimum(spark, request):
         assert fit(folded, recipe, held_out=1).coefficients(standardized=True) == pytest.approx(narrow, abs=1e-5)
 
 
+def test_randomized_components_of_all_folds_at_once_predict_like_exact_ones(spark, monkeypatch):
+    candidates = {"reduced": Recipe(Logistic(), Inputs(reducer=RandomizedPca(2)))}
+    people = made_up_people()
+    monkeypatch.setattr("widescore.operators.moments.MAX_ONE_PASS_WIDTH", 1)
+    with feature_table(cohort_of(spark, people)) as table:
+        found = cross_validate(table.with_folds(2, seed=None), candidates).fold_aucs["reduced"]
+    dense = Dense.of(people)
+    folds = brute_force.ordered_folds(dense.y, 2)
+    assert found == pytest.approx(brute_force.fold_aucs(dense.x, dense.y, folds, c=2, n_components=2))
+
+
 def test_held_out_rows_leave_no_trace_in_a_fit(spark):
     people = made_up_people(dirty=False).sort_by("id").to_pandas()
     held = brute_force.ordered_folds(people.breast_cancer.to_numpy()) == 2

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import TINY, cohort_of, physical_plan
 from widescore import CannotFitError, InputError, screened
+from widescore.operators.auc import class_tallies
+from widescore.operators.evaluation import with_outcomes
 from widescore.queries import delivered, fits, preparation, profiles, screens, submitted
 from widescore.queries.inputs import scoring_cohort, train_features
 from widescore.session import CHECKPOINT_SETTING, scratch_path, shared_folder
@@ -40,6 +42,20 @@ def test_built_in_operators_suffice_and_no_rows_are_paired(spark, data_dir, quer
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", physical_plan(query(spark, data_dir)))
 
 
+def test_the_join_of_a_person_with_most_of_the_predictions_is_split(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    predictions = spark.range(20_000).selectExpr(
+        "if(id < 100, id % 8, 8) AS id", "'m' AS model_name", "0 AS fold_no", "id / 20000 AS probability"
+    )
+    tallies = class_tallies(with_outcomes(predictions, cohort_of(spark, TINY)), ["model_name"], "probability")
+    tallies.collect()
+    assert "skew=true" in physical_plan(tallies)
+
+
 def test_a_failing_job_leaves_nothing_cached(spark, data_dir):
     with pytest.raises(CannotFitError), train_features(spark, data_dir) as table:
         assert table.checked.storageLevel.useDisk

@@ -11,8 +11,9 @@ from widescore.models.risk_model import RiskModel
 from widescore.models.training import fit
 from widescore.models.tuning import cross_validate
 from widescore.operators.features import feature_table
-from widescore.operators.pca import Pca, PcaByVariance, RandomizedPca
+from widescore.operators.pca import Pca, PcaByVariance
 from widescore.operators.pls import Pls
+from widescore.operators.randomized_pca import RandomizedPca
 from widescore.operators.screening import screen, screened
 from widescore.session import build_session
 from widescore.sources.tables import read_cohort

@@ -78,6 +78,7 @@ class Cohort:
     labelled: bool
     roles: Roles = DEFAULT_ROLES
     deduplicated: bool = False
+    n_input_columns: int = 0
 
     @classmethod
     def from_frame(cls, frame: DataFrame, roles: Roles = DEFAULT_ROLES) -> Self:
@@ -114,7 +115,7 @@ class Cohort:
             F.when(label == label.try_cast("int"), label.try_cast("int")).alias("label"),
             (F.col("scores").cast("array<double>") if scores is None else scores).alias("scores"),
         )
-        return cls(rows, tuple(score_names), labelled, roles)
+        return cls(rows, tuple(score_names), labelled, roles, n_input_columns=len(columns))
 
     @property
     def spark(self) -> SparkSession:

@@ -8,7 +8,7 @@ The curvature grows with the square of the inputs, so very wide models use MLlib
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,8 @@ from widescore.functions.special import sigmoid
 from widescore.models.recipes import Linear
 from widescore.models.training_set import TrainingSet
 from widescore.operators.features import FeatureTable
-from widescore.operators.scaling import Projection
-from widescore.plans.matrix import summarize
+from widescore.operators.scaling import Projection, precomputed
+from widescore.plans.matrix import Matrix, summarize
 
 MAX_NEWTON_INPUTS = 1000
 MAX_NUMBERS_PER_PASS = 8_000_000
@@ -49,11 +49,20 @@ class Hyperplane:
 
 
 def fit_linear(table: FeatureTable, problems: Sequence[tuple[TrainingSet, Linear]]) -> list[Hyperplane]:
-    """Fit each classifier on its training set, sharing passes over ``table`` as far as memory allows."""
+    """Fit each classifier on its training set, sharing passes over ``table`` as far as memory allows.
+
+    If the inputs of all fits together are much narrower than the table, they are computed once and cached.
+    """
     narrow = {problem: _Newton(*problem) for problem in problems if problem[0].n_inputs <= MAX_NEWTON_INPUTS}
-    while unfinished := [search for search in narrow.values() if not search.done]:
-        sizes = np.cumsum([len(search.point) ** 2 for search in unfinished])
-        _take_step(table, unfinished[: max(1, np.searchsorted(sizes, MAX_NUMBERS_PER_PASS))])
+    projections = list(dict.fromkeys(search.projection for search in narrow.values()))
+    if 0 < 2 * sum(projection.n_outputs for projection in projections) <= table.width:
+        inputs, shortcuts = precomputed(table, projections)
+        for search in narrow.values():
+            search.projection = shortcuts[search.projection]
+        with inputs.cached():
+            _solve(inputs, narrow.values())
+    else:
+        _solve(table, narrow.values())
     return [narrow[problem].result() if problem in narrow else _fit_wide(table, *problem) for problem in problems]
 
 
@@ -72,7 +81,7 @@ class _Newton:
     """The progress of one fit. ``point`` holds the coefficients to try next, followed by the intercept."""
 
     def __init__(self, training: TrainingSet, classifier: Linear):
-        self.training = training
+        self.held_out, self.projection = training.held_out, training.projection
         self.weights = np.array(training.weights(classifier.balanced)) / training.n_rows
         self.penalties = np.append(np.full(training.n_inputs, classifier.penalty(training.n_rows)), 0.0)
         self.steps_left = classifier.max_iterations
@@ -117,11 +126,16 @@ def _discriminant(training: TrainingSet, ridge: float) -> np.ndarray:
     return np.append(coefficients, -midpoint @ coefficients)
 
 
-def _take_step(table: FeatureTable, searches: Sequence[_Newton]) -> None:
+def _solve(matrix: Matrix, searches: Collection[_Newton]) -> None:
+    while unfinished := [search for search in searches if not search.done]:
+        sizes = np.cumsum([len(search.point) ** 2 for search in unfinished])
+        _take_step(matrix, unfinished[: max(1, np.searchsorted(sizes, MAX_NUMBERS_PER_PASS))])
+
+
+def _take_step(matrix: Matrix, searches: Sequence[_Newton]) -> None:
     by_training: dict[tuple[int | None, Projection], list] = {}
     for number, search in enumerate(searches):
-        rows = (search.training.held_out, search.training.projection)
-        by_training.setdefault(rows, []).append((number, search.point, search.weights))
+        by_training.setdefault((search.held_out, search.projection), []).append((number, search.point, search.weights))
 
     def derivatives(features: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         for (held_out, projection), trials in by_training.items():
@@ -134,7 +148,7 @@ def _take_step(table: FeatureTable, searches: Sequence[_Newton]) -> None:
                     yield number, _derivatives(inputs, outcomes, weights[outcomes], point)
 
     numbers = sum(len(search.point) ** 2 for search in searches)
-    for number, total in summarize(table, derivatives, "label", "fold", numbers=numbers).items():
+    for number, total in summarize(matrix, derivatives, "label", "fold", numbers=numbers).items():
         searches[number].advance(total)
 
 

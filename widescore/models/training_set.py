@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from widescore.errors import CannotFitError
 from widescore.models.recipes import Inputs
 from widescore.operators.features import FeatureTable
-from widescore.operators.moments import fold_moments, is_narrow
+from widescore.operators.moments import fold_moments
 from widescore.operators.scaling import Projection, Scaled
 from widescore.operators.screening import screens_without
 from widescore.operators.splits import ClassSizes, by_label
@@ -53,16 +53,17 @@ class TrainingSet:
         )
 
 
-def prepare(
-    table: FeatureTable, requests: Iterable[tuple[Inputs, int | None]]
-) -> dict[tuple[Inputs, int | None], TrainingSet]:
+Request = tuple[Inputs, int | None]
+
+
+def prepare(table: FeatureTable, requests: Iterable[Request]) -> dict[Request, TrainingSet]:
     """Learn the inputs for each (preparation, held-out fold). All of them share one pass, and one more to screen."""
     requests = list(dict.fromkeys(requests))
-    per_fold = fold_moments(table, pairwise=is_narrow(table))
+    per_fold = fold_moments(table, pairwise=True)
     to_screen = list(dict.fromkeys(held_out for inputs, held_out in requests if inputs.screen is not None))
     screens = dict(zip(to_screen, screens_without(table, to_screen))) if to_screen else {}
 
-    def training_set(inputs: Inputs, held_out: int | None) -> TrainingSet:
+    def scaled(inputs: Inputs, held_out: int | None) -> Scaled:
         fitted = [moments for fold, moments in per_fold.items() if fold != held_out]
         if not fitted:
             raise CannotFitError("A class is absent: no row is left to fit on")
@@ -73,17 +74,23 @@ def prepare(
             names &= set(screens[held_out].passing(inputs.screen))
         if not names:
             raise CannotFitError(f"No feature is kept by {inputs}")
-        data = Scaled.from_moments(table.outside(held_out), known, table.space.positions(names), inputs.standardize)
-        projection = data.scaler.rotated(inputs.reducer.rotation(data)) if inputs.reducer else data.scaler
-        covariance = _rotated(data.covariance(), projection.rotation) if is_narrow(table) else None
-        return TrainingSet(held_out, known.classes, projection, covariance)
+        return Scaled.from_moments(table, held_out, known, table.space.positions(names), inputs.standardize)
 
-    return {request: training_set(*request) for request in requests}
+    prepared = {}
+    for inputs in dict.fromkeys(inputs for inputs, _ in requests):
+        fits = [scaled(*request) for request in requests if request[0] == inputs]
+        rotations = inputs.reducer.rotations(fits) if inputs.reducer else [None] * len(fits)
+        for data, rotation in zip(fits, rotations):
+            projection, covariance = data.scaler.rotated(rotation), _input_covariance(data, rotation)
+            prepared[inputs, data.held_out] = TrainingSet(data.held_out, data.moments.classes, projection, covariance)
+    return prepared
 
 
-def _rotated(covariance: np.ndarray, rotation: np.ndarray | None) -> np.ndarray:
+def _input_covariance(data: Scaled, rotation: np.ndarray | None) -> np.ndarray | None:
+    if data.moments.products is None:
+        return None
     if rotation is None:
-        return covariance
+        return data.covariance()
     with_label = np.pad(rotation, (0, 1))
     with_label[-1, -1] = 1.0
-    return with_label.T @ covariance @ with_label
+    return with_label.T @ data.covariance() @ with_label

@@ -23,7 +23,10 @@ def range_check(predictions: DataFrame) -> DataFrame:
 
 
 def with_outcomes(predictions: DataFrame, cohort: Cohort) -> DataFrame:
-    """The distinct finite predictions for people whose outcome is known, with their ``label``."""
+    """The distinct finite predictions for people whose outcome is known, with their ``label``.
+
+    Both sides reach the join through a plain shuffle, so adaptive execution can split a person who has very many.
+    """
     finite = predictions.where(is_finite("probability")).select("id", "model_name", "fold_no", "probability")
     return finite.distinct().join(cohort.outcomes(), "id")
 

@@ -16,9 +16,11 @@ from widescore.operators.encoding import FeatureSpace, collect_levels
 from widescore.operators.splits import N_FOLDS, SEED, ClassSizes, holdout, stratified_folds
 from widescore.operators.validation import check_scoring, check_training, is_ok
 from widescore.plans.matrix import Matrix
-from widescore.session import cached
+from widescore.session import cached, checkpointed
 
 MIN_TASK_CELLS = 250_000
+# Beneath a cache, the plan of an input with more columns than this would slow down every later job.
+MAX_PLANNED_COLUMNS = 1000
 VALIDATION_FOLD = 0
 FITTED_FOLD = 1
 
@@ -57,17 +59,6 @@ class FeatureTable(Matrix):
         fold = F.when(holdout(self.rows, self.classes, seed=seed), VALIDATION_FOLD).otherwise(FITTED_FOLD)
         return replace(self, rows=self.rows.withColumn("fold", fold), n_folds=2)
 
-    def outside(self, held_out: int | None) -> Matrix:
-        """The rows that a fit may see when one fold, or none, is held out."""
-        rows = self.rows if held_out is None else self.rows.where(F.col("fold") != held_out)
-        return Matrix(rows, self.width, self.height, self.partitions)
-
-    @contextmanager
-    def cached(self) -> Iterator[Self]:
-        """Keep a narrowed table at hand, so that repeated passes no longer read the features it dropped."""
-        with cached(self.rows):
-            yield self
-
 
 @contextmanager
 def feature_table(cohort: Cohort) -> Iterator[FeatureTable]:
@@ -78,7 +69,10 @@ def feature_table(cohort: Cohort) -> Iterator[FeatureTable]:
     """
     if not cohort.labelled:
         raise MissingColumnError([cohort.roles.label])
-    with cached(check_training(cohort)) as checked:
+    checked = check_training(cohort)
+    if cohort.n_input_columns > MAX_PLANNED_COLUMNS:
+        checked = checkpointed(checked)
+    with cached(checked):
         usable = checked.where(is_ok())
         census = collect_levels(usable.groupBy("ancestry").agg(F.count("*").alias("n"), F.sum("label").alias("cases")))
         height, cases = sum(row.n for row in census), sum(row.cases for row in census)

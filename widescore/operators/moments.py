@@ -15,6 +15,7 @@ from widescore.errors import CannotFitError
 from widescore.operators.splits import ClassSizes
 from widescore.plans.matrix import Matrix, summarize
 
+# Up to this width a task can hold a covariance matrix for every fold at once.
 MAX_ONE_PASS_WIDTH = 1024
 STRIP_HEIGHT = 128
 
@@ -23,7 +24,7 @@ STRIP_HEIGHT = 128
 class Moments:
     """Statistics of the feature columns followed by the label, which is why every axis has one extra entry.
 
-    ``squares`` and ``products`` are sums over deviations from the mean; the latter is None unless asked for.
+    ``squares`` and ``products`` are sums over deviations from the mean; the latter may be left out.
     """
 
     count: int
@@ -71,13 +72,9 @@ class Moments:
         return type(self)(self.count, self.mean[kept], self.low[kept], self.high[kept], self.squares[kept], products)
 
 
-def is_narrow(matrix: Matrix) -> bool:
-    """Whether a task can hold a covariance matrix for every fold at once, so that one pass yields them all."""
-    return matrix.width <= MAX_ONE_PASS_WIDTH
-
-
 def fold_moments(matrix: Matrix, pairwise: bool = False) -> dict[int, Moments]:
-    """The moments of each ``fold`` that has rows, in one pass."""
+    """The moments of each ``fold`` that has rows, in one pass. Only a narrow matrix gets ``pairwise`` ones."""
+    pairwise = pairwise and matrix.width <= MAX_ONE_PASS_WIDTH
 
     # Moments travel between tasks as plain dictionaries, which need none of this package to be read.
     def per_fold(features: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> Iterator[tuple[int, dict]]:
@@ -94,24 +91,20 @@ def fold_moments(matrix: Matrix, pairwise: bool = False) -> dict[int, Moments]:
 
 
 def moments(matrix: Matrix, pairwise: bool = False) -> Moments:
-    """The moments of all rows. Pairwise ones of a wide matrix take a second pass."""
-    unsplit = replace(matrix, rows=matrix.rows.withColumn("fold", F.lit(0)))
-    found = fold_moments(unsplit, pairwise and is_narrow(matrix))
+    """The moments of all rows, in one pass."""
+    found = fold_moments(replace(matrix, rows=matrix.rows.withColumn("fold", F.lit(0))), pairwise)
     if not found:
         raise CannotFitError("No training row is usable")
-    return with_products(matrix, found[0]) if pairwise else found[0]
+    return found[0]
 
 
-def with_products(matrix: Matrix, known: Moments) -> Moments:
-    """Complete the moments of ``matrix`` with pairwise products, unless they have them already."""
-    if known.products is not None:
-        return known
-    mean, size = known.mean, len(known.mean)
+def centred_products(matrix: Matrix, mean: np.ndarray) -> np.ndarray:
+    """The ``products`` that the moments of a wide matrix lack, from a pass of their own."""
 
     def products(features: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         return product_strips(np.column_stack([features, labels]) - mean)
 
-    return replace(known, products=from_strips(summarize(matrix, products, "label", numbers=size**2 // 2), size))
+    return from_strips(summarize(matrix, products, "label", numbers=len(mean) ** 2 // 2), len(mean))
 
 
 def product_strips(columns: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

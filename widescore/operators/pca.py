@@ -1,4 +1,4 @@
-"""Principal components: their spectrum, their loadings, and reducers that project onto them.
+"""Principal components: their spectrum, and reducers that project onto them.
 
 Spark sums the products over all rows. Only the resulting matrix, whose size depends on the number
 of features and not of people, is decomposed in one place.
@@ -7,6 +7,7 @@ of features and not of people, is decomposed in one place.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widescore.functions.arrays import blocks, to_lists, to_matrix
-from widescore.operators.moments import from_strips, is_narrow, product_strips
+from widescore.operators.moments import from_strips, product_strips
 from widescore.operators.scaling import Scaled, scale
-from widescore.operators.splits import SEED
 from widescore.plans.matrix import Matrix, summarize
 from widescore.session import small_frame
 
 # A component with less than this share of the variance is rounding noise.
 NEGLIGIBLE_SHARE = 1e-12
 VARIANCE_TARGETS = (80, 85, 90, 95)
-
-OVERSAMPLING = 30
-MAX_KRYLOV_PASSES = 16
-KRYLOV_TOLERANCE = 2e-3
 TRANSPOSED_TASK_CELLS = 4_000_000
 
 
@@ -37,7 +33,7 @@ class Spectrum:
     ratios: np.ndarray
 
     @classmethod
-    def of(cls, variances: np.ndarray) -> "Spectrum":
+    def of(cls, variances: np.ndarray) -> Self:
         if not variances.any():
             return cls(np.empty(0))
         ratios = np.sort(variances)[::-1] / variances.sum()
@@ -73,8 +69,8 @@ class Pca:
 
     n_components: int
 
-    def rotation(self, data: Scaled) -> np.ndarray:
-        return _decompose(data)[1][:, : self.n_components]
+    def rotations(self, fits: Sequence[Scaled]) -> list[np.ndarray]:
+        return [components[:, : self.n_components].copy() for _, components in map(_decompose, fits)]
 
 
 @dataclass(frozen=True)
@@ -83,41 +79,9 @@ class PcaByVariance:
 
     target_pct: float = 95
 
-    def rotation(self, data: Scaled) -> np.ndarray:
-        found, components = _decompose(data)
-        return components[:, : found.components_for(self.target_pct)]
-
-
-@dataclass(frozen=True)
-class RandomizedPca:
-    """Project onto approximately the leading principal components, without forming a wide covariance matrix.
-
-    This is the randomized block Krylov method (Musco and Musco, 2015). Each pass multiplies the
-    covariance by a thin block of directions, and the best components within all blocks so far are
-    taken once a pass no longer improves them. Where the covariance is known anyway, it is used exactly.
-    """
-
-    n_components: int
-    seed: int = SEED
-
-    def rotation(self, data: Scaled) -> np.ndarray:
-        wanted = min(self.n_components, data.moments.count - 1, data.width)
-        if data.moments.products is not None:
-            return Pca(wanted).rotation(data)
-        basis = images = np.empty((data.width, 0))
-        latest = np.random.default_rng(self.seed).standard_normal((data.width, wanted + OVERSAMPLING))
-        explained, mixes = np.zeros(wanted), np.empty((0, 0))
-        for _ in range(MAX_KRYLOV_PASSES if wanted else 0):
-            directions = _new_directions(latest, basis)
-            if not directions.size:
-                break
-            latest = _times_covariance(data, directions)
-            basis, images = np.hstack([basis, directions]), np.hstack([images, latest])
-            variances, mixes = np.linalg.eigh(basis.T @ images)
-            previous, explained = explained, np.cumsum(variances[::-1][:wanted])
-            if np.all(explained - previous <= KRYLOV_TOLERANCE * explained):
-                break
-        return _with_fixed_signs(basis @ mixes[:, ::-1][:, :wanted])
+    def rotations(self, fits: Sequence[Scaled]) -> list[np.ndarray]:
+        decomposed = map(_decompose, fits)
+        return [components[:, : found.components_for(self.target_pct)].copy() for found, components in decomposed]
 
 
 def spectrum(matrix: Matrix, standardize: bool = True) -> Spectrum:
@@ -127,7 +91,7 @@ def spectrum(matrix: Matrix, standardize: bool = True) -> Spectrum:
     """
     if not matrix.height:
         return Spectrum(np.empty(0))
-    data = scale(matrix, standardize, pairwise=is_narrow(matrix))
+    data = scale(matrix, standardize, pairwise=True)
     if data.moments.products is None and data.moments.count < data.width:
         products = _products_of_people(data)
     else:
@@ -141,11 +105,11 @@ def _decompose(data: Scaled) -> tuple[Spectrum, np.ndarray]:
     variances, vectors = np.linalg.eigh(data.covariance()[np.ix_(varying, varying)])
     found = Spectrum.of(variances)
     components = np.zeros((data.width, np.count_nonzero(found.ratios)))
-    components[varying] = _with_fixed_signs(vectors[:, ::-1][:, : components.shape[1]])
+    components[varying] = with_fixed_signs(vectors[:, ::-1][:, : components.shape[1]])
     return found, components
 
 
-def _with_fixed_signs(components: np.ndarray) -> np.ndarray:
+def with_fixed_signs(components: np.ndarray) -> np.ndarray:
     """Make each component's largest loading positive. Among loadings equal but for rounding, the first decides."""
     if not components.size:
         return components
@@ -154,27 +118,6 @@ def _with_fixed_signs(components: np.ndarray) -> np.ndarray:
     return components * np.sign(components[leading, np.arange(components.shape[1])])
 
 
-def _times_covariance(data: Scaled, directions: np.ndarray) -> np.ndarray:
-    scaler = data.scaler
-
-    def multiply(features: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        scaled = scaler(features)
-        yield 0, scaled.T @ (scaled @ directions)
-
-    return summarize(data.source, multiply, numbers=directions.size)[0] / data.moments.count
-
-
-def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Orthonormal directions for what ``block`` adds to the span of ``basis``; a second sweep removes rounding."""
-    for _ in range(2):
-        longest = np.einsum("ij,ij->j", block, block).max(initial=0.0)
-        block = block - basis @ (basis.T @ block)
-        lengths, mixes = np.linalg.eigh(block.T @ block)
-        new = lengths > 1e-12 * longest
-        block = block @ (mixes[:, new] / np.sqrt(lengths[new]))
-    return block
-
-
 def _products_of_people(data: Scaled) -> np.ndarray:
     """Z Z' for fewer people than features: it has the non-zero eigenvalues of Z'Z and is the smaller matrix.
 

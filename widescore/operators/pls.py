@@ -1,5 +1,6 @@
 """Partial least squares: components chosen for their covariance with the label rather than their variance."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,10 @@ class Pls:
     n_components: int = 100
     tolerance: float = 1e-6
 
-    def rotation(self, data: Scaled) -> np.ndarray:
+    def rotations(self, fits: Sequence[Scaled]) -> list[np.ndarray]:
+        return [self._rotation(data) for data in fits]
+
+    def _rotation(self, data: Scaled) -> np.ndarray:
         covariance = data.covariance()
         among_features, with_label = covariance[:-1, :-1], covariance[:-1, -1]
         smallest = self.tolerance * np.linalg.norm(with_label)

@@ -1,5 +1,6 @@
 """Learning components from a whole table, and showing them by feature or by person."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 import numpy as np
@@ -7,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widescore.operators.features import FeatureTable
-from widescore.operators.moments import is_narrow
 from widescore.operators.scaling import Projection, Scaled, scale
 from widescore.session import checkpointed, small_frame
 
@@ -15,14 +15,14 @@ from widescore.session import checkpointed, small_frame
 class Reducer(Protocol):
     """Learns fewer inputs from scaled features, as ``Pca`` and ``Pls`` do."""
 
-    def rotation(self, data: Scaled) -> np.ndarray:
-        """A matrix with a row per feature and a column per component."""
+    def rotations(self, fits: Sequence[Scaled]) -> list[np.ndarray]:
+        """For each of several fits on one table, a matrix with a row per feature and a column per component."""
 
 
 def learn_components(table: FeatureTable, reducer: Reducer) -> Projection:
     """Standardize the features of all rows and fit ``reducer`` on them."""
-    data = scale(table, pairwise=is_narrow(table))
-    return data.scaler.rotated(reducer.rotation(data))
+    data = scale(table, pairwise=True)
+    return data.scaler.rotated(reducer.rotations([data])[0])
 
 
 def component_loadings(table: FeatureTable, reducer: Reducer) -> DataFrame:

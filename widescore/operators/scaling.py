@@ -12,7 +12,7 @@ from widescore.cohort import Cohort
 from widescore.functions.arrays import map_lists
 from widescore.functions.columns import constant_list, is_finite, name_at, pick
 from widescore.operators.encoding import FeatureSpace
-from widescore.operators.moments import Moments, moments, with_products
+from widescore.operators.moments import Moments, centred_products, moments
 from widescore.plans.matrix import Matrix
 
 
@@ -43,31 +43,42 @@ class Projection:
         return map_lists(self, "features", width)
 
 
+def precomputed(matrix: Matrix, projections: Sequence[Projection]) -> tuple[Matrix, dict[Projection, Projection]]:
+    """The outputs of several projections side by side, and for each a stand-in that merely picks out its own."""
+    shortcuts, width = {}, 0
+    for projection in projections:
+        count = projection.n_outputs
+        shortcuts[projection] = Projection(width + np.arange(count), np.zeros(count), np.ones(count))
+        width += count
+    outputs = map_lists(lambda block: np.hstack([each(block) for each in projections]), "features", matrix.width)
+    return matrix.with_features(outputs, width), shortcuts
+
+
 @dataclass(frozen=True)
 class Scaled:
-    """Training rows, their moments and the scaling learned from them: what a reducer is fitted on.
+    """What a reducer is fitted on: the rows of ``source`` outside fold ``held_out``, their moments and their scaling.
 
-    ``moments`` and ``scaler`` cover the selected features only, while the rows of ``source`` have them all.
+    ``moments`` and ``scaler`` cover the selected features only, while the rows have them all.
     """
 
     source: Matrix
+    held_out: int | None
     moments: Moments
     scaler: Projection
 
     @classmethod
     def from_moments(
-        cls, source: Matrix, known: Moments, positions: Sequence[int] | None = None, standardize: bool = True
+        cls, source: Matrix, held_out: int | None, known: Moments, positions: Sequence[int], standardize: bool
     ) -> Self:
         """Centre the features and, with ``standardize``, divide them by their population deviation.
 
         A constant feature is centred on its own value and divided by 1, so it becomes exactly 0.
         """
-        positions = np.arange(source.width) if positions is None else np.array(positions, int)
         known = known if len(positions) == source.width else known.keep(positions)
         center = np.where(known.varying, known.mean[:-1], known.low[:-1])
         deviation = np.sqrt(known.squares[:-1] / known.count)
         spread = np.where(known.varying & (deviation > 0) & standardize, deviation, 1.0)
-        return cls(source, known, Projection(positions, center, spread))
+        return cls(source, held_out, known, Projection(np.array(positions, int), center, spread))
 
     @property
     def width(self) -> int:
@@ -75,19 +86,21 @@ class Scaled:
 
     def covariance(self) -> np.ndarray:
         """The population covariance of the scaled features and, in the last row and column, the label."""
-        narrowed = self.source
-        if self.moments.products is None and self.width < narrowed.width:
-            rows = narrowed.rows.withColumn("features", pick("features", self.scaler.positions))
-            narrowed = Matrix(rows, self.width, narrowed.height, narrowed.partitions)
+        products = self.moments.products
+        if products is None:
+            fitted = self.source.outside(self.held_out)
+            if self.width < fitted.width:
+                fitted = fitted.with_features(pick("features", self.scaler.positions), self.width)
+            products = centred_products(fitted, self.moments.mean)
         factor = np.append(self.moments.varying / self.scaler.spread, 1.0)
-        covariance = with_products(narrowed, self.moments).products * factor
+        covariance = products * factor
         covariance *= factor[:, None] / self.moments.count
         return covariance
 
 
 def scale(matrix: Matrix, standardize: bool = True, pairwise: bool = False) -> Scaled:
     """Learn the scaling of all rows. Ask for ``pairwise`` moments at once if the covariance will be needed."""
-    return Scaled.from_moments(matrix, moments(matrix, pairwise), standardize=standardize)
+    return Scaled.from_moments(matrix, None, moments(matrix, pairwise), range(matrix.width), standardize)
 
 
 def z_scores(cohort: Cohort, space: FeatureSpace, scaler: Projection) -> DataFrame:

@@ -4,7 +4,9 @@ import math
 import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widescore.functions.arrays import blocks, to_matrix
+from widescore.session import cached
 
 # Once all cores are busy, tasks are made to read at least this many times what they return.
 MIN_REDUCTION = 16
@@ -37,6 +40,21 @@ class Matrix:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    def outside(self, held_out: int | None) -> "Matrix":
+        """The rows that a fit may see when one ``fold``, or none, is held out."""
+        rows = self.rows if held_out is None else self.rows.where(F.col("fold") != held_out)
+        return Matrix(rows, self.width, self.height, self.partitions)
+
+    def with_features(self, features: Column, width: int) -> "Matrix":
+        """The same rows with another list of ``width`` numbers as their features."""
+        return Matrix(self.rows.withColumn("features", features), width, self.height, self.partitions)
+
+    @contextmanager
+    def cached(self) -> Iterator[Self]:
+        """Keep narrowed rows at hand, so that repeated passes need not go back to the wide ones."""
+        with cached(self.rows):
+            yield self
+
 
 def summarize[S](
     matrix: Matrix,

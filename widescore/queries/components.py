@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from widescore.operators.correlation import correlations
-from widescore.operators.pca import Pca, RandomizedPca, spectrum
+from widescore.operators.pca import Pca, spectrum
 from widescore.operators.pls import Pls
+from widescore.operators.randomized_pca import RandomizedPca
 from widescore.operators.reduction import component_loadings, component_scores
 from widescore.operators.screening import STRONG_THRESHOLD, screen
 from widescore.queries.inputs import panel_features, train_features
