@@ -49,7 +49,21 @@ def test_a_missing_label_or_an_infinite_score_is_not_a_missing_feature(spark):
     assert not any(row.any_feature_missing for row in audit.values())
 
 
-def test_approximate_profiles_of_the_long_form_scores(spark, data_dir):
+@pytest.fixture
+def dominated_dir(tmp_path) -> str:
+    """Long-form scores of which one has nearly all rows, one is tied and one is never finite. Every row is repeated."""
+    random = np.random.default_rng(7)
+    values = {"hot": np.exp(random.normal(size=60_000)), "HOT ": random.integers(0, 3, 50), "bad": [np.nan, np.inf]}
+    names = np.repeat(list(values), [len(each) for each in values.values()])
+    ids = random.integers(0, 50_000, len(names))
+    results = pa.table({"id": ids, "score_name": names, "score_value": np.concatenate(list(values.values()))})
+    pq.write_table(pa.concat_tables([results, results]), tmp_path / "score_results.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "dominated_dir"])
+def test_approximate_profiles_of_the_long_form_scores(spark, tables, request):
+    data_dir = request.getfixturevalue(tables)
     results = pq.read_table(f"{data_dir}/score_results.parquet").to_pandas()
     finite = results[np.isfinite(results.score_value)]
 

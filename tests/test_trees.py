@@ -60,6 +60,12 @@ def test_class_balance_and_the_smallest_split(table):
         assert probabilities[0] == pytest.approx(share, abs=0.03)
 
 
+def test_boosted_trees_keep_to_their_number_of_leaves(table):
+    model = fit(table, Recipe(Boosting(n_trees=2, max_depth=5, min_leaf=1, max_leaves=6)))
+    for tree in model.predictor.trees:
+        assert 2 <= (tree["children"][:, 0] == np.arange(len(tree))).sum() <= 6
+
+
 def test_a_forest_does_not_depend_on_the_order_of_the_rows(spark, table):
     x = Dense.of(PEOPLE).x
     expected = fit(table, Recipe(SMALL_FOREST)).probabilities(x)

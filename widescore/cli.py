@@ -119,26 +119,31 @@ class Commands:
             merge.store_cohort(self._cohort(cohort), output)
         return merge.merge_arrivals(self.spark.read.parquet(arrivals), output, self.roles).groupBy("action").count()
 
-    def stream_scores(self, arrivals: str, terms: str, output: str, every: str = "") -> None:
+    def stream_scores(self, arrivals: str, terms: str, output: str, every: str = "") -> DataFrame:
         """Score each arriving sample exactly once."""
         scoring.start_recording(self._outcomes(arrivals, terms), output, every).awaitTermination()
+        return scoring.recorded_outcomes(self.spark, output).groupBy("status", "reason").count()
 
-    def stream_risks(self, arrivals: str, terms: str, output: str, every: str = "") -> None:
+    def stream_risks(self, arrivals: str, terms: str, output: str, every: str = "") -> DataFrame:
         """Keep each person's latest risk."""
         scoring.start_latest_risk(self._outcomes(arrivals, terms), output, every).awaitTermination()
+        return scoring.current_risks(self.spark, output).describe("probability")
 
-    def stream_audit(self, arrivals: str, output: str, every: str = "") -> None:
+    def stream_audit(self, arrivals: str, output: str, every: str = "") -> DataFrame:
         """Keep daily counts of faulty and late samples."""
         monitoring.start_daily_audit(self._arrivals(arrivals), output, every).awaitTermination()
+        return VersionedFolder(self.spark, output).read(monitoring.AUDIT_SCHEMA).orderBy(F.desc("sample_day"))
 
-    def stream_drift(self, arrivals: str, train: str, output: str, every: str = "") -> None:
+    def stream_drift(self, arrivals: str, train: str, output: str, every: str = "") -> DataFrame:
         """Keep the running mean and deviation of each score, compared with training."""
         monitoring.start_drift_watch(self._arrivals(arrivals), self._cohort(train), output, every).awaitTermination()
+        return VersionedFolder(self.spark, output).read(monitoring.DRIFT_SCHEMA).orderBy(F.abs("mean_shift").desc())
 
-    def stream_screen(self, people: str, output: str, every: str = "") -> None:
+    def stream_screen(self, people: str, output: str, every: str = "") -> DataFrame:
         """Keep each score's AUC current as labelled people accrue."""
         feed = feeds.cohort_feed(self.spark, people, roles=self.roles)
         monitoring.start_running_screen(feed, output, every).awaitTermination()
+        return VersionedFolder(self.spark, output).read(monitoring.SCREEN_SCHEMA).orderBy(F.desc("auc"))
 
     def _cohort(self, path: str) -> Cohort:
         return read_cohort(self.spark, path, self.roles)

@@ -38,7 +38,8 @@ def ingest(
     folders = {name: VersionedFolder(spark, f"{output}/{name}") for name in ("train", "test", "quarantine")}
     fresh = _without(lines, (folder.read(LINE_KEY_SCHEMA) for folder in folders.values() if folder.current()))
     destination = F.when(~is_ok(), "quarantine").when(F.col("labelled"), "train").otherwise("test")
-    with cached(parse_lines(fresh, score_names, roles).withColumn("destination", destination)) as parsed:
+    routing = {"destination": destination, "line_text": F.when(~is_ok(), F.col("line_text"))}
+    with cached(parse_lines(fresh, score_names, roles).withColumns(routing)) as parsed:
         columns = {
             "train": Cohort(parsed, tuple(score_names), True, roles).stored_columns(),
             "test": Cohort(parsed, tuple(score_names), False, roles).stored_columns(),

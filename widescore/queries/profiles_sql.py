@@ -12,11 +12,12 @@ FROM (SELECT 'train' AS dataset, count(*) AS n_rows, count(breast_cancer) AS n_l
 """
 
 DISTINCT_ID_COUNT = """
-SELECT dataset, count(*) AS n_ids, count(*) FILTER (n > 1) AS n_repeated_ids,
-       CAST(sum(n - 1) AS BIGINT) AS n_surplus_rows,
+SELECT dataset, count(n) AS n_ids, count(*) FILTER (n > 1) AS n_repeated_ids,
+       CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS n_surplus_rows,
        (SELECT count(*) FROM (SELECT id FROM cohort_train INTERSECT SELECT id FROM cohort_test)) AS n_shared_ids
 FROM (SELECT 'train' AS dataset, count(*) AS n FROM cohort_train GROUP BY id
-      UNION ALL SELECT 'test', count(*) FROM cohort_test GROUP BY id)
+      UNION ALL SELECT 'test', count(*) FROM cohort_test GROUP BY id
+      UNION ALL VALUES ('train', NULL), ('test', NULL))
 GROUP BY dataset
 """
 
@@ -33,11 +34,13 @@ WITH numbers AS (
            CAST(breast_cancer AS DOUBLE) AS breast_cancer FROM cohort_train
     UNION ALL BY NAME
     SELECT 'test' AS dataset, COLUMNS('^prs_'), length(predicted_ancestry) AS predicted_ancestry FROM cohort_test),
+cells AS (
+    FROM numbers UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE dataset)))
+    UNION ALL SELECT unnest(['train', 'test']), column_name, 0 FROM (DESCRIBE cohort_train) WHERE column_name <> 'id'),
 counts AS (
     SELECT dataset, column_name, count(*) FILTER (value IS NULL) AS n_null, count(*) FILTER (isnan(value)) AS n_nan,
            count(*) FILTER (isinf(value)) AS n_infinite, n_null + n_nan > 0 AS has_missing
-    FROM numbers UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE dataset)))
-    WHERE dataset = 'train' OR column_name <> 'breast_cancer'
+    FROM cells WHERE dataset = 'train' OR column_name <> 'breast_cancer'
     GROUP BY dataset, column_name)
 SELECT *, bool_or(has_missing AND column_name <> 'breast_cancer') OVER (PARTITION BY dataset) AS any_feature_missing
 FROM counts
@@ -47,7 +50,8 @@ FEATURE_DISTRIBUTIONS = f"""{DEFINITIONS}
 SELECT feature, count(x) AS n_values, avg(x) AS mean, stddev_pop(x) AS std, min(x) AS min_value,
        quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q75,
        max(x) AS max_value
-FROM (SELECT feature, CASE WHEN isfinite(value) THEN value END AS x FROM train_cells)
+FROM (SELECT feature, CASE WHEN isfinite(value) THEN value END AS x FROM train_cells
+      UNION ALL SELECT printf('prs_%04d', range), NULL FROM range(128))
 GROUP BY feature
 """
 

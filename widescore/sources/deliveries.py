@@ -14,6 +14,7 @@ from widescore.cohort import COHORT_SCORES, DEFAULT_ROLES, Roles
 from widescore.functions.columns import constant_list
 from widescore.operators.validation import OK, is_ok
 from widescore.plans.segments import total_before
+from widescore.session import scratch_path
 from widescore.sources.csv_fields import DECIMAL, INTEGER, as_integer, present, split_fields
 from widescore.sources.folders import holds_csv
 
@@ -22,8 +23,15 @@ LINES_PER_STRETCH = 4096
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The table of lines at ``path``, which holds either that table as Parquet or the CSV files themselves."""
-    return read_lines(spark, path) if holds_csv(spark, path) else spark.read.parquet(path)
+    """The table of lines at ``path``, which holds either that table as Parquet or the CSV files themselves.
+
+    Files are numbered once into a scratch table, in which the headers can then be found without reading all text again.
+    """
+    if not holds_csv(spark, path):
+        return spark.read.parquet(path)
+    lines, table = read_lines(spark, path), scratch_path(spark, "lines")
+    lines.write.parquet(table)
+    return spark.read.schema(lines.schema).parquet(table)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +139,7 @@ def column_types(lines: DataFrame) -> DataFrame:
 
 
 def _text() -> Column:
-    return F.rtrim("line_text", F.lit("\r"))
+    return F.expr(r"TRIM(TRAILING '\r' FROM line_text)")
 
 
 def _headers(lines: DataFrame) -> DataFrame:
