@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import TINY, cohort_of, physical_plan
-from widescore import CannotFitError, InputError, screened
+from tests.support import TINY, cohort_of, made_up_people, physical_plan
+from widescore import CannotFitError, InputError, Logistic, Recipe, cross_validate, feature_table, screened
 from widescore.operators.auc import class_tallies
 from widescore.operators.evaluation import with_outcomes
 from widescore.queries import delivered, fits, preparation, profiles, screens, submitted
@@ -56,6 +56,15 @@ def test_the_join_of_a_person_with_most_of_the_predictions_is_split(spark, confi
     assert "skew=true" in physical_plan(tallies)
 
 
+def test_folds_and_fits_come_out_the_same_after_the_cache_is_lost(spark):
+    candidates = {"logistic": Recipe(Logistic())}
+    with feature_table(cohort_of(spark, made_up_people())) as table:
+        folded = table.with_folds(3)
+        before = cross_validate(folded, candidates).fold_aucs["logistic"]
+        table.checked.unpersist(blocking=True)
+        assert cross_validate(folded, candidates).fold_aucs["logistic"] == pytest.approx(before)
+
+
 def test_a_failing_job_leaves_nothing_cached(spark, data_dir):
     with pytest.raises(CannotFitError), train_features(spark, data_dir) as table:
         assert table.checked.storageLevel.useDisk
