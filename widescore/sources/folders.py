@@ -105,6 +105,16 @@ def list_folder(spark: SparkSession, path: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def rename_parts(spark: SparkSession, own_folder: str, suffix: str, new_suffix: str) -> None:
+    """Give the files that Spark has just written the ending of their real format."""
+    for name in list(list_folder(spark, own_folder)):
+        if name.endswith(suffix):
+            file_system, source = _locate(spark, f"{own_folder}/{name}")
+            _, target = _locate(spark, f"{own_folder}/{name.removesuffix(suffix)}{new_suffix}")
+            if not file_system.rename(source, target):
+                raise OSError(f"Could not rename {name} in {own_folder}")
+
+
 def holds_csv(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is CSV, going by the name of its first visible file, or by its own if it is no folder."""
     visible = (name for name in list_folder(spark, path) if not name.startswith(("_", ".")))
