@@ -1,6 +1,7 @@
 """The corpus operators applied to the standard tables of a data folder, each a function of (spark, data_dir)."""
 
 import datetime
+import logging
 import os
 from pathlib import Path
 
@@ -11,16 +12,21 @@ from widescore.errors import InputError
 from widescore.llm import pieces, warc
 from widescore.llm.decontamination import find_contamination
 from widescore.llm.fertility import Tokenizer, apply_fertility_rules
+from widescore.llm.language_id import LanguageIdentifier
 from widescore.llm.near_duplicates import find_near_duplicates
 from widescore.llm.piece_vocabulary import PieceVocabulary
 from widescore.llm.quality_classifier import QualityClassifier
 from widescore.llm.sharding import assign_shards
+from widescore.llm.surrogates import replace_personal_data
 from widescore.llm.tables import stored
+from widescore.llm.toxicity import ToxicityScorer
 from widescore.sources.folders import temporary_folder
 from widescore.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+SURROGATE_SETTING = "spark.widescore.surrogate.secret"
+PUBLIC_TRIAL_KEY = "for trials only"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -30,6 +36,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
     return Path(folder) / name
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates. Without one a public key is used, which lets anybody confirm a guess."""
+    if not (key := spark.conf.get(SURROGATE_SETTING, None)):
+        logging.getLogger(__name__).warning("%s is not set, so surrogates use a public key", SURROGATE_SETTING)
+    return (key or PUBLIC_TRIAL_KEY).encode()
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and benchmark item of which it has at least 80% of the five-word shingles."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -61,6 +74,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.resolve_revisits(entries, list(digests)).drop("record_id", "refers_to_record")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, from models that have not seen a quarter of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = ToxicityScorer.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(model.score(docs), held_out, threshold=0.3)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 40 shards of nearly equal bytes, with equal texts together."""
     docs = read_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
@@ -86,6 +106,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents"), width=3, min_percent=85)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeliest language, from models that have not seen a quarter of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    identified = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    best = F.col("best_lang").alias("lang_pred"), F.col("confidence").alias("score")
+    return identified.select("doc_id", held_out.alias("held_out"), *best, "cross_entropy", "rejected")
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates in place of personal data and credentials, and how many there are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
