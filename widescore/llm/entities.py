@@ -16,6 +16,7 @@ CASELESS = (EMAIL, IPV6, *NAMES)
 
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 COUNTRY_CODE = r"\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?"
+NO_DECIMALS_OR_YEARS = r"(?<!\d\.)(?!(?:(?:19|20)\d\d[ -]){3})"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 SECRET_LABEL = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']?"""
 NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+)?"
@@ -52,7 +53,7 @@ RULES = (
     Rule(EMAIL, r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}", tail=r"\p{L}{2,24}"),
     Rule(PHONE, r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", lead=f"(?:{COUNTRY_CODE})?"),
     Rule(PHONE, r"(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,11}", lead=COUNTRY_CODE),
-    Rule(CARD, r"(?<!\d\.)(?:(?:[3-6]\d|2[2-7])\d\d(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
+    Rule(CARD, NO_DECIMALS_OR_YEARS + r"(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
     Rule(SSN, r"\d{3}-\d\d-\d{4}"),
     Rule(IPV4, rf"(?<!\d\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.\d)"),
     Rule(IPV6, r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}"),
