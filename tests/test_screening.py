@@ -45,8 +45,8 @@ def test_screens_of_all_rows_of_folds_and_of_ancestries(spark, at_any_size):
 
 def test_no_value_range_gets_a_large_share_of_a_column(spark, as_if_large):
     with feature_table(cohort_of(spark, made_up_people(1200))) as table:
-        cuts = value_ranges.boundaries(table, value_ranges.range_count(table))
-        sizes = value_ranges.sorted_runs(table, cuts).groupBy(*value_ranges.RANGE_KEYS).agg(F.sum("n_cells").alias("n"))
+        runs = value_ranges.sorted_runs(table, value_ranges.range_count(table))
+        sizes = runs.groupBy(*value_ranges.RANGE_KEYS).agg(F.sum("n_cells").alias("n"))
         per_feature = {row[0]: row[1:] for row in sizes.groupBy("feature_idx").agg(F.sum("n"), F.max("n")).collect()}
     assert {total for total, _ in per_feature.values()} == {1200}
     for name in ("far_from_zero", "skewed", "strong"):
@@ -73,7 +73,8 @@ def test_approximate_screen_keeps_its_tolerance(spark, tolerance, at_any_size):
 
 
 def test_approximate_screen_turns_exact_when_its_quantiles_are_useless(spark, monkeypatch):
-    monkeypatch.setattr(screening, "boundaries", lambda table, *_, **__: [np.array([0.0])] * table.width)
+    one_cut = spark.range(100).select("id", F.lit(np.zeros(1).tobytes()))
+    monkeypatch.setattr(screening, "boundaries", lambda *_, **__: one_cut)
     people = made_up_people()
     dense = Dense.of(people)
     with feature_table(cohort_of(spark, people)) as table:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widescore.plans.matrix import Matrix
-from widescore.plans.segments import SEGMENT, segmented, total_before
-from widescore.plans.value_ranges import boundaries, map_ranges, range_count, sorted_runs, tally
+from widescore.plans.segments import total_before
+from widescore.plans.value_ranges import map_ranges, range_count, sorted_runs, tally
 
 # Pair counts pass 64 bits at a few billion rows.
 PAIR_COUNT = "decimal(38, 0)"
@@ -29,11 +29,24 @@ def class_tallies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def grouped_auc(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``n_cases``, ``n_controls`` and ``auc`` of each group of rows with a finite ``value`` and a 0/1 ``label``.
 
-    The AUC is null for a group that lacks a class. Groups may be many, and any of them may be huge.
+    The AUC is null for a group that lacks a class. Groups may be many, and any of them, or any tie, may be huge.
+
+    This takes one shuffle and no window over the rows. Each case is entered twice, before and after the controls of
+    its value, which makes a tie count half. Its position in a sorted partition then tells how many controls it beats.
     """
-    tallies = segmented(class_tallies(rows, keys, value), keys, F.col(value))
-    ties = tallies.withColumn("half_wins", F.col("n_cases").cast(PAIR_COUNT) * F.col("n_controls"))
-    return _finish(_join_stretches(ties, [*keys, SEGMENT], value), keys, SEGMENT)
+    sides = F.explode(F.when(F.col("label") == 1, F.lit([-1, 1])).otherwise(F.lit([0]))).alias("side")
+    entries = rows.select(*keys, value, sides, F.spark_partition_id().alias("source"))
+    arranged = entries.repartitionByRange(*entries.columns).sortWithinPartitions(*keys, value, "side")
+    # The upper 31 bits of this id are the partition, and the lower 33 the position in it.
+    numbered, is_case = arranged.withColumn("row_id", F.monotonically_increasing_id()), F.col("side") != 0
+    position, n_entries = F.col("row_id") % (1 << 33), F.count_if(is_case)
+    rows_beaten = F.sum(F.when(is_case, position).otherwise(0)) - n_entries * F.min(position)
+    stretches = numbered.groupBy(*keys, F.shiftright("row_id", 33).alias("stretch")).agg(
+        n_entries.alias("n_cases"),
+        F.count_if(~is_case).alias("n_controls"),
+        (2 * rows_beaten - n_entries * (n_entries - 1)).cast(PAIR_COUNT).alias("half_wins"),
+    )
+    return _finish(stretches, keys, "stretch").withColumn("n_cases", F.shiftright("n_cases", 1))
 
 
 def column_aucs(matrix: Matrix) -> np.ndarray:
@@ -56,7 +69,7 @@ def subset_aucs(matrix: Matrix, group: Column, subsets: np.ndarray) -> np.ndarra
             cases, controls = counts[:, 2 * groups + 1].sum(axis=1), counts[:, 2 * groups].sum(axis=1)
             yield place["feature_idx"], place["value_range"], subset, *_pairs(cases, controls)
 
-    runs = sorted_runs(matrix, boundaries(matrix, range_count(matrix, n_strata)), 2 * group + F.col("label"))
+    runs = sorted_runs(matrix, range_count(matrix, n_strata), 2 * group + F.col("label"))
     schema = f"feature_idx int, value_range int, subset long, n_cases long, n_controls long, half_wins {PAIR_COUNT}"
     stretches = map_ranges(runs, count_pairs, schema)
     result = _finish(stretches, ["subset", "feature_idx"], "value_range").toArrow()

@@ -57,7 +57,10 @@ def approximate_quantiles(results: DataFrame, rank_error: float = 0.001) -> Data
     )
 
 
-def approximate_coverage(results: DataFrame, standard_error: float = 0.0125) -> DataFrame:
-    """Each score's exact row count, and a HyperLogLog estimate of the people who have a finite value of it."""
-    people = F.approx_count_distinct(F.when(is_finite("score_value"), F.col("id")), standard_error)
+def approximate_coverage(results: DataFrame, register_bits: int = 13) -> DataFrame:
+    """Each score's exact row count, and a HyperLogLog estimate of the people who have a finite value of it.
+
+    The sketch of a rare name stays small. With 13 bits, that of a common one has a standard error of 1.15%.
+    """
+    people = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(is_finite("score_value"), F.col("id")), register_bits))
     return results.groupBy("score_name").agg(F.count("*").alias("n_rows"), people.alias("approx_ids"))

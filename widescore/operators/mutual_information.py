@@ -24,7 +24,7 @@ from widescore.functions.special import digamma
 from widescore.operators.features import FeatureTable
 from widescore.operators.splits import SEED
 from widescore.plans.matrix import Matrix
-from widescore.plans.value_ranges import RANGE_KEYS, SortKey, boundaries, map_ranges, range_count, sorted_runs
+from widescore.plans.value_ranges import RANGE_KEYS, SortKey, map_ranges, range_count, sorted_runs
 from widescore.session import checkpointed, small_frame
 
 N_NEIGHBOURS = 3
@@ -68,7 +68,7 @@ def _crowding(table: FeatureTable, neighbours: Mapping[int, int], seed: int) ->
     rows = table.rows.withColumn("row_hash", F.xxhash64(F.lit(seed), "id"))
     matrix = Matrix(rows, table.width, table.height, table.partitions)
     n_ranges = range_count(matrix, CELLS_PER_POINT)
-    runs = sorted_runs(matrix, boundaries(matrix, n_ranges, BY_POINT), F.col("label"), BY_POINT)
+    runs = sorted_runs(matrix, n_ranges, F.col("label"), BY_POINT)
 
     def settle(place: dict, pieces: Iterator[np.ndarray]) -> Iterator[tuple]:
         entries = np.concatenate(list(pieces))

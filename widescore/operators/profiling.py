@@ -13,7 +13,7 @@ from widescore.functions.columns import all_finite, constant_list, count_mean_st
 from widescore.operators.features import task_count
 from widescore.plans.matrix import Matrix
 from widescore.plans.segments import total_before
-from widescore.plans.value_ranges import RANGE_KEYS, boundaries, map_ranges, range_count, sorted_runs, tally
+from widescore.plans.value_ranges import RANGE_KEYS, map_ranges, range_count, sorted_runs, tally
 from widescore.session import cached, checkpointed, small_frame
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -21,6 +21,8 @@ QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 def by_dataset(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack like results for several cohorts, each marked with its name in a leading ``dataset`` column."""
+    if len({dict(frame.dtypes).get("id") == "string" for frame in frames.values()}) > 1:
+        frames = {name: frame.withColumn("id", F.col("id").cast("string")) for name, frame in frames.items()}
     marked = (frame.select(F.lit(name).alias("dataset"), "*") for name, frame in frames.items())
     return reduce(DataFrame.unionByName, marked)
 
@@ -112,14 +114,14 @@ def finite_cells(rows: DataFrame, *keys: str) -> DataFrame:
 
 def moments_by_ancestry(cohort: Cohort) -> DataFrame:
     """The count, mean and deviation of each score's finite values in each ancestry group."""
-    cells = finite_cells(cohort.people().where(F.col("ancestry").isNotNull()), "ancestry")
+    cells = finite_cells(cohort.where(F.col("ancestry").isNotNull()).people(), "ancestry")
     grouped = cells.groupBy("pos", F.col("ancestry").alias(cohort.roles.ancestry)).agg(*count_mean_std("value"))
     return _named(grouped, cohort.score_names)
 
 
 def histograms(cohort: Cohort, bins_per_unit: int = 4, limit: int = 4) -> DataFrame:
     """Each score's finite values by class in equal bins. One bin at each end takes everything beyond ±``limit``."""
-    cells = finite_cells(cohort.people().where(F.col("label").isin(0, 1)), "label").dropna(subset="value")
+    cells = finite_cells(cohort.where(F.col("label").isin(0, 1)).people(), "label").dropna(subset="value")
     clamped = F.greatest(F.least("value", F.lit(limit)), F.lit(-limit - 0.5 / bins_per_unit))
     counts = cells.groupBy("pos", "label", F.floor(bins_per_unit * clamped).cast("int").alias("bin")).agg(
         F.count("*").alias("n_values")
@@ -147,7 +149,7 @@ def exact_quantiles(matrix: Matrix, fractions: Mapping[str, float]) -> DataFrame
     The sizes of the value ranges tell which of them hold a wanted rank. Those are at most two per
     column and quantile, so their list is broadcast and only they are shuffled.
     """
-    runs = sorted_runs(matrix, boundaries(matrix, range_count(matrix)))
+    runs = sorted_runs(matrix, range_count(matrix))
     column = Window.partitionBy("feature_idx")
     size, skipped = F.col("size"), total_before("size", column.orderBy("value_range"))
     wanted = (

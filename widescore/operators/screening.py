@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widescore.errors import CannotFitError
-from widescore.functions.columns import constant_list
-from widescore.operators.auc import column_aucs, subset_aucs
-from widescore.operators.encoding import collect_levels
+from widescore.functions.columns import constant_list, name_at
+from widescore.operators.auc import column_aucs, grouped_auc, subset_aucs
 from widescore.operators.features import FeatureTable
 from widescore.plans.matrix import summarize
-from widescore.plans.value_ranges import MAX_BOUNDARIES, boundaries
-from widescore.session import small_frame
+from widescore.plans.value_ranges import boundaries
+from widescore.session import checkpointed, small_frame
 
 # The screening thresholds in use: for the model that scores people, for tuning and for exploration.
 SCORING_THRESHOLD = 0.5175
@@ -108,8 +107,9 @@ def approximate_screen(table: FeatureTable, tolerance: float = AUC_TOLERANCE) ->
     """
     if not all(table.classes) or not table.width:
         return Screen(table, np.full(table.width, np.nan))
-    n_ranges = min(math.ceil(1 / tolerance), MAX_BOUNDARIES // table.width)
-    cuts = boundaries(table, n_ranges, by_rows=True)
+    n_ranges = math.ceil(1 / tolerance)
+    chosen = dict(boundaries(table, n_ranges, by_rows=True).collect())
+    cuts = [np.frombuffer(chosen.get(column, b"")) for column in range(table.width)]
 
     def histograms(features: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         classes = [np.sort(features[labels == label].T.copy()) for label in (0, 1)]
@@ -130,13 +130,9 @@ def approximate_screen(table: FeatureTable, tolerance: float = AUC_TOLERANCE) ->
 def screen_by_ancestry(table: FeatureTable) -> DataFrame:
     """Every score's exact AUC within each ancestry group, which removes shifts between the groups."""
     scores = table.keep(table.space.scores)
-    sizes = table.rows.groupBy("ancestry").agg(F.sum("label"), F.sum(1 - F.col("label")))
-    groups = collect_levels(sizes)
-    number = F.array_position(constant_list((group.ancestry for group in groups), "string"), F.col("ancestry")) - 1
-    aucs = subset_aucs(scores, number, np.eye(len(groups), dtype=bool))
-    rows = ((name, *group, _or_null(auc)) for group, row in zip(groups, aucs) for name, auc in zip(scores.names, row))
-    schema = "feature string, ancestry string, n_cases bigint, n_controls bigint, auc double"
-    return small_frame(table.spark, rows, schema).withColumnRenamed("ancestry", table.space.roles.ancestry)
+    aucs = grouped_auc(scores.rows.select("ancestry", "label", F.posexplode("features")), ["pos", "ancestry"], "col")
+    named = aucs.select(name_at(scores.names, "pos").alias("feature"), "*").drop("pos")
+    return checkpointed(named.withColumnRenamed("ancestry", table.space.roles.ancestry))
 
 
 def stability(folded: FeatureTable, threshold: float = SCORING_THRESHOLD) -> DataFrame:

@@ -17,7 +17,7 @@ def segmented(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """Number consecutive stretches of each group in a ``segment`` column.
 
     Spark draws new boundaries whenever it plans this, so checkpoint the result before reading it
-    more than once, as ``with_running_totals`` and ``with_neighbours`` do.
+    more than once, as ``with_running_totals`` does.
     """
     return rows.repartitionByRange(*keys, order).withColumn(SEGMENT, F.spark_partition_id())
 
@@ -39,19 +39,3 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Column, tot
         .withColumns({name: F.col(name) + F.col("carried")[name] for name in totals})
         .drop("carried")
     )
-
-
-def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Column, value: Column) -> DataFrame:
-    """Add ``previous`` and ``next``: the non-null ``value`` of the adjacent rows, or null at the group's ends."""
-    across = Window.partitionBy(*keys).orderBy(SEGMENT)
-    within = Window.partitionBy(*keys, SEGMENT).orderBy(order)
-    ends = rows.groupBy(*keys, SEGMENT).agg(F.min_by(value, order).alias("head"), F.max_by(value, order).alias("tail"))
-    outside = ends.select(
-        *keys, SEGMENT, F.lag("tail").over(across).alias("before"), F.lead("head").over(across).alias("after")
-    )
-    return (
-        rows.withColumns({"previous": F.lag(value).over(within), "next": F.lead(value).over(within)})
-        .join(outside, [*keys, SEGMENT])
-        .withColumns({"previous": F.coalesce("previous", "before"), "next": F.coalesce("next", "after")})
-        .drop("before", "after")
-    )

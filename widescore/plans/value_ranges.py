@@ -1,20 +1,24 @@
 """Sorting every column of a wide matrix with one compact shuffle.
 
 Rank statistics need each feature's values in order. Exploding the matrix would shuffle a row per
-cell, and a window per feature would put a whole column in one task. Instead each task sorts its
-own block, collapses equal values and cuts every column at shared boundaries. The resulting *runs*
-are shuffled to one group per feature and *value range*, which holds a bounded number of distinct
-values however tall or tied the column is.
+cell, and a window per feature would put a whole column in one task. Instead each task sorts its own
+block and collapses equal values, which gives one *run* per feature. Runs are shuffled to one group per
+feature and *value range*, which holds a bounded number of distinct values however tall or tied the column is.
+
+A tall table has more ranges than a block has rows, so cutting a block's runs would leave single cells.
+The runs of many blocks are therefore first merged into *slabs* of one feature, as tall as a range is
+large, and only those are cut.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import batched, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,10 +26,11 @@ from pyspark.sql.types import StructType
 
 from widescore.functions.arrays import blocks, to_matrix
 from widescore.plans.matrix import Matrix
+from widescore.session import checkpointed
 
 RANGE_CELLS = 4_000_000
 SAMPLES_PER_RANGE = 16
-MAX_BOUNDARIES = 16_000_000
+RESULT_BATCH_BYTES = 16 << 20
 RANGE_KEYS = ("feature_idx", "value_range")
 RUN_SCHEMA = "feature_idx int, value_range int, n_cells long, entries binary"
 
@@ -52,19 +57,15 @@ BY_VALUE = SortKey()
 
 def range_count(matrix: Matrix, n_strata: int = 1) -> int:
     """Into how many ranges to cut each column so that the tally of one range fits in a task."""
-    wanted = math.ceil(matrix.height * n_strata / RANGE_CELLS)
-    return max(1, min(wanted, MAX_BOUNDARIES // max(1, matrix.width)))
+    return max(1, math.ceil(matrix.height * n_strata / RANGE_CELLS))
 
 
-def boundaries(matrix: Matrix, n_ranges: int, key: SortKey = BY_VALUE, by_rows: bool = False) -> list[np.ndarray]:
-    """For each column, the ascending lower ends of all its ranges but the first.
+def boundaries(matrix: Matrix, n_ranges: int, key: SortKey = BY_VALUE, by_rows: bool = False) -> DataFrame:
+    """``feature_idx`` and ``cuts``: the bytes of the ascending lower ends of all the column's ranges but the first.
 
     Ranges hold about equally many distinct values, or with ``by_rows`` equally many rows. As in
     Spark's own range partitioning, a sample decides only where the cuts lie; every row is still used.
     """
-    cuts = [np.empty(0, key.dtype)] * matrix.width
-    if n_ranges == 1:
-        return cuts
 
     def choose(place: dict, pieces: Iterator[np.ndarray]) -> Iterator[tuple]:
         entries = np.concatenate(list(pieces))
@@ -72,14 +73,11 @@ def boundaries(matrix: Matrix, n_ranges: int, key: SortKey = BY_VALUE, by_rows:
         yield place["feature_idx"], np.unique(values[np.arange(1, n_ranges) * len(values) // n_ranges]).tobytes()
 
     fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / max(1, matrix.height))
-    sample = sorted_runs(replace(matrix, rows=matrix.rows.sample(fraction, seed=0)), cuts, key=key)
-    chosen = dict(map_ranges(sample, choose, "feature_idx int, cuts binary", key).collect())
-    return [np.frombuffer(chosen.get(column, b""), key.dtype) for column in range(matrix.width)]
+    sample = sorted_runs(replace(matrix, rows=matrix.rows.sample(fraction, seed=0)), 1, key=key)
+    return map_ranges(sample, choose, "feature_idx int, cuts binary", key)
 
 
-def sorted_runs(
-    matrix: Matrix, cuts: Sequence[np.ndarray], stratum: Column | None = None, key: SortKey = BY_VALUE
-) -> DataFrame:
+def sorted_runs(matrix: Matrix, n_ranges: int, stratum: Column | None = None, key: SortKey = BY_VALUE) -> DataFrame:
     """The finite cells of ``matrix`` as runs (``RUN_SCHEMA``), ready to be grouped by ``RANGE_KEYS``.
 
     ``stratum`` is a small whole number, such as the label, by which rows are counted separately.
@@ -87,14 +85,28 @@ def sorted_runs(
     width = matrix.width
 
     def sort_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, width):
+        slab = TaskContext.get().partitionId() % n_ranges
+        for block in blocks(batches, width) if width else ():
             cells = key.derive(to_matrix(block["features"], width), *(block[name].to_numpy() for name in key.needs))
-            strata = block["stratum"].to_numpy()
-            for present in np.unique(strata) if width else ():
-                yield _runs_of(cells[strata == present], present, cuts, key.entry)
+            yield _runs_of(cells, block["stratum"].to_numpy(), slab, key.entry)
+
+    def cut(slab: dict, pieces: Iterator[np.ndarray]) -> Iterator[tuple]:
+        cuts = np.frombuffer(slab["cuts"] or b"", key.dtype)
+        for gathered in _gathered(pieces, len, RANGE_CELLS):
+            entries = np.concatenate(gathered)
+            entries = entries[entries["value"].argsort(kind="stable")]
+            for value_range, run in enumerate(np.split(entries, entries["value"].searchsorted(cuts))):
+                if len(run):
+                    yield slab["feature_idx"], value_range, int(run["count"].sum()), run.tobytes()
 
     strata = F.lit(0) if stratum is None else stratum
-    return matrix.rows.select("features", strata.alias("stratum"), *key.needs).mapInArrow(sort_task, RUN_SCHEMA)
+    runs = matrix.rows.select("features", strata.alias("stratum"), *key.needs).mapInArrow(sort_task, RUN_SCHEMA)
+    if n_ranges == 1:
+        return runs
+    # Each slab gets its feature's cuts as an empty first run. They are drawn once, so that retries cut alike.
+    every_slab = F.explode(F.sequence(F.lit(0), F.lit(n_ranges - 1))).alias("value_range")
+    heads = checkpointed(boundaries(matrix, n_ranges, key)).select("*", every_slab, F.lit(b"").alias("entries"))
+    return map_ranges(runs.unionByName(heads, allowMissingColumns=True), cut, RUN_SCHEMA, key, first=F.isnotnull("cuts"))
 
 
 def map_ranges(
@@ -102,29 +114,37 @@ def map_ranges(
     process: Callable[[dict, Iterator[np.ndarray]], Iterable[tuple]],
     schema: str,
     key: SortKey = BY_VALUE,
+    first: Column | None = None,
 ) -> DataFrame:
     """Shuffle ``runs`` and call ``process`` once for each value range, to yield rows of ``schema``.
 
     It receives the other columns of the range's first run by name, and the entries of all its runs
-    in pieces of bounded size. Unlike a grouped function, this does not pay for an exchange with
-    Python per range, which would outweigh the work when there are thousands of small ones.
+    in pieces of bounded size; ``first`` marks runs that must lead. Ranges are found on the Arrow buffers,
+    so there is no Python object per run, nor an exchange with Python per range as for a grouped function.
     """
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
         for batch in batches:
-            rows = zip(batch.drop_columns("entries").to_pylist(), batch["entries"].to_pylist())
-            for place, alike in groupby(rows, itemgetter(0)):
-                yield place, np.frombuffer(b"".join(map(itemgetter(1), alike)), key.entry)
+            features, ranges = (batch[name].to_numpy() for name in RANGE_KEYS)
+            starts = np.flatnonzero(np.diff(features, prepend=-1) | np.diff(ranges, prepend=-1))
+            runs = batch["entries"].cast(pa.large_binary())
+            _, offsets, data = runs.buffers()
+            ends = np.frombuffer(offsets, np.int64)[runs.offset + np.append(starts, len(runs))].tolist()
+            for place, (start, end) in zip(batch.drop_columns("entries").take(starts).to_pylist(), pairwise(ends)):
+                yield place, np.frombuffer(data[start:end], key.entry)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, alike in groupby(pieces(batches), lambda piece: itemgetter(*RANGE_KEYS)(piece[0])):
+            place, entries = next(alike)
+            yield from process(place, chain([entries], map(itemgetter(1), alike)))
 
     def process_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranges = groupby(pieces(batches), itemgetter(0))
-        rows = (row for place, alike in ranges for row in process(place, map(itemgetter(1), alike)))
-        for some in batched(rows, 1024):
-            yield pa.record_batch([list(column) for column in zip(*some)], schema=result)
+        for rows in _gathered(results(batches), _row_bytes, RESULT_BATCH_BYTES):
+            yield pa.record_batch([list(column) for column in zip(*rows)], schema=result)
 
-    arranged = runs.drop("n_cells").repartition(*RANGE_KEYS).sortWithinPartitions(*RANGE_KEYS)
-    return arranged.mapInArrow(process_task, schema)
+    order = [*RANGE_KEYS, *([] if first is None else [~first])]
+    return runs.drop("n_cells").repartition(*RANGE_KEYS).sortWithinPartitions(*order).mapInArrow(process_task, schema)
 
 
 def tally(pieces: Iterable[np.ndarray], n_strata: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +163,46 @@ def tally(pieces: Iterable[np.ndarray], n_strata: int = 1) -> tuple[np.ndarray,
     return values, counts
 
 
-def _runs_of(cells: np.ndarray, stratum: int, cuts: Sequence[np.ndarray], entry: np.dtype) -> pa.RecordBatch:
+def _gathered[T](items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """Consecutive lists of items, each closed once their sizes reach ``limit``."""
+    held, size = [], 0
+    for item in items:
+        held.append(item)
+        if (size := size + size_of(item)) >= limit:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _row_bytes(row: tuple) -> int:
+    return sum(len(value) if isinstance(value, bytes) else 64 for value in row)
+
+
+def _runs_of(cells: np.ndarray, strata: np.ndarray, slab: int, entry: np.dtype) -> pa.RecordBatch:
+    """One run for each column that has finite cells, holding its entries of all strata."""
+    parts = [_entries_of(cells[strata == stratum], stratum, entry) for stratum in np.unique(strata)]
+    lengths = np.column_stack([np.diff(ends) for _, ends in parts])
+    starts = lengths.cumsum().reshape(lengths.shape) - lengths
+    merged = np.empty(lengths.sum(), entry)
+    for (entries, ends), own_starts, own_lengths in zip(parts, starts.T, lengths.T):
+        merged.put(np.arange(len(entries)) + np.repeat(own_starts - ends[:-1], own_lengths), entries)
+
+    filled = np.flatnonzero(lengths.any(axis=1))
+    offsets = (np.append(starts[filled, 0], len(merged)) * entry.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(merged.view(np.uint8))]
+    return pa.record_batch(
+        {
+            "feature_idx": filled.astype(np.int32),
+            "value_range": np.full(len(filled), slab, np.int32),
+            "n_cells": np.add.reduceat(merged["count"], starts[filled, 0], dtype=np.int64),
+            "entries": pa.Array.from_buffers(pa.binary(), len(filled), buffers),
+        }
+    )
+
+
+def _entries_of(cells: np.ndarray, stratum: int, entry: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct finite values of one column after another, and the offsets of the columns."""
     height, width = cells.shape
     columns = cells.T.copy()
     columns.sort(axis=1)
@@ -158,24 +217,4 @@ def _runs_of(cells: np.ndarray, stratum: int, cuts: Sequence[np.ndarray], entry:
     finite = np.isfinite(entries["value"])
     if not finite.all():
         entries, places = entries[finite], places[finite]
-
-    ends = np.searchsorted(places, np.arange(width + 1) * height)
-    n_ranges = np.array([len(column_cuts) + 1 for column_cuts in cuts])
-    first_range = np.cumsum(n_ranges) - n_ranges
-    feature = np.repeat(np.arange(width, dtype=np.int32), n_ranges)
-    starts = ends[feature]
-    for column in np.flatnonzero(n_ranges > 1):
-        later = slice(first_range[column] + 1, first_range[column] + n_ranges[column])
-        starts[later] += np.searchsorted(entries["value"][ends[column] : ends[column + 1]], cuts[column])
-
-    filled = np.flatnonzero(np.diff(starts, append=len(entries)))
-    offsets = (np.append(starts[filled], len(entries)) * entry.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.view(np.uint8))]
-    return pa.record_batch(
-        {
-            "feature_idx": feature[filled],
-            "value_range": (filled - first_range[feature[filled]]).astype(np.int32),
-            "n_cells": np.add.reduceat(entries["count"], starts[filled], dtype=np.int64),
-            "entries": pa.Array.from_buffers(pa.binary(), len(filled), buffers),
-        }
-    )
+    return entries, np.searchsorted(places, np.arange(width + 1) * height)
