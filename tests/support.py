@@ -70,6 +70,14 @@ def made_up_people(n: int = 300, seed: int = 0, dirty: bool = True) -> pa.Table:
     return pa.concat_tables([people, pa.Table.from_pylist(unusable, people.schema), copies])
 
 
+def noise(height: int, width: int) -> dict:
+    """People whose scores, ``prs_0000`` and onward, say nothing about their outcome."""
+    random = np.random.default_rng(6)
+    labels = np.arange(height, dtype=np.int32) % 2
+    people = {"id": np.arange(height), "predicted_ancestry": ["EUR"] * height, "breast_cancer": labels}
+    return people | {f"prs_{column:04d}": random.normal(size=height) for column in range(width)}
+
+
 def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")

@@ -3,12 +3,19 @@
 import re
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.support import TINY, cohort_of, made_up_people, physical_plan
 from widescore import CannotFitError, InputError, Logistic, Recipe, cross_validate, feature_table, screened
-from widescore.operators.auc import class_tallies
+from widescore.operators.auc import class_tallies, column_aucs, grouped_auc
 from widescore.operators.evaluation import with_outcomes
+from widescore.operators.roc import roc_points
+from widescore.plans import value_ranges
+from widescore.plans.matrix import Matrix
 from widescore.queries import delivered, fits, preparation, profiles, screens, submitted
 from widescore.queries.inputs import scoring_cohort, train_features
 from widescore.session import CHECKPOINT_SETTING, scratch_path, shared_folder
@@ -42,6 +49,37 @@ def test_built_in_operators_suffice_and_no_rows_are_paired(spark, data_dir, quer
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", physical_plan(query(spark, data_dir)))
 
 
+def test_filters_reach_the_scan_and_only_repeated_ids_are_shuffled(spark, data_dir):
+    assert "In(breast_cancer, [0,1])" in physical_plan(profiles.score_histograms(spark, data_dir))
+    assert "IsNotNull(predicted_ancestry)" in physical_plan(profiles.score_moments_by_ancestry(spark, data_dir))
+    tree = physical_plan(preparation.feature_label_split(spark, data_dir)).partition("\n\n")[0]
+    most_rows, repeated_rows = tree.split("SortAggregate", 1)
+    assert "Scan parquet" in most_rows and "LeftAnti" in most_rows and not re.search(r"Sort|\bExchange", most_rows)
+    assert "LeftSemi" in repeated_rows
+
+
+def test_rank_statistics_shuffle_the_large_table_no_more_than_needed(spark, as_if_large):
+    rows = spark.range(100).selectExpr("id % 3 AS model", "sin(id) AS value", "int(id % 2) AS label")
+
+    def exchanges(frame) -> int:
+        return len(re.findall(r"\(\d+\) Exchange", physical_plan(frame)))
+
+    assert exchanges(grouped_auc(rows, ["model"], "value")) == 3
+    assert exchanges(roc_points(rows, ["model"], "value")) <= 4
+
+
+def test_runs_stay_long_with_more_ranges_than_a_block_has_rows(spark, monkeypatch):
+    monkeypatch.setattr("widescore.functions.arrays.BLOCK_CELLS", 3 * 10)
+    monkeypatch.setattr(value_ranges, "RANGE_CELLS", 400)
+    x, y = np.random.default_rng(0).normal(size=(4000, 3)), np.arange(4000) % 2
+    matrix = Matrix(spark.createDataFrame(pa.table({"features": list(x), "label": y})).repartition(20), 3, 4000, 20)
+    assert value_ranges.range_count(matrix, n_strata=2) == 20
+    runs = value_ranges.sorted_runs(matrix, 20, F.col("label")).select("value_range", "n_cells").toPandas()
+    assert (runs.n_cells.sum(), runs.value_range.nunique()) == (x.size, 20)
+    assert runs.n_cells.mean() >= 10
+    assert column_aucs(matrix).tolist() == brute_force.aucs(x, y).tolist()
+
+
 def test_the_join_of_a_person_with_most_of_the_predictions_is_split(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)

@@ -1,13 +1,15 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import Dense
-from tests.support import TINY, cohort_of, made_up_people, physical_plan
-from widescore import Cohort, InputError, MissingColumnError, feature_table, read_cohort
+from tests.support import TINY, cohort_of, made_up_people, noise, physical_plan
+from widescore import Cohort, MissingColumnError, feature_table, read_cohort
 from widescore.jobs.validate import validate_cohorts
 from widescore.operators import encoding
+from widescore.operators.features import scorable_features
 from widescore.operators.scaling import scale
 from widescore.operators.validation import bad_column
 
@@ -16,26 +18,41 @@ def test_levels_are_exact_texts_in_code_point_order(spark):
     ancestries = ["eur", "EUR ", "EUR", "EUR", "", "\U0001f600", "Ａ", None]
     cohort = cohort_of(spark, TINY | {"predicted_ancestry": ancestries})
     assert encoding.learn_levels(cohort) == ("", "EUR", "EUR ", "eur", "Ａ", "\U0001f600")
-    first, second = encoding.vocabulary(cohort).take(2)
+    first, second = encoding.vocabulary(cohort).orderBy("level_idx").take(2)
     assert (first.is_baseline, first.output_name) == (True, None)
     assert (second.output_name, second.n_ids) == ("predicted_ancestry_EUR", 2)
 
 
 def test_unknown_ancestries_are_not_mistaken_for_the_baseline(spark):
     cohort = cohort_of(spark, {"id": [1, 2, 3, 4], "predicted_ancestry": ["AFR", "EUR", "SAS", None]})
-    assert sorted(encoding.encode_ancestry(cohort, ["AFR", "EUR"]).collect()) == [
+    two_levels, one_level = (encoding.vocabulary(cohort.where(F.col("id") <= last)) for last in (2, 1))
+    assert sorted(encoding.encode_ancestry(cohort, two_levels).collect()) == [
         (1, "ok", [0.0]),
         (2, "ok", [1.0]),
         (3, "unseen", None),
         (4, "missing", None),
     ]
-    assert sorted(encoding.encode_ancestry(cohort, ["AFR"]).collect())[0] == (1, "ok", [])
+    assert sorted(encoding.encode_ancestry(cohort, one_level).collect())[0] == (1, "ok", [])
 
 
-def test_a_column_that_is_no_category_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 3)
-    with pytest.raises(InputError, match="over 3 different values"), feature_table(cohort_of(spark, TINY)):
-        pass
+def test_there_may_be_any_number_of_levels(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    levels = [f"it's {number:05d}" for number in range(10_001)]
+    cohort = cohort_of(spark, noise(10_001, 1) | {"predicted_ancestry": levels})
+    vocabulary = encoding.vocabulary(cohort)
+    assert sorted(row[:2] for row in vocabulary.collect()) == [(level, number) for number, level in enumerate(levels)]
+    last = cohort.where(F.col("id") == 10_000)
+    assert encoding.encode_ancestry(last, vocabulary).first().indicators == [0.0] * 9999 + [1.0]
+    with feature_table(cohort) as table:
+        assert scorable_features(last, table.space).first().features[1:] == [0.0] * 9999 + [1.0]
+
+
+@pytest.mark.parametrize("broadcast_ids", [100, 0], ids=["few repeated ids", "many repeated ids"])
+def test_copies_are_merged_and_rows_without_an_id_are_not(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("widescore.cohort.MAX_BROADCAST_IDS", broadcast_ids)
+    cohort = cohort_of(spark, {"id": [1, 2, 1, None, None, 1], "predicted_ancestry": list("abacca"), "x": [0.5] * 6})
+    people = cohort.people().select("ancestry", "n_copies", "scores").collect()
+    assert sorted(people) == [("a", 3, [0.5]), ("b", 1, [0.5]), ("c", 1, [0.5]), ("c", 1, [0.5])]
 
 
 def test_lists_must_be_whole_and_finite(spark):

@@ -14,14 +14,17 @@ from pyspark.sql.types import ArrayType
 
 from widescore.errors import MissingColumnError
 from widescore.functions.columns import pick, quoted
+from widescore.plans.joins import summary
 
+SCORE_PREFIX = "prs_"
 NAMES_METADATA = "score_names"
 UNIQUE_METADATA = "unique"
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def numbered_scores(count: int) -> tuple[str, ...]:
     """The names of scores that are delivered as a list: ``prs_0000``, ``prs_0001`` and so on."""
-    return tuple(f"prs_{position:04d}" for position in range(count))
+    return tuple(f"{SCORE_PREFIX}{position:04d}" for position in range(count))
 
 
 COHORT_SCORES = numbered_scores(128)
@@ -108,11 +111,14 @@ class Cohort:
         if missing := [name for name in (roles.id, roles.ancestry) if name not in columns]:
             raise MissingColumnError(missing)
         labelled = roles.label in columns
-        label = F.col(quoted(roles.label)).try_cast("double") if labelled else F.lit(None)
+        label = F.col(quoted(roles.label)) if labelled else F.lit(None)
+        if dict(frame.dtypes).get(roles.label) != "int":
+            number = label.try_cast("double")
+            label = F.when(number == number.try_cast("int"), number.try_cast("int"))
         rows = frame.select(
             F.col(quoted(roles.id)).alias("id"),
             F.col(quoted(roles.ancestry)).cast("string").alias("ancestry"),
-            F.when(label == label.try_cast("int"), label.try_cast("int")).alias("label"),
+            label.alias("label"),
             (F.col("scores").cast("array<double>") if scores is None else scores).alias("scores"),
         )
         return cls(rows, tuple(score_names), labelled, roles, n_input_columns=len(columns))
@@ -126,12 +132,31 @@ class Cohort:
         """The number of columns that the cohort has with one for each score."""
         return len(self.score_names) + 2 + self.labelled
 
+    def where(self, condition: Column) -> Self:
+        """Keep some rows. Copies agree in every column, so filters go before ``people`` and reach the scan."""
+        return replace(self, rows=self.rows.where(condition))
+
     def people(self) -> DataFrame:
-        """Each id once, with its ``n_copies``. Tasks drop their own copies before the shuffle."""
+        """Each id once, with its ``n_copies``. Every row without an id is a person of its own.
+
+        The repeated ids are found from the id column alone, and only their rows are sorted and merged. The
+        others are not even shuffled, unless the repeated ids are too many to broadcast.
+        """
+        once = F.lit(1).cast("long")
         if self.deduplicated:
-            return self.rows.withColumn("n_copies", F.lit(1).cast("long"))
+            return self.rows.withColumn("n_copies", once)
+        repeated = self._repeated_ids()
         copied = (F.first(name).alias(name) for name in ("ancestry", "label", "scores"))
-        return self.rows.groupBy("id").agg(*copied, F.count("*").alias("n_copies"))
+        merged = self.rows.join(repeated, "id", "left_semi").groupBy("id").agg(*copied, F.count("*").alias("n_copies"))
+        return self.rows.join(repeated, "id", "left_anti").withColumn("n_copies", once).unionByName(merged)
+
+    def _repeated_ids(self) -> DataFrame:
+        copies = summary(self.rows.where(F.col("id").isNotNull()), "id", F.count("*").alias("n_copies"))
+        repeated = copies.where(F.col("n_copies") > 1).select("id")
+        few = repeated.limit(MAX_BROADCAST_IDS + 1).toArrow()
+        if len(few) > MAX_BROADCAST_IDS:
+            return repeated.hint("shuffle_hash")
+        return F.broadcast(self.spark.createDataFrame(few, repeated.schema))
 
     def outcomes(self) -> DataFrame:
         """The ``id`` and ``label`` of every case (1) and control (0), once each."""

@@ -39,6 +39,12 @@ def constant_list(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def is_among(column: str, texts: Iterable[str]) -> Column:
+    """Whether a text column holds one of any number of values, by a hash lookup."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"string({quoted(column)}) IN ({literals})") if literals else F.lit(False)
+
+
 def name_at(names: Iterable[str], position: str) -> Column:
     """The entry of ``names`` that the column ``position`` points to, counted from 0."""
     return F.get(constant_list(names, "string"), position)

@@ -8,14 +8,14 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widescore.cohort import DEFAULT_ROLES, Cohort, Roles
-from widescore.errors import InputError, MissingColumnError
-from widescore.session import small_frame
-
-MAX_LEVELS = 10_000
+from widescore.errors import MissingColumnError
+from widescore.functions.columns import MAX_SPELLED_OUT, constant_list, quoted
+from widescore.plans.segments import segmented, with_running_totals
+from widescore.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -58,46 +58,39 @@ class FeatureSpace:
 
 def indicators(levels: Sequence[str], ancestry: Column) -> Column:
     """For each of ``levels``, 1.0 if it is the row's ancestry and 0.0 if not."""
+    if len(levels) > MAX_SPELLED_OUT:
+        return F.transform(constant_list(levels, "string"), lambda level: (ancestry == level).cast("double"))
     return F.array(*(ancestry == level for level in levels)).cast("array<double>")
 
 
-def collect_levels(per_level: DataFrame) -> list[Row]:
-    """Fetch a table with a row per ancestry, refusing one so long that the column cannot be a category."""
-    rows = per_level.orderBy("ancestry").limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise InputError(f"The ancestry column has over {MAX_LEVELS} different values; each would become a feature")
-    return rows
-
-
-def level_sizes(cohort: Cohort) -> dict[str, int]:
-    """The number of people with each ancestry, in level order, whatever their label or scores."""
-    people = cohort.rows.where(F.col("ancestry").isNotNull()).select("id", "ancestry").distinct()
-    return dict(collect_levels(people.groupBy("ancestry").count()))
-
-
 def learn_levels(cohort: Cohort) -> tuple[str, ...]:
     """The ancestries that occur in any row, in level order."""
     occurring = cohort.rows.where(F.col("ancestry").isNotNull()).select("ancestry").distinct()
-    return tuple(row.ancestry for row in collect_levels(occurring))
+    return tuple(sorted(row.ancestry for row in occurring.collect()))
 
 
 def vocabulary(cohort: Cohort) -> DataFrame:
-    """A row per level, with its number, its indicator's name and how many people have it."""
-    rows = (
-        (level, number, number == 0, cohort.roles.indicator(level) if number else None, size)
-        for number, (level, size) in enumerate(level_sizes(cohort).items())
+    """A row per level, with its number, its indicator's name and how many people have it. There may be any number."""
+    people, level = cohort.rows.where(F.col("ancestry").isNotNull()).select("id", "ancestry").distinct(), F.col("ancestry")
+    sizes = checkpointed(segmented(people.groupBy("ancestry").agg(F.count("*").alias("n_ids")), [], level))
+    number = (F.col("rank") - 1).cast("int")
+    return with_running_totals(sizes, [], level, {"rank": F.lit(1)}).select(
+        level.alias(cohort.roles.ancestry),
+        number.alias("level_idx"),
+        (number == 0).alias("is_baseline"),
+        F.when(number > 0, F.concat(F.lit(cohort.roles.indicator("")), level)).alias("output_name"),
+        "n_ids",
     )
-    schema = "ancestry string, level_idx int, is_baseline boolean, output_name string, n_ids bigint"
-    return small_frame(cohort.spark, rows, schema).withColumnRenamed("ancestry", cohort.roles.ancestry)
 
 
-def encode_ancestry(cohort: Cohort, levels: Sequence[str]) -> DataFrame:
-    """Each person's ``status`` and ``indicators``.
+def encode_ancestry(cohort: Cohort, levels: DataFrame) -> DataFrame:
+    """Each person's ``status`` and ``indicators`` under a ``vocabulary``.
 
     A missing or unseen ancestry gets null rather than zeros, which would pass for the baseline.
     """
-    known = F.col("ancestry").isin(*levels)
-    status = F.when(F.col("ancestry").isNull(), "missing").when(known, "ok").otherwise("unseen")
-    encoded = F.when(known, indicators(levels[1:], F.col("ancestry")))
-    people = cohort.rows.select("id", "ancestry").distinct()
-    return people.select("id", status.alias("status"), encoded.alias("indicators"))
+    number, n_levels = F.col("level_idx"), levels.count()
+    status = F.when(F.col("ancestry").isNull(), "missing").when(number.isNull(), "unseen").otherwise("ok")
+    one_hot = F.concat(F.array_repeat(F.lit(0.0), number), F.lit([1.0]), F.array_repeat(F.lit(0.0), n_levels - 1 - number))
+    numbers = levels.select(F.col(quoted(cohort.roles.ancestry)).alias("ancestry"), number)
+    people = cohort.rows.select("id", "ancestry").distinct().join(numbers, "ancestry", "left")
+    return people.select("id", status.alias("status"), F.slice(one_hot, 2, n_levels).alias("indicators"))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from widescore.cohort import Cohort
 from widescore.errors import MissingColumnError
 from widescore.functions.columns import pick
-from widescore.operators.encoding import FeatureSpace, collect_levels
+from widescore.operators.encoding import FeatureSpace, learn_levels
 from widescore.operators.splits import N_FOLDS, SEED, ClassSizes, holdout, stratified_folds
-from widescore.operators.validation import check_scoring, check_training, is_ok
+from widescore.operators.validation import OK, check_scoring, check_training, is_ok, training_status
 from widescore.plans.matrix import Matrix
 from widescore.session import cached, checkpointed
 
@@ -59,6 +59,12 @@ class FeatureTable(Matrix):
         fold = F.when(holdout(self.rows, self.classes, seed=seed), VALIDATION_FOLD).otherwise(FITTED_FOLD)
         return replace(self, rows=self.rows.withColumn("fold", fold), n_folds=2)
 
+    def without_holdout(self, seed: int = SEED) -> Self:
+        """Only the people whom ``with_holdout`` leaves for fitting, as a table that has not been split."""
+        classes = ClassSizes(*(size - quota for size, quota in zip(self.classes, self.classes.holdout_quotas())))
+        rows = self.rows.where(~holdout(self.rows, self.classes, seed=seed)).withColumn("fold", F.lit(0))
+        return replace(self, rows=rows, height=sum(classes), classes=classes, n_folds=1)
+
 
 @contextmanager
 def feature_table(cohort: Cohort) -> Iterator[FeatureTable]:
@@ -74,7 +80,7 @@ def feature_table(cohort: Cohort) -> Iterator[FeatureTable]:
         checked = checkpointed(checked)
     with cached(checked):
         usable = checked.where(is_ok())
-        census = collect_levels(usable.groupBy("ancestry").agg(F.count("*").alias("n"), F.sum("label").alias("cases")))
+        census = sorted(usable.groupBy("ancestry").agg(F.count("*").alias("n"), F.sum("label").alias("cases")).collect())
         height, cases = sum(row.n for row in census), sum(row.cases for row in census)
         levels = tuple(row.ancestry for row in census)
         space = FeatureSpace(cohort.score_names, levels, levels[1:], cohort.roles)
@@ -84,6 +90,14 @@ def feature_table(cohort: Cohort) -> Iterator[FeatureTable]:
         yield FeatureTable(rows, width, height, partitions, space, ClassSizes(height - cases, cases), checked)
 
 
+def training_features(cohort: Cohort) -> DataFrame:
+    """The ``id``, ``label`` and ``features`` of the usable people, as a plain projection with nothing cached."""
+    usable = cohort.where(training_status(cohort) == OK)
+    levels = learn_levels(usable)
+    space = FeatureSpace(cohort.score_names, levels, levels[1:], cohort.roles)
+    return usable.people().select("id", "label", space.features())
+
+
 def task_count(materialized: DataFrame, cells: int) -> int:
     """The partitions of a cached table, or fewer if starting their tasks would cost more than their work."""
     return max(1, min(materialized.select().rdd.getNumPartitions(), math.ceil(cells / MIN_TASK_CELLS)))

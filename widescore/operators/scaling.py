@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from widescore.cohort import Cohort
 from widescore.functions.arrays import map_lists
-from widescore.functions.columns import constant_list, is_finite, name_at, pick
+from widescore.functions.columns import constant_list, is_among, is_finite, name_at, pick
 from widescore.operators.encoding import FeatureSpace
 from widescore.operators.moments import Moments, centred_products, moments
 from widescore.plans.matrix import Matrix
@@ -84,6 +84,9 @@ class Scaled:
     def width(self) -> int:
         return self.scaler.n_outputs
 
+    def variances(self) -> np.ndarray:
+        return self.moments.squares[:-1] / self.moments.count / self.scaler.spread**2
+
     def covariance(self) -> np.ndarray:
         """The population covariance of the scaled features and, in the last row and column, the label."""
         products = self.moments.products
@@ -108,7 +111,7 @@ def z_scores(cohort: Cohort, space: FeatureSpace, scaler: Projection) -> DataFra
 
     There is a row per feature and person of a known ancestry; ``z`` is null where the value is not finite.
     """
-    people = cohort.with_scores(space.scores).people().where(F.col("ancestry").isin(*space.levels))
+    people = cohort.with_scores(space.scores).where(is_among("ancestry", space.levels)).people()
     center, spread = (F.get(constant_list(values, "double"), "pos") for values in (scaler.center, scaler.spread))
     z = F.when(is_finite("col"), (F.col("col") - center) / spread)
     cells = people.select("id", F.posexplode(space.features()))

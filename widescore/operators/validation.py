@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widescore.cohort import Cohort
-from widescore.functions.columns import all_finite, constant_list, is_finite
+from widescore.functions.columns import all_finite, constant_list, is_among, is_finite
 from widescore.operators.encoding import FeatureSpace
 
 OK = "ok"
@@ -38,7 +38,7 @@ def check_scoring(cohort: Cohort, space: FeatureSpace) -> DataFrame:
     status = (
         F.when(F.col("id").isNull(), "bad_id")
         .when(F.col("ancestry").isNull(), "null_ancestry")
-        .when(~F.col("ancestry").isin(*space.levels), "unseen_ancestry")
+        .when(~is_among("ancestry", space.levels), "unseen_ancestry")
         .when(~all_finite("scores", len(space.scores)), "bad_score")
         .otherwise(OK)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from widescore.cohort import DEFAULT_ROLES
 from widescore.jobs.validate import validate_cohorts
 from widescore.operators import encoding, long_form, splits
-from widescore.operators.features import scorable_features
+from widescore.operators.features import scorable_features, training_features
 from widescore.operators.profiling import by_dataset
 from widescore.operators.scaling import scale, z_scores
 from widescore.operators.screening import SCORING_THRESHOLD, screen
@@ -24,8 +24,7 @@ def cohort_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_label_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable training person's label and ordered feature list."""
-    with train_features(spark, data_dir) as table:
-        return checkpointed(table.rows.select("id", F.col("label").alias(DEFAULT_ROLES.label), "features"))
+    return training_features(train_cohort(spark, data_dir)).withColumnRenamed("label", DEFAULT_ROLES.label)
 
 
 def one_hot_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def one_hot_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ancestry indicators of both cohorts under the one training vocabulary."""
     cohorts = both_cohorts(spark, data_dir)
-    levels = encoding.learn_levels(cohorts["train"])
+    levels = encoding.vocabulary(cohorts["train"])
     return by_dataset({name: encoding.encode_ancestry(cohort, levels) for name, cohort in cohorts.items()})
 
 

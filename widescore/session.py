@@ -1,6 +1,5 @@
 """Sessions, shared scratch space and the lifetime of intermediate results."""
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -61,14 +60,14 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session that names no such folder falls back to a temporary one.
+    Only a single-machine session that names no such folder falls back to one in its warehouse.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not is_local(spark):
             raise InputError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="widescore-"))
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
     return context.getCheckpointDir()
 
 
