@@ -66,6 +66,14 @@ def test_wide_tables_reach_the_same_optimum(spark, request):
         assert fit(folded, recipe, held_out=1).coefficients(standardized=True) == pytest.approx(narrow, abs=1e-5)
 
 
+@pytest.mark.parametrize("wide", [False, True])
+def test_an_unconverged_fit_is_refused_at_any_width(spark, wide, request):
+    if wide:
+        request.getfixturevalue("as_if_wide")
+    with feature_table(cohort_of(spark, made_up_people())) as table, pytest.raises(CannotFitError, match="converge"):
+        fit(table, Recipe(Logistic(max_iterations=1)))
+
+
 def test_randomized_components_of_all_folds_at_once_predict_like_exact_ones(spark, monkeypatch):
     candidates = {"reduced": Recipe(Logistic(), Inputs(reducer=RandomizedPca(2)))}
     people = made_up_people()

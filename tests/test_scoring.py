@@ -119,6 +119,12 @@ def test_stored_models(people_and_terms):
     }
 
 
+def test_huge_terms_that_do_not_overflow_count_in_full(spark):
+    people = cohort_of(spark, {"id": [1], "predicted_ancestry": ["EUR"], "x": [5e300], "y": [2e300]})
+    terms = spark.createDataFrame([("m", "x", 0.0, 1.0, 1.0), ("m", "y", 0.0, 1.0, -1.0)], TERMS_SCHEMA)
+    assert stored_terms.score_with_all(people, terms).first().probability == 1
+
+
 def test_more_models_than_fit_in_a_plan_are_scored_in_groups(people_and_terms, monkeypatch):
     at_once = stored_terms.score_with_all(*people_and_terms)
     monkeypatch.setattr(stored_terms, "MAX_TERMS_AT_ONCE", 4)

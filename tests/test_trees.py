@@ -1,20 +1,20 @@
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import Dense
-from tests.support import cohort_of, made_up_people
+from tests.support import cohort_of, made_up_people, noise
 from widescore import Boosting, Forest, Logistic, Recipe, cross_validate, feature_table, fit
 from widescore.jobs import explore, holdout_studies, reduction_studies, searches
 from widescore.models import training, trees
 from widescore.models.recipes import UNSCALED
-from widescore.models.training import Fit, fit_all
+from widescore.models.training import Fit, evaluate
 from widescore.models.tuning import forest_grid
 from widescore.queries import fits
 
@@ -29,73 +29,88 @@ def table(spark):
         yield prepared
 
 
-def test_node_tables_predict_what_mllib_does(spark, table):
-    rows = table.rows.select("id", "label", array_to_vector("features").alias("features"))
-    x = Dense.of(PEOPLE).x
+def predicted(table, *classifiers) -> list[np.ndarray]:
+    """Everybody's probability under each classifier, in id order."""
 
-    forest = RandomForestRegressor(numTrees=5, maxDepth=6, seed=1).fit(rows)
-    ensemble = trees.Ensemble(trees.node_tables(spark, forest), np.full(5, 0.2), depth=6, boosted=False)
-    expected = [row.prediction for row in forest.transform(rows).orderBy("id").collect()]
-    assert ensemble.probabilities(x) == pytest.approx(expected)
+    def in_id_order(found) -> dict:
+        return {each: found.of(each).toArrow().sort_by("id")["probability"].to_numpy() for each in found.columns}
 
-    boosted = GBTClassifier(maxIter=4, maxDepth=3, seed=1).fit(rows)
-    expected = boosted.transform(rows).orderBy("id").select(vector_to_array("probability")[1]).collect()
-    assert trees.boosted_ensemble(spark, boosted).probabilities(x) == pytest.approx(np.ravel(expected))
+    requests = [Fit(Recipe(classifier)) for classifier in classifiers]
+    return list(map(evaluate(table, requests, in_id_order, all_folds=True).get, requests))
 
 
-def test_a_forest_cut_from_a_deeper_one_is_the_shallow_forest(table):
-    shallow, deep = (Fit(Recipe(replace(SMALL_FOREST, max_depth=depth))) for depth in (2, 6))
-    x = Dense.of(PEOPLE).x
-    together = fit_all(table, [shallow, deep])
-    assert together[shallow].probabilities(x) == pytest.approx(fit(table, shallow.recipe).probabilities(x))
-    assert together[shallow].probabilities(x) != pytest.approx(together[deep].probabilities(x))
+@pytest.mark.parametrize("classifier", [SMALL_FOREST, SMALL_BOOSTING])
+def test_trees_applied_wave_by_wave_predict_the_same_when_kept(table, classifier, monkeypatch):
+    monkeypatch.setattr(trees, "PART_SIZES", (5,))
+    (in_one_wave,) = predicted(table, classifier)
+    monkeypatch.setattr(trees, "MAX_WAVE_PARTS", 2)
+    model = fit(table, Recipe(classifier))
+    assert model.predictor.waves == ([2, 1] if classifier is SMALL_FOREST else [1])
+    kept = model.with_probability(table.rows, F.col("features"), F.lit(True), "risk").toArrow().sort_by("id")
+    assert kept.column_names == [*table.rows.columns, "risk"]
+    assert kept["risk"].to_numpy() == pytest.approx(in_one_wave)
+
+
+def test_a_smaller_forest_is_the_first_parts_of_a_larger_one(table, monkeypatch):
+    monkeypatch.setattr(trees, "PART_SIZES", (6,))
+    smaller = replace(SMALL_FOREST, n_trees=6)
+    shared, larger = predicted(table, smaller, SMALL_FOREST)
+    assert shared == pytest.approx(predicted(table, smaller)[0])
+    assert shared != pytest.approx(larger)
 
 
 def test_class_balance_and_the_smallest_split(table):
-    stumps = replace(SMALL_FOREST, min_split=10_000)
-    x = Dense.of(PEOPLE).x
-    for balanced, share in ((True, 0.5), (False, table.classes.cases / table.height)):
-        probabilities = fit(table, Recipe(replace(stumps, balanced=balanced))).probabilities(x)
+    stumps = [replace(SMALL_FOREST, min_split=10_000, balanced=balanced) for balanced in (True, False)]
+    for probabilities, share in zip(predicted(table, *stumps), (0.5, table.classes.cases / table.height)):
         assert np.ptp(probabilities) == 0
         assert probabilities[0] == pytest.approx(share, abs=0.03)
 
 
-def test_boosted_trees_keep_to_their_number_of_leaves(table):
-    model = fit(table, Recipe(Boosting(n_trees=2, max_depth=5, min_leaf=1, max_leaves=6)))
-    for tree in model.predictor.trees:
-        assert 2 <= (tree["children"][:, 0] == np.arange(len(tree))).sum() <= 6
+def test_boosting_finds_a_rare_group_at_high_risk(spark):
+    people, carrier = noise(20_000, 3), np.arange(20_000) % 50 == 0
+    outcome = np.random.default_rng(0).random(20_000) < np.where(carrier, 0.95, 0.2)
+    with feature_table(cohort_of(spark, people | {"carrier": carrier * 1.0, "breast_cancer": outcome * 1})) as table:
+        (risk,) = predicted(table, Boosting(n_trees=5))
+    assert risk[carrier].mean() > risk[~carrier].mean() + 0.5
 
 
-def test_a_forest_does_not_depend_on_the_order_of_the_rows(spark, table):
-    x = Dense.of(PEOPLE).x
-    expected = fit(table, Recipe(SMALL_FOREST)).probabilities(x)
+def test_a_forest_depends_neither_on_the_order_of_the_rows_nor_on_the_cluster(spark, table, monkeypatch):
+    monkeypatch.setattr(trees, "SMALLEST_TASK_ROWS", 50)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    (expected,) = predicted(table, SMALL_FOREST)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
     with feature_table(cohort_of(spark, PEOPLE[::-1])) as reordered:
-        assert fit(reordered, Recipe(SMALL_FOREST)).probabilities(x) == pytest.approx(expected)
+        assert predicted(reordered, SMALL_FOREST)[0] == pytest.approx(expected)
+
+
+def test_training_rows_are_spread_by_their_number():
+    tasks = [trees.task_count(SimpleNamespace(n_rows=rows, n_inputs=100)) for rows in (1000, 15_000, 10**6, 10**9)]
+    assert tasks == [1, 2, 16, 6250]
 
 
 def test_a_stopped_search_runs_only_the_unfinished_fits(table, tmp_path, monkeypatch):
-    grown, fit_forests, failing = [], training.fit_forests, {3}
+    grown, fit_and_score, failing = [], training.fit_and_score, {3}
 
     def watched(table, training_set, *rest):
         if training_set.held_out in failing:
             raise ConnectionError("stopped on purpose")
         grown.append(training_set.held_out)
-        return fit_forests(table, training_set, *rest)
+        return fit_and_score(table, training_set, *rest)
 
-    monkeypatch.setattr(training, "fit_forests", watched)
+    monkeypatch.setattr(training, "fit_and_score", watched)
     grid = forest_grid(max_depths=(1, 3), min_leaves=(2,), sizes=(4, 8))
     with pytest.raises(ConnectionError):
         searches.tune_forest(table, str(tmp_path), grid=grid)
     failing.clear()
     resumed = searches.tune_forest(table, str(tmp_path), grid=grid)
-    assert sorted(grown[:-1]) == [0, 1, 2, 3, 4]
-    assert grown[-1] is None
+    assert sorted(grown) == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
     assert list(resumed.fold_aucs) == [(1, 2, 4), (1, 2, 8), (3, 2, 4), (3, 2, 8)]
-    assert (resumed.model.predictor.depth, 2, len(resumed.model.predictor.trees)) == resumed.best
+    ((refit,),) = resumed.model.predictor._loaded(table.spark)
+    assert (refit.getMaxDepth(), refit.getMinInstancesPerNode(), refit.getNumTrees) == resumed.best
 
     grown.clear()
     cross_validate(table.with_folds(2), grid, journal_path=str(tmp_path))
-    assert sorted(grown) == [0, 1]
+    assert sorted(grown) == [0, 0, 1, 1]
 
 
 @pytest.mark.parametrize(("asked", "used"), [(2, 2), (15, 4), (0, 0), (None, 0)])

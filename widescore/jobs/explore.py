@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from widescore.models.recipes import UNSCALED, Forest, Logistic, Recipe
 from widescore.models.risk_model import RiskModel
-from widescore.models.training import Fit, fit_all, held_out_aucs
+from widescore.models.training import Fit, fit_all
 from widescore.models.tuning import Comparison, cross_validate
+from widescore.operators.auc import grouped_auc
 from widescore.operators.evaluation import prevalence_baseline
 from widescore.operators.features import VALIDATION_FOLD, FeatureTable
 from widescore.operators.pca import Spectrum, spectrum
@@ -69,7 +70,7 @@ def explore(
         split = kept.with_holdout()
         fits = {name: Fit(recipe, VALIDATION_FOLD) for name, recipe in recipes.items()}
         models = fit_all(split, fits.values())
-        aucs = held_out_aucs(split, models)
+        aucs = {request: _validation_auc(split, model) for request, model in models.items()}
     for name, request in fits.items():
         mean, std = comparison.mean(name), comparison.std(name)
         log.info("%s: AUC %.4f ± %.4f, on the holdout %.4f", name, mean, std, aucs[request])
@@ -89,8 +90,14 @@ def explore(
     )
 
 
-def _labels_and_gaps(table: FeatureTable, most_labels: int = 100) -> tuple[dict[int | None, int], bool]:
-    """The most common label values with their numbers of people, and whether anybody lacks a feature."""
-    counts = table.checked.groupBy("label").count().orderBy(F.desc("count"), "label").take(most_labels)
+def _validation_auc(split: FeatureTable, model: RiskModel) -> float:
+    held_out = split.rows.where(F.col("fold") == VALIDATION_FOLD)
+    scored = model.with_probability(held_out, F.col("features"), F.lit(True), "probability")
+    return grouped_auc(scored, ["fold"], "probability").first().auc
+
+
+def _labels_and_gaps(table: FeatureTable) -> tuple[dict[int | None, int], bool]:
+    """Every label value with its number of people, and whether anybody lacks a feature."""
+    counts = table.checked.groupBy("label").count().collect()
     lacks_score = F.coalesce(F.exists("scores", lambda score: score.isNull() | F.isnan(score)), F.lit(True))
     return dict(counts), not table.checked.where(~is_ok() & (F.col("ancestry").isNull() | lacks_score)).isEmpty()

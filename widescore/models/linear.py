@@ -4,15 +4,16 @@ A search over seven strengths and five folds is 35 fits and a refit. One after a
 read the table dozens of times. Here a single pass returns the loss, gradient and curvature of every
 unfinished fit, and Newton's method needs three to six such passes for all of them together.
 
-The curvature grows with the square of the inputs, so very wide models use MLlib's L-BFGS instead.
+The curvature grows with the square of the inputs, so very wide models estimate it from their past
+gradients (L-BFGS). They share the same passes, and stop or fail by the same rule.
 """
 
-import math
+from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 
 from widescore.errors import CannotFitError
 from widescore.functions.special import sigmoid
@@ -24,12 +25,9 @@ from widescore.plans.matrix import Matrix, summarize
 
 MAX_NEWTON_INPUTS = 1000
 MAX_NUMBERS_PER_PASS = 8_000_000
-# The fit is done once a step promises to lower the mean loss by less than this. Convergence is
-# quadratic, so that last step leaves an error of about the square of it.
-NEWTON_TOLERANCE = 1e-10
-LBFGS_TOLERANCE = 1e-6
-# An L-BFGS pass is so light that smaller tasks would take longer to start than to run.
-MIN_LBFGS_TASK_CELLS = 4_000_000
+# A fit of any width is done once further steps lower the mean loss by less than this, and fails if its steps run out.
+TOLERANCE = 1e-12
+REMEMBERED_STEPS = 40
 # Few enough cells for the processor's cache to hold them while every fit takes its turn.
 SLICE_CELLS = 100_000
 
@@ -51,19 +49,20 @@ class Hyperplane:
 def fit_linear(table: FeatureTable, problems: Sequence[tuple[TrainingSet, Linear]]) -> list[Hyperplane]:
     """Fit each classifier on its training set, sharing passes over ``table`` as far as memory allows.
 
-    If the inputs of all fits together are much narrower than the table, they are computed once and cached.
+    If the inputs of all fits together are narrow, or costly and not much wider than the table, they are cached.
     """
-    narrow = {problem: _Newton(*problem) for problem in problems if problem[0].n_inputs <= MAX_NEWTON_INPUTS}
-    projections = list(dict.fromkeys(search.projection for search in narrow.values()))
-    if 0 < 2 * sum(projection.n_outputs for projection in projections) <= table.width:
+    searches = [(_Newton if problem[0].n_inputs <= MAX_NEWTON_INPUTS else _Lbfgs)(*problem) for problem in problems]
+    projections = list(dict.fromkeys(search.projection for search in searches))
+    rotated = any(projection.rotation is not None for projection in projections)
+    if 0 < sum(projection.n_outputs for projection in projections) <= table.width * (2 if rotated else 0.5):
         inputs, shortcuts = precomputed(table, projections)
-        for search in narrow.values():
+        for search in searches:
             search.projection = shortcuts[search.projection]
         with inputs.cached():
-            _solve(inputs, narrow.values())
+            _solve(inputs, searches)
     else:
-        _solve(table, narrow.values())
-    return [narrow[problem].result() if problem in narrow else _fit_wide(table, *problem) for problem in problems]
+        _solve(table, searches)
+    return [search.result() for search in searches]
 
 
 def objective(table: FeatureTable, classifier: Linear, projection: Projection, plane: Hyperplane) -> float:
@@ -77,9 +76,11 @@ def objective(table: FeatureTable, classifier: Linear, projection: Projection, p
     return float(summarize(table, loss, "label", numbers=1)[0] / table.height + penalty)
 
 
-class _Newton:
+class _Search(ABC):
     """The progress of one fit. ``point`` holds the coefficients to try next, followed by the intercept."""
 
+    needs_curvature: bool
+
     def __init__(self, training: TrainingSet, classifier: Linear):
         self.held_out, self.projection = training.held_out, training.projection
         self.weights = np.array(training.weights(classifier.balanced)) / training.n_rows
@@ -102,17 +103,59 @@ class _Newton:
             self.point = (self.point + self.best_point) / 2
             return
         gradient = derivatives[1 : 1 + size] + self.penalties * self.point
-        curvature = derivatives[1 + size :].reshape(size, size) + np.diag(self.penalties)
-        # Equal diagonals and a trace of damping keep unscaled or duplicated inputs solvable.
-        unit = np.maximum(curvature.diagonal(), 1e-300) ** -0.5
-        step = unit * np.linalg.solve(curvature * np.outer(unit, unit) + 1e-12 * np.eye(size), unit * gradient)
+        step = self._step(gradient, derivatives[1 + size :])
         self.best_point, self.best_value = self.point, value
         self.point = self.point - step
-        self.done = gradient @ step < NEWTON_TOLERANCE
+        self.done = gradient @ step < TOLERANCE
+
+    @property
+    def n_derivatives(self) -> int:
+        return len(self.point) ** (1 + self.needs_curvature)
 
     def result(self) -> Hyperplane:
         return Hyperplane(self.point[:-1], float(self.point[-1]))
 
+    @abstractmethod
+    def _step(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        """The gradient divided by the curvature."""
+
+
+class _Newton(_Search):
+    needs_curvature = True
+
+    def _step(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        curvature = hessian.reshape(len(gradient), -1) + np.diag(self.penalties)
+        # Equal diagonals and a trace of damping keep unscaled or duplicated inputs solvable.
+        unit = np.maximum(curvature.diagonal(), 1e-300) ** -0.5
+        return unit * np.linalg.solve(curvature * np.outer(unit, unit) + 1e-12 * np.eye(len(unit)), unit * gradient)
+
+
+class _Lbfgs(_Search):
+    needs_curvature = False
+
+    def __init__(self, training: TrainingSet, classifier: Linear):
+        super().__init__(training, classifier)
+        self.scales = 1 / (np.append(training.variances, 1.0) + 4 * self.penalties)
+        self.history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=REMEMBERED_STEPS)
+        self.gradient = None
+
+    def _step(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        if self.gradient is not None:
+            move, change = self.point - self.best_point, gradient - self.gradient
+            if move @ change > 0:
+                self.history.append((move, change))
+        self.gradient, step, shares = gradient, gradient.copy(), []
+        if not self.history:
+            return self.scales * step / np.sqrt(len(step))
+        for move, change in reversed(self.history):
+            shares.append(move @ step / (move @ change))
+            step -= shares[-1] * change
+        move, change = self.history[-1]
+        step *= self.scales * (move @ change) / (change**2 @ self.scales)
+        for move, change in self.history:
+            step += (shares.pop() - change @ step / (move @ change)) * move
+        return step
+
 
 def _discriminant(training: TrainingSet, ridge: float) -> np.ndarray:
     """The log-odds if both classes were normal with one covariance: a start that costs no pass and saves a few."""
@@ -126,16 +169,17 @@ def _discriminant(training: TrainingSet, ridge: float) -> np.ndarray:
     return np.append(coefficients, -midpoint @ coefficients)
 
 
-def _solve(matrix: Matrix, searches: Collection[_Newton]) -> None:
+def _solve(matrix: Matrix, searches: Collection[_Search]) -> None:
     while unfinished := [search for search in searches if not search.done]:
-        sizes = np.cumsum([len(search.point) ** 2 for search in unfinished])
+        sizes = np.cumsum([search.n_derivatives for search in unfinished])
         _take_step(matrix, unfinished[: max(1, np.searchsorted(sizes, MAX_NUMBERS_PER_PASS))])
 
 
-def _take_step(matrix: Matrix, searches: Sequence[_Newton]) -> None:
+def _take_step(matrix: Matrix, searches: Sequence[_Search]) -> None:
     by_training: dict[tuple[int | None, Projection], list] = {}
     for number, search in enumerate(searches):
-        by_training.setdefault((search.held_out, search.projection), []).append((number, search.point, search.weights))
+        trial = number, search.point, search.weights, search.needs_curvature
+        by_training.setdefault((search.held_out, search.projection), []).append(trial)
 
     def derivatives(features: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         for (held_out, projection), trials in by_training.items():
@@ -144,35 +188,26 @@ def _take_step(matrix: Matrix, searches: Sequence[_Newton]) -> None:
             for rows in np.split(fitted, range(height, len(fitted), height)):
                 inputs = np.column_stack([projection(features[rows]), np.ones(len(rows))])
                 outcomes = labels[rows]
-                for number, point, weights in trials:
-                    yield number, _derivatives(inputs, outcomes, weights[outcomes], point)
+                for number, point, weights, with_hessian in trials:
+                    yield number, _derivatives(inputs, outcomes, weights[outcomes], point, with_hessian)
 
-    numbers = sum(len(search.point) ** 2 for search in searches)
+    numbers = sum(search.n_derivatives for search in searches)
     for number, total in summarize(matrix, derivatives, "label", "fold", numbers=numbers).items():
         searches[number].advance(total)
 
 
-def _derivatives(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, point: np.ndarray) -> np.ndarray:
+def _derivatives(
+    inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, point: np.ndarray, with_hessian: bool
+) -> np.ndarray:
     """The weighted log-loss at ``point``, its gradient and its Hessian, as one vector that can be summed."""
     log_odds = inputs @ point
     risk = sigmoid(log_odds)
-    weighted = inputs * np.sqrt(weights * risk * (1 - risk))[:, None]
     loss, gradient = weights @ _log_loss(log_odds, labels), (weights * (risk - labels)) @ inputs
+    if not with_hessian:
+        return np.append(loss, gradient)
+    weighted = inputs * np.sqrt(weights * risk * (1 - risk))[:, None]
     return np.concatenate([[loss], gradient, (weighted.T @ weighted).ravel()])
 
 
 def _log_loss(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.maximum(log_odds, 0) - labels * log_odds + np.log1p(np.exp(-np.abs(log_odds)))
-
-
-def _fit_wide(table: FeatureTable, training: TrainingSet, classifier: Linear) -> Hyperplane:
-    vectors = training.vectors(table, classifier.balanced)
-    tasks = math.ceil(training.n_rows * training.n_inputs / MIN_LBFGS_TASK_CELLS)
-    model = LogisticRegression(
-        regParam=classifier.penalty(training.n_rows),
-        standardization=False,
-        maxIter=classifier.max_iterations,
-        tol=LBFGS_TOLERANCE,
-        weightCol="weight",
-    ).fit(vectors.repartition(tasks) if tasks < table.partitions else vectors)
-    return Hyperplane(model.coefficients.toArray(), model.intercept)

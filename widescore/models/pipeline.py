@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widescore.cohort import DEFAULT_ROLES, Cohort, Roles, packed
-from widescore.functions.columns import all_finite, quoted
+from widescore.functions.columns import all_finite, is_among, quoted
 from widescore.models.recipes import Recipe
 from widescore.models.risk_model import RiskModel
 from widescore.models.training import fit
@@ -28,9 +28,9 @@ class RiskClassifierModel(Model, MLWritable, MLReadable):
         model = self.model.trimmed()
         space = model.space
         ancestry, scores = F.col(quoted(space.roles.ancestry)), packed(dataset, space.scores)
-        scorable = ancestry.isin(*space.levels) & all_finite(scores, len(space.scores))
+        scorable = is_among(space.roles.ancestry, space.levels) & all_finite(scores, len(space.scores))
         features = F.concat(scores, indicators(space.indicated, ancestry))
-        return dataset.withColumn(space.roles.probability, model.probability_where(scorable, features))
+        return model.with_probability(dataset, features, scorable, space.roles.probability)
 
     def write(self) -> MLWriter:
         return _Writer(self)

@@ -22,6 +22,7 @@ from widescore.session import small_frame
 from widescore.sources.folders import VersionedFolder
 
 PARTS_SCHEMA = "part string, content binary"
+TREES = "_trees"
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,17 +40,21 @@ class RiskModel:
         return tuple(names[position] for position in self.projection.positions)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """The case probability of each row of a block with the features of ``space``."""
+        """A linear model's case probability for each row of a block with the features of ``space``."""
         return self.predictor.probabilities(self.projection(features))
 
-    def probability(self, features: Column | str = "features") -> Column:
-        """The case probability from a column with the features of ``space``. It keeps no state, so it suits streams."""
-        return map_lists(lambda block: self.probabilities(block)[:, None], features, len(self.space.names))[0]
+    def with_probability(self, rows: DataFrame, features: Column, scorable: Column, output: str) -> DataFrame:
+        """Add the case probability from the ``features`` of ``space`` to a table or stream.
 
-    def probability_where(self, scorable: Column, features: Column) -> Column:
-        """The same for ``scorable`` rows, and null for others, whose features may be anything."""
-        stand_in = F.array_repeat(F.lit(0.0), len(self.space.names))
-        return F.when(scorable, self.probability(F.when(scorable, features).otherwise(stand_in)))
+        It is null for rows that are not ``scorable``, whose features may be anything.
+        """
+        width = len(self.space.names)
+        features = F.when(scorable, features).otherwise(F.array_repeat(F.lit(0.0), width))
+        if isinstance(self.predictor, Hyperplane):
+            probability = map_lists(lambda block: self.probabilities(block)[:, None], features, width)[0]
+            return rows.withColumn(output, F.when(scorable, probability))
+        scored = self.predictor.with_probability(rows, map_lists(self.projection, features, width), "_probability")
+        return scored.withColumn(output, F.when(scorable, F.col("_probability"))).drop("_probability")
 
     def score(self, cohort: Cohort) -> DataFrame:
         """Each person's ``id``, ``n_copies``, ``status``, ``bad_column`` and, if the status is 'ok', ``probability``.
@@ -57,9 +62,8 @@ class RiskModel:
         Columns are matched by name, and only those that the model reads have to be present and finite.
         """
         model = self.trimmed()
-        probability = model.probability_where(is_ok(), model.space.features()).alias("probability")
-        checked = check_scoring(cohort, model.space)
-        return checked.select("id", "n_copies", "status", bad_column(model.space), probability)
+        scored = model.with_probability(check_scoring(cohort, model.space), model.space.features(), is_ok(), "probability")
+        return scored.select("id", "n_copies", "status", bad_column(model.space), "probability")
 
     def coefficients(self, standardized: bool = False) -> dict[str, float]:
         """A linear model's log-odds per unit of each feature, or of each scaled feature, and its intercept."""
@@ -74,25 +78,32 @@ class RiskModel:
         return {**dict(zip(self.feature_names, weights.tolist())), INTERCEPT: intercept}
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the model at ``path`` as one small table of JSON and NumPy arrays, with no pickled code."""
+        """Publish the model at ``path``."""
+        with VersionedFolder(spark, path).new_version() as folder:
+            self.write(spark, folder)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Fill a new folder with one small table of JSON and NumPy arrays, and any trees; there is no pickled code."""
         description = {"space": asdict(self.space)}
         arrays = {name: values for name, values in vars(self.projection).items() if values is not None}
         if isinstance(self.predictor, Hyperplane):
             description["intercept"] = self.predictor.intercept
             arrays["coefficients"] = self.predictor.coefficients
         else:
-            description |= {"depth": self.predictor.depth, "boosted": self.predictor.boosted}
-            arrays["weights"] = self.predictor.weights
-            arrays |= {f"tree_{number}": tree for number, tree in enumerate(self.predictor.trees)}
+            description["ensemble"] = {name: value for name, value in vars(self.predictor).items() if name != "folder"}
         parts = [("description", json.dumps(description).encode()), *zip(arrays, map(_to_npy, arrays.values()))]
-        VersionedFolder(spark, path).replace(small_frame(spark, parts, PARTS_SCHEMA))
+        small_frame(spark, parts, PARTS_SCHEMA).write.parquet(folder)
+        if isinstance(self.predictor, Ensemble):
+            self.predictor.copy_to(spark, f"{folder}/{TREES}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read the model last saved at ``path``. No training data is needed."""
-        parts = dict(VersionedFolder(spark, path).read(PARTS_SCHEMA).collect())
-        if "description" not in parts:
+        """Read the model last saved at ``path``. No training data is needed, and trees stay there until they are used."""
+        if not (versions := VersionedFolder(spark, path).current()):
             raise InputError(f"No model has been saved at {path}")
+        parts = dict(spark.read.schema(PARTS_SCHEMA).parquet(versions[-1]).dropna().collect())
+        if "description" not in parts:
+            raise InputError(f"What has been saved at {path} is no model")
         description = json.loads(parts.pop("description"))
         arrays = {name: np.load(io.BytesIO(content), allow_pickle=False) for name, content in parts.items()}
         roles = Roles(**description["space"].pop("roles"))
@@ -100,8 +111,7 @@ class RiskModel:
         projection = Projection(arrays["positions"], arrays["center"], arrays["spread"], arrays.get("rotation"))
         if "coefficients" in arrays:
             return cls(space, projection, Hyperplane(arrays["coefficients"], description["intercept"]))
-        trees = [arrays[f"tree_{number}"] for number in range(len(arrays["weights"]))]
-        return cls(space, projection, Ensemble(trees, arrays["weights"], description["depth"], description["boosted"]))
+        return cls(space, projection, Ensemble(f"{versions[-1]}/{TREES}", **description["ensemble"]))
 
     def trimmed(self) -> Self:
         """The same model over a space of just the features that it reads."""

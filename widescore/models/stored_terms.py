@@ -6,6 +6,7 @@ and works the same on tables and on streams.
 """
 
 import math
+import sys
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import groupby
@@ -14,15 +15,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from widescore.cohort import DEFAULT_ROLES, KNOWN_ANCESTRIES, Cohort, Roles
-from widescore.errors import InputError
 from widescore.functions.columns import constant_list
 from widescore.session import checkpointed
 
 INTERCEPT = "intercept"
 MODEL_IN_SERVICE = "current"
 MAX_TERMS_AT_ONCE = 200_000
-# Terms are held within this size, so that two which overflow with opposite signs cannot add up to NaN.
-LARGEST_TERM = 1e300
+# A term that overflows counts as the largest number, so that two of opposite signs cannot add up to NaN.
+LARGEST_TERM = sys.float_info.max
 
 COMPILED_MODEL = (
     "struct<model_name: string, baselines: map<string, double>, "
@@ -38,9 +38,7 @@ def model_probability(
     It is null for an unknown ancestry, if a number that the model needs is missing or not finite,
     and throughout if there is no such model.
     """
-    rows = terms.where(F.col("model_name") == model_name).take(MAX_TERMS_AT_ONCE + 1)
-    if len(rows) > MAX_TERMS_AT_ONCE:
-        raise InputError(f"Model {model_name!r} has over {MAX_TERMS_AT_ONCE} terms, far more than there are scores")
+    rows = terms.where(F.col("model_name") == model_name).collect()
     positions = {name: position for position, name in enumerate(score_names)}
     return _probability(constant_list([_compile(model_name, rows, positions, roles)], COMPILED_MODEL)[0])
 

@@ -1,26 +1,26 @@
 """Fitting recipes and measuring them on held-out rows, with the work they have in common done once."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widescore.functions.arrays import to_lists, to_matrix
 from widescore.models.linear import fit_linear
-from widescore.models.recipes import Boosting, Forest, Recipe
+from widescore.models.recipes import Boosting, Forest, Linear, Recipe
 from widescore.models.risk_model import RiskModel
-from widescore.models.training_set import prepare
-from widescore.models.trees import family, fit_boosting, fit_forests
+from widescore.models.training_set import TrainingSet, prepare
+from widescore.models.trees import fit_and_score, fit_ensemble
 from widescore.operators.auc import subset_aucs
 from widescore.operators.features import FeatureTable
 from widescore.plans.matrix import Matrix
-from widescore.session import cached, concurrently
+from widescore.session import concurrently
 
-CONCURRENT_BATCHES = 5
-CONCURRENT_FOREST_PARTS = 10
+CONCURRENT_BATCHES = 4
 
 
 class Fit(NamedTuple):
@@ -30,6 +30,38 @@ class Fit(NamedTuple):
     held_out: int | None = None
 
 
+type Batch = dict[Fit, TrainingSet]
+
+
+@dataclass(frozen=True)
+class Predictions:
+    """Rows of ``id``, ``label`` and ``fold`` whose ``features`` hold each fit's probability at its place in ``columns``.
+
+    ``models`` has those of the fitted models that are small enough to keep anyway.
+    """
+
+    table: FeatureTable
+    rows: DataFrame
+    columns: Mapping[Fit, int]
+    models: Mapping[Fit, RiskModel]
+
+    def of(self, request: Fit) -> DataFrame:
+        """``id``, ``label``, ``fold`` and the ``probability`` in one fit's column."""
+        return self.rows.select("id", "label", "fold", F.col("features")[self.columns[request]].alias("probability"))
+
+    def fold_aucs(self) -> dict[Fit, np.ndarray]:
+        """The exact AUC of each fit's column in every fold, all from one shuffle."""
+        if not self.columns:
+            return {}
+        width = 1 + max(self.columns.values())
+        with Matrix(self.rows, width, self.table.height, self.table.partitions).cached() as matrix:
+            aucs = subset_aucs(matrix, F.col("fold"), np.eye(self.table.n_folds, dtype=bool))
+        return {request: aucs[:, column] for request, column in self.columns.items()}
+
+    def held_out_aucs(self) -> dict[Fit, float]:
+        return {request: float(aucs[request.held_out]) for request, aucs in self.fold_aucs().items()}
+
+
 def fit(table: FeatureTable, recipe: Recipe, held_out: int | None = None) -> RiskModel:
     """Fit one recipe."""
     return fit_all(table, [Fit(recipe, held_out)])[Fit(recipe, held_out)]
@@ -37,88 +69,83 @@ def fit(table: FeatureTable, recipe: Recipe, held_out: int | None = None) -> Ris
 
 def fit_all(table: FeatureTable, fits: Iterable[Fit]) -> dict[Fit, RiskModel]:
     """Fit several recipes and keep all the models."""
-    return {request: model for models in fit_in_batches(table, fits, dict) for request, model in models.items()}
+    return _in_batches(table, fits, lambda batch: _models(table, batch))
 
 
-def fit_in_batches[R](table: FeatureTable, fits: Iterable[Fit], use: Callable[[dict[Fit, RiskModel]], R]) -> list[R]:
-    """Fit recipes, and hand each batch of models to ``use`` as soon as it is ready, so that none need be kept.
+def evaluate[V](
+    table: FeatureTable, fits: Iterable[Fit], use: Callable[[Predictions], Mapping[Fit, V]], all_folds: bool = False
+) -> dict[Fit, V]:
+    """Fit recipes, and gather what ``use`` makes of the predictions of each batch as soon as it is ready.
 
-    All linear fits form one batch, as do the forests of one family on the same rows.
+    A fit predicts its held-out fold, or ``all_folds``. No trees are kept, so a search of any length needs no more
+    room than one fit.
     """
+
+    def run(batch: Batch) -> Mapping[Fit, V]:
+        (recipe, held_out), training = next(iter(batch.items()))
+        if isinstance(recipe.classifier, Linear):
+            return use(_linear_predictions(table, _models(table, batch), all_folds))
+        rows = table.rows if all_folds else table.rows.where(F.col("fold") == held_out)
+        ensembles = [request.recipe.classifier for request in batch]
+        scored = fit_and_score(table, training, ensembles, rows.select("id", "label", "fold", "features"))
+        return use(Predictions(table, scored, {request: column for column, request in enumerate(batch)}, {}))
+
+    return _in_batches(table, fits, run)
+
+
+def _in_batches[V](table: FeatureTable, fits: Iterable[Fit], run: Callable[[Batch], Mapping[Fit, V]]) -> dict[Fit, V]:
+    """All linear fits form one batch, as do the forests on the same rows that differ only in their number of trees."""
     table.classes.require_both()
     # Boosting cannot be hurried, since each tree waits for the last, so it starts first.
     fits = sorted(dict.fromkeys(fits), key=lambda request: not isinstance(request.recipe.classifier, Boosting))
     if not fits:
-        return []
+        return {}
     prepared = prepare(table, ((recipe.inputs, held_out) for recipe, held_out in fits))
-    batches: dict[object, list[Fit]] = {}
+    batches: dict[object, Batch] = {}
     for request in fits:
-        batches.setdefault(_batch_key(request), []).append(request)
-    growing = min(CONCURRENT_BATCHES, sum(key is not None for key in batches))
-
-    def run(batch: list[Fit]) -> R:
-        trainings = [prepared[recipe.inputs, held_out] for recipe, held_out in batch]
-        classifiers = [recipe.classifier for recipe, _ in batch]
-        match classifiers[0]:
-            case Forest():
-                predictors = fit_forests(table, trainings[0], classifiers, CONCURRENT_FOREST_PARTS // growing)
-            case Boosting():
-                predictors = [fit_boosting(table, trainings[0], classifiers[0])]
-            case _:
-                predictors = fit_linear(table, list(zip(trainings, classifiers)))
-        models = (RiskModel(table.space, each.projection, predictor) for each, predictor in zip(trainings, predictors))
-        return use(dict(zip(batch, models)))
+        batches.setdefault(_batch_key(request), {})[request] = prepared[request.recipe.inputs, request.held_out]
+    results = concurrently(table.spark, run, batches.values(), CONCURRENT_BATCHES + (None in batches))
+    return {request: value for result in results for request, value in result.items()}
 
-    return concurrently(table.spark, run, batches.values(), CONCURRENT_BATCHES + (None in batches))
 
+def _models(table: FeatureTable, batch: Batch) -> dict[Fit, RiskModel]:
+    problems = [(training, request.recipe.classifier) for request, training in batch.items()]
+    linear = isinstance(problems[0][1], Linear)
+    predictors = fit_linear(table, problems) if linear else [fit_ensemble(table, *problem) for problem in problems]
+    return {request: RiskModel(table.space, batch[request].projection, each) for request, each in zip(batch, predictors)}
 
-def probabilities_by_fold(table: FeatureTable, columns: Sequence[Mapping[int, RiskModel]]) -> Column:
-    """A list of probabilities for each row of ``table``.
 
-    Each of ``columns`` says which model scores the rows of which fold; other folds get NaN there.
-    """
-    width = table.width
+def _linear_predictions(table: FeatureTable, models: Mapping[Fit, RiskModel], all_folds: bool) -> Predictions:
+    """One pass for all models. Where each predicts only its own fold, the fits of a recipe share a column."""
+    width, places, columns = table.width, {}, {}
+    by_fold: Sequence[list[tuple[int, RiskModel]]] = [[] for _ in range(table.n_folds)]
+    for request, model in models.items():
+        for fold in range(table.n_folds):
+            if all_folds or fold == request.held_out:
+                columns[request] = places.setdefault(request if all_folds else request.recipe, len(places))
+                by_fold[fold].append((columns[request], model))
+    n_columns = len(places)
 
     @F.arrow_udf("array<double>")
     def probabilities(lists: pa.Array, fold_numbers: pa.Array) -> pa.Array:
         features, folds = to_matrix(lists, width), fold_numbers.to_numpy()
-        result = np.full((len(folds), len(columns)), np.nan)
+        result = np.full((len(folds), n_columns), np.nan)
         for fold in np.unique(folds):
             rows = folds == fold
             block = features[rows]
-            for number, models in enumerate(columns):
-                if fold in models:
-                    result[rows, number] = models[fold].probabilities(block)
+            for column, model in by_fold[fold]:
+                result[rows, column] = model.probabilities(block)
         return to_lists(result)
 
-    return probabilities("features", "fold")
-
-
-def aucs_by_fold(table: FeatureTable, columns: Sequence[Mapping[int, RiskModel]]) -> np.ndarray:
-    """The exact AUC of each column of ``probabilities_by_fold`` (down) in each fold (across)."""
-    scored = table.rows.where(F.col("fold").isin(*{fold for models in columns for fold in models}))
-    with cached(scored.select("label", "fold", probabilities_by_fold(table, columns).alias("features"))) as rows:
-        matrix = Matrix(rows, len(columns), table.height, table.partitions)
-        return subset_aucs(matrix, F.col("fold"), np.eye(table.n_folds, dtype=bool)).T
-
-
-def held_out_aucs(table: FeatureTable, models: Mapping[Fit, RiskModel]) -> dict[Fit, float]:
-    """The exact AUC of each model on the fold that it was fitted without, all from one pass."""
-    by_recipe: dict[Recipe, dict[int, RiskModel]] = {}
-    for (recipe, held_out), model in models.items():
-        if held_out is not None:
-            by_recipe.setdefault(recipe, {})[held_out] = model
-    if not by_recipe:
-        return {}
-    aucs = aucs_by_fold(table, list(by_recipe.values()))
-    return {Fit(recipe, fold): float(row[fold]) for recipe, row in zip(by_recipe, aucs) for fold in by_recipe[recipe]}
+    rows = table.rows.select("id", "label", "fold", probabilities("features", "fold").alias("features"))
+    return Predictions(table, rows, columns, models)
 
 
 def _batch_key(request: Fit) -> tuple | None:
     """Equal for fits that are computed together; None for the linear ones."""
     match request.recipe.classifier:
         case Forest() as forest:
-            return family(forest), request.recipe.inputs, request.held_out
+            return replace(forest, n_trees=0), request.recipe.inputs, request.held_out
         case Boosting():
             return request
         case _:

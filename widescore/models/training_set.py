@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -24,12 +24,14 @@ class TrainingSet:
     """The rows outside fold ``held_out``, or all rows if that is None, as seen through ``projection``.
 
     ``covariance`` is that of the inputs followed by the label, unless the table is too wide to have it at hand.
+    ``variances`` gives a solver the scale of each input, and is 1 for components.
     """
 
     held_out: int | None
     classes: ClassSizes
     projection: Projection
     covariance: np.ndarray | None
+    variances: np.ndarray
 
     @property
     def n_rows(self) -> int:
@@ -76,16 +78,29 @@ def prepare(table: FeatureTable, requests: Iterable[Request]) -> dict[Request, T
             raise CannotFitError(f"No feature is kept by {inputs}")
         return Scaled.from_moments(table, held_out, known, table.space.positions(names), inputs.standardize)
 
-    prepared = {}
-    for inputs in dict.fromkeys(inputs for inputs, _ in requests):
-        fits = [scaled(*request) for request in requests if request[0] == inputs]
-        rotations = inputs.reducer.rotations(fits) if inputs.reducer else [None] * len(fits)
-        for data, rotation in zip(fits, rotations):
+    prepared, families = {}, {}
+    for request in requests:
+        families.setdefault(_with_components(request[0], 0), []).append(request)
+    for family, members in families.items():
+        fits = {held_out: scaled(family, held_out) for held_out in dict.fromkeys(fold for _, fold in members)}
+        counts = [getattr(inputs.reducer, "n_components", None) for inputs, _ in members]
+        largest = _with_components(family, max(count or 0 for count in counts)).reducer
+        rotations = dict(zip(fits, largest.rotations(list(fits.values())))) if largest else {}
+        for (inputs, held_out), count in zip(members, counts):
+            data, rotation = fits[held_out], rotations[held_out][:, :count].copy() if largest else None
             projection, covariance = data.scaler.rotated(rotation), _input_covariance(data, rotation)
-            prepared[inputs, data.held_out] = TrainingSet(data.held_out, data.moments.classes, projection, covariance)
+            variances = data.variances() if rotation is None else np.ones(projection.n_outputs)
+            prepared[inputs, held_out] = TrainingSet(held_out, data.moments.classes, projection, covariance, variances)
     return prepared
 
 
+def _with_components(inputs: Inputs, count: int) -> Inputs:
+    """Fewer components are the leading ones of more, so inputs that differ only in their number share one fit."""
+    if hasattr(inputs.reducer, "n_components"):
+        return replace(inputs, reducer=replace(inputs.reducer, n_components=count))
+    return inputs
+
+
 def _input_covariance(data: Scaled, rotation: np.ndarray | None) -> np.ndarray | None:
     if data.moments.products is None:
         return None

@@ -1,171 +1,167 @@
-"""Random forests and boosted trees, grown by MLlib and kept as flat node tables.
+"""Random forests and boosted trees, grown and applied by MLlib.
 
-A forest with fewer or shallower trees is part of a larger one. So a search grows only its largest
-forest for each leaf size and reads the other candidates off it, which MLlib's own models cannot do.
+A deep forest on many rows fits in no single process. It is therefore made of *parts*, each an MLlib model of a
+few trees, which are grown or loaded one bounded *wave* at a time. A wave adds its predictions to a running sum
+on every row, or is saved to shared storage, and is then forgotten.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from widescore.functions.special import sigmoid
 from widescore.models.recipes import Boosting, Forest
 from widescore.models.training_set import TrainingSet
 from widescore.operators.features import FeatureTable
-from widescore.session import cached, concurrently, shared_folder
-from widescore.sources.folders import temporary_folder
-
-# A forest is grown in parts, side by side. A part must be worth its own Spark jobs, and must fit in
-# memory as the objects that MLlib holds while it grows them.
-MIN_PART_NODES = 100_000
-MAX_PART_NODES = 2_000_000
-USUAL_PARTS = 8
-# Every task returns a histogram for every open node, so it should hold many more rows than a tree has nodes.
-ROWS_PER_NODE = 16
-MIN_TASK_ROWS = 10_000
+from widescore.session import checkpointed, concurrently, scratch_path
+
+# The trees of a part: the most whose nodes fit. Usual forest sizes are multiples of each.
+PART_SIZES = (100, 50, 25, 10, 5, 2, 1)
+MAX_PART_NODES = 160_000
+MAX_WAVE_NODES = 2_000_000
+MAX_WAVE_PARTS = 6
+SMALLEST_TASK_ROWS = 4_000
 MAX_TASK_CELLS = 16_000_000
 
-NODE = np.dtype([("input", np.int32), ("children", np.int32, 2), ("threshold", np.float64), ("value", np.float64)])
-SAVED_NODES = (
-    "treeID int, nodeData struct<id: int, prediction: double, rawCount: bigint, leftChild: int, rightChild: int, "
-    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
-)
+VECTOR, TOTAL, SHARE = "_tree_inputs", "_tree_total", "_tree_share"
 
+type Part = RandomForestRegressionModel | GBTClassificationModel
 
-@dataclass(frozen=True, eq=False)
-class Ensemble:
-    """A weighted sum of trees, each followed for at most ``depth`` splits.
 
-    A tree is an array of ``NODE`` with the root first, in which a leaf is its own child. The sum is
-    in log-odds if ``boosted`` and a probability otherwise.
-    """
+@dataclass(frozen=True)
+class Ensemble:
+    """A fitted forest or boosted model, whose parts lie under ``folder``. ``waves`` counts the parts of each wave."""
 
-    trees: Sequence[np.ndarray]
-    weights: np.ndarray
-    depth: int
+    folder: str
+    waves: Sequence[int]
+    n_trees: int
     boosted: bool
 
-    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        cells, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-        total = np.zeros(len(inputs))
-        for tree, weight in zip(self.trees, self.weights):
-            tested, thresholds = tree["input"].astype(np.intp), tree["threshold"].copy()
-            children = tree["children"].astype(np.intp).ravel()
-            at = np.zeros(len(inputs), np.intp)
-            for _ in range(self.depth):
-                at = children[2 * at + (cells[row_starts + tested[at]] > thresholds[at])]
-            total += weight * tree["value"][at]
-        return sigmoid(total) if self.boosted else total.clip(0.0, 1.0)
+    def with_probability(self, rows: DataFrame, inputs: Column, output: str) -> DataFrame:
+        scored = _with_means(rows, inputs, self._loaded(rows.sparkSession), [self.n_trees], output)
+        return scored.withColumn(output, F.col(output)[0])
+
+    def copy_to(self, spark: SparkSession, folder: str) -> None:
+        _save(spark, self._loaded(spark), folder)
 
+    def _loaded(self, spark: SparkSession) -> Iterator[list[Part]]:
+        kind = GBTClassificationModel if self.boosted else RandomForestRegressionModel
+        for wave, n_parts in enumerate(self.waves):
+            yield concurrently(spark, kind.load, _part_paths(self.folder, wave, n_parts), n_parts)
 
-def family(forest: Forest) -> Forest:
-    """What forests must have in common to be read off the same trees."""
-    return replace(forest, n_trees=0, max_depth=0)
 
+def fit_ensemble(table: FeatureTable, training: TrainingSet, settings: Forest | Boosting) -> Ensemble:
+    """Fit one ensemble and keep it in the shared folder."""
+    folder = scratch_path(table.spark, "trees")
+    waves = _save(table.spark, _grown(table, training, [settings]), folder)
+    return Ensemble(folder, waves, settings.n_trees, isinstance(settings, Boosting))
 
-def fit_forests(table: FeatureTable, training: TrainingSet, forests: Sequence[Forest], threads: int) -> list[Ensemble]:
-    """Fit forests of one ``family``.
 
-    They are grown as regressions on the 0/1 label. Variance picks the same splits as Gini impurity,
-    and leaves keep their share of cases, whereas MLlib's classifier merges leaves that vote alike.
+def fit_and_score(
+    table: FeatureTable, training: TrainingSet, ensembles: Sequence[Forest | Boosting], rows: DataFrame
+) -> DataFrame:
+    """Replace the ``features`` of ``rows`` by their probability under each ensemble, keeping none of the trees.
+
+    Several forests must differ only in their number of trees; the smaller ones are the first parts of the largest.
     """
-    settings = forests[0]
-    n_trees, depth = max(forest.n_trees for forest in forests), max(forest.max_depth for forest in forests)
-    nodes = n_trees * _nodes_per_tree(training, depth, settings.min_leaf)
-    n_parts = max(math.ceil(nodes / MAX_PART_NODES), min(USUAL_PARTS, math.ceil(nodes / MIN_PART_NODES)))
-    per_part = math.ceil(n_trees / n_parts)
-    with _arranged_vectors(table, training, replace(settings, max_depth=depth)) as vectors:
-
-        def grow(first_tree: int) -> list[np.ndarray]:
-            learner = RandomForestRegressor(
-                numTrees=min(per_part, n_trees - first_tree),
-                maxDepth=depth,
-                minInstancesPerNode=settings.min_leaf,
-                minInfoGain=1e-12,
-                featureSubsetStrategy="sqrt",
-                weightCol="weight",
-                cacheNodeIds=True,
-                checkpointInterval=25,
-                seed=int(np.random.SeedSequence([settings.seed, first_tree]).generate_state(1)[0]),
-            )
-            return node_tables(table.spark, learner.fit(vectors), settings.min_split)
-
-        parts = concurrently(table.spark, grow, range(0, n_trees, per_part), threads)
-    trees = [tree for part in parts for tree in part]
-    return [
-        Ensemble(trees[: forest.n_trees], np.full(forest.n_trees, 1 / forest.n_trees), forest.max_depth, boosted=False)
-        for forest in forests
-    ]
-
-
-def fit_boosting(table: FeatureTable, training: TrainingSet, boosting: Boosting) -> Ensemble:
-    """Fit boosted trees.
-
-    MLlib has no limit on the number of leaves, so ``max_leaves`` is kept by requiring each to hold its
-    share of the rows. It cuts the lineage of the running predictions in the shared checkpoint folder.
+    inputs, sizes = training.projection.column(table.width), [each.n_trees for each in ensembles]
+    return checkpointed(_with_means(rows, inputs, _grown(table, training, ensembles), sizes, "features"))
+
+
+def _with_means(rows: DataFrame, inputs: Column, waves: Iterable[list[Part]], sizes: list[int], output: str) -> DataFrame:
+    """Add the list ``output``: for each of ``sizes``, the mean prediction of so many leading trees."""
+    means = {size: f"{TOTAL}_{size}" for size in sizes}
+    rows, n_trees = rows.withColumns({VECTOR: array_to_vector(inputs), TOTAL: F.lit(0.0)}), 0
+    for wave in waves:
+        for part in wave:
+            n_trees += part.getNumTrees
+            rows = _with_share(rows, part).withColumn(TOTAL, F.col(TOTAL) + part.getNumTrees * F.col(SHARE)).drop(SHARE)
+            if n_trees in means:
+                rows = rows.withColumn(means[n_trees], F.greatest(F.least(F.col(TOTAL) / n_trees, F.lit(1)), F.lit(0)))
+        if n_trees < max(sizes) and not rows.isStreaming:
+            rows = checkpointed(rows)
+    return rows.withColumn(output, F.array(*map(means.get, sizes))).drop(VECTOR, TOTAL, *means.values())
+
+
+def _with_share(rows: DataFrame, part: Part) -> DataFrame:
+    part.setFeaturesCol(VECTOR)
+    if isinstance(part, RandomForestRegressionModel):
+        return part.setPredictionCol(SHARE).transform(rows)
+    both = part.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(SHARE).transform(rows)
+    return both.withColumn(SHARE, vector_to_array(SHARE)[1])
+
+
+def _save(spark: SparkSession, waves: Iterable[list[Part]], folder: str) -> list[int]:
+    counts = []
+    for number, wave in enumerate(waves):
+        placed = zip(wave, _part_paths(folder, number, len(wave)))
+        concurrently(spark, lambda pair: pair[0].save(pair[1]), placed, len(wave))
+        counts.append(len(wave))
+    return counts
+
+
+def _part_paths(folder: str, wave: int, n_parts: int) -> list[str]:
+    return [f"{folder}/wave-{wave}-part-{part}" for part in range(n_parts)]
+
+
+def _grown(table: FeatureTable, training: TrainingSet, ensembles: Sequence[Forest | Boosting]) -> Iterator[list[Part]]:
+    """The waves of the largest ensemble. The rows get a fixed arrangement, since MLlib samples them by position."""
+    settings, sizes = ensembles[0], [each.n_trees for each in ensembles]
+    vectors = training.vectors(table, settings.balanced).repartition(task_count(training), "id")
+    vectors = checkpointed(vectors.sortWithinPartitions("id"))
+    if isinstance(settings, Boosting):
+        yield [_booster(settings).fit(vectors)]
+        return
+    tree_nodes = min(2 ** (settings.max_depth + 1), math.ceil(training.n_rows / settings.min_leaf))
+    part_size = next((size for size in PART_SIZES if size * tree_nodes <= MAX_PART_NODES), 1)
+    wave_size = min(max(MAX_WAVE_NODES // (part_size * tree_nodes), 1), MAX_WAVE_PARTS)
+    for wave in batched(pairwise(sorted({*range(0, max(sizes), part_size), *sizes})), wave_size):
+        yield concurrently(table.spark, lambda span: _grower(settings, *span).fit(vectors), wave, wave_size)
+
+
+def _grower(forest: Forest, first_tree: int, end: int) -> RandomForestRegressor:
+    """Trees are regressions on the 0/1 label, which split as by Gini impurity and keep each leaf's share of cases.
+
+    MLlib has no smallest split. Leaves of at least half that size keep smaller nodes from splitting.
     """
-    shared_folder(table.spark)
-    learner = GBTClassifier(
+    return RandomForestRegressor(
+        numTrees=end - first_tree,
+        maxDepth=forest.max_depth,
+        minInstancesPerNode=max(forest.min_leaf, math.ceil(forest.min_split / 2)),
+        minInfoGain=1e-12,
+        featureSubsetStrategy="sqrt",
+        weightCol="weight",
+        cacheNodeIds=True,
+        checkpointInterval=25,
+        seed=int(np.random.SeedSequence([forest.seed, first_tree]).generate_state(1)[0]),
+    )
+
+
+def _booster(boosting: Boosting) -> GBTClassifier:
+    return GBTClassifier(
         maxIter=boosting.n_trees,
         maxDepth=boosting.max_depth,
         stepSize=boosting.learning_rate,
         subsamplingRate=boosting.row_fraction,
         featureSubsetStrategy=str(float(boosting.feature_fraction)),
         minInstancesPerNode=boosting.min_leaf,
-        minWeightFractionPerNode=min(boosting.row_fraction / boosting.max_leaves, 0.49),
         weightCol="weight",
         seed=boosting.seed,
     )
-    with _arranged_vectors(table, training, boosting) as vectors:
-        return boosted_ensemble(table.spark, learner.fit(vectors))
-
-
-def boosted_ensemble(spark: SparkSession, model: GBTClassificationModel) -> Ensemble:
-    """The same predictor as MLlib's model, whose trees add up to half the log-odds."""
-    return Ensemble(node_tables(spark, model), 2 * np.array(model.treeWeights), model.getMaxDepth(), boosted=True)
-
-
-def node_tables(
-    spark: SparkSession, model: RandomForestRegressionModel | GBTClassificationModel, min_split: int = 0
-) -> list[np.ndarray]:
-    """Read a model's trees from its saved form. Nodes with fewer than ``min_split`` rows become leaves."""
-    with temporary_folder(spark, "trees") as folder:
-        model.write().save(folder)
-        saved = spark.read.schema(SAVED_NODES).parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        splits = f"leftChild >= 0 AND rawCount >= {min_split}"
-        flat = saved.selectExpr(
-            "treeID",
-            "id",
-            f"if({splits}, split.featureIndex, 0) AS input",
-            f"if({splits}, leftChild, id) AS left",
-            f"if({splits}, rightChild, id) AS right",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-            "prediction AS value",
-        ).toArrow()
-    flat = flat.sort_by([("treeID", "ascending"), ("id", "ascending")])
-    nodes = np.empty(len(flat), NODE)
-    for name in ("input", "threshold", "value"):
-        nodes[name] = flat[name]
-    nodes["children"] = np.column_stack([flat["left"], flat["right"]])
-    return np.split(nodes, np.flatnonzero(flat["id"].to_numpy() == 0)[1:])
-
-
-def _nodes_per_tree(training: TrainingSet, depth: int, min_leaf: int) -> float:
-    return min(2 ** (depth + 1), training.n_rows / min_leaf)
-
-
-@contextmanager
-def _arranged_vectors(table: FeatureTable, training: TrainingSet, trees: Forest | Boosting) -> Iterator[DataFrame]:
-    """The training rows in a fixed arrangement, since MLlib draws its samples by partition and position."""
-    task_rows = max(MIN_TASK_ROWS, ROWS_PER_NODE * _nodes_per_tree(training, trees.max_depth, trees.min_leaf))
-    useful = min(math.ceil(training.n_rows / task_rows), table.spark.sparkContext.defaultParallelism)
-    tasks = max(useful, math.ceil(training.n_rows * training.n_inputs / MAX_TASK_CELLS))
-    with cached(training.vectors(table, trees.balanced).repartition(tasks, "id").sortWithinPartitions("id")) as vectors:
-        vectors.count()
-        yield vectors
+
+
+def task_count(training: TrainingSet) -> int:
+    """It follows from the data alone, since MLlib draws its samples by partition.
+
+    More tasks shorten the scan, but each returns a histogram for every open node. The two costs balance
+    at the root of the row count, until memory calls for more.
+    """
+    balanced = math.sqrt(training.n_rows / SMALLEST_TASK_ROWS)
+    return math.ceil(max(balanced, training.n_rows * training.n_inputs / MAX_TASK_CELLS))

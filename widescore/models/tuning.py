@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Hashable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -13,10 +14,8 @@ from widescore.errors import InputError
 from widescore.functions.columns import constant_list
 from widescore.models.recipes import STANDARDIZED, UNSCALED, Forest, Inputs, Linear, Logistic, Recipe
 from widescore.models.risk_model import RiskModel
-from widescore.models.training import Fit, fit, fit_all, fit_in_batches, held_out_aucs, probabilities_by_fold
-from widescore.operators.auc import subset_aucs
+from widescore.models.training import Fit, Predictions, evaluate, fit
 from widescore.operators.features import FeatureTable
-from widescore.plans.matrix import Matrix
 from widescore.session import checkpointed, small_frame
 from widescore.sources.folders import VersionedFolder
 
@@ -96,14 +95,14 @@ def cross_validate[K: Hashable](
     early_refits = [Fit(recipe) for recipe, _ in pending if refit and isinstance(recipe.classifier, Linear)]
     refitted = {}
 
-    def measure(models: dict[Fit, RiskModel]) -> None:
-        measured = held_out_aucs(folded, models)
+    def measure(predictions: Predictions) -> dict[Fit, float]:
+        measured = predictions.held_out_aucs()
         if journal:
             journal.record(measured)
-        aucs.update(measured)
-        refitted.update({recipe: model for (recipe, held_out), model in models.items() if held_out is None})
+        refitted.update({recipe: model for (recipe, held_out), model in predictions.models.items() if held_out is None})
+        return measured
 
-    fit_in_batches(folded, pending + early_refits, measure)
+    aucs |= evaluate(folded, pending + early_refits, measure)
     folds = range(folded.n_folds)
     fold_aucs = {key: np.array([aucs[Fit(recipe, fold)] for fold in folds]) for key, recipe in candidates.items()}
     if not refit:
@@ -114,13 +113,14 @@ def cross_validate[K: Hashable](
 
 def out_of_fold(folded: FeatureTable, recipe: Recipe) -> DataFrame:
     """Each person's ``probability`` from the model fitted without their ``fold``, and that fold's AUC."""
-    models = fit_all(folded, (Fit(recipe, fold) for fold in range(folded.n_folds)))
-    held_out = probabilities_by_fold(folded, [{request.held_out: model for request, model in models.items()}])
-    scored = checkpointed(folded.rows.select("id", "label", "fold", held_out.alias("features")))
-    each_fold = np.eye(folded.n_folds, dtype=bool)
-    aucs = subset_aucs(Matrix(scored, 1, folded.height, folded.partitions), F.col("fold"), each_fold)
-    fold_auc = F.get(constant_list(aucs[:, 0], "double"), "fold")
-    return scored.select("id", "label", "fold", F.col("features")[0].alias("probability"), fold_auc.alias("fold_auc"))
+
+    def with_aucs(predictions: Predictions) -> dict[Fit, DataFrame]:
+        saved, request = replace(predictions, rows=checkpointed(predictions.rows)), next(iter(predictions.columns))
+        fold_auc = F.get(constant_list(np.nan_to_num(saved.fold_aucs()[request]), "double"), "fold")
+        return {request: saved.of(request).withColumn("fold_auc", fold_auc)}
+
+    fits = (Fit(recipe, fold) for fold in range(folded.n_folds))
+    return reduce(DataFrame.unionByName, evaluate(folded, fits, with_aucs).values())
 
 
 def logistic_grid(strengths: Iterable[float], inputs: Inputs = STANDARDIZED) -> dict[float, Recipe]:

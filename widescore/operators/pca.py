@@ -70,7 +70,7 @@ class Pca:
     n_components: int
 
     def rotations(self, fits: Sequence[Scaled]) -> list[np.ndarray]:
-        return [components[:, : self.n_components].copy() for _, components in map(_decompose, fits)]
+        return [components[:, : self.n_components].copy() for _, components in map(decompose, fits)]
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class PcaByVariance:
     target_pct: float = 95
 
     def rotations(self, fits: Sequence[Scaled]) -> list[np.ndarray]:
-        decomposed = map(_decompose, fits)
+        decomposed = map(decompose, fits)
         return [components[:, : found.components_for(self.target_pct)].copy() for found, components in decomposed]
 
 
@@ -92,15 +92,14 @@ def spectrum(matrix: Matrix, standardize: bool = True) -> Spectrum:
     if not matrix.height:
         return Spectrum(np.empty(0))
     data = scale(matrix, standardize, pairwise=True)
-    if data.moments.products is None and data.moments.count < data.width:
-        products = _products_of_people(data)
-    else:
-        products = data.covariance()[:-1, :-1]
+    products = _products_of_people(data) if _has_few_people(data) else data.covariance()[:-1, :-1]
     return Spectrum(Spectrum.of(np.linalg.eigvalsh(products)).ratios[: data.moments.count])
 
 
-def _decompose(data: Scaled) -> tuple[Spectrum, np.ndarray]:
+def decompose(data: Scaled) -> tuple[Spectrum, np.ndarray]:
     """The spectrum and, as columns, the components that are not negligible. Constant features load exactly 0."""
+    if _has_few_people(data):
+        return _decompose_by_people(data)
     varying = np.flatnonzero(data.moments.varying)
     variances, vectors = np.linalg.eigh(data.covariance()[np.ix_(varying, varying)])
     found = Spectrum.of(variances)
@@ -118,6 +117,25 @@ def with_fixed_signs(components: np.ndarray) -> np.ndarray:
     return components * np.sign(components[leading, np.arange(components.shape[1])])
 
 
+def _has_few_people(data: Scaled) -> bool:
+    """Whether the products of people are a cheaper way to the same components than the covariance."""
+    return data.moments.products is None and data.moments.count < data.width
+
+
+def _decompose_by_people(data: Scaled) -> tuple[Spectrum, np.ndarray]:
+    """Each component is a weighted sum of the scaled rows, with an eigenvector of Z Z' as the weights."""
+    variances, vectors = np.linalg.eigh(_products_of_people(data))
+    found, fitted, scaler = Spectrum.of(variances), data.source.outside(data.held_out), data.scaler
+    weights, text_id = vectors[:, ::-1][:, : np.count_nonzero(found.ratios)], F.col("id").cast("string")
+    ids = np.sort(fitted.rows.select(text_id).toArrow()[0].to_numpy())
+
+    def weighted_sums(features: np.ndarray, people: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        yield 0, scaler(features).T @ weights[ids.searchsorted(people)]
+
+    components = summarize(fitted, weighted_sums, text_id, numbers=data.width * weights.shape[1])[0]
+    return found, with_fixed_signs(components / np.linalg.norm(components, axis=0))
+
+
 def _products_of_people(data: Scaled) -> np.ndarray:
     """Z Z' for fewer people than features: it has the non-zero eigenvalues of Z'Z and is the smaller matrix.
 
@@ -137,7 +155,7 @@ def _products_of_people(data: Scaled) -> np.ndarray:
         cells = slab.sort_by("id")["cells"]
         return pa.table({"features": to_lists(to_matrix(cells, len(cells[0])).T)})
 
-    people = data.source.rows.select(F.col("id").cast("string"), "features")
+    people = data.source.outside(data.held_out).rows.select(F.col("id").cast("string"), "features")
     slabs = people.mapInArrow(cut, "slab long, id string, cells array<double>").groupBy("slab")
     tasks = math.ceil(height * width / TRANSPOSED_TASK_CELLS)
     columns = Matrix(slabs.applyInArrow(transpose, "features array<double>").coalesce(tasks), height, width, tasks)

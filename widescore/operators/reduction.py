@@ -1,14 +1,17 @@
 """Learning components from a whole table, and showing them by feature or by person."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from widescore.operators.auc import column_aucs
 from widescore.operators.features import FeatureTable
+from widescore.operators.pca import decompose
 from widescore.operators.scaling import Projection, Scaled, scale
+from widescore.plans.matrix import summarize
 from widescore.session import checkpointed, small_frame
 
 
@@ -42,3 +45,34 @@ def component_scores(table: FeatureTable, reducer: Reducer) -> DataFrame:
     projected = checkpointed(table.rows.select("id", scores.alias("scores")))
     per_component = projected.select("id", F.posexplode("scores").alias("component", "score"))
     return per_component.withColumn("component", F.col("component") + 1)
+
+
+def separability(table: FeatureTable, target_pct: float = 95) -> DataFrame:
+    """Each exact principal component up to ``target_pct`` of the variance, with its share and its AUC on its own.
+
+    A component's sign is arbitrary, so the AUC is that of the better direction; null if a class is absent.
+    """
+    rows = []
+    if table.height:
+        data = scale(table, pairwise=True)
+        found, components = decompose(data)
+        if count := found.components_for(target_pct):
+            scores = data.scaler.rotated(components[:, :count].copy()).column(table.width)
+            with table.with_features(scores, count).cached() as projected:
+                aucs = column_aucs(projected)
+            rows = zip(range(1, count + 1), found.ratios, np.maximum(aucs, 1 - aucs))
+    result = small_frame(table.spark, rows, "component int, ratio double, auc double")
+    return result.withColumn("auc", F.nanvl("auc", F.lit(None)))
+
+
+def explained_percentages(table: FeatureTable, held_out: Mapping[Projection, int | None]) -> dict[Projection, float]:
+    """How much of the scaled variance of the rows outside its fold each orthonormal projection keeps, in one pass."""
+    trials = list(held_out.items())
+
+    def squares(features: np.ndarray, folds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        for number, (projection, fold) in enumerate(trials):
+            scaled = projection.rotated(None)(features[folds != fold])
+            yield number, np.array([np.square(scaled @ projection.rotation).sum(), np.square(scaled).sum()])
+
+    sums = summarize(table, squares, "fold", numbers=2 * len(trials))
+    return {trials[number][0]: 100 * min(kept / total, 1) if total else 100.0 for number, (kept, total) in sums.items()}
