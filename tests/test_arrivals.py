@@ -12,6 +12,7 @@ from tests import brute_force
 from tests.brute_force import Dense
 from tests.support import assert_same_rows, cohort_of, made_up_people, run_sql
 from widescore import read_cohort
+from widescore.cohort import COHORT_SCORES
 from widescore.jobs.merge import merge_arrivals, store_cohort
 from widescore.queries import arrivals_sql
 from widescore.queries.inputs import scoring_cohort, train_cohort
@@ -47,21 +48,21 @@ def run_on_arrivals(spark, data_dir, tmp_path):
 
 
 @pytest.fixture
-def terms(spark, data_dir):
-    return read_table(spark, data_dir, "model_terms")
+def scored(spark, data_dir):
+    return lambda feed: scoring.score_arrivals(feed, read_table(spark, data_dir, "model_terms"), COHORT_SCORES)
 
 
-def test_each_arrival_is_recorded_once(spark, data_dir, run_on_arrivals, terms):
-    output = run_on_arrivals(lambda feed, output: scoring.start_recording(scoring.score_arrivals(feed, terms), output))
+def test_each_arrival_is_recorded_once(spark, data_dir, run_on_arrivals, scored):
+    output = run_on_arrivals(lambda feed, output: scoring.start_recording(scored(feed), output))
     recorded = scoring.recorded_outcomes(spark, output)
     expected = run_sql(arrivals_sql.STREAM_SCORE_ARRIVALS, data_dir)
     assert_same_rows(recorded.select(expected.column_names), expected)
     assert all((row.status == "rejected") == (row.reason is not None) for row in recorded.collect())
 
 
-def test_latest_risks_across_merges(spark, data_dir, run_on_arrivals, terms, monkeypatch):
+def test_latest_risks_across_merges(spark, data_dir, run_on_arrivals, scored, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_UNMERGED_BATCHES", 2)
-    output = run_on_arrivals(lambda feed, path: scoring.start_latest_risk(scoring.score_arrivals(feed, terms), path))
+    output = run_on_arrivals(lambda feed, path: scoring.start_latest_risk(scored(feed), path))
     assert len(VersionedFolder(spark, output).current()) == 2
     assert_same_rows(scoring.current_risks(spark, output), run_sql(arrivals_sql.STREAM_LATEST_RISK, data_dir))
 
@@ -79,8 +80,8 @@ def test_the_audit_counts_a_replayed_batch_once(spark, data_dir, run_on_arrivals
     def crash_then_start(feed, output):
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
             patched.setattr(VersionedFolder, "discard_own_history", stop)
-            monitoring.start_daily_audit(feed, output).awaitTermination()
-        return monitoring.start_daily_audit(feed, output)
+            monitoring.start_daily_audit(feed, 128, output).awaitTermination()
+        return monitoring.start_daily_audit(feed, 128, output)
 
     output = run_on_arrivals(crash_then_start)
     assert_same_rows(VersionedFolder(spark, output).read(), run_sql(arrivals_sql.STREAM_DAILY_AUDIT, data_dir))
@@ -93,7 +94,7 @@ def test_audit_days_are_utc_and_lateness_is_over_a_day(spark, tmp_path, configur
     feed = pa.table({"arrival_id": [1, 2, 3], "sampled_at": [sampled, sampled, None], "received_at": received})
     pq.write_table(feed, tmp_path / "feed.parquet")
     stream = arrivals_feed(spark, f"{tmp_path}/feed.parquet")
-    monitoring.start_daily_audit(stream, f"{tmp_path}/audit").awaitTermination()
+    monitoring.start_daily_audit(stream, 128, f"{tmp_path}/audit").awaitTermination()
     assert sorted(VersionedFolder(spark, f"{tmp_path}/audit").read().collect()) == [
         (date(1969, 12, 31), 2, 2, 2, 1),
         (date(1970, 1, 1), 1, 1, 1, 0),

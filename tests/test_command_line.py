@@ -1,26 +1,30 @@
 """The main job and its companions, run the way a user runs them."""
 
 import logging
+from datetime import UTC, datetime
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import cohort_of, made_up_people
-from widescore import Forest, Logistic, MissingColumnError, Recipe, cli
+from tests.support import cohort_of, made_up_people, noise
+from widescore import Forest, Logistic, MissingColumnError, Recipe, RiskModel, cli, read_cohort
 from widescore.jobs.train_and_score import InputSummary, train_and_score
 from widescore.sources.folders import VersionedFolder
+from widescore.streaming.scoring import current_risks
 
 OTHER_NAMES = {"id": "person", "predicted_ancestry": "site", "breast_cancer": "outcome"}
 ROLE_OPTIONS = ["--id-column", "person", "--ancestry-column", "site", "--label-column", "outcome"]
 
 
-def published_csv(spark, output: Path) -> pd.DataFrame:
+def published_csv(spark, output: Path, **options) -> pd.DataFrame:
     (folder,) = VersionedFolder(spark, f"{output}/predictions").current()
     (file,) = Path(folder).glob("*.csv")
-    return pd.read_csv(file)
+    return pd.read_csv(file, **options)
 
 
 @pytest.fixture
@@ -82,3 +86,54 @@ def test_nothing_is_written_if_the_test_input_lacks_a_kept_feature(spark, tmp_pa
     with pytest.raises(MissingColumnError, match="'strong'"):
         train_and_score(cohort_of(spark, people), cohort_of(spark, people.drop_columns("strong")), str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_a_failed_save_leaves_all_outputs_as_they_were(spark, tmp_path, monkeypatch):
+    def published() -> list[list[str]]:
+        return [VersionedFolder(spark, f"{tmp_path}/{part}").current() for part in ("predictions", "quarantine", "model")]
+
+    def fail(*_):
+        raise ConnectionError("stopped on purpose")
+
+    people, candidates = cohort_of(spark, made_up_people()), {"only": Recipe(Logistic())}
+    train_and_score(people, people, str(tmp_path), candidates)
+    before, files = published(), set(tmp_path.rglob("*"))
+    monkeypatch.setattr(RiskModel, "write", fail)
+    with pytest.raises(ConnectionError):
+        train_and_score(people, people, str(tmp_path), candidates)
+    assert all(before) and published() == before
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_text_ids_come_out_as_they_went_in_and_no_row_vanishes(spark, tmp_path, train_csv):
+    ids = ["7", "007", "P,1", 'say "x"', " padded ", "back\\"]
+    test = made_up_people(9, seed=1, dirty=False).to_pandas().assign(id=[*ids, None, None, None])
+    test.rename(columns=OTHER_NAMES).to_csv(tmp_path / "test.csv", index=False)
+    cli.main([*ROLE_OPTIONS, "train-and-score", train_csv, f"{tmp_path}/test.csv", f"{tmp_path}/out", "--single-file"])
+    assert sorted(published_csv(spark, tmp_path / "out", dtype=str).person) == sorted(ids)
+    set_aside = VersionedFolder(spark, f"{tmp_path}/out/quarantine").read().where("dataset = 'test'")
+    assert set_aside.select("id", "n_copies", "status").collect() == [(None, 1, "bad_id")] * 3
+
+
+def test_streams_and_deliveries_use_every_score_of_a_wider_cohort(spark, tmp_path):
+    people, commands = pa.table(noise(20, 140)), cli.Commands(spark, cli.DEFAULT_ROLES)
+    now, scores = [datetime(2025, 1, 1, tzinfo=UTC)] * 20, np.column_stack(people.columns[3:])
+    sample = {"arrival_id": range(20), "sampled_at": now, "received_at": now, "scores": list(scores)}
+    term = {"model_name": ["current"], "feature": ["prs_0139"], "center": [0.0], "spread": [1.0], "coefficient": [1.0]}
+    cohort, arrivals, terms, delivered = (f"{tmp_path}/{name}" for name in ("cohort", "arrivals", "terms", "test_1.csv"))
+    for table, path in [(people, cohort), (pa.table(noise(20, 0) | sample), arrivals), (pa.table(term), terms)]:
+        pq.write_table(table, path)
+    people.to_pandas().to_csv(delivered, index=False)
+    risks = pytest.approx(1 / (1 + np.exp(-scores[:, -1])))
+
+    assert commands.stream_screen(cohort, f"{tmp_path}/screen").count() == 140
+    assert commands.stream_drift(arrivals, cohort, f"{tmp_path}/drift").count() == 140
+    assert commands.stream_audit(arrivals, f"{tmp_path}/audit").first().n_bad_scores == 0
+    assert commands.stream_scores(arrivals, terms, f"{tmp_path}/scores").collect() == [("scored", None, 20)]
+    commands.stream_risks(arrivals, terms, f"{tmp_path}/risks")
+    assert [row.probability for row in sorted(current_risks(spark, f"{tmp_path}/risks").collect())] == risks
+    commands.ingest(delivered, f"{tmp_path}/loaded")
+    assert [row.scores for row in sorted(read_cohort(spark, f"{tmp_path}/loaded/train").rows.collect())] == scores.tolist()
+    commands.score_deliveries(delivered, terms, f"{tmp_path}/scored")
+    scored = VersionedFolder(spark, f"{tmp_path}/scored").read(part="scored")
+    assert [row.probability for row in sorted(scored.collect())] == risks

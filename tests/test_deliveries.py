@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from widescore import read_cohort
+from widescore import InputError, read_cohort
 from widescore.jobs import deliveries as jobs
 from widescore.sources.csv_fields import split_fields
 from widescore.sources.deliveries import column_types, parse_lines, read_deliveries
@@ -100,6 +100,8 @@ def test_ingesting_again_adds_only_new_lines(spark, lines, tmp_path):
     jobs.ingest(lines, str(tmp_path), SCORES)
     files = set(tmp_path.rglob("*"))
     assert sorted(jobs.ingest(lines, str(tmp_path), SCORES).collect()) == EXPECTED
+    with pytest.raises(InputError, match="holds other scores"):
+        jobs.ingest(lines, str(tmp_path), (*SCORES, "u"))
     assert set(tmp_path.rglob("*")) == files
 
     train, test = (read_cohort(spark, f"{tmp_path}/{name}") for name in ("train", "test"))

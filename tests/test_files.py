@@ -8,10 +8,11 @@ import pytest
 from widescore import InputError, MissingColumnError, read_cohort
 from widescore.jobs.submissions import export_submissions
 from widescore.sources.folders import VersionedFolder
-from widescore.sources.predictions import publish_predictions, read_predictions
+from widescore.sources.predictions import read_predictions, write_predictions
 from widescore.sources.tables import load_csv
 
 HEADER = "b,id,predicted_ancestry,a.x,breast_cancer\n"
+NO_NUMBERS = [f"{field},2,EUR,1,0" for field in ("high", "5f", "1d", "0x1p3", " 1", "1e", "+-1")]
 
 
 def test_csv_values_and_their_missing_forms(spark, tmp_path):
@@ -28,14 +29,16 @@ def test_csv_values_and_their_missing_forms(spark, tmp_path):
 
 
 # Each of these lines is corrupted on purpose.
-@pytest.mark.parametrize("line", ["1,2,EUR,1", "1,2,EUR,1,0,9", "high,2,EUR,1,0", "1,x,EUR,1,0", "1,2,EUR,1,yes"])
+@pytest.mark.parametrize(
+    "line", ["1,2,EUR,1", "1,2,EUR,1,0,9", "1,,EUR,1,0", "1,2,EUR,1,yes", "1,2,EUR,1,1f"] + NO_NUMBERS
+)
 def test_a_bad_csv_line_fails_a_load_but_is_only_unusable_to_a_job(spark, tmp_path, line):
     (tmp_path / "people.csv").write_text(f"{HEADER}1,1,EUR,1,0\n{line}\n")
     with pytest.raises(Exception, match="does not fit its header"):
         load_csv(spark, f"{tmp_path}/people.csv", f"{tmp_path}/table")
     assert not VersionedFolder(spark, f"{tmp_path}/table").current()
     good, bad = read_cohort(spark, f"{tmp_path}/people.csv").rows.collect()
-    assert good == (1, "EUR", 0, [1.0, 1.0])
+    assert good == ("1", "EUR", 0, [1.0, 1.0])
     assert None in (bad.id, bad.label, *(bad.scores or [None]))
 
 
@@ -54,10 +57,14 @@ def test_a_csv_without_the_id_is_refused(spark, tmp_path):
 
 @pytest.mark.parametrize("invalid", [None, math.nan, 1.0000001, -1e-300])
 def test_invalid_predictions_leave_the_earlier_ones_in_place(spark, tmp_path, invalid):
-    schema = "id long, probability double"
-    folder = publish_predictions(spark.createDataFrame([(2, 1.0), (1, 0.0)], schema), str(tmp_path), single_file=True)
+    def publish(*rows: tuple) -> str:
+        with VersionedFolder(spark, str(tmp_path)).new_version() as version:
+            write_predictions(spark.createDataFrame(rows, "id long, probability double"), version, single_file=True)
+        return version
+
+    folder = publish((2, 1.0), (1, 0.0))
     with pytest.raises(Exception, match="not a probability"):
-        publish_predictions(spark.createDataFrame([(3, 0.5), (4, invalid)], schema), str(tmp_path))
+        publish((3, 0.5), (4, invalid))
     assert VersionedFolder(spark, str(tmp_path)).current() == [folder]
     assert [path.read_text() for path in Path(folder).glob("*.csv")] == ["id,breast_cancer_prob\n1,0.0\n2,1.0\n"]
     assert read_predictions(spark, folder).collect() == [(1, 0.0), (2, 1.0)]

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widescore.cohort import COHORT_SCORES, DEFAULT_ROLES, Cohort, Roles, numbered_scores
+from widescore.cohort import DEFAULT_ROLES, SCORE_PREFIX, Cohort, Roles
 from widescore.errors import InputError
 from widescore.jobs import deliveries, explore, merge, reduction_studies, searches, submissions, validate
 from widescore.jobs import train_and_score as main_job
@@ -22,21 +22,27 @@ from widescore.models.stored_terms import MODEL_IN_SERVICE
 from widescore.operators.features import feature_table
 from widescore.operators.screening import SCORING_THRESHOLD, STRONG_THRESHOLD, TUNING_THRESHOLD
 from widescore.session import build_session
-from widescore.sources.deliveries import read_deliveries
+from widescore.sources.deliveries import delivered_scores, read_deliveries
 from widescore.sources.folders import VersionedFolder
 from widescore.sources.tables import read_cohort
 from widescore.streaming import feeds, monitoring, scoring
 
 SHOWN_ROWS = 200
+FILES_PER_BATCH = 1000
 DEFAULT_HELP = "default: %(default)r"
 
 
+def counts(listed: str) -> tuple[int, ...]:
+    return tuple(map(int, listed.split(",")))
+
+
 @dataclass(frozen=True)
 class Commands:
     """One method per job. Parameters without a default are positional arguments, and the others are options."""
 
     spark: SparkSession
     roles: Roles
+    files_per_batch: int = FILES_PER_BATCH
 
     def train_and_score(
         self,
@@ -81,10 +87,15 @@ class Commands:
         found.model.save(self.spark, f"{output}/model")
         return found.frame(self.spark, searches.FOREST_KEY)
 
-    def pca_linear(self, train: str, components: int = 100) -> DataFrame:
-        """Compare two linear models on principal components."""
+    def pca_linear(self, train: str, components: int = 100, exact: bool = False) -> DataFrame:
+        """Compare two linear models on randomized or exact principal components."""
+        with feature_table(self._cohort(train)) as table:
+            return reduction_studies.linear_models_on_components(table, components, randomized=not exact)
+
+    def pca_sweep(self, train: str, components: counts = reduction_studies.FULL_WIDTH_COUNTS) -> DataFrame:
+        """Compare two linear models on several numbers of randomized components, given with commas between them."""
         with feature_table(self._cohort(train)) as table:
-            return reduction_studies.linear_models_on_components(table, components)
+            return reduction_studies.linear_models_by_components(table, components)
 
     def pca_trees(self, train: str, components: int = 15, threshold: float = STRONG_THRESHOLD) -> DataFrame:
         """Compare a forest with boosted trees on principal components, or with 0 of them on the features."""
@@ -96,17 +107,25 @@ class Commands:
         verdicts = validate.validate_cohorts(self._cohort(train), self._cohort(test), output)
         return verdicts.groupBy("dataset", "status").count()
 
-    def ingest(self, delivered: str, output: str, n_scores: int = len(COHORT_SCORES)) -> DataFrame:
+    def ingest(self, delivered: str, output: str, score_prefix: str = SCORE_PREFIX) -> DataFrame:
         """Load a folder of delivered CSV files, or a table of their lines, into typed tables."""
         lines = read_deliveries(self.spark, delivered)
-        return deliveries.ingest(lines, output, numbered_scores(n_scores), self.roles).groupBy("status").count()
+        names = delivered_scores(lines, score_prefix, self.roles)
+        return deliveries.ingest(lines, output, names, self.roles).groupBy("status").count()
 
     def score_deliveries(
-        self, delivered: str, terms: str, output: str, model_name: str = MODEL_IN_SERVICE, prefix: str = "test_"
+        self,
+        delivered: str,
+        terms: str,
+        output: str,
+        model_name: str = MODEL_IN_SERVICE,
+        prefix: str = "test_",
+        score_prefix: str = SCORE_PREFIX,
     ) -> None:
         """Score the delivered files whose names have a prefix. Run again with the same output to resume."""
         lines = read_deliveries(self.spark, delivered).where(F.col("file_name").startswith(prefix))
-        deliveries.score_deliveries(lines, self.spark.read.parquet(terms), output, model_name, roles=self.roles)
+        names = delivered_scores(lines, score_prefix, self.roles)
+        deliveries.score_deliveries(lines, self.spark.read.parquet(terms), output, names, model_name, self.roles)
 
     def export(self, predictions: str, output: str, single_file: bool = False) -> DataFrame:
         """Write a CSV submission for every model whose predictions are valid, and list the refused ones."""
@@ -131,7 +150,8 @@ class Commands:
 
     def stream_audit(self, arrivals: str, output: str, every: str = "") -> DataFrame:
         """Keep daily counts of faulty and late samples."""
-        monitoring.start_daily_audit(self._arrivals(arrivals), output, every).awaitTermination()
+        n_scores = len(self._arriving_scores(arrivals))
+        monitoring.start_daily_audit(self._arrivals(arrivals), n_scores, output, every).awaitTermination()
         return VersionedFolder(self.spark, output).read(monitoring.AUDIT_SCHEMA).orderBy(F.desc("sample_day"))
 
     def stream_drift(self, arrivals: str, train: str, output: str, every: str = "") -> DataFrame:
@@ -141,7 +161,7 @@ class Commands:
 
     def stream_screen(self, people: str, output: str, every: str = "") -> DataFrame:
         """Keep each score's AUC current as labelled people accrue."""
-        feed = feeds.cohort_feed(self.spark, people, roles=self.roles)
+        feed = feeds.cohort_feed(self.spark, people, files_per_batch=self.files_per_batch, roles=self.roles)
         monitoring.start_running_screen(feed, output, every).awaitTermination()
         return VersionedFolder(self.spark, output).read(monitoring.SCREEN_SCHEMA).orderBy(F.desc("auc"))
 
@@ -149,19 +169,25 @@ class Commands:
         return read_cohort(self.spark, path, self.roles)
 
     def _arrivals(self, path: str) -> DataFrame:
-        return feeds.arrivals_feed(self.spark, path, roles=self.roles)
+        return feeds.arrivals_feed(self.spark, path, self.files_per_batch, self.roles)
+
+    def _arriving_scores(self, path: str) -> tuple[str, ...]:
+        """The scores of a feed: those that its files record, or else as many as most of its samples list so far."""
+        return Cohort.from_frame(self.spark.read.parquet(path), self.roles).score_names
 
     def _outcomes(self, arrivals: str, terms: str) -> DataFrame:
-        return scoring.score_arrivals(self._arrivals(arrivals), self.spark.read.parquet(terms), roles=self.roles)
+        names = self._arriving_scores(arrivals)
+        return scoring.score_arrivals(self._arrivals(arrivals), self.spark.read.parquet(terms), names, roles=self.roles)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="widescore", description=__doc__)
     for role, name in vars(DEFAULT_ROLES).items():
         parser.add_argument(f"--{role}-column", default=name, metavar="NAME", help=DEFAULT_HELP)
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help=f"for streams; {DEFAULT_HELP}")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, command in vars(Commands).items():
-        if not name.startswith("_"):
+        if callable(command) and not name.startswith("_"):
             job = jobs.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
             _describe(job, command)
     return parser
@@ -173,8 +199,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("widescore").setLevel(logging.INFO)
     command = arguments.pop("command")
     roles = Roles(**{role: arguments.pop(f"{role}_column") for role in vars(DEFAULT_ROLES)})
+    commands = Commands(build_session(), roles, arguments.pop("files_per_batch"))
     try:
-        report = command(Commands(build_session(), roles), **arguments)
+        report = command(commands, **arguments)
     except InputError as problem:
         sys.exit(f"widescore: {problem}")
     if report is not None:

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widescore.cohort import COHORT_SCORES, DEFAULT_ROLES, Cohort, Roles
+from widescore.cohort import DEFAULT_ROLES, NAMES_METADATA, Cohort, Roles
+from widescore.errors import InputError
 from widescore.functions.columns import checked_probability
 from widescore.models.stored_terms import MODEL_IN_SERVICE, model_probability, unscorable_reason
 from widescore.operators.validation import OK, is_ok
@@ -21,21 +22,23 @@ LINE_KEY_SCHEMA = "file_name string, line_no bigint"
 SCORED_SCHEMA = f"{LINE_KEY_SCHEMA}, id bigint, probability double"
 UNSCORED_SCHEMA = f"{LINE_KEY_SCHEMA}, id bigint, line_text string, reason string"
 
-LINES_PER_WAVE = 50_000_000
+# A smaller wave would take longer to start than to redo.
+LINES_PER_WAVE = 20_000
 # Each wave scans the input, so their number must not grow with it.
 MAX_WAVES = 8
 
 
-def ingest(
-    lines: DataFrame, output: str, score_names: Sequence[str] = COHORT_SCORES, roles: Roles = DEFAULT_ROLES
-) -> DataFrame:
+def ingest(lines: DataFrame, output: str, score_names: Sequence[str], roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Add delivered lines to the tables ``train``, ``test`` and ``quarantine`` under ``output``.
 
     A sound line goes to ``train`` if its header has the label and to ``test`` if not. The result
-    has every line that the three tables hold, with its status.
+    has every line that the three tables hold, with its status. Tables of other scores are never added to.
     """
     spark = lines.sparkSession
     folders = {name: VersionedFolder(spark, f"{output}/{name}") for name in ("train", "test", "quarantine")}
+    for stored in (folders["train"], folders["test"]):
+        if stored.current() and stored.read().schema["scores"].metadata[NAMES_METADATA] != list(score_names):
+            raise InputError(f"{stored.path} holds other scores than these files; load them into a new folder")
     fresh = _without(lines, (folder.read(LINE_KEY_SCHEMA) for folder in folders.values() if folder.current()))
     destination = F.when(~is_ok(), "quarantine").when(F.col("labelled"), "train").otherwise("test")
     routing = {"destination": destination, "line_text": F.when(~is_ok(), F.col("line_text"))}
@@ -59,8 +62,8 @@ def score_deliveries(
     lines: DataFrame,
     terms: DataFrame,
     output: str,
+    score_names: Sequence[str],
     model_name: str = MODEL_IN_SERVICE,
-    score_names: Sequence[str] = COHORT_SCORES,
     roles: Roles = DEFAULT_ROLES,
 ) -> DataFrame:
     """Score delivered lines with a stored model, and return every readable line with its probability or null.

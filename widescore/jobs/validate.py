@@ -13,13 +13,12 @@ from widescore.sources.folders import VersionedFolder
 
 
 def validate_cohorts(train: Cohort, test: Cohort, output: str) -> DataFrame:
-    """Publish the tables ``train``, ``test`` and ``quarantine`` under ``output``, and return everybody's verdict.
+    """Publish the tables ``train``, ``test`` and ``quarantine`` as one version of ``output``; return all verdicts.
 
     The first two hold each accepted id once and can be given to any other job. A test person is
     held to the ancestries of the accepted training people. Nothing is written if ``test`` lacks a score.
     """
     cohorts = {"train": train, "test": test.with_scores(train.score_names)}
-    folders = {name: VersionedFolder(train.spark, f"{output}/{name}") for name in (*cohorts, "quarantine")}
     with feature_table(train) as table, cached(check_scoring(test, table.space)) as checked_test:
         checked = {"train": table.checked, "test": checked_test}
         tables = {
@@ -27,8 +26,9 @@ def validate_cohorts(train: Cohort, test: Cohort, output: str) -> DataFrame:
             for name, cohort in cohorts.items()
         }
         tables["quarantine"] = by_dataset(checked).where(~is_ok()).select("*", bad_column(table.space))
-        concurrently(train.spark, lambda name: folders[name].replace(tables[name]), tables, len(tables))
-    written = {name: folders[name].read(tables[name].schema) for name in tables}
+        with VersionedFolder(train.spark, output).new_version() as version:
+            concurrently(train.spark, lambda name: tables[name].write.parquet(f"{version}/{name}"), tables, len(tables))
+    written = {name: train.spark.read.schema(rows.schema).parquet(f"{version}/{name}") for name, rows in tables.items()}
     verdict = (F.col(quoted(train.roles.id)).alias("id"), "n_copies", F.lit(OK).alias("status"))
     accepted = by_dataset({name: written[name].select(*verdict) for name in cohorts})
     return accepted.unionByName(written["quarantine"].select(*accepted.columns, "bad_column"), allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from widescore.cohort import DEFAULT_ROLES
+from widescore.cohort import COHORT_SCORES, DEFAULT_ROLES
 from widescore.jobs.merge import merge_arrivals, store_cohort
 from widescore.queries.inputs import scoring_cohort, train_cohort
 from widescore.session import scratch_path
@@ -29,14 +29,15 @@ def stream_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples per day, and how many had bad scores, an unknown ancestry or came late."""
     output = scratch_path(spark, "audit")
-    monitoring.start_daily_audit(_arrivals(spark, data_dir), output).awaitTermination()
+    monitoring.start_daily_audit(_arrivals(spark, data_dir), len(COHORT_SCORES), output).awaitTermination()
     return VersionedFolder(spark, output).read(monitoring.AUDIT_SCHEMA)
 
 
 def stream_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running mean and deviation of each incoming score, and its shift from training."""
     output = scratch_path(spark, "drift")
-    monitoring.start_drift_watch(_arrivals(spark, data_dir), train_cohort(spark, data_dir), output).awaitTermination()
+    train = train_cohort(spark, data_dir).with_scores(COHORT_SCORES)
+    monitoring.start_drift_watch(_arrivals(spark, data_dir), train, output).awaitTermination()
     return VersionedFolder(spark, output).read(monitoring.DRIFT_SCHEMA)
 
 
@@ -60,4 +61,4 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_arrivals(_arrivals(spark, data_dir), read_table(spark, data_dir, "model_terms"))
+    return scoring.score_arrivals(_arrivals(spark, data_dir), read_table(spark, data_dir, "model_terms"), COHORT_SCORES)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widescore.cohort import COHORT_SCORES
 from widescore.jobs.deliveries import ingest, score_deliveries
 from widescore.session import scratch_path
 from widescore.sources.deliveries import column_types
@@ -16,10 +17,11 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line with its status and typed values, as loaded into tables or quarantined."""
-    return ingest(read_table(spark, data_dir, "csv_lines"), scratch_path(spark, "ingested"))
+    return ingest(read_table(spark, data_dir, "csv_lines"), scratch_path(spark, "ingested"), COHORT_SCORES)
 
 
 def score_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable line of the delivered test files, with its probability under the model in service."""
     test_files = read_table(spark, data_dir, "csv_lines").where(F.col("file_name").startswith("test_"))
-    return score_deliveries(test_files, read_table(spark, data_dir, "model_terms"), scratch_path(spark, "deliveries"))
+    terms = read_table(spark, data_dir, "model_terms")
+    return score_deliveries(test_files, terms, scratch_path(spark, "deliveries"), COHORT_SCORES)

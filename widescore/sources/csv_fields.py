@@ -24,6 +24,17 @@ def as_integer(field: Column, integer_type: str) -> Column:
     return F.when(field.rlike(INTEGER), field.try_cast(integer_type))
 
 
+def as_decimal(field: Column) -> Column:
+    """The field as a double, or null if it is no decimal number."""
+    return F.when(field.rlike(DECIMAL), field.try_cast("double"))
+
+
+def as_decimals(fields: Column) -> Column:
+    """The same for a list. Where it has only the characters of decimal numbers, the cast alone is strict enough."""
+    plain = F.array_join(fields, "").rlike(r"\A[0-9.eE+-]*+\z")
+    return F.when(plain, fields.try_cast("array<double>")).otherwise(F.transform(fields, lambda field: as_decimal(field)))
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted fields of one comma-separated line, or null if its quoting is broken."""
 

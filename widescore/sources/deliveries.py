@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from widescore.cohort import COHORT_SCORES, DEFAULT_ROLES, Roles
+from widescore.cohort import DEFAULT_ROLES, Roles
 from widescore.functions.columns import constant_list
 from widescore.operators.validation import OK, is_ok
 from widescore.plans.segments import total_before
@@ -56,9 +56,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_lines(
-    lines: DataFrame, score_names: Sequence[str] = COHORT_SCORES, roles: Roles = DEFAULT_ROLES
-) -> DataFrame:
+def delivered_scores(lines: DataFrame, prefix: str, roles: Roles = DEFAULT_ROLES) -> tuple[str, ...]:
+    """The scores that any sound header names: its columns that start with ``prefix`` and have no other role."""
+    names = _headers(lines).select(F.explode("names").alias("name")).where(F.col("name").startswith(prefix))
+    return roles.scores_among(row.name for row in names.distinct().collect())
+
+
+def parse_lines(lines: DataFrame, score_names: Sequence[str], roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Every non-empty line after a header, with a ``status`` and whether its header is ``labelled``.
 
     The status is the first that applies of 'bad_header', 'malformed' (broken quoting or a wrong

@@ -7,6 +7,9 @@ ever deleted. A folder is meant for one writing application at a time::
     risk/_published/v000001-full-3f9c2a7e     marker
     risk/v000001-full-3f9c2a7e/               replaces all versions before it
     risk/v000002-added-b41d07c5/              adds to them
+
+Outputs that belong together are subfolders of one version. Each can still be read under its plain name:
+``risk/model`` stands for the ``model`` subfolder of the current version of ``risk``.
 """
 
 import uuid
@@ -32,6 +35,11 @@ class VersionedFolder:
 
     def current(self) -> list[str]:
         """The subfolders that make up the current content, oldest first."""
+        parent, _, part = self.path.rpartition("/")
+        shared = VersionedFolder(self.spark, parent)._own_versions() if parent and not parent.endswith("/") else []
+        return [f"{each}/{part}" for each in shared if part in list_folder(self.spark, each)] or self._own_versions()
+
+    def _own_versions(self) -> list[str]:
         names = self._published()
         start = max((place for place, name in enumerate(names) if _is_full(name)), default=0)
         return [f"{self.path}/{name}" for name in names[start:]]

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from widescore.cohort import DEFAULT_ROLES, UNIQUE_METADATA, Cohort, Roles
 from widescore.errors import InputError, MissingColumnError
 from widescore.functions.columns import all_finite, constant_list, quoted
-from widescore.sources.csv_fields import as_integer, present, split_fields
+from widescore.sources.csv_fields import as_decimal, as_decimals, as_integer, present, split_fields
 from widescore.sources.folders import VersionedFolder, holds_csv
 
 UNREADABLE_LINE = "_unreadable_line"
@@ -30,11 +30,17 @@ def read_cohort(spark: SparkSession, path: str, roles: Roles = DEFAULT_ROLES) ->
 
 
 def read_csv_cohort(
-    spark: SparkSession, path: str, roles: Roles = DEFAULT_ROLES, strict: bool = False, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    roles: Roles = DEFAULT_ROLES,
+    strict: bool = False,
+    multiline: bool = False,
+    integer_ids: bool = False,
 ) -> Cohort:
-    """Read CSV with a header into an integer id and label, a text ancestry and double scores, in a single pass.
+    """Read CSV with a header into an integer label, a text ancestry and double scores.
 
-    A value that is no number is read as missing, and a line that does not fit the header gets no
+    Ids are exact text, so that "007" and "7" stay two people, unless ``integer_ids`` are asked for.
+    A value that is no decimal number is read as missing, and a line that does not fit the header gets no
     scores, so both are later set aside; with ``strict`` they fail the job instead. ``multiline``
     allows line breaks inside quotes, which is slower and keeps a file from being split between tasks.
     Files with different headers are refused: ``sources.deliveries`` reads each by its own.
@@ -47,16 +53,18 @@ def read_csv_cohort(
         raise InputError(f"The header of {path} repeats a column name")
     names, labelled = roles.scores_among(header), roles.label in places
     score_places = constant_list(map(places.get, names), "int")
+    id_field = F.get("fields", places[roles.id])
     fields = records.select(
-        F.get("fields", places[roles.id]).alias("id_field"),
+        id_field.alias("id_field"),
+        (as_integer(id_field, "bigint") if integer_ids else present(id_field)).alias("id"),
         F.get("fields", places[roles.ancestry]).alias("ancestry_field"),
         F.get("fields", places.get(roles.label, -1)).alias("label_field"),
         F.transform(score_places, lambda place: F.get("fields", place)).alias("score_fields"),
         F.array_size("fields").eqNullSafe(len(header)).alias("fits_header"),
     )
-    typed = fields.withColumn("scores", F.when(F.col("fits_header"), F.col("score_fields").try_cast("array<double>")))
+    typed = fields.withColumn("scores", F.when(F.col("fits_header"), as_decimals(F.col("score_fields"))))
     columns = typed.select(
-        _id().alias(roles.id),
+        F.col("id").alias(roles.id),
         present(F.col("ancestry_field")).alias(roles.ancestry),
         *([_label().alias(roles.label)] if labelled else []),
         _final_scores(len(names), strict).alias("scores"),
@@ -65,13 +73,13 @@ def read_csv_cohort(
 
 
 def load_csv(spark: SparkSession, csv_path: str, output: str, roles: Roles = DEFAULT_ROLES) -> Cohort:
-    """Convert CSV files into a typed table, or publish nothing if any line cannot be read in full.
+    """Convert CSV files with integer ids into a typed table, or publish nothing if any line cannot be read in full.
 
     The slower reading that allows line breaks inside quotes is used only if some line leaves a quote open.
     """
     quoting = spark.read.text(csv_path).where(F.col("value").contains('"'))
     open_quotes = quoting.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    cohort = read_csv_cohort(spark, csv_path, roles, strict=True, multiline=open_quotes.count() > 0)
+    cohort = read_csv_cohort(spark, csv_path, roles, strict=True, multiline=not open_quotes.isEmpty(), integer_ids=True)
     VersionedFolder(spark, output).replace(cohort.rows.select(cohort.stored_columns()))
     return read_cohort(spark, output, roles)
 
@@ -106,12 +114,8 @@ def _multiline_records(spark: SparkSession, path: str) -> tuple[list[str], DataF
     return header, records.selectExpr(f"if({UNREADABLE_LINE} IS NULL, array({fields}), NULL) AS fields")
 
 
-def _id() -> Column:
-    return as_integer(F.col("id_field"), "bigint")
-
-
 def _label() -> Column:
-    return F.col("label_field").try_cast("double")
+    return as_decimal(F.col("label_field"))
 
 
 def _final_scores(n_scores: int, strict: bool) -> Column:
@@ -126,7 +130,7 @@ def _final_scores(n_scores: int, strict: bool) -> Column:
         return scores
     unreadable = (
         ~F.col("fits_header")
-        | _id().isNull()
+        | F.col("id").isNull()
         | lost(F.col("label_field"), _label())
         | (~complete & F.array_contains(F.zip_with("score_fields", "scores", lost), True))
     )

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from widescore.cohort import COHORT_SCORES, DEFAULT_ROLES, Cohort, Roles
+from widescore.cohort import DEFAULT_ROLES, Cohort, Roles
 from widescore.functions.columns import quoted
 from widescore.session import is_local, preferring
 from widescore.sources.folders import VersionedFolder
@@ -36,11 +36,16 @@ def arrivals_feed(
 def cohort_feed(
     spark: SparkSession,
     path: str,
-    score_names: Sequence[str] = COHORT_SCORES,
+    score_names: Sequence[str] | None = None,
     files_per_batch: int | None = None,
     roles: Roles = DEFAULT_ROLES,
 ) -> Cohort:
-    """Labelled people with a column per score, as a cohort whose rows are a stream."""
+    """Labelled people with a column per score, as a cohort whose rows are a stream.
+
+    Unless they are named, the scores are all other columns of the files that are there at the start.
+    """
+    if score_names is None:
+        score_names = roles.scores_among(spark.read.parquet(path, mergeSchema=True).columns)
     columns = {roles.id: "bigint", roles.ancestry: "string", roles.label: "int", **dict.fromkeys(score_names, "double")}
     schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
     return Cohort.from_columns(_feed(spark, path, schema, files_per_batch), roles)

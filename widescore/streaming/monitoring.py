@@ -1,14 +1,12 @@
 """Watching the quality of incoming data, and whether what was learned from the training cohort still holds."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from widescore.cohort import COHORT_SCORES, KNOWN_ANCESTRIES, Cohort
+from widescore.cohort import KNOWN_ANCESTRIES, Cohort
 from widescore.functions.columns import all_finite, constant_list, count_mean_std, name_at
 from widescore.operators.profiling import finite_cells
 from widescore.operators.screening import AUC_TOLERANCE, SCORING_THRESHOLD, is_selected
@@ -22,9 +20,7 @@ DRIFT_SCHEMA = "feature string, n_values bigint, mean double, std double, mean_s
 SCREEN_SCHEMA = "feature string, n_cases bigint, n_controls bigint, auc double, selected boolean"
 
 
-def start_daily_audit(
-    arrivals: DataFrame, output: str, every: str | None = None, n_scores: int = len(COHORT_SCORES)
-) -> StreamingQuery:
+def start_daily_audit(arrivals: DataFrame, n_scores: int, output: str, every: str | None = None) -> StreamingQuery:
     """Count deliveries, and those that are faulty or over a day late, by the UTC day of sampling (``AUDIT_SCHEMA``).
 
     There is no watermark, so a sample corrects its day however late it is.
@@ -46,15 +42,13 @@ def start_daily_audit(
     return keep_current(daily, output, every)
 
 
-def start_drift_watch(
-    arrivals: DataFrame,
-    train: Cohort,
-    output: str,
-    every: str | None = None,
-    score_names: Sequence[str] = COHORT_SCORES,
-) -> StreamingQuery:
-    """Keep each score's running mean and deviation, and the mean's shift in training deviations (``DRIFT_SCHEMA``)."""
-    trained = finite_cells(train.with_scores(score_names).people()).groupBy("pos").agg(*count_mean_std("value"))
+def start_drift_watch(arrivals: DataFrame, train: Cohort, output: str, every: str | None = None) -> StreamingQuery:
+    """Keep each score's running mean and deviation, and the mean's shift in training deviations (``DRIFT_SCHEMA``).
+
+    Samples list all the scores of ``train``, in its order.
+    """
+    score_names = train.score_names
+    trained = finite_cells(train.people()).groupBy("pos").agg(*count_mean_std("value"))
     scaling = {row.pos: {"center": row.mean, "spread": row.std or 1.0} for row in trained.collect()}
     in_order = [scaling.get(position) for position in range(len(score_names))]
     learned = F.get(constant_list(in_order, "struct<center: double, spread: double>"), "pos")

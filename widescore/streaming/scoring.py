@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from widescore.cohort import COHORT_SCORES, DEFAULT_ROLES, Roles
+from widescore.cohort import DEFAULT_ROLES, Roles
 from widescore.functions.columns import checked_probability
 from widescore.jobs.merge import recency
 from widescore.models.stored_terms import MODEL_IN_SERVICE, model_probability, unscorable_reason
@@ -21,8 +21,8 @@ MAX_UNMERGED_BATCHES = 16
 def score_arrivals(
     arrivals: DataFrame,
     terms: DataFrame,
+    score_names: Sequence[str],
     model_name: str = MODEL_IN_SERVICE,
-    score_names: Sequence[str] = COHORT_SCORES,
     roles: Roles = DEFAULT_ROLES,
 ) -> DataFrame:
     """Each arrival as 'scored' with a checked probability, or as 'rejected' with a reason (``OUTCOME_SCHEMA``)."""
