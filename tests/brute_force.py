@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -41,6 +42,9 @@ class Dense:
         """The ids and features of the people of another table who can be scored."""
         people = table.to_pandas().drop_duplicates("id").sort_values("id")
         people = people[people.predicted_ancestry.isin(set(self.ancestries))]
+        if "scores" in people:
+            people = people[people.scores.map(lambda scores: scores is not None and len(scores) == 5460)]
+            people = people.join(pd.DataFrame(np.stack(people.scores), people.index).rename(columns="prs_{:04d}".format))
         indicator = "predicted_ancestry_" + people.predicted_ancestry
         columns = [people[name] if name in people else indicator == name for name in self.names]
         x = np.column_stack(columns).astype(float)

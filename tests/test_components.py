@@ -1,14 +1,15 @@
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
 from tests.brute_force import Dense, principal_components, standardized
-from tests.support import TINY, cohort_of, made_up_people
-from widescore import Pca, Pls, RandomizedPca, feature_table
+from tests.support import TINY, cohort_of, made_up_people, noise
+from widescore import CannotFitError, Pca, Pls, RandomizedPca, feature_table
 from widescore.operators import pca
 from widescore.operators.correlation import correlations
-from widescore.operators.reduction import component_loadings, component_scores, learn_components
+from widescore.operators.reduction import component_loadings, component_scores, learn_components, separability
 from widescore.queries import components
 
 
@@ -26,12 +27,6 @@ def score_matrix(scores) -> np.ndarray:
     return scores.toPandas().pivot(index="id", columns="component", values="score").to_numpy()
 
 
-def noise(height: int, width: int) -> dict:
-    random = np.random.default_rng(6)
-    people = {"id": np.arange(height), "predicted_ancestry": ["EUR"] * height, "breast_cancer": np.arange(height) % 2}
-    return people | {f"s{column:03d}": random.normal(size=height) for column in range(width)}
-
-
 def test_spectrum_and_first_pls_direction_checked_by_hand(spark):
     with feature_table(cohort_of(spark, TINY)) as table:
         assert pca.spectrum(table.keep(["a", "b"])).ratios == pytest.approx([0.941298, 0.058702], abs=1e-6)
@@ -72,12 +67,14 @@ def test_no_variance_gives_no_components(spark, value, wide, request):
         assert pca.spectrum(table).frame(spark).isEmpty()
         assert pca.spectrum(table).targets_frame(spark).isEmpty()
         assert component_loadings(table, Pca(15)).isEmpty()
+        assert separability(table).isEmpty()
         assert component_scores(table, Pls()).isEmpty()
         assert [row.correlation for row in correlations(table).collect()] == [None] * 6
 
 
-def test_a_single_class_gives_no_pls_components(spark):
+def test_a_single_class_gives_no_aucs_and_no_pls_components(spark):
     with feature_table(cohort_of(spark, TINY | {"breast_cancer": [1] * 8})) as table:
+        assert {row.auc for row in separability(table).collect()} == {None}
         assert component_scores(table, Pls()).isEmpty()
 
 
@@ -115,3 +112,33 @@ def test_components_of_the_sample_panel(spark, data_dir, panel):
     scores = score_matrix(components.randomized_pca(spark, data_dir))
     assert scores.var(axis=0) == pytest.approx(z.var(axis=0).sum() * ratios[: len(z) - 1])
     assert np.abs(scores.mean(axis=0)).max() < 1e-9
+    for row in components.full_width_variance_targets(spark, data_dir).collect():
+        assert ratios[: row.n_components - 1].sum() < row.target_pct / 100 <= ratios[: row.n_components].sum()
+
+
+def test_randomized_components_of_many_more_people_than_components(spark, tmp_path):
+    random = np.random.default_rng(0)
+    scores = random.normal(size=(500, 5460)) + random.normal(size=(500, 5)) @ random.normal(0, 0.2, (5, 5460))
+    pq.write_table(pa.table(noise(500, 0) | {"scores": list(scores)}), tmp_path / "full_panel.parquet")
+    variances = score_matrix(components.randomized_pca(spark, str(tmp_path))).var(axis=0)
+    exact = 5460 * principal_components(standardized(scores))[0][:100]
+    assert variances.sum() >= 0.97 * exact.sum() and variances[0] >= 0.99 * exact[0]
+    assert (variances.cumsum() <= exact.cumsum() + 1e-6).all()
+
+
+@pytest.mark.parametrize("wide", [False, True])
+def test_unsettled_randomized_components_are_refused_at_any_width(spark, wide, request):
+    if wide:
+        request.getfixturevalue("as_if_wide")
+    with feature_table(cohort_of(spark, noise(200, 150))) as table, pytest.raises(CannotFitError, match="converge"):
+        learn_components(table, RandomizedPca(5, max_passes=2))
+
+
+def test_variance_beside_auc_for_the_full_width_sample(spark, data_dir):
+    people = Dense.of(pq.read_table(f"{data_dir}/full_train.parquet"))
+    z = standardized(people.x)
+    ratios, directions = principal_components(z)
+    count = 1 + (ratios.cumsum() < 0.95).sum()
+    found = components.component_separability(spark, data_dir).toPandas()
+    assert found.ratio.to_numpy() == pytest.approx(ratios[:count])
+    assert found.auc.to_numpy() == pytest.approx(0.5 + abs(brute_force.aucs(z @ directions[:, :count], people.y) - 0.5))

@@ -8,9 +8,11 @@ from tests import brute_force
 from tests.brute_force import Dense, fold_aucs, standardized
 from tests.support import run_together
 from widescore.queries import fits, studies
-from widescore.queries.inputs import train_features
+from widescore.queries.inputs import panel_features, train_features
 
 QUERIES = (
+    fits.full_width_train_and_score,
+    studies.full_width_pca_study,
     fits.full_width_logistic,
     fits.logistic_regression,
     fits.saved_model_scoring,
@@ -48,6 +50,21 @@ def shuffled_folds(spark, data_dir) -> np.ndarray:
         return table.with_folds().rows.orderBy("id").select("fold").toArrow()["fold"].to_numpy()
 
 
+@pytest.fixture(scope="module")
+def full_width(spark, data_dir) -> tuple[Dense, np.ndarray]:
+    with panel_features(spark, data_dir, "full_train") as table:
+        folds = table.with_folds().rows.orderBy("id").select("fold").toArrow()["fold"].to_numpy()
+    return Dense.of(pq.read_table(f"{data_dir}/full_train.parquet")), folds
+
+
+def log_loss_aucs(x: np.ndarray, y: np.ndarray, folds: np.ndarray, alpha: float, **options) -> np.ndarray:
+    def auc(held: np.ndarray) -> float:
+        c = 1 / (alpha * (~held).sum())
+        return brute_force.auc(brute_force.held_out_probabilities(x, y, held, c, balanced=False, **options), y[held])
+
+    return np.array([auc(folds == fold) for fold in range(5)])
+
+
 def coefficients(query_result, names) -> np.ndarray:
     found = query_result.toPandas().set_index("term")
     assert set(found.index) == {*names, "intercept"}
@@ -97,8 +114,7 @@ def test_grids_on_the_sample_cohort(result_of, cohort, shuffled_folds):
         expected = fold_aucs(strong.x, strong.y, brute_force.ordered_folds(strong.y), row.c, scale=False)
         assert row.auc_mean == pytest.approx(expected.mean(), abs=AUC_NOISE)
     for row in result_of(studies.sgd_grid_search).collect():
-        strengths = [1 / (row.alpha * (shuffled_folds != fold).sum()) for fold in range(5)]
-        expected = [fold_aucs(kept.x, kept.y, shuffled_folds, c, balanced=False)[f] for f, c in enumerate(strengths)]
+        expected = log_loss_aucs(kept.x, kept.y, shuffled_folds, row.alpha)
         assert row.auc_mean == pytest.approx(np.mean(expected), abs=AUC_NOISE)
     for row in result_of(studies.threshold_sweep).collect():
         x = cohort.screened(row.threshold).x
@@ -115,6 +131,8 @@ def test_studies_of_components_on_the_sample_cohort(result_of, cohort, shuffled_
     models = {row.model_name: row for row in result_of(studies.pca_linear_study).collect()}
     assert models["logistic"].auc_mean == pytest.approx(sweep[100].auc_mean)
     assert models["sgd"].n_screened == len(cohort.screened(0.6).names)
+    expected = log_loss_aucs(cohort.x, cohort.y, shuffled_folds, 1e-4, n_components=100)
+    assert (models["sgd"].auc_mean, models["sgd"].auc_std) == pytest.approx((expected.mean(), expected.std()))
     all_features = fold_aucs(cohort.x, cohort.y, shuffled_folds, 0.5, balanced=False).mean()
     assert result_of(studies.pls_logistic_study).first().auc_mean == pytest.approx(all_features, abs=0.01)
 
@@ -157,3 +175,30 @@ def test_predictions_for_the_sample_test_cohort(result_of, data_dir, cohort, shu
     assert list(found.id) == list(ids)
     expected = brute_force.predict(standardized(x, cohort.x) @ rotation, beta)
     assert found.breast_cancer_prob.to_numpy() == pytest.approx(expected, abs=1e-7)
+
+
+def test_the_main_job_at_full_width(result_of, data_dir, full_width):
+    kept = full_width[0].screened(0.5175)
+    found = result_of(fits.full_width_train_and_score).toPandas().sort_values("id")
+    ids, x = kept.encode(pq.read_table(f"{data_dir}/full_test.parquet"))
+    z = standardized(kept.x)
+    row_space = np.linalg.qr(z.T)[0]
+    strengths = [0.1, 0.5, 0.75, 1, 1.5, 2, 5]
+    best_c = max(strengths, key=lambda c: fold_aucs(kept.x, kept.y, full_width[1], c, n_components=len(z)).mean())
+    beta = brute_force.logistic(z @ row_space, kept.y, best_c, True)
+    expected = brute_force.predict(standardized(x, kept.x) @ row_space, beta)
+    assert (list(found.id), set(found.best_c), set(found.n_features)) == (list(ids), {best_c}, {len(kept.names)})
+    assert found.breast_cancer_prob.to_numpy() == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_component_study_at_full_width(result_of, full_width):
+    people, folds = full_width
+    spectra = [brute_force.principal_components(standardized(people.x[folds != fold]))[0] for fold in range(5)]
+    rows = result_of(studies.full_width_pca_study).collect()
+    most = 4 * len(folds) // 5 - 1
+    assert [row[:3] for row in rows] == [(name, n, min(n, most)) for name in ("logistic", "sgd") for n in (100, 300, 800)]
+    for row in rows:
+        assert row.explained_pct == pytest.approx(100 * np.mean([ratios[: row.n_components].sum() for ratios in spectra]))
+    logistic = fold_aucs(people.x, people.y, folds, 0.01, balanced=False, n_components=100)
+    log_loss = log_loss_aucs(people.x, people.y, folds, 1e-4, n_components=100)
+    assert [rows[0].auc_mean, rows[3].auc_mean] == pytest.approx([logistic.mean(), log_loss.mean()], abs=0.002)

@@ -1,20 +1,24 @@
 """The queries that fit tree models, on made-up people.
 
 At full size they take minutes, so each ensemble that a query asks for is noted and a miniature is grown instead.
+Different depths and sizes stay different.
 """
 
 from dataclasses import replace
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
+from tests.brute_force import Dense
 from tests.support import made_up_people, run_together
 from widescore import Boosting, Forest
 from widescore.models import training, trees
 from widescore.queries import fits, studies
 
 QUERIES = (
+    studies.forest_full_grid,
     fits.best_model_refit,
     studies.forest_grid_search,
     studies.explore_cohort,
@@ -36,20 +40,20 @@ def requested() -> set:
 def result_of(spark, tmp_path_factory, requested):
     def miniature(ensemble):
         requested.add(ensemble)
-        return replace(ensemble, n_trees=4, max_depth=2)
+        return replace(ensemble, n_trees=ensemble.n_trees // 50, max_depth=1 + ensemble.max_depth // 5)
 
-    def fit_forests(table, rows, forests, threads):
-        return trees.fit_forests(table, rows, list(map(miniature, forests)), threads)
+    def fit_and_score(table, training_set, ensembles, rows):
+        return trees.fit_and_score(table, training_set, list(map(miniature, ensembles)), rows)
 
-    def fit_boosting(table, rows, boosting):
-        return trees.fit_boosting(table, rows, miniature(boosting))
+    def fit_ensemble(table, training_set, ensemble):
+        return trees.fit_ensemble(table, training_set, miniature(ensemble))
 
     folder = tmp_path_factory.mktemp("tables")
     pq.write_table(made_up_people(600), folder / "cohort_train.parquet")
     pq.write_table(TEST_PEOPLE.drop_columns("breast_cancer"), folder / "cohort_test.parquet")
     with pytest.MonkeyPatch.context() as patched:
-        patched.setattr(training, "fit_forests", fit_forests)
-        patched.setattr(training, "fit_boosting", fit_boosting)
+        patched.setattr(training, "fit_and_score", fit_and_score)
+        patched.setattr(training, "fit_ensemble", fit_ensemble)
         return run_together(spark, QUERIES, str(folder))
 
 
@@ -59,11 +63,35 @@ def test_the_full_size_ensembles_are_asked_for(result_of, requested):
     assert {Forest(n_trees=300, max_depth=depth) for depth in (5, 10, 15, 20)} <= requested
 
 
-def test_the_grid_is_in_order_and_has_one_winner(result_of):
-    rows = result_of(studies.forest_grid_search).collect()
-    settings = [(depth, leaf, size) for depth in (10, 15) for leaf in (2, 5) for size in (200, 300)]
+@pytest.mark.parametrize(
+    ("query", "grid"),
+    [
+        (studies.forest_grid_search, [(10, 15), (2, 5), (200, 300)]),
+        (studies.forest_full_grid, [(5, 10, 20), (1, 2, 5), (200, 300, 500)]),
+    ],
+)
+def test_a_grid_is_in_order_and_has_distinct_candidates_and_one_winner(result_of, query, grid):
+    rows, settings = result_of(query).collect(), product(*grid)
     assert [(row.candidate, (row.max_depth, row.min_leaf, row.n_trees)) for row in rows] == list(enumerate(settings))
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.auc_mean)]
+    assert len({row.auc_mean for row in rows if row.min_leaf == 2}) == len(grid[0]) * len(grid[2])
+
+
+def test_the_full_grid_leaves_out_the_holdout(result_of):
+    assert {row.n_rows for row in result_of(studies.forest_full_grid).collect()} == {480}
+
+
+def test_the_fitted_auc_does_not_fall_as_trees_deepen(result_of):
+    fitted = result_of(studies.forest_depth_study).toPandas().sort_values("max_depth").train_auc
+    assert fitted.diff().min() >= -0.005
+    assert fitted.iloc[-1] > fitted.iloc[0] + 0.02
+
+
+def test_boosting_keeps_up_with_logistic_regression(result_of):
+    strong, found = Dense.of(made_up_people(600)).screened(0.6), result_of(fits.gradient_boosted_trees).toPandas()
+    held, probabilities = (found.sort_values("id")[name].to_numpy() for name in ("is_validation", "probability"))
+    logistic = brute_force.auc(brute_force.held_out_probabilities(strong.x, strong.y, held, 2), strong.y[held])
+    assert brute_force.auc(probabilities[held], strong.y[held]) >= logistic - 0.02 - strong.y[held].sum() ** -0.5
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ from widescore.operators.correlation import correlations
 from widescore.operators.pca import Pca, spectrum
 from widescore.operators.pls import Pls
 from widescore.operators.randomized_pca import RandomizedPca
-from widescore.operators.reduction import component_loadings, component_scores
+from widescore.operators.reduction import component_loadings, component_scores, separability
 from widescore.operators.screening import STRONG_THRESHOLD, screen
 from widescore.queries.inputs import panel_features, train_features
 
@@ -41,6 +41,18 @@ def components_for_variance(spark: SparkSession, data_dir: str) -> DataFrame:
         return spectrum(table).targets_frame(spark)
 
 
+def full_width_variance_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest principal components that explain 80, 85, 90 and 95 percent of the variance of the full panel."""
+    with panel_features(spark, data_dir) as table:
+        return spectrum(table).targets_frame(spark)
+
+
+def component_separability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether variance means predictive power: each full-width component's share beside its AUC on its own."""
+    with panel_features(spark, data_dir, "full_train") as table:
+        return separability(table)
+
+
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features make up each of the 15 leading principal components."""
     with train_features(spark, data_dir) as table:

@@ -27,6 +27,10 @@ def train_features(spark: SparkSession, data_dir: str) -> AbstractContextManager
     return feature_table(train_cohort(spark, data_dir))
 
 
-def panel_features(spark: SparkSession, data_dir: str) -> AbstractContextManager[FeatureTable]:
-    """The labelled people who were measured on the full panel of scores."""
-    return feature_table(Cohort.from_lists(read_table(spark, data_dir, "full_panel"), PANEL_SCORES))
+def panel_cohort(spark: SparkSession, data_dir: str, name: str) -> Cohort:
+    """People who were measured on the full panel, which their table holds as a list."""
+    return Cohort.from_lists(read_table(spark, data_dir, name), PANEL_SCORES)
+
+
+def panel_features(spark: SparkSession, data_dir: str, name: str = "full_panel") -> AbstractContextManager[FeatureTable]:
+    return feature_table(panel_cohort(spark, data_dir, name))

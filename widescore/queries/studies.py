@@ -1,6 +1,7 @@
 """Cross-validations, searches and comparisons on the training cohort."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from widescore.cohort import DEFAULT_ROLES
 from widescore.jobs import holdout_studies, reduction_studies, searches
@@ -8,7 +9,7 @@ from widescore.jobs.explore import explore
 from widescore.models.recipes import Logistic, Recipe
 from widescore.models.tuning import out_of_fold
 from widescore.operators.screening import STRONG_THRESHOLD, TUNING_THRESHOLD, screened
-from widescore.queries.inputs import train_features
+from widescore.queries.inputs import panel_features, train_features
 from widescore.session import scratch_path
 
 
@@ -48,6 +49,14 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
         return searches.tune_forest(table, scratch_path(spark, "journal")).frame(spark, searches.FOREST_KEY)
 
 
+def forest_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated AUC of 27 forests, on the people that a holdout leaves for fitting."""
+    with train_features(spark, data_dir) as table:
+        grid = searches.tune_forest_widely(table, scratch_path(spark, "journal")).frame(spark, searches.FOREST_KEY)
+    n_rows = F.lit(table.height - sum(table.classes.holdout_quotas())).cast("long").alias("n_rows")
+    return grid.select(*grid.columns[:4], n_rows, *grid.columns[4:])
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned logistic, log-loss and forest models, ranked on the same folds."""
     with train_features(spark, data_dir) as table:
@@ -78,6 +87,12 @@ def pca_linear_study(spark: SparkSession, data_dir: str) -> DataFrame:
         return reduction_studies.linear_models_on_components(table)
 
 
+def full_width_pca_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two linear models on 100, 300 and 800 approximate principal components of all 5,460 scores."""
+    with panel_features(spark, data_dir, "full_train") as table:
+        return reduction_studies.linear_models_by_components(table)
+
+
 def pca_tree_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest against boosted trees on 15 principal components of the strongest features."""
     with train_features(spark, data_dir) as table:
