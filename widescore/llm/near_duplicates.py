@@ -22,8 +22,9 @@ from widescore.llm import arrays, verification
 from widescore.llm.batches import map_blocks, whole_text
 from widescore.llm.components import connected_components, merged_roots, with_roots
 from widescore.llm.minhash import CirculantMinHash
-from widescore.llm.tables import Store, broadcast_if_small, stored, summary, without_documents, working_tables
+from widescore.llm.tables import Store, broadcast_if_small, stored, without_documents, working_tables
 from widescore.llm.words import shingle_sets, split_words
+from widescore.plans.joins import summary
 
 
 def find_near_duplicates(

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widescore.session import scratch_path
@@ -34,15 +34,6 @@ def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
     return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows
 
 
-def summary(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """One row per ``key``, for joining back to rows among which one key may be hot.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle. Returning the key as an
-    aggregate hides the grouping's own partitioning, so that the join shuffles this side too.
-    """
-    return rows.groupBy(F.col(key).alias("_group")).agg(F.max(key).alias(key), *aggregates).drop("_group")
-
-
 def most_frequent(rows: DataFrame, count: str, limit: int, within: Sequence[str]) -> DataFrame:
     """The rows with the highest positive ``count``, at most ``limit`` in each of a few groups.
 

@@ -16,8 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from widescore.llm.batches import BLOCK_BYTES, limit_batches, map_blocks
-from widescore.llm.tables import broadcast_if_small, summary, working_tables
+from widescore.llm.tables import broadcast_if_small, working_tables
 from widescore.llm.warc_records import BLANK_LINE, GZIP_WINDOW, Gap, Record, format_record, labelled_digest, salvage
+from widescore.plans.joins import summary
 from widescore.sources.folders import rename_parts
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
