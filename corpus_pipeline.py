@@ -22,8 +22,9 @@ MIN_QUALITY = 0.5
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learned from ``labels`` rejects. A null text is judged as an empty one."""
-    model = QualityClassifier.fit(docs, read_table(spark, sf_dir, "labels"), metadata=["n_chars"])
+    """Drop what a classifier learned from the labelled documents rejects. A null text is judged as an empty one."""
+    examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = QualityClassifier.fit(examples, labels, metadata=["n_chars"])
     score = unused_name()
     return model.score(docs, score).where(F.col(score) >= MIN_QUALITY).drop(score)
 

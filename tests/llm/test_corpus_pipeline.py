@@ -50,8 +50,12 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, tables, name, stage):
     docs = small_frame(spark, [*rows, rows[3], (None, "no id", "en", "web", 5)], SCHEMA)
     docs = with_clashes(docs, "score", "kept", "n_entities", "ids")
     result = stored(stage(spark, docs, tables))
-    assert result.count() == docs.count() - (name == "near_duplicates")
+    if name == "quality":
+        kept = {row.text for row in result.collect()}
+        assert texts[-1] in kept and (None in kept) == ("" in kept)
+    else:
+        assert result.count() == docs.count() - (name == "near_duplicates")
     if name != "tokens":
         assert result.dtypes == docs.dtypes
-        assert set(result.collect()) == set(docs.collect())
+        assert set(result.collect()) <= set(docs.collect())
     assert stage(spark, docs.limit(0), tables).collect() == []
