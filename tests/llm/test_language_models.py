@@ -102,7 +102,8 @@ def scorer(spark) -> ToxicityScorer:
     texts = [prose(seed, lang="de" if seed % 3 else "en") for seed in range(400)]
     texts = [text if seed % 5 else insulting(text) for seed, text in enumerate(texts)]
     texts += [texts[0]] * 200 + [None]
-    marks = [(seed, int(seed % 5 == 0 or 400 <= seed < 600)) for seed in range(len(texts))] + [(1, None), (None, 1), (2, 1)]
+    marks = [(seed, int(seed % 5 == 0 or 400 <= seed < 600)) for seed in range(len(texts))]
+    marks += [(1, None), (None, 1), (2, 1)]
     docs = with_clashes(documents(spark, texts), "label", "half", "toxic")
     return ToxicityScorer.fit(docs, small_frame(spark, marks, "doc_id long, toxic int"))
 
@@ -141,7 +142,8 @@ def test_toxicity_of_odd_rows(spark, scorer):
 def test_without_both_classes_toxicity_is_the_smoothed_share(spark, n_labels, expected):
     docs = documents(spark, [prose(0), prose(1), None])
     labels = docs.where(F.col("doc_id") < n_labels).select("doc_id", F.lit(0).alias("toxic"))
-    assert [row.score for row in ToxicityScorer.fit(docs, labels).score(docs).collect()] == pytest.approx([expected] * 3)
+    scored = ToxicityScorer.fit(docs, labels).score(docs)
+    assert [row.score for row in scored.collect()] == pytest.approx([expected] * 3)
 
 
 def test_toxicity_of_the_sample_documents(spark, data_dir):

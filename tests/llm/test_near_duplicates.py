@@ -102,7 +102,7 @@ def test_huge_groups_cost_tiles_in_proportion_to_their_blocks(spark, monkeypatch
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     words = [f"w{number}" for number in range(20)]
     long = prose(0, 30_000)
-    texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:]), f"{long} end", f"{long} {prose(1, 9000, 'de')}"]
+    texts = [*map(" ".join, [words, words[:17], words[4:]]), f"{long} end", f"{long} {prose(1, 9000, 'de')}"]
     found = find_near_duplicates(documents(spark, [*texts, long]), width=1, min_percent=85).orderBy("doc_id")
     assert [row.component_id for row in found.collect()] == [0, 0, 2, 3, 4, 3]
 

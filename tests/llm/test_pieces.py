@@ -14,7 +14,7 @@ from widescore.llm import pieces, queries
 from widescore.llm.piece_vocabulary import PieceVocabulary
 from widescore.session import small_frame
 
-PARTS = st.sampled_from([" ", "   ", "▁", "\r\n", "\t", "the", "aaa", "====", "<s>", "<0x41>", "ção", "日本", "🙂", "\x00"])
+PARTS = st.sampled_from([" ", "   ", "▁", "\r\n", "\t", "the", "aaa", "====", "<s>", "<0x41>", "çã", "日", "🙂", "\0"])
 TEXTS = st.lists(st.one_of(st.text(), st.lists(PARTS, max_size=60).map("".join)), min_size=1, max_size=4)
 
 
@@ -85,6 +85,7 @@ def test_the_sample_documents(spark, data_dir, library):
 
     encoded = {doc["doc_id"]: library.encode(doc["text"]) for doc in sample_rows(data_dir, "documents")}
     expected = {
-        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))) for doc_id, ids in encoded.items()
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
+        for doc_id, ids in encoded.items()
     }
     assert set(queries.piece_round_trip(spark, data_dir).collect()) == expected

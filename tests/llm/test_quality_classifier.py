@@ -19,7 +19,7 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
     machine = FactorisationMachine(0.3, random.normal(size=9), random.normal(0, 0.5, (9, 4)))
     features, values = np.array([1, 4, 5, 8]), random.normal(size=4)
-    pairs = sum(machine.factors[i] @ machine.factors[j] * x * y for (i, x), (j, y) in combinations(zip(features, values), 2))
+    pairs = sum(one @ other for one, other in combinations(machine.factors[features] * values[:, None], 2))
     log_odds = np.array([0.3, 0.3 + machine.weights[features] @ values + pairs])
     scores = machine.probabilities(SparseRows(features, values, np.array([0, 0, 4])))
     assert scores == pytest.approx(1 / (1 + np.exp(-log_odds)))

@@ -55,7 +55,8 @@ def test_the_cuts_are_optimal_although_few_boundaries_are_fetched(spark, configu
 
 def test_the_partitioning_does_not_matter(spark):
     docs = documents(spark, varied(200) * 2)
-    assert sorted(assign_shards(docs.coalesce(1), 5).collect()) == sorted(assign_shards(docs.repartition(7), 5).collect())
+    whole, scattered = (sorted(assign_shards(rows, 5).collect()) for rows in (docs.coalesce(1), docs.repartition(7)))
+    assert whole == scattered
 
 
 def test_odd_rows(spark):

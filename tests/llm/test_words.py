@@ -21,7 +21,7 @@ def counted_by_hand(text: str | None) -> dict[str, int]:
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}),
+        "n_repeat_words": len({at + step for at, run in enumerate(windows) if seen[run] > 1 for step in range(3)}),
     }
 
 

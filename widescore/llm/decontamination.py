@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widescore.errors import InputError
-from widescore.llm import arrays
 from widescore.llm.batches import map_blocks, whole_text, with_computed
 from widescore.llm.tables import stored, without_documents, working_tables
 from widescore.llm.words import shingle_sets, split_terms, window_hashes
@@ -127,7 +126,7 @@ def _shingles_in_any_item(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _candidates(found: DataFrame, items: DataFrame, min_percent: int) -> DataFrame:
-    """``candidate_id`` and ``item`` wherever a document lacks no more of the item's minima than it may lack shingles."""
+    """``candidate_id`` and ``item`` where a document lacks no more of the item's minima than it may lack shingles."""
 
     def may_lack(size: Column) -> Column:
         return F.floor(size * (100 - min_percent) / 100)

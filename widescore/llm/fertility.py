@@ -132,8 +132,9 @@ def apply_fertility_rules(
 
     def quartiles_by(group: str) -> DataFrame:
         # Rounding bounds the number of distinct values, and with it the state of the exact percentile.
-        quartiles = F.struct(*(F.percentile(F.rint(1e3 * F.col(name)) / 1e3, [0.25, 0.75]).alias(name) for name in bands))
-        groups = summary(measured.where(~F.col("base_failed")), group, F.count("*").alias("n"), quartiles.alias("found"))
+        exact = (F.percentile(F.rint(1e3 * F.col(name)) / 1e3, [0.25, 0.75]).alias(name) for name in bands)
+        sound = measured.where(~F.col("base_failed"))
+        groups = summary(sound, group, F.count("*").alias("n"), F.struct(*exact).alias("found"))
         return groups.where(F.col("n") >= min_documents).select(group, F.col("found").alias(f"{group}_quartiles"))
 
     quartiles = F.coalesce("lang_quartiles", "script_quartiles")

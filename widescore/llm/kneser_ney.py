@@ -37,7 +37,8 @@ class Grams:
         """Extend ``model``, ``gram``, ``count`` by all shorter grams, each counting the symbols seen before it."""
         levels = [counts]
         for length in range(self.order - 1, 0, -1):
-            levels.append(levels[-1].groupBy("model", F.col("gram").bitwiseAND(self.last(length)).alias("gram")).count())
+            shorter = F.col("gram").bitwiseAND(self.last(length)).alias("gram")
+            levels.append(levels[-1].groupBy("model", shorter).count())
         return reduce(DataFrame.unionByName, levels)
 
     def collect(self, kept: DataFrame, counts: DataFrame) -> pd.DataFrame:

@@ -173,7 +173,8 @@ def _vocabulary(texts: DataFrame, sizes: np.ndarray, store: Store) -> tuple[Voca
 def _model_counts(texts: DataFrame, vocabulary: Vocabulary, sizes: np.ndarray, store: Store) -> pd.DataFrame:
     """The counts of all words and of the telling pairs, for the models numbered ``2 × half + label``."""
     pairs = store(_document_counts(texts, vocabulary.pairs))
-    telling = most_frequent(store(_with_contrast(pairs, sizes, length=2).where("telling")), "n_texts", MAX_PAIRS, ["half"])
+    telling = store(_with_contrast(pairs, sizes, length=2).where("telling"))
+    telling = most_frequent(telling, "n_texts", MAX_PAIRS, within=["half"])
 
     def by_model(rows: DataFrame) -> DataFrame:
         both = F.stack(F.lit(2), 2 * F.col("half"), "ordinary", 2 * F.col("half") + 1, "toxic").alias("model", "count")

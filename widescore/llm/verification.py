@@ -69,7 +69,8 @@ class Blocking:
         homes = summary(docs, "home", F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("n_blocks"))
         block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("block")
         documents = store(docs.join(homes, "home").select("doc_id", "component", "home", "bulk", block))
-        touched = members.select("bucket", "doc_id").join(documents, "doc_id").groupBy("bucket", "home", "bulk", "block")
+        placed = members.select("bucket", "doc_id").join(documents, "doc_id")
+        touched = placed.groupBy("bucket", "home", "bulk", "block")
         return cls(documents, store(touched.agg(F.min("component").alias("low"), F.max("component").alias("high"))))
 
     def nearby_tiles(self) -> DataFrame:

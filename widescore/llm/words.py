@@ -42,7 +42,7 @@ def split_terms(texts: pa.Array) -> Words:
 
 
 def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
-    """Each text's distinct runs of ``width`` words, sorted by hash. Fewer words form one shingle, and none form none."""
+    """Each text's distinct runs of ``width`` words, sorted by hash. Fewer words, if any, form one shingle."""
     windows = window_hashes(words.hashes, width).view(np.int64)
     return [
         sorted_set(windows[start : end - width + 1])
