@@ -44,7 +44,8 @@ class Dense:
         people = people[people.predicted_ancestry.isin(set(self.ancestries))]
         if "scores" in people:
             people = people[people.scores.map(lambda scores: scores is not None and len(scores) == 5460)]
-            people = people.join(pd.DataFrame(np.stack(people.scores), people.index).rename(columns="prs_{:04d}".format))
+            scores = pd.DataFrame(np.stack(people.scores), people.index)
+            people = people.join(scores.rename(columns="prs_{:04d}".format))
         indicator = "predicted_ancestry_" + people.predicted_ancestry
         columns = [people[name] if name in people else indicator == name for name in self.names]
         x = np.column_stack(columns).astype(float)

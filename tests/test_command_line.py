@@ -90,7 +90,8 @@ def test_nothing_is_written_if_the_test_input_lacks_a_kept_feature(spark, tmp_pa
 
 def test_a_failed_save_leaves_all_outputs_as_they_were(spark, tmp_path, monkeypatch):
     def published() -> list[list[str]]:
-        return [VersionedFolder(spark, f"{tmp_path}/{part}").current() for part in ("predictions", "quarantine", "model")]
+        parts = "predictions", "quarantine", "model"
+        return [VersionedFolder(spark, f"{tmp_path}/{part}").current() for part in parts]
 
     def fail(*_):
         raise ConnectionError("stopped on purpose")
@@ -120,7 +121,7 @@ def test_streams_and_deliveries_use_every_score_of_a_wider_cohort(spark, tmp_pat
     now, scores = [datetime(2025, 1, 1, tzinfo=UTC)] * 20, np.column_stack(people.columns[3:])
     sample = {"arrival_id": range(20), "sampled_at": now, "received_at": now, "scores": list(scores)}
     term = {"model_name": ["current"], "feature": ["prs_0139"], "center": [0.0], "spread": [1.0], "coefficient": [1.0]}
-    cohort, arrivals, terms, delivered = (f"{tmp_path}/{name}" for name in ("cohort", "arrivals", "terms", "test_1.csv"))
+    cohort, arrivals, terms, delivered = (f"{tmp_path}/{name}" for name in ("cohort", "feed", "terms", "test_1.csv"))
     for table, path in [(people, cohort), (pa.table(noise(20, 0) | sample), arrivals), (pa.table(term), terms)]:
         pq.write_table(table, path)
     people.to_pandas().to_csv(delivered, index=False)
@@ -133,7 +134,8 @@ def test_streams_and_deliveries_use_every_score_of_a_wider_cohort(spark, tmp_pat
     commands.stream_risks(arrivals, terms, f"{tmp_path}/risks")
     assert [row.probability for row in sorted(current_risks(spark, f"{tmp_path}/risks").collect())] == risks
     commands.ingest(delivered, f"{tmp_path}/loaded")
-    assert [row.scores for row in sorted(read_cohort(spark, f"{tmp_path}/loaded/train").rows.collect())] == scores.tolist()
+    loaded = read_cohort(spark, f"{tmp_path}/loaded/train")
+    assert [row.scores for row in sorted(loaded.rows.collect())] == scores.tolist()
     commands.score_deliveries(delivered, terms, f"{tmp_path}/scored")
     scored = VersionedFolder(spark, f"{tmp_path}/scored").read(part="scored")
     assert [row.probability for row in sorted(scored.collect())] == risks

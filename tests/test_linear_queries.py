@@ -196,9 +196,11 @@ def test_the_component_study_at_full_width(result_of, full_width):
     spectra = [brute_force.principal_components(standardized(people.x[folds != fold]))[0] for fold in range(5)]
     rows = result_of(studies.full_width_pca_study).collect()
     most = 4 * len(folds) // 5 - 1
-    assert [row[:3] for row in rows] == [(name, n, min(n, most)) for name in ("logistic", "sgd") for n in (100, 300, 800)]
+    settings = [(name, count, min(count, most)) for name in ("logistic", "sgd") for count in (100, 300, 800)]
+    assert [row[:3] for row in rows] == settings
     for row in rows:
-        assert row.explained_pct == pytest.approx(100 * np.mean([ratios[: row.n_components].sum() for ratios in spectra]))
+        exact = np.mean([ratios[: row.n_components].sum() for ratios in spectra])
+        assert row.explained_pct == pytest.approx(100 * exact)
     logistic = fold_aucs(people.x, people.y, folds, 0.01, balanced=False, n_components=100)
     log_loss = log_loss_aucs(people.x, people.y, folds, 1e-4, n_components=100)
     assert [rows[0].auc_mean, rows[3].auc_mean] == pytest.approx([logistic.mean(), log_loss.mean()], abs=0.002)

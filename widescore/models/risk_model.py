@@ -62,7 +62,8 @@ class RiskModel:
         Columns are matched by name, and only those that the model reads have to be present and finite.
         """
         model = self.trimmed()
-        scored = model.with_probability(check_scoring(cohort, model.space), model.space.features(), is_ok(), "probability")
+        checked = check_scoring(cohort, model.space)
+        scored = model.with_probability(checked, model.space.features(), is_ok(), "probability")
         return scored.select("id", "n_copies", "status", bad_column(model.space), "probability")
 
     def coefficients(self, standardized: bool = False) -> dict[str, float]:
@@ -98,7 +99,7 @@ class RiskModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read the model last saved at ``path``. No training data is needed, and trees stay there until they are used."""
+        """Read the model last saved at ``path``. No training data is needed, and trees are loaded only when used."""
         if not (versions := VersionedFolder(spark, path).current()):
             raise InputError(f"No model has been saved at {path}")
         parts = dict(spark.read.schema(PARTS_SCHEMA).parquet(versions[-1]).dropna().collect())

@@ -35,7 +35,7 @@ type Batch = dict[Fit, TrainingSet]
 
 @dataclass(frozen=True)
 class Predictions:
-    """Rows of ``id``, ``label`` and ``fold`` whose ``features`` hold each fit's probability at its place in ``columns``.
+    """Rows of ``id``, ``label`` and ``fold`` whose ``features`` hold each fit's probability as ``columns`` says.
 
     ``models`` has those of the fitted models that are small enough to keep anyway.
     """
@@ -112,7 +112,8 @@ def _models(table: FeatureTable, batch: Batch) -> dict[Fit, RiskModel]:
     problems = [(training, request.recipe.classifier) for request, training in batch.items()]
     linear = isinstance(problems[0][1], Linear)
     predictors = fit_linear(table, problems) if linear else [fit_ensemble(table, *problem) for problem in problems]
-    return {request: RiskModel(table.space, batch[request].projection, each) for request, each in zip(batch, predictors)}
+    models = (RiskModel(table.space, each.projection, predictor) for each, predictor in zip(batch.values(), predictors))
+    return dict(zip(batch, models))
 
 
 def _linear_predictions(table: FeatureTable, models: Mapping[Fit, RiskModel], all_folds: bool) -> Predictions:

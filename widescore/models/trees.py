@@ -75,7 +75,9 @@ def fit_and_score(
     return checkpointed(_with_means(rows, inputs, _grown(table, training, ensembles), sizes, "features"))
 
 
-def _with_means(rows: DataFrame, inputs: Column, waves: Iterable[list[Part]], sizes: list[int], output: str) -> DataFrame:
+def _with_means(
+    rows: DataFrame, inputs: Column, waves: Iterable[list[Part]], sizes: list[int], output: str
+) -> DataFrame:
     """Add the list ``output``: for each of ``sizes``, the mean prediction of so many leading trees."""
     means = {size: f"{TOTAL}_{size}" for size in sizes}
     rows, n_trees = rows.withColumns({VECTOR: array_to_vector(inputs), TOTAL: F.lit(0.0)}), 0

@@ -71,7 +71,8 @@ def learn_levels(cohort: Cohort) -> tuple[str, ...]:
 
 def vocabulary(cohort: Cohort) -> DataFrame:
     """A row per level, with its number, its indicator's name and how many people have it. There may be any number."""
-    people, level = cohort.rows.where(F.col("ancestry").isNotNull()).select("id", "ancestry").distinct(), F.col("ancestry")
+    level = F.col("ancestry")
+    people = cohort.rows.where(level.isNotNull()).select("id", level).distinct()
     sizes = checkpointed(segmented(people.groupBy("ancestry").agg(F.count("*").alias("n_ids")), [], level))
     number = (F.col("rank") - 1).cast("int")
     return with_running_totals(sizes, [], level, {"rank": F.lit(1)}).select(
@@ -90,7 +91,8 @@ def encode_ancestry(cohort: Cohort, levels: DataFrame) -> DataFrame:
     """
     number, n_levels = F.col("level_idx"), levels.count()
     status = F.when(F.col("ancestry").isNull(), "missing").when(number.isNull(), "unseen").otherwise("ok")
-    one_hot = F.concat(F.array_repeat(F.lit(0.0), number), F.lit([1.0]), F.array_repeat(F.lit(0.0), n_levels - 1 - number))
+    before, after = (F.array_repeat(F.lit(0.0), count) for count in (number, n_levels - 1 - number))
+    one_hot = F.concat(before, F.lit([1.0]), after)
     numbers = levels.select(F.col(quoted(cohort.roles.ancestry)).alias("ancestry"), number)
     people = cohort.rows.select("id", "ancestry").distinct().join(numbers, "ancestry", "left")
     return people.select("id", status.alias("status"), F.slice(one_hot, 2, n_levels).alias("indicators"))

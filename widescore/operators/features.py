@@ -70,8 +70,8 @@ class FeatureTable(Matrix):
 def feature_table(cohort: Cohort) -> Iterator[FeatureTable]:
     """Clean and encode a training cohort, and keep it cached for the length of a block.
 
-    A person is usable with a label of 0 or 1, an ancestry and only finite scores. The input is
-    scanned and shuffled once; the same job learns the ancestry levels and the class sizes.
+    A person is usable with a label of 0 or 1, an ancestry and only finite scores. The job that fills
+    the cache also learns the ancestry levels and the class sizes.
     """
     if not cohort.labelled:
         raise MissingColumnError([cohort.roles.label])
@@ -80,7 +80,8 @@ def feature_table(cohort: Cohort) -> Iterator[FeatureTable]:
         checked = checkpointed(checked)
     with cached(checked):
         usable = checked.where(is_ok())
-        census = sorted(usable.groupBy("ancestry").agg(F.count("*").alias("n"), F.sum("label").alias("cases")).collect())
+        by_level = usable.groupBy("ancestry").agg(F.count("*").alias("n"), F.sum("label").alias("cases"))
+        census = sorted(by_level.collect())
         height, cases = sum(row.n for row in census), sum(row.cases for row in census)
         levels = tuple(row.ancestry for row in census)
         space = FeatureSpace(cohort.score_names, levels, levels[1:], cohort.roles)

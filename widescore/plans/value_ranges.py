@@ -106,7 +106,8 @@ def sorted_runs(matrix: Matrix, n_ranges: int, stratum: Column | None = None, ke
     # Each slab gets its feature's cuts as an empty first run. They are drawn once, so that retries cut alike.
     every_slab = F.explode(F.sequence(F.lit(0), F.lit(n_ranges - 1))).alias("value_range")
     heads = checkpointed(boundaries(matrix, n_ranges, key)).select("*", every_slab, F.lit(b"").alias("entries"))
-    return map_ranges(runs.unionByName(heads, allowMissingColumns=True), cut, RUN_SCHEMA, key, first=F.isnotnull("cuts"))
+    slabs = runs.unionByName(heads, allowMissingColumns=True)
+    return map_ranges(slabs, cut, RUN_SCHEMA, key, first=F.isnotnull("cuts"))
 
 
 def map_ranges(

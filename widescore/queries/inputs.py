@@ -32,5 +32,7 @@ def panel_cohort(spark: SparkSession, data_dir: str, name: str) -> Cohort:
     return Cohort.from_lists(read_table(spark, data_dir, name), PANEL_SCORES)
 
 
-def panel_features(spark: SparkSession, data_dir: str, name: str = "full_panel") -> AbstractContextManager[FeatureTable]:
+def panel_features(
+    spark: SparkSession, data_dir: str, name: str = "full_panel"
+) -> AbstractContextManager[FeatureTable]:
     return feature_table(panel_cohort(spark, data_dir, name))

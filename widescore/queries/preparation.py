@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from widescore.cohort import DEFAULT_ROLES
 from widescore.jobs.validate import validate_cohorts

@@ -32,7 +32,7 @@ def as_decimal(field: Column) -> Column:
 def as_decimals(fields: Column) -> Column:
     """The same for a list. Where it has only the characters of decimal numbers, the cast alone is strict enough."""
     plain = F.array_join(fields, "").rlike(r"\A[0-9.eE+-]*+\z")
-    return F.when(plain, fields.try_cast("array<double>")).otherwise(F.transform(fields, lambda field: as_decimal(field)))
+    return F.when(plain, fields.try_cast("array<double>")).otherwise(F.transform(fields, as_decimal))
 
 
 def split_fields(line: Column) -> Column:
