@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 
 from widescore.errors import InputError
 from widescore.llm.arrays import look_up
@@ -89,6 +90,11 @@ class PieceVocabulary:
     def __len__(self) -> int:
         return len(self.kinds)
 
+    def library(self, opens_with_space: bool = True) -> SentencePieceProcessor:
+        """The same model in the sentencepiece library. A repeated field of the file overrides the earlier one."""
+        override = bytes([NORMALIZER << 3 | 2, 2, DUMMY_PREFIX << 3, opens_with_space])
+        return SentencePieceProcessor(model_proto=self.model_file + override)
+
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair forms, or ``NO_PIECE``, whose score is minus infinity."""
         return look_up(self.pairs, self.pair_ids, left.astype(np.int64) * len(self) + right, NO_PIECE)

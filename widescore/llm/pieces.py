@@ -28,16 +28,16 @@ MAX_LOCKSTEP_SYMBOLS = 48
 def encode(docs: DataFrame, vocabulary: PieceVocabulary, check_every: int = 32) -> DataFrame:
     """Add ``ids``, the pieces of the whole ``text``, without begin or end marks.
 
-    The first text of each batch and every ``check_every``-th after it also go through the sentencepiece
-    library, and any difference fails the job; 1 checks all texts.
+    Every segment of every text is checked against the sentencepiece library, and any difference fails the job.
+    The cuts are checked too, on the first text of each batch and every ``check_every``-th after it.
 
     Null and empty texts give no ids. Every row is kept, repeated ones too, and so is every other column;
     an earlier ``ids`` is replaced.
     """
-    library = SentencePieceProcessor(model_proto=vocabulary.model_file)
+    library, for_segments = vocabulary.library(), vocabulary.library(opens_with_space=False)
 
     def compute(texts: pa.Array) -> dict:
-        ids = encode_texts(texts, vocabulary)
+        ids = encode_texts(texts, vocabulary, for_segments)
         _check(ids[::check_every], library.encode(texts[::check_every].to_pylist(), num_threads=1))
         return {"ids": ids}
 
@@ -45,12 +45,12 @@ def encode(docs: DataFrame, vocabulary: PieceVocabulary, check_every: int = 32)
 
 
 def decode(rows: DataFrame, vocabulary: PieceVocabulary, check_every: int = 32) -> DataFrame:
-    """Add ``decoded``, the text of ``ids``, checked against the library as in ``encode``.
+    """Add ``decoded``, the text of ``ids``, checking every ``check_every``-th of a batch against the library.
 
     A null or empty list gives the empty text, null ids are skipped, and each byte that is not part of a
     character gives U+FFFD. An id outside the vocabulary fails the job. An earlier ``decoded`` is replaced.
     """
-    library = SentencePieceProcessor(model_proto=vocabulary.model_file)
+    library = vocabulary.library()
 
     def compute(ids: pa.ListArray) -> dict:
         ids = _without_nulls(ids)
@@ -61,8 +61,10 @@ def decode(rows: DataFrame, vocabulary: PieceVocabulary, check_every: int = 32)
     return with_computed(rows, [F.col("ids")], compute, "decoded string")
 
 
-def encode_texts(texts: pa.Array, vocabulary: PieceVocabulary) -> pa.ListArray:
-    """The ids of a block of texts."""
+def encode_texts(
+    texts: pa.Array, vocabulary: PieceVocabulary, checker: SentencePieceProcessor | None = None
+) -> pa.ListArray:
+    """The ids of a block of texts. A ``checker`` must agree on each distinct segment."""
     plain = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
     data, offsets = arrays.bytes_of(pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise("", plain, " ")))
     is_cut = np.ones(len(data) + 1, bool)
@@ -70,7 +72,10 @@ def encode_texts(texts: pa.Array, vocabulary: PieceVocabulary) -> pa.ListArray:
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     segments = arrays.to_binary(data, cuts).dictionary_encode()
-    encoded = _merge_all(*_first_symbols(segments.dictionary, vocabulary), vocabulary).take(segments.indices)
+    distinct = _merge_all(*_first_symbols(segments.dictionary, vocabulary), vocabulary)
+    if checker is not None:
+        _check(distinct, checker.encode(segments.dictionary.cast(pa.string()).to_pylist(), num_threads=1))
+    encoded = distinct.take(segments.indices)
     return arrays.to_lists(encoded.values, encoded.offsets.to_numpy()[cuts.searchsorted(offsets)])
 
 
