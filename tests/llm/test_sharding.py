@@ -4,11 +4,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, sample_rows, with_clashes
 from widescore.llm import queries
-from widescore.llm.sharding import assign_shards
+from widescore.llm.sharding import assign_shards, write_shards
 
 
 def smallest_largest_shard(texts: list[str | None], n_shards: int) -> int:
@@ -68,6 +69,15 @@ def test_odd_rows(spark):
     assert assign_shards(docs.limit(0), 40).collect() == []
 
 
+def test_written_shards_hold_their_documents_in_slot_order(spark, tmp_path, as_if_large):
+    texts = varied(100)
+    write_shards(documents(spark, texts), f"{tmp_path}/shards", 3)
+    folders = [sorted(folder.glob("part-*")) for folder in tmp_path.glob("shards/shard=*")]
+    shards = [[row for file in files for row in pq.read_table(file).to_pylist()] for files in folders]
+    assert [[row["slot"] for row in rows] == list(range(len(rows))) for rows in shards] == [True] * 3
+    assert sorted(row["text"] for rows in shards for row in rows) == sorted(texts)
+
+
 def test_the_sample_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     rows = queries.balanced_shards(spark, data_dir).join(docs, "doc_id").collect()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widescore.errors import InputError
+from widescore.llm.batches import unused_name
 from widescore.llm.tables import Store, stored, working_tables
 from widescore.plans.segments import segmented, with_running_totals
 from widescore.session import checkpointed, small_frame
@@ -132,6 +133,17 @@ def assign_shards(docs: DataFrame, n_shards: int, row_overhead: int = 16, carry:
         )
 
 
+def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
+    """Write documents with distinct ids to the new folder ``path``, as one Parquet subfolder per shard.
+
+    A shard has as many files as its size calls for, and their names sort in the order of its slots.
+    """
+    places = assign_shards(docs, n_shards).select(F.col("doc_id").alias(placed_id := unused_name()), "shard", "slot")
+    placed = docs.drop("shard", "slot").join(places, F.col("doc_id").eqNullSafe(F.col(placed_id))).drop(placed_id)
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
+
+
 def _end_to_end(rows: DataFrame, store: Store) -> DataFrame:
     """Add each row's ``rank`` and first byte ``start``. Ranges of (group, id) spread even one huge group over tasks."""
     order = F.struct("group", "row.doc_id")
