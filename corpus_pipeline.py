@@ -2,8 +2,12 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the ``documents``, ``labels`` and
 ``benchmark`` tables. All but the last return the columns of ``documents``.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from widescore.llm.quality_classifier import QualityClassifier
 from widescore.llm.queries import PIECE_MODEL, surrogate_key, tokenizer_path
 from widescore.llm.surrogates import replace_personal_data
 from widescore.llm.tables import stored, working_tables
+from widescore.session import build_session
 from widescore.sources.tables import read_table
 
 MIN_QUALITY = 0.5
@@ -63,10 +68,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read back for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, writing each result as Parquet and reading it back for the next.
+
+    The last goes to the new folder ``output`` if there is one, and all others to the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     with working_tables(spark, "pipeline") as store:
         for _, stage in STAGES[:-1]:
             docs = store(stage(spark, docs, sf_dir))
-        return stored(STAGES[-1][1](spark, docs, sf_dir))
+        return stored(STAGES[-1][1](spark, docs, sf_dir), output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("sf_dir", metavar="TABLES", help="the folder of the input tables")
+    parser.add_argument("output", metavar="OUTPUT", help="a new folder for the token ids")
+    run(build_session(), **vars(parser.parse_args()))
