@@ -73,6 +73,12 @@ def mention_pattern(names: Column) -> Column:
     return F.concat(F.lit(WORD_START + r"(?!\p{Ll}*+[ ,](?![=:]))(?:"), alternatives, F.lit(")" + WORD_END))
 
 
+def has_mention(text: Column) -> Column:
+    """Whether ``find_mentions`` finds anything in a text; never null."""
+    no_names = F.array().cast("array<string>")
+    return F.coalesce(F.rlike(text, mention_pattern(no_names)) | text.rlike(PERSON), F.lit(False))
+
+
 def find_mentions(docs: DataFrame) -> DataFrame:
     """One row per mention of an entity in the whole ``text`` of each row; none for null and empty texts.
 

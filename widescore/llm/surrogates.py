@@ -18,6 +18,7 @@ from widescore.llm import entities
 from widescore.llm.batches import unused_name
 from widescore.llm.person_names import GIVEN_NAMES, NAME_SOUNDS
 from widescore.llm.tables import Store, stored, working_tables
+from widescore.session import checkpointed
 
 ATTEMPTS_PER_FORMAT = 4
 MAX_ATTEMPTS = 200
@@ -35,17 +36,20 @@ ALPHABETS = {
 def replace_personal_data(docs: DataFrame, key: bytes, count_column: str = "n_entities") -> DataFrame:
     """Replace every mention that ``entities.find_mentions`` detects in ``text``, and count them in ``count_column``.
 
-    Texts without mentions, null and empty ones among them, stay exactly as they are. Every row is kept, whether
-    its id is repeated or null, and so is every other column; an earlier ``count_column`` is replaced.
+    Texts without mentions, null and empty ones among them, stay exactly as they are and are not shuffled. Every
+    row is kept, even if its id is repeated or null, and so is every other column; an earlier ``count_column``
+    is replaced.
     """
+    own, text = unused_name(), F.col("text").cast("string")
+    affected = checkpointed(docs.where(entities.has_mention(text)))
+    untouched = docs.where(~entities.has_mention(text)).withColumns({"text": text, count_column: F.lit(0)})
     with working_tables(docs.sparkSession, "surrogates") as store:
-        mentions = store(entities.find_mentions(docs))
+        mentions = store(entities.find_mentions(affected))
         replaced = mentions.join(assign_surrogates(mentions, key, store), ["kind", "entity"])
         name = F.when(F.col("kind").isin(*entities.NAMES), F.col("body")).alias("name")
         edit = F.struct("place", F.concat("lead", _as_written(), "tail").alias("replacement"), name)
         edits = stored(replaced.groupBy("doc_id", "checksum").agg(F.sort_array(F.collect_set(edit)).alias("edits")))
 
-    own, text = unused_name(), F.col("text").cast("string")
     found, doc_id, checksum = (F.col(own)[field] for field in ("edits", "doc_id", "checksum"))
     same_text = F.col("doc_id").eqNullSafe(doc_id) & (F.xxhash64(text) == checksum)
     rewritten = _interleaved(F.split(text, entities.mention_pattern(found["name"])), found["replacement"])
@@ -53,7 +57,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, count_column: str = "n_en
         "text": F.when(found.isNull(), text).otherwise(rewritten),
         count_column: F.coalesce(F.array_size(found), F.lit(0)),
     }
-    return docs.join(edits.select(F.struct("*").alias(own)), same_text, "left").withColumns(columns).drop(own)
+    with_edits = affected.join(edits.select(F.struct("*").alias(own)), same_text, "left")
+    return untouched.union(with_edits.withColumns(columns).drop(own))
 
 
 def assign_surrogates(mentions: DataFrame, key: bytes, store: Store = stored) -> DataFrame:
