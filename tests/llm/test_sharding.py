@@ -82,5 +82,7 @@ def test_the_sample_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     rows = queries.balanced_shards(spark, data_dir).join(docs, "doc_id").collect()
     assert_well_formed(rows, [doc["text"] for doc in sample_rows(data_dir, "documents")], 40)
+    loads = np.bincount([row.shard for row in rows], [row.size for row in rows])
+    assert np.ptp(loads) <= max(row.size for row in rows)
     assert all(row.text_crc32 == zlib.crc32(row.text.encode()) for row in rows)
     assert {(row.law, row.grown_shard) for row in rows} == {("bytes", None)}

@@ -21,6 +21,7 @@ from widescore.plans.segments import segmented, with_running_totals
 from widescore.session import checkpointed, small_frame
 
 CELLS_PER_FETCH = 16_384
+EVENING_SWEEPS = 20
 OUTPUT_COLUMNS = ("doc_id", "size", "shard", "slot")
 
 
@@ -50,7 +51,11 @@ class Boundaries:
         return True
 
     def cuts(self, capacity: int, n_shards: int) -> list[int]:
-        """Where the shards start. If filling leaves some unused, the largest that hold several groups are halved."""
+        """Where the shards start.
+
+        Filling leaves all spare room at the end. So the largest shards that hold several groups are halved while
+        any is unused, and neighbours are then evened out, neither of which can make the largest larger.
+        """
         while (ends := self._fill(capacity, n_shards, at_best=True)) != self._fill(capacity, n_shards, at_best=False):
             self._fetch_around(ends)
         while len(self.known) <= n_shards and self.hidden.any():
@@ -58,11 +63,15 @@ class Boundaries:
         places = np.unique(self.known.searchsorted([0, *ends]))
         while len(places) < min(n_shards + 1, len(self.known)):
             widest = np.argmax(np.diff(self.known[places]) * (np.diff(places) > 1))
-            first, last = places[widest : widest + 2]
-            middle = self.known.searchsorted((self.known[first] + self.known[last]) // 2)
-            places = np.insert(places, widest + 1, np.clip(middle, first + 1, last - 1))
+            places = np.insert(places, widest + 1, self._middle(*places[widest : widest + 2]))
+        for cut in [*range(len(places) - 2, 0, -1)] * EVENING_SWEEPS:
+            places[cut] = self._middle(places[cut - 1], places[cut + 1])
         return self.known[places[:-1]].tolist()
 
+    def _middle(self, first: int, last: int) -> int:
+        """The place of the known boundary that best halves the stretch between two others."""
+        return first + 1 + np.abs(2 * self.known[first + 1 : last] - self.known[first] - self.known[last]).argmin()
+
     def _fill(self, capacity: int, n_shards: int, at_best: bool) -> list[int]:
         """Where greedily filled shards end, at best or at worst. A group beyond the capacity has a shard to itself."""
         ends, end = [], 0
