@@ -7,6 +7,7 @@ import pytest
 from tests import brute_force
 from tests.brute_force import Dense, fold_aucs, standardized
 from tests.support import run_together
+from widescore import CannotFitError
 from widescore.queries import fits, studies
 from widescore.queries.inputs import panel_features, train_features
 
@@ -204,3 +205,12 @@ def test_the_component_study_at_full_width(result_of, full_width):
     logistic = fold_aucs(people.x, people.y, folds, 0.01, balanced=False, n_components=100)
     log_loss = log_loss_aucs(people.x, people.y, folds, 1e-4, n_components=100)
     assert [rows[0].auc_mean, rows[3].auc_mean] == pytest.approx([logistic.mean(), log_loss.mean()], abs=0.002)
+
+
+@pytest.mark.parametrize("query", [fits.full_width_train_and_score, studies.full_width_pca_study])
+def test_full_width_jobs_refuse_a_class_with_fewer_rows_than_folds(spark, data_dir, tmp_path, query):
+    people = pq.read_table(f"{data_dir}/full_train.parquet").drop_null().sort_by("breast_cancer")
+    for name in ("full_train", "full_test"):
+        pq.write_table(people.take([*range(20), *range(len(people) - 4, len(people))]), tmp_path / f"{name}.parquet")
+    with pytest.raises(CannotFitError, match="fewer rows than folds"):
+        query(spark, str(tmp_path))

@@ -153,6 +153,13 @@ def test_exploration_and_ranking(spark, table):
     assert [first.auc_mean, second.auc_mean] == sorted([row.logistic_auc_mean, row.forest_auc_mean], reverse=True)
 
 
+def test_the_exploration_reports_every_label_value(spark):
+    people = noise(400, 2) | {"breast_cancer": [*range(150), *[0, 1] * 125]}
+    with feature_table(cohort_of(spark, people)) as table:
+        found = explore.explore(table, threshold=0, recipes={"logistic": Recipe(Logistic())})
+    assert sorted(found.label_counts) == list(range(150))
+
+
 def test_the_full_forest_keeps_up_with_logistic_regression(spark, data_dir):
     strong = Dense.of(pq.read_table(f"{data_dir}/cohort_train.parquet")).screened(0.6)
     found = fits.random_forest(spark, data_dir).toPandas().sort_values("id")
