@@ -28,7 +28,7 @@ def test_measures_equal_those_from_the_libraries(spark, tokenizers):
     lines = map(bytes.split, queries.tokenizer_path(queries.BYTE_RANKS).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     encoding = tiktoken.Encoding("test", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
-    references = {
+    libraries = {
         "pieces": (library.encode, library.is_byte),
         "bytes": (lambda word: encoding.encode_ordinary(" " + word), lambda token: "�" in encoding.decode([token])),
     }
@@ -36,7 +36,7 @@ def test_measures_equal_those_from_the_libraries(spark, tokenizers):
     rows = measure_fertility(with_clashes(documents(spark, texts), "script", "n_words"), tokenizers).collect()
     for text, row in zip(texts, rows, strict=True):
         assert counted_by_hand(text).items() <= row.asDict().items()
-        for name, (encode, is_byte) in references.items():
+        for name, (encode, is_byte) in libraries.items():
             ids = [token for word in words_of(text) for token in encode(word)]
             n = max(len(ids), 1)
             entropy = -sum(count / n * math.log2(count / n) for count in Counter(ids).values())

@@ -51,8 +51,10 @@ class QualityClassifier:
         """
         order = [F.xxhash64("doc_id", F.lit(training.seed)), F.col("doc_id")]
         usable = binary_labels(labels, "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
+        # Thinning first keeps the one task that finishes the sample small, however many partitions feed it.
+        thinned = usable.where(F.pmod(order[0], max(usable.count(), 1)) < 2 * max_documents)
         inputs = docs.select("doc_id", *_inputs(docs, metadata))
-        sample = inputs.join(F.broadcast(usable.orderBy(*order).limit(max_documents)), "doc_id")
+        sample = inputs.join(F.broadcast(thinned.orderBy(*order).limit(max_documents)), "doc_id")
 
         def compute(texts: pa.Array, tags: pa.Array, doc_ids: pa.Array, marks: pa.Array) -> dict:
             rows = featurize(texts, tags)

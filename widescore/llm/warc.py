@@ -126,8 +126,8 @@ def _page_record(payload: bytes, page_id: int | None, url: str | None, original:
     }
     if original is None:
         return format_record(headers, HTTP_HEAD % len(payload) + payload)
-    reference = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(original), "WARC-Truncated": "length"}
-    return format_record(headers | reference, HTTP_HEAD % len(payload))
+    revisit = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(original), "WARC-Truncated": "length"}
+    return format_record(headers | revisit, HTTP_HEAD % len(payload))
 
 
 def _gzip_member(record: bytes) -> bytes:
