@@ -19,7 +19,7 @@ from widescore.plans.joins import summary
 SCORE_PREFIX = "prs_"
 NAMES_METADATA = "score_names"
 UNIQUE_METADATA = "unique"
-MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_IDS = 100_000
 
 
 def numbered_scores(count: int) -> tuple[str, ...]:

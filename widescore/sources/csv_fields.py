@@ -35,8 +35,11 @@ def as_decimals(fields: Column) -> Column:
     return F.when(plain, fields.try_cast("array<double>")).otherwise(F.transform(fields, as_decimal))
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of one comma-separated line, or null if its quoting is broken."""
+def split_fields(line: Column, needed: int | None = None) -> Column:
+    """The unquoted fields of one comma-separated line, or null if its quoting is broken.
+
+    If only the first few are ``needed``, the rest may be left unsplit.
+    """
 
     def unquote(field: Column) -> Column:
         inner = field.substr(F.lit(2), F.length(field) - 2)
@@ -44,4 +47,5 @@ def split_fields(line: Column) -> Column:
 
     closed = F.concat(line, F.lit(","))
     quoted_fields = F.transform(F.regexp_extract_all(closed, F.lit(f"({FIELD}),")), unquote)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(closed.rlike(rf"\A(?:(?:{FIELD}),)++\z"), quoted_fields)
+    bare_fields = F.split(line, ",", needed + 1 if needed else -1)
+    return F.when(~line.contains('"'), bare_fields).when(closed.rlike(rf"\A(?:(?:{FIELD}),)++\z"), quoted_fields)

@@ -53,7 +53,8 @@ def read_csv_cohort(
         raise InputError(f"The header of {path} repeats a column name")
     names, labelled = roles.scores_among(header), roles.label in places
     score_places = constant_list(map(places.get, names), "int")
-    id_field = F.get("fields", places[roles.id])
+    # Looking for repeated ids reads nothing else, and should not pay for splitting thousands of fields.
+    id_field = F.get("fields" if multiline else split_fields(F.col("line"), places[roles.id] + 1), places[roles.id])
     fields = records.select(
         id_field.alias("id_field"),
         (as_integer(id_field, "bigint") if integer_ids else present(id_field)).alias("id"),
@@ -94,7 +95,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def _line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header, and each line's ``fields``.
+    """The header, and each ``line`` with its ``fields``.
 
     Spark's reader skips and compares the headers but is kept from splitting: one loop over a line's
     fields is several times as fast as code generated for thousands of columns.
@@ -102,7 +103,7 @@ def _line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]
     lines = spark.read.csv(path, sep=NO_SEPARATOR, quote="", header=True, enforceSchema=False, mode="FAILFAST")
     if not lines.columns:
         raise InputError(f"{path} has no header")
-    return next(csv.reader(lines.columns)), lines.toDF("line").select(split_fields(F.col("line")).alias("fields"))
+    return next(csv.reader(lines.columns)), lines.toDF("line").withColumn("fields", split_fields(F.col("line")))
 
 
 def _multiline_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
