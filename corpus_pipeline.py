@@ -54,7 +54,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's piece ``ids``, their number, and whether they decode to its very text; null counts as empty."""
     vocabulary = PieceVocabulary.load(tokenizer_path(PIECE_MODEL))
-    rows = pieces.decode(pieces.encode(docs, vocabulary), vocabulary)
+    rows = pieces.round_trip(docs, vocabulary)
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     return rows.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), lossless.alias("lossless"))
 

@@ -80,3 +80,5 @@ def _blocks(columns: list[pa.Array], block_bytes: int) -> Iterator[list[pa.Array
     block_of_row = (np.cumsum(sizes) - sizes) // block_bytes
     for start, end in pairwise([*np.flatnonzero(np.diff(block_of_row, prepend=-1)), len(first)]):
         yield [column.slice(start, end - start) for column in columns]
+    # Workers outlive their tasks, and Arrow would keep the peak of each for good.
+    pa.default_memory_pool().release_unused()

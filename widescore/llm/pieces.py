@@ -9,6 +9,7 @@ No merge can cross two bytes that are neighbours in no piece. Texts are cut at s
 
 import heapq
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from widescore.llm import arrays
 from widescore.llm.batches import whole_text, with_computed
 from widescore.llm.piece_vocabulary import CONTROL, NO_PIECE, NORMAL, SPACE_MARK, PieceVocabulary
 
-ENCODING_BLOCK_BYTES = 4 << 20
+IDS, DECODED = "ids array<int>", "decoded string"
+ENCODING_BLOCK_BYTES = 2 << 20
 MAX_LOCKSTEP_SYMBOLS = 48
 
 
@@ -34,14 +36,7 @@ def encode(docs: DataFrame, vocabulary: PieceVocabulary, check_every: int = 32)
     Null and empty texts give no ids. Every row is kept, repeated ones too, and so is every other column;
     an earlier ``ids`` is replaced.
     """
-    library, for_segments = vocabulary.library(), vocabulary.library(opens_with_space=False)
-
-    def compute(texts: pa.Array) -> dict:
-        ids = encode_texts(texts, vocabulary, for_segments)
-        _check(ids[::check_every], library.encode(texts[::check_every].to_pylist(), num_threads=1))
-        return {"ids": ids}
-
-    return with_computed(docs, [whole_text()], compute, "ids array<int>", ENCODING_BLOCK_BYTES)
+    return with_computed(docs, [whole_text()], _encoder(vocabulary, check_every), IDS, ENCODING_BLOCK_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: PieceVocabulary, check_every: int = 32) -> DataFrame:
@@ -50,15 +45,18 @@ def decode(rows: DataFrame, vocabulary: PieceVocabulary, check_every: int = 32)
     A null or empty list gives the empty text, null ids are skipped, and each byte that is not part of a
     character gives U+FFFD. An id outside the vocabulary fails the job. An earlier ``decoded`` is replaced.
     """
-    library = vocabulary.library()
+    return with_computed(rows, [F.col("ids")], _decoder(vocabulary, check_every), DECODED)
 
-    def compute(ids: pa.ListArray) -> dict:
-        ids = _without_nulls(ids)
-        texts = decode_ids(ids, vocabulary)
-        _check(texts[::check_every], [library.decode(row) if row else "" for row in ids[::check_every].to_pylist()])
-        return {"decoded": texts}
 
-    return with_computed(rows, [F.col("ids")], compute, "decoded string")
+def round_trip(docs: DataFrame, vocabulary: PieceVocabulary, check_every: int = 32) -> DataFrame:
+    """``encode`` and then ``decode`` in one step, so that a task needs one Python process rather than two."""
+    encoder, decoder = _encoder(vocabulary, check_every), _decoder(vocabulary, check_every)
+
+    def compute(texts: pa.Array) -> dict:
+        encoded = encoder(texts)
+        return encoded | decoder(encoded["ids"])
+
+    return with_computed(docs, [whole_text()], compute, f"{IDS}, {DECODED}", ENCODING_BLOCK_BYTES)
 
 
 def encode_texts(
@@ -94,6 +92,29 @@ def decode_ids(ids: pa.ListArray, vocabulary: PieceVocabulary) -> pa.Array:
     )
 
 
+def _encoder(vocabulary: PieceVocabulary, check_every: int) -> Callable[[pa.Array], dict]:
+    library, for_segments = vocabulary.library(), vocabulary.library(opens_with_space=False)
+
+    def compute(texts: pa.Array) -> dict:
+        ids = encode_texts(texts, vocabulary, for_segments)
+        _check(ids[::check_every], library.encode(texts[::check_every].to_pylist(), num_threads=1))
+        return {"ids": ids}
+
+    return compute
+
+
+def _decoder(vocabulary: PieceVocabulary, check_every: int) -> Callable[[pa.ListArray], dict]:
+    library = vocabulary.library()
+
+    def compute(ids: pa.ListArray) -> dict:
+        ids = _without_nulls(ids)
+        texts = decode_ids(ids, vocabulary)
+        _check(texts[::check_every], [library.decode(row) if row else "" for row in ids[::check_every].to_pylist()])
+        return {"decoded": texts}
+
+    return compute
+
+
 def _first_symbols(segments: pa.Array, vocabulary: PieceVocabulary) -> tuple[np.ndarray, np.ndarray]:
     """One piece per character, or one per byte of a character that the vocabulary lacks."""
     data, offsets = arrays.bytes_of(segments)

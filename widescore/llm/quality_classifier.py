@@ -68,7 +68,7 @@ class QualityClassifier:
             sizes = rows.groupBy("doc_id").agg(F.sum(F.size("features")).alias("size"))
             so_far = sizes.withColumn("size", F.sum("size").over(Window.orderBy(*order)))
             fitting = F.broadcast(so_far.where(F.col("size") <= max_values))
-            table = rows.join(fitting, "doc_id", "left_semi").toArrow().sort_by("doc_id")
+            table = rows.join(fitting, "doc_id", "left_semi").orderBy("doc_id").toArrow()
         (features, offsets), (values, _) = arrays.from_lists(table["features"]), arrays.from_lists(table["values"])
         rows = SparseRows(features, values, offsets)
         return cls(FactorisationMachine.fit(rows, table["label"].to_numpy(), N_FEATURES, training), tuple(metadata))

@@ -92,8 +92,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and report the number of pieces and digests of both results."""
     vocabulary = PieceVocabulary.load(tokenizer_path(PIECE_MODEL))
-    encoded = pieces.encode(read_table(spark, data_dir, "documents"), vocabulary).select("doc_id", "ids")
-    return pieces.decode(encoded, vocabulary).select(
+    return pieces.round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
