@@ -39,7 +39,8 @@ def corpus(spark):
     return documents(spark, texts), small_frame(spark, marks, "doc_id long, quality int")
 
 
-def test_held_out_texts_are_told_apart_however_the_rows_are_arranged(corpus):
+def test_held_out_texts_are_told_apart_however_the_rows_are_arranged(corpus, monkeypatch):
+    monkeypatch.setattr("widescore.llm.quality_classifier.VALUES_PER_SHARD", 2500)
     docs, labels = corpus
     scores = by_id(QualityClassifier.fit(docs, labels, max_documents=40, training=BRIEF).score(docs), "score")
     assert all((scores[seed] >= 0.5) == (seed % 3 > 0) for seed in range(60, 90))

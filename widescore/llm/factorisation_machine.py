@@ -50,7 +50,7 @@ class FactorisationMachine:
         if not 0 < labels.sum() < len(labels):
             return model
         random, seen = np.random.default_rng(training.seed), arrays.sorted_set(rows.features)
-        model.factors[seen] = random.normal(0, 0.01, (len(seen), training.rank))
+        model.factors[seen] = random.normal(0, 0.01, model.factors.shape)[seen]
         parameters = (model.weights, training.learning_rate), (model.factors, training.factor_learning_rate)
         squares = [np.full_like(values, 1e-3) for values, _ in parameters]
         for chosen in random.integers(len(labels), size=(training.steps, training.batch_size)):

@@ -4,13 +4,14 @@ Pairwise interactions let a statistic mean different things in different company
 normal in a poem and a warning in a long text full of symbols.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -18,13 +19,14 @@ from widescore.llm import arrays
 from widescore.llm.batches import map_blocks, whole_text, with_computed
 from widescore.llm.factorisation_machine import FactorisationMachine, SparseRows, Training
 from widescore.llm.structure import structure_counts
-from widescore.llm.tables import binary_labels, working_tables
+from widescore.llm.tables import Store, binary_labels, working_tables
 from widescore.llm.words import Words, in_range, is_any_of, split_words
 
 WORD_FEATURES = 1 << 17
 METADATA_FEATURES = 1 << 12
 METADATA_VALUE = 0.25
 N_STATISTICS = 14
+VALUES_PER_SHARD = 2_500_000
 N_FEATURES = WORD_FEATURES + METADATA_FEATURES + N_STATISTICS
 
 
@@ -40,14 +42,13 @@ class QualityClassifier:
         labels: DataFrame,
         metadata: Sequence[str] = (),
         max_documents: int = 20_000,
-        max_values: int = 10_000_000,
         training: Training = Training(),
     ) -> "QualityClassifier":
         """Learn from the ``quality`` of ``labels``, where 1 is good, using the text and the columns in ``metadata``.
 
-        Tasks turn a random sample of at most ``max_documents`` labelled documents into features, and the model is
-        fitted to as many of those as hold ``max_values`` values together. Null, stray and conflicting labels are
-        ignored, and repeated rows count once. Without labels every score is 0.5, so that nothing is rejected.
+        The model is fitted to a random sample of at most ``max_documents`` labelled documents. Null, stray and
+        conflicting labels are ignored, and repeated rows count once. Without labels every score is 0.5, so that
+        nothing is rejected.
         """
         order = [F.xxhash64("doc_id", F.lit(training.seed)), F.col("doc_id")]
         usable = binary_labels(labels, "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -64,14 +65,7 @@ class QualityClassifier:
         schema = "doc_id long, label int, features array<int>, values array<float>"
         with working_tables(docs.sparkSession, "quality") as store:
             rows = map_blocks(sample.select("text", "tags", F.col("doc_id").cast("long"), "label"), compute, schema)
-            rows = store(rows.distinct())
-            sizes = rows.groupBy("doc_id").agg(F.sum(F.size("features")).alias("size"))
-            so_far = sizes.withColumn("size", F.sum("size").over(Window.orderBy(*order)))
-            fitting = F.broadcast(so_far.where(F.col("size") <= max_values))
-            table = rows.join(fitting, "doc_id", "left_semi").orderBy("doc_id").toArrow()
-        (features, offsets), (values, _) = arrays.from_lists(table["features"]), arrays.from_lists(table["values"])
-        rows = SparseRows(features, values, offsets)
-        return cls(FactorisationMachine.fit(rows, table["label"].to_numpy(), N_FEATURES, training), tuple(metadata))
+            return cls(_fitted(store(rows.distinct()), training, store), tuple(metadata))
 
     def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
         """Add ``output``, the probability that the whole text is of good quality, without any shuffle.
@@ -105,6 +99,27 @@ def featurize(texts: pa.Array, tags: pa.ListArray) -> SparseRows:
     return SparseRows((keys[order] % N_FEATURES).astype(np.int32), values[order].astype(np.float32), offsets)
 
 
+def _fitted(examples: DataFrame, training: Training, store: Store) -> FactorisationMachine:
+    """Fit a machine to each bounded shard of the examples, all from the same start, and average their parameters."""
+
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("doc_id")
+        (features, offsets), (values, _) = arrays.from_lists(shard["features"]), arrays.from_lists(shard["values"])
+        rows = SparseRows(features, values, offsets)
+        machine = FactorisationMachine.fit(rows, shard["label"].to_numpy(), N_FEATURES, training)
+        parameters = np.column_stack([machine.weights, machine.factors]).tobytes()
+        return pa.table({"n_rows": [len(shard)], "bias": [machine.bias], "parameters": [parameters]})
+
+    n_shards = math.ceil((examples.agg(F.sum(F.size("features"))).first()[0] or 1) / VALUES_PER_SHARD)
+    shards = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), n_shards)).groupBy("shard")
+    machines = store(shards.applyInArrow(fit_shard, "n_rows long, bias double, parameters binary"))
+    n_rows, bias, mean = examples.count(), 0.0, np.zeros((N_FEATURES, 1 + training.rank))
+    for machine in machines.toLocalIterator():
+        bias += machine.n_rows / n_rows * machine.bias
+        mean += machine.n_rows / n_rows * np.frombuffer(machine.parameters, np.float32).reshape(mean.shape)
+    return FactorisationMachine(bias, mean[:, 0].astype(np.float32), mean[:, 1:].astype(np.float32))
+
+
 def _inputs(docs: DataFrame, metadata: Sequence[str]) -> list[Column]:
     """The text, and a feature number for each metadata value; numbers count by their order of magnitude."""
 
