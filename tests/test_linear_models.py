@@ -51,7 +51,7 @@ def test_separable_classes_with_hardly_any_penalty(spark):
     dense = Dense.of(made_up_people(12, seed=2, dirty=False))
     with feature_table(cohort_of(spark, made_up_people(12, seed=2, dirty=False))) as table:
         model = fit(table, Recipe(LogLoss(alpha=1e-7)))
-    z, residuals = model.projection(dense.x), model.probabilities(dense.x) - dense.y
+    z, residuals = model.projection(dense.x), model.block_scorer()(dense.x) - dense.y
     assert np.abs(residuals).max() < 1e-3
     assert residuals @ z / 12 == pytest.approx(-1e-7 * model.predictor.coefficients, abs=1e-9)
 

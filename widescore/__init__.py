@@ -19,6 +19,7 @@ from widescore.session import build_session
 from widescore.sources.tables import read_cohort
 
 # Tasks carry the few helpers that they call, so the package need not be installed on executors.
+# Aliases made by the ``type`` statement cannot travel that way, which is why the package uses plain ones.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [

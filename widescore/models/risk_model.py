@@ -2,6 +2,7 @@
 
 import io
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
@@ -39,9 +40,13 @@ class RiskModel:
         names = self.space.names
         return tuple(names[position] for position in self.projection.positions)
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """A linear model's case probability for each row of a block with the features of ``space``."""
-        return self.predictor.probabilities(self.projection(features))
+    def block_scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function giving a linear model's case probability for each row of a block with the features of ``space``.
+
+        It holds only the model's numbers, so that tasks need not load the rest of the library and MLlib.
+        """
+        plane, projection = self.predictor, self.projection
+        return lambda features: plane.probabilities(projection(features))
 
     def with_probability(self, rows: DataFrame, features: Column, scorable: Column, output: str) -> DataFrame:
         """Add the case probability from the ``features`` of ``space`` to a table or stream.
@@ -51,7 +56,8 @@ class RiskModel:
         width = len(self.space.names)
         features = F.when(scorable, features).otherwise(F.array_repeat(F.lit(0.0), width))
         if isinstance(self.predictor, Hyperplane):
-            probability = map_lists(lambda block: self.probabilities(block)[:, None], features, width)[0]
+            scorer = self.block_scorer()
+            probability = map_lists(lambda block: scorer(block)[:, None], features, width)[0]
             return rows.withColumn(output, F.when(scorable, probability))
         scored = self.predictor.with_probability(rows, map_lists(self.projection, features, width), "_probability")
         return scored.withColumn(output, F.when(scorable, F.col("_probability"))).drop("_probability")

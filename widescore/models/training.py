@@ -30,7 +30,7 @@ class Fit(NamedTuple):
     held_out: int | None = None
 
 
-type Batch = dict[Fit, TrainingSet]
+Batch = dict[Fit, TrainingSet]
 
 
 @dataclass(frozen=True)
@@ -119,12 +119,12 @@ def _models(table: FeatureTable, batch: Batch) -> dict[Fit, RiskModel]:
 def _linear_predictions(table: FeatureTable, models: Mapping[Fit, RiskModel], all_folds: bool) -> Predictions:
     """One pass for all models. Where each predicts only its own fold, the fits of a recipe share a column."""
     width, places, columns = table.width, {}, {}
-    by_fold: Sequence[list[tuple[int, RiskModel]]] = [[] for _ in range(table.n_folds)]
+    by_fold: Sequence[list[tuple[int, Callable]]] = [[] for _ in range(table.n_folds)]
     for request, model in models.items():
         for fold in range(table.n_folds):
             if all_folds or fold == request.held_out:
                 columns[request] = places.setdefault(request if all_folds else request.recipe, len(places))
-                by_fold[fold].append((columns[request], model))
+                by_fold[fold].append((columns[request], model.block_scorer()))
     n_columns = len(places)
 
     @F.arrow_udf("array<double>")
@@ -134,8 +134,8 @@ def _linear_predictions(table: FeatureTable, models: Mapping[Fit, RiskModel], al
         for fold in np.unique(folds):
             rows = folds == fold
             block = features[rows]
-            for column, model in by_fold[fold]:
-                result[rows, column] = model.probabilities(block)
+            for column, scorer in by_fold[fold]:
+                result[rows, column] = scorer(block)
         return to_lists(result)
 
     rows = table.rows.select("id", "label", "fold", probabilities("features", "fold").alias("features"))

@@ -32,7 +32,7 @@ MAX_TASK_CELLS = 16_000_000
 
 VECTOR, TOTAL, SHARE = "_tree_inputs", "_tree_total", "_tree_share"
 
-type Part = RandomForestRegressionModel | GBTClassificationModel
+Part = RandomForestRegressionModel | GBTClassificationModel
 
 
 @dataclass(frozen=True)
