@@ -16,7 +16,7 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 BLOCK_BYTES = 1 << 20
 
-type Columns = Mapping[str, np.ndarray | pa.Array | list]
+Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
 def whole_text() -> Column:

@@ -12,7 +12,7 @@ from widescore.sources.folders import temporary_folder
 
 MAX_BROADCAST_ROWS = 2_000_000
 
-type Store = Callable[[DataFrame], DataFrame]
+Store = Callable[[DataFrame], DataFrame]
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
