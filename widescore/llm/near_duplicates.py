@@ -110,13 +110,13 @@ def _link(known_links: DataFrame, members: DataFrame, sets: DataFrame, min_perce
     """The root of every document that is not the first of its group."""
     members = members.join(store(verification.possible_partners(sets, min_percent)), "doc_id")
     members = store(verification.unsettled(members.withColumn("component", F.col("doc_id"))))
-    first = verification.Blocking.of(members, store)
+    first = verification.Blocking.of_documents(members, store)
     links = first.verify(first.nearby_tiles(), sets, min_percent)
     roots = connected_components(store(links.unionByName(known_links)), store)
 
     members = store(verification.unsettled(with_roots(first.across_blocks(members), "component", roots)))
     if members.isEmpty():
         return roots
-    second = verification.Blocking.of(members, store)
-    links = second.verify(second.remaining_tiles(), sets, min_percent)
-    return merged_roots(roots, connected_components(store(links), store))
+    second = verification.Blocking.of_components(members, store)
+    links = store(second.verify(second.remaining_tiles(), sets, min_percent))
+    return roots if links.isEmpty() else merged_roots(roots, connected_components(links, store))

@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widescore.llm import arrays
@@ -59,27 +59,40 @@ class Blocking:
     touched: DataFrame
 
     @classmethod
-    def of(cls, members: DataFrame, store: Store) -> "Blocking":
+    def of_documents(cls, members: DataFrame, store: Store) -> "Blocking":
+        """Before any link is known, each document joins the smallest leader among its buckets."""
+        return cls._divided(_with_leader(members).withColumn("bulk", F.lit(None).cast("long")), members, store)
+
+    @classmethod
+    def of_components(cls, members: DataFrame, store: Store) -> "Blocking":
         """A large component is a home by itself. Other documents join the smallest leader among their buckets."""
-        docs = members.groupBy("doc_id", "component", "weight").agg(F.min("leader").alias("leader"))
+        docs = _with_leader(members)
         bulk = summary(docs, "component", F.sum("weight").alias("bulk"), F.count("*").alias("n_documents"))
         large = bulk.where((F.col("bulk") >= BLOCK_WEIGHT // 4) & (F.col("n_documents") > 1)).drop("n_documents")
+        return cls._divided(docs.join(large, "component", "left"), members, store)
+
+    @classmethod
+    def _divided(cls, docs: DataFrame, members: DataFrame, store: Store) -> "Blocking":
+        """Divide homes into blocks. Each row also names the ``first`` block of its home, which spares later joins."""
+
+        def block_of(doc_id: str) -> Column:
+            return F.xxhash64("home", F.pmod(F.xxhash64(doc_id), "n_blocks"))
+
         home = F.when(F.col("bulk").isNull(), F.xxhash64("leader")).otherwise(F.xxhash64("component", "bulk"))
-        docs = docs.join(large, "component", "left").withColumn("home", home)
-        homes = summary(docs, "home", F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("n_blocks"))
-        block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("block")
-        documents = store(docs.join(homes, "home").select("doc_id", "component", "home", "bulk", block))
+        docs = docs.withColumn("home", home)
+        n_blocks = F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("n_blocks")
+        homes = summary(docs, "home", n_blocks, F.min("doc_id").alias("first_id"))
+        blocks = block_of("doc_id").alias("block"), block_of("first_id").alias("first")
+        documents = store(docs.join(homes, "home").select("doc_id", "component", "home", "bulk", *blocks))
         placed = members.select("bucket", "doc_id").join(documents, "doc_id")
-        touched = placed.groupBy("bucket", "home", "bulk", "block")
+        touched = placed.groupBy("bucket", "home", "bulk", "block", "first")
         return cls(documents, store(touched.agg(F.min("component").alias("low"), F.max("component").alias("high"))))
 
     def nearby_tiles(self) -> DataFrame:
         """Each block with the first block of its home, and that with the first of a home that shares a bucket."""
-        blocks = self.documents.select("home", "block").distinct()
-        firsts = summary(blocks, "home", F.min("block").alias("first"))
-        homes = self.touched.select("bucket", "home").distinct().join(firsts, "home")
-        across = homes.join(summary(homes, "bucket", F.min("first").alias("block")), "bucket")
-        return _tiles(blocks.join(firsts, "home").unionByName(across.drop("bucket")), "first", "block")
+        hubs = summary(self.touched, "bucket", F.min("first").alias("hub"))
+        partner = F.explode(F.array("block", "hub")).alias("partner")
+        return _tiles(self.touched.join(hubs, "bucket").select("first", partner), "first", "partner")
 
     def remaining_tiles(self) -> DataFrame:
         """Every two blocks that hold members of one bucket from different components.
@@ -107,6 +120,10 @@ class Blocking:
         return by_tile.applyInArrow(lambda tile: _spanning_links(tile, min_percent), "low long, high long")
 
 
+def _with_leader(members: DataFrame) -> DataFrame:
+    return members.groupBy("doc_id", "component", "weight").agg(F.min("leader").alias("leader"))
+
+
 def _tiles(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.least(one, other).alias("left"), F.greatest(one, other).alias("right")).distinct()
 
