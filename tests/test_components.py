@@ -7,7 +7,8 @@ from tests import brute_force
 from tests.brute_force import Dense, principal_components, standardized
 from tests.support import TINY, cohort_of, made_up_people, noise
 from widescore import CannotFitError, Pca, Pls, RandomizedPca, feature_table
-from widescore.operators import pca
+from widescore.jobs.reduction_studies import linear_models_by_components
+from widescore.operators import pca, randomized_pca
 from widescore.operators.correlation import correlations
 from widescore.operators.reduction import component_loadings, component_scores, learn_components, separability
 from widescore.queries import components
@@ -142,3 +143,22 @@ def test_variance_beside_auc_for_the_full_width_sample(spark, data_dir):
     found = components.component_separability(spark, data_dir).toPandas()
     assert found.ratio.to_numpy() == pytest.approx(ratios[:count])
     assert found.auc.to_numpy() == pytest.approx(0.5 + abs(brute_force.aucs(z @ directions[:, :count], people.y) - 0.5))
+
+
+def test_many_components_are_searched_one_fold_at_a_time_in_a_bounded_basis(spark, monkeypatch):
+    held, multiply = [], randomized_pca._multiply
+
+    def watched(searches):
+        held.append(sum(search.basis.size for search in searches))
+        multiply(searches)
+
+    with feature_table(cohort_of(spark, noise(400, 200))) as table:
+        expected = linear_models_by_components(table, (10, 40)).toPandas()
+        monkeypatch.setattr(randomized_pca, "_multiply", watched)
+        monkeypatch.setattr(randomized_pca, "MAX_BASIS_NUMBERS", 200 * 90)
+        monkeypatch.setattr(randomized_pca, "STRIP_FEATURES", 64)
+        monkeypatch.setattr("widescore.plans.matrix.MAX_SHIPPED_NUMBERS", 200 * 130)
+        found = linear_models_by_components(table, (10, 40)).toPandas()
+    assert max(held) <= 200 * 90
+    assert found.explained_pct.to_numpy() == pytest.approx(expected.explained_pct.to_numpy(), rel=2e-3)
+    assert found.auc_mean.to_numpy() == pytest.approx(expected.auc_mean.to_numpy(), abs=0.01)
