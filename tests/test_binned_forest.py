@@ -84,3 +84,18 @@ def test_a_root_too_small_to_split_predicts_the_weighted_share_of_cases(table):
     stumps = [replace(FOREST, min_split=10_000, balanced=balanced) for balanced in (True, False)]
     for probabilities, share in zip(predicted(table, *stumps), (0.5, table.classes.cases / table.height)):
         assert probabilities == pytest.approx(np.full(6000, share), abs=0.01)
+
+
+def test_forests_of_several_depths_and_sizes_are_grown_once(table, monkeypatch):
+    grown, grow = [], trees.grow_forest
+
+    def watched(table, training, forest):
+        grown.append(forest)
+        return grow(table, training, forest)
+
+    monkeypatch.setattr(trees, "grow_forest", watched)
+    forests = replace(FOREST, max_depth=2), replace(FOREST, n_trees=3)
+    together = predicted(table, *forests)
+    assert grown == [FOREST]
+    for forest, probabilities in zip(forests, together):
+        assert probabilities.tolist() == predicted(table, forest)[0].tolist()
