@@ -130,3 +130,18 @@ def test_a_threshold_that_keeps_nothing_has_no_auc_and_the_first_of_equals_wins(
         (2, False, True),
         (2, False, False),
     ]
+
+
+def test_the_many_passes_of_a_wide_fit_read_packed_blocks(spark, as_if_wide, monkeypatch):
+    read, take_step = set(), linear._take_step
+
+    def watched(matrix, unfinished):
+        read.add((dict(matrix.rows.dtypes)["features"], matrix.rows.is_cached))
+        take_step(matrix, unfinished)
+
+    monkeypatch.setattr(linear, "_take_step", watched)
+    monkeypatch.setattr("widescore.plans.matrix.PACKED_BLOCK_CELLS", 6)
+    with feature_table(cohort_of(spark, TINY)) as table:
+        found = fit(table.keep(["a", "d"]), Recipe(LogLoss(alpha=0.125))).coefficients(standardized=True)
+    assert read == {("binary", True)}
+    assert list(found.values()) == pytest.approx([0.800278, 0.446678, -0.625328], abs=1e-5)
