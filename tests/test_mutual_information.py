@@ -1,12 +1,15 @@
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
 from tests.brute_force import Dense
-from tests.support import TINY, cohort_of, made_up_people
+from tests.support import TINY, cohort_of, made_up_people, physical_plan
 from widescore import feature_table
 from widescore.functions.special import digamma
+from widescore.operators import mutual_information
 from widescore.operators.mutual_information import estimate_mutual_information
 from widescore.queries import screens
 
@@ -67,3 +70,19 @@ def test_the_sample_cohort(spark, data_dir):
     assert found == pytest.approx(expected, abs=1.5 / np.sqrt(len(dense.y)))
     top = screens.top_k_by_mutual_information(spark, data_dir).orderBy("rank").collect()
     assert [row.feature for row in top] == sorted(dense.names, key=lambda name: -found[name])[:30]
+
+
+def test_the_cells_of_a_few_ranges_are_shuffled_once(spark, monkeypatch):
+    people, plans, settle_rims = made_up_people(), [], mutual_information._settle_rims
+    whole = estimates(spark, people)
+
+    def watched(runs, *rest):
+        counted = settle_rims(runs, *rest)
+        plans.extend(physical_plan(frame).partition("InMemoryTableScan")[0] for frame in (runs, counted))
+        return counted
+
+    monkeypatch.setattr(mutual_information, "_settle_rims", watched)
+    monkeypatch.setattr("widescore.plans.value_ranges.RANGE_CELLS", 400)
+    assert estimates(spark, people) == pytest.approx(whole, abs=1e-10)
+    assert not re.search(r"\bExchange", plans[0])
+    assert "BroadcastHashJoin" in plans[1]

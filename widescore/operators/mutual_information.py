@@ -13,6 +13,7 @@ each class, whose neighbourhoods may reach into other ranges. Their radii follow
 of all ranges, and they are then sent as *probes* to be counted in each range they may reach.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -24,12 +25,15 @@ from widescore.functions.special import digamma
 from widescore.operators.features import FeatureTable
 from widescore.operators.splits import SEED
 from widescore.plans.matrix import Matrix
-from widescore.plans.value_ranges import RANGE_KEYS, SortKey, map_ranges, range_count, sorted_runs
+from widescore.plans.value_ranges import RANGE_KEYS, SortKey, map_ranges, needs_slabs, range_count, sorted_runs
 from widescore.session import checkpointed, small_frame
 
 N_NEIGHBOURS = 3
 # Settling a point takes about as much memory as tallying this many plain cells.
 CELLS_PER_POINT = 8
+# Few enough points for a task to sort their runs without spilling.
+TASK_POINTS = 4_000_000
+POINTS_PROBED_AT_ONCE = 16_000
 
 RIM_POINT = np.dtype([("point", np.complex128), ("label", np.int32), ("value_range", np.int32), ("open", bool)])
 PROBE_SCHEMA = "feature_idx int, value_range int, probe long, ball binary"
@@ -74,10 +78,11 @@ def _crowding(table: FeatureTable, neighbours: Mapping[int, int], seed: int) ->
         entries = np.concatenate(list(pieces))
         yield place["feature_idx"], *_settle_range(entries, place["value_range"], neighbours, n_ranges == 1)
 
-    parts = map_ranges(runs, settle, "feature_idx int, crowding double, rim binary", BY_POINT)
+    tasks = math.ceil(table.height * table.width / TASK_POINTS) if n_ranges > 1 else None
+    parts = map_ranges(runs, settle, "feature_idx int, crowding double, rim binary", BY_POINT, tasks=tasks)
     if n_ranges > 1:
         settled = checkpointed(parts)
-        parts = settled.drop("rim").unionByName(_settle_rims(runs, settled, neighbours))
+        parts = settled.drop("rim").unionByName(_settle_rims(runs, settled, neighbours, needs_slabs(matrix, n_ranges)))
     totals = dict(parts.groupBy("feature_idx").sum("crowding").collect())
     return np.array([totals[column] for column in range(table.width)])
 
@@ -103,8 +108,11 @@ def _settle_range(
     return crowding, np.array(rim, RIM_POINT).tobytes()
 
 
-def _settle_rims(runs: DataFrame, settled: DataFrame, neighbours: Mapping[int, int]) -> DataFrame:
-    """The ``crowding`` of each row that its own range left open. No range receives more than 4k probes per class."""
+def _settle_rims(runs: DataFrame, settled: DataFrame, neighbours: Mapping[int, int], many_ranges: bool) -> DataFrame:
+    """The ``crowding`` of each row that its own range left open. No range receives more than 4k probes per class.
+
+    Unless there are ``many_ranges``, the probes are broadcast to the runs, which are then not shuffled again.
+    """
 
     def send_probes(rims: pa.Table) -> pa.Table:
         return _probes(rims, neighbours)
@@ -114,10 +122,10 @@ def _settle_rims(runs: DataFrame, settled: DataFrame, neighbours: Mapping[int, i
         return pa.array(digamma(counts.to_numpy()))
 
     probes = settled.groupBy("feature_idx").applyInArrow(send_probes, PROBE_SCHEMA)
+    by_range = probes.groupBy(*RANGE_KEYS).agg(F.collect_list(F.struct("probe", "ball")).alias("probes"))
     return (
-        probes.groupBy(*RANGE_KEYS)
-        .cogroup(runs.groupBy(*RANGE_KEYS))
-        .applyInArrow(_count_in_range, "feature_idx int, probe long, n_nearer long")
+        runs.join(by_range.hint("shuffle_hash" if many_ranges else "broadcast"), list(RANGE_KEYS))
+        .mapInArrow(_count_in_runs, "feature_idx int, probe long, n_nearer long")
         .groupBy("feature_idx", "probe")
         .agg(F.sum("n_nearer").alias("n_nearer"))
         .select("feature_idx", crowding("n_nearer").alias("crowding"))
@@ -147,14 +155,26 @@ def _probes(rims: pa.Table, neighbours: Mapping[int, int]) -> pa.Table:
     )
 
 
-def _count_in_range(probes: pa.Table, runs: pa.Table) -> pa.Table:
-    points = np.frombuffer(b"".join(runs["entries"].to_pylist()), BY_POINT.entry)["value"]
-    counts = []
-    for ball in probes["ball"].to_pylist():
-        centre, radius = np.frombuffer(ball, np.complex128)
-        offsets = points[np.abs(points.real - centre.real) <= radius.real] - centre
-        counts.append(np.count_nonzero((np.maximum(offsets, -offsets) < radius) | (offsets == 0)))
-    return probes.select(["feature_idx", "probe"]).append_column("n_nearer", pa.array(counts, pa.int64()))
+def _count_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each run and each of its ``probes``, the points of the run that lie within the probe's ball, if any do."""
+    for batch in batches:
+        counts = []
+        for entries, probes in zip(batch["entries"], batch["probes"]):
+            balls = np.frombuffer(b"".join(probes.values.field("ball").to_pylist()), np.complex128).reshape(-1, 2)
+            counts.append(_count_nearer(np.frombuffer(entries.as_buffer(), BY_POINT.entry)["value"], *balls.T))
+        features, counts = batch["feature_idx"].to_numpy().repeat(list(map(len, counts))), np.concatenate(counts)
+        found = {"feature_idx": features, "probe": batch["probes"].flatten().field("probe"), "n_nearer": counts}
+        yield pa.record_batch(found).filter(counts > 0)
+
+
+def _count_nearer(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    counts = np.zeros(len(centres), np.int64)
+    for part in np.split(points, range(POINTS_PROBED_AT_ONCE, len(points), POINTS_PROBED_AT_ONCE)):
+        balls, near = np.nonzero(np.abs(part.real - centres.real[:, None]) <= radii.real[:, None])
+        offsets = part[near] - centres[balls]
+        inside = (np.maximum(offsets, -offsets) < radii[balls]) | (offsets == 0)
+        counts += np.bincount(balls[inside], minlength=len(centres))
+    return counts
 
 
 def _kth_on_each_side(values: np.ndarray, k: int, before: complex, after: complex) -> tuple[np.ndarray, np.ndarray]:
