@@ -119,3 +119,17 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(InputError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
+
+
+def test_a_full_block_is_sorted_a_few_columns_at_a_time(spark, monkeypatch):
+    entries_of = value_ranges._entries_of
+
+    def bounded(cells, *rest):
+        if cells.size > 250_000:
+            raise MemoryError(f"{cells.size} cells are sorted at once")
+        return entries_of(cells, *rest)
+
+    monkeypatch.setattr(value_ranges, "_entries_of", bounded)
+    x, y = np.random.default_rng(0).normal(size=(600, 1000)), np.arange(600) % 2
+    matrix = Matrix(spark.createDataFrame(pa.table({"features": list(x), "label": y})).coalesce(1), 1000, 600, 1)
+    assert column_aucs(matrix).tolist() == brute_force.aucs(x, y).tolist()
