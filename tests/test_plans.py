@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -15,7 +16,7 @@ from widescore.operators.auc import class_tallies, column_aucs, grouped_auc
 from widescore.operators.evaluation import with_outcomes
 from widescore.operators.roc import roc_points
 from widescore.plans import value_ranges
-from widescore.plans.matrix import Matrix
+from widescore.plans.matrix import Matrix, summarize
 from widescore.queries import delivered, fits, preparation, profiles, screens, submitted
 from widescore.queries.inputs import scoring_cohort, train_features
 from widescore.session import CHECKPOINT_SETTING, scratch_path, shared_folder
@@ -133,3 +134,13 @@ def test_a_full_block_is_sorted_a_few_columns_at_a_time(spark, monkeypatch):
     x, y = np.random.default_rng(0).normal(size=(600, 1000)), np.arange(600) % 2
     matrix = Matrix(spark.createDataFrame(pa.table({"features": list(x), "label": y})).coalesce(1), 1000, 600, 1)
     assert column_aucs(matrix).tolist() == brute_force.aucs(x, y).tolist()
+
+
+def test_a_large_summary_does_not_make_tasks_read_without_bound(spark, monkeypatch):
+    def rows_by_task(features):
+        yield TaskContext.get().partitionId(), len(features)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr("widescore.plans.matrix.MAX_TASK_CELLS", 20)
+    rows = spark.range(0, 80, 1, 8).selectExpr("array(double(id)) AS features")
+    assert list(summarize(Matrix(rows, 1, 80, 8), rows_by_task, numbers=1000).values()) == [20] * 4
