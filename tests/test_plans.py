@@ -10,8 +10,8 @@ from pyspark import SparkContext, TaskContext
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import TINY, cohort_of, made_up_people, physical_plan
-from widescore import CannotFitError, InputError, Logistic, Recipe, cross_validate, feature_table, screened
+from tests.support import TINY, cohort_of, made_up_people, noise, physical_plan
+from widescore import CannotFitError, Cohort, InputError, Logistic, Recipe, cross_validate, feature_table, screened
 from widescore.operators.auc import class_tallies, column_aucs, grouped_auc
 from widescore.operators.evaluation import with_outcomes
 from widescore.operators.roc import roc_points
@@ -144,3 +144,13 @@ def test_a_large_summary_does_not_make_tasks_read_without_bound(spark, monkeypat
     monkeypatch.setattr("widescore.plans.matrix.MAX_TASK_CELLS", 20)
     rows = spark.range(0, 80, 1, 8).selectExpr("array(double(id)) AS features")
     assert list(summarize(Matrix(rows, 1, 80, 8), rows_by_task, numbers=1000).values()) == [20] * 4
+
+
+def test_a_large_split_of_a_wide_cohort_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr("widescore.operators.features.MIN_TASK_CELLS", 1)
+    monkeypatch.setattr("widescore.operators.features.MAX_PARTITION_CELLS", 20 * 1200)
+    people = spark.createDataFrame(pa.table(noise(100, 0) | {"scores": list(np.ones((100, 1200)))})).coalesce(1)
+    with feature_table(Cohort.from_frame(people)) as table:
+        sizes = [size for _, size in table.rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (5, 100)
+    assert max(sizes) < 35
