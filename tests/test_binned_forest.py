@@ -14,7 +14,7 @@ from widescore import Forest, Recipe, RiskModel, feature_table, fit
 from widescore.models import binned_forest, trees
 
 PEOPLE = made_up_people(6000)
-FOREST = Forest(n_trees=8, max_depth=6)
+FOREST = Forest(n_trees=8, max_depth=8)
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def test_trees_are_the_same_wherever_their_nodes_are_split(spark, table, monkeyp
     assert brute_force.auc(expected, Dense.of(PEOPLE).y) > 0.9
     monkeypatch.setattr("widescore.operators.features.MIN_TASK_CELLS", 1)
     monkeypatch.setattr(binned_forest, "MAX_BLOCK_ROWS", 500)
-    monkeypatch.setattr(binned_forest, "MAX_WAVE_NODES", 700)
+    monkeypatch.setattr(binned_forest, "MAX_WAVE_NODES", 3000)
     with feature_table(cohort_of(spark, PEOPLE[::-1])) as reordered:
         for cells in (1, 8000):
             monkeypatch.setattr(binned_forest, "MAX_SUBTREE_CELLS", cells)
@@ -71,7 +71,7 @@ def test_a_tree_equals_the_one_found_by_trying_every_split(spark):
 
 def test_a_saved_forest_of_several_waves_predicts_the_same(spark, table, tmp_path, monkeypatch):
     (expected,) = predicted(table, FOREST)
-    monkeypatch.setattr(binned_forest, "MAX_WAVE_NODES", 700)
+    monkeypatch.setattr(binned_forest, "MAX_WAVE_NODES", 3000)
     fit(table, Recipe(FOREST)).save(spark, str(tmp_path))
     model = RiskModel.load(spark, str(tmp_path))
     assert len(model.predictor.waves) > 1
@@ -99,3 +99,16 @@ def test_forests_of_several_depths_and_sizes_are_grown_once(table, monkeypatch):
     assert grown == [FOREST]
     for forest, probabilities in zip(forests, together):
         assert probabilities.tolist() == predicted(table, forest)[0].tolist()
+
+
+def test_the_rows_are_not_shuffled_where_histograms_are_cheaper(table, monkeypatch):
+    left_open, subtrees = [], binned_forest._subtrees
+
+    def watched(binned, tops, rule):
+        left_open.append(any(top["open_rows"].any() for top in tops))
+        return subtrees(binned, tops, rule)
+
+    monkeypatch.setattr(binned_forest, "_subtrees", watched)
+    for depth in (6, 8):
+        predicted(table, replace(FOREST, max_depth=depth))
+    assert left_open == [False, True]
