@@ -112,3 +112,16 @@ def test_the_rows_are_not_shuffled_where_histograms_are_cheaper(table, monkeypat
     for depth in (6, 8):
         predicted(table, replace(FOREST, max_depth=depth))
     assert left_open == [False, True]
+
+
+def test_between_waves_the_rows_are_stored_with_a_byte_for_each_input(table, monkeypatch):
+    stored, checkpointed = [], binned_forest.checkpointed
+
+    def watched(rows):
+        stored.append({name: kind for name, kind in rows.dtypes if kind.startswith("array")})
+        return checkpointed(rows)
+
+    monkeypatch.setattr(binned_forest, "checkpointed", watched)
+    monkeypatch.setattr(binned_forest, "MAX_WAVE_NODES", 1)
+    predicted(table, replace(FOREST, n_trees=2))
+    assert stored == [{binned_forest.INPUTS: "array<tinyint>", binned_forest.TOTALS: "array<double>"}]
