@@ -125,3 +125,18 @@ def test_between_waves_the_rows_are_stored_with_a_byte_for_each_input(table, mon
     monkeypatch.setattr(binned_forest, "MAX_WAVE_NODES", 1)
     predicted(table, replace(FOREST, n_trees=2))
     assert stored == [{binned_forest.INPUTS: "array<tinyint>", binned_forest.TOTALS: "array<double>"}]
+
+
+def test_the_rows_of_small_nodes_are_shuffled_in_less_than_a_byte_for_each_cell(table, monkeypatch):
+    sizes, frame_type = [], type(table.rows)
+    repartition = frame_type.repartition
+
+    def watched(pieces, *arguments):
+        if arguments[1:] == ("tree", "node"):
+            sizes.append(pieces.agg(F.sum(F.length("content"))).first()[0])
+        return repartition(pieces, *arguments)
+
+    monkeypatch.setattr(frame_type, "repartition", watched)
+    predicted(table, FOREST)
+    drawn_cells = FOREST.n_trees * table.height * (1 - 1 / np.e) * (table.width + 2)
+    assert 0 < sum(sizes) < 0.85 * drawn_cells
