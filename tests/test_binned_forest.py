@@ -140,3 +140,21 @@ def test_the_rows_of_small_nodes_are_shuffled_in_less_than_a_byte_for_each_cell(
     predicted(table, FOREST)
     drawn_cells = FOREST.n_trees * table.height * (1 - 1 / np.e) * (table.width + 2)
     assert 0 < sum(sizes) < 0.85 * drawn_cells
+
+
+@pytest.mark.parametrize("subtree_cells", [2_000_000, 20_000])
+def test_forests_of_several_leaf_sizes_are_grown_together_and_equal_those_grown_apart(
+    table, monkeypatch, subtree_cells
+):
+    forests = [replace(FOREST, max_depth=12, min_leaf=1), replace(FOREST, n_trees=5), replace(FOREST, min_leaf=900)]
+    apart = [predicted(table, forest)[0].tolist() for forest in forests]
+    grown, grow = [], trees.grow_forest
+
+    def watched(table, training, forest, *larger_leaves):
+        grown.append((forest.min_leaf, *larger_leaves))
+        return grow(table, training, forest, *larger_leaves)
+
+    monkeypatch.setattr(trees, "grow_forest", watched)
+    monkeypatch.setattr(binned_forest, "MAX_SUBTREE_CELLS", subtree_cells)
+    assert [probabilities.tolist() for probabilities in predicted(table, *forests)] == apart
+    assert grown == [(1, 2, 900)]
