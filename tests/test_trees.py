@@ -113,6 +113,22 @@ def test_a_stopped_search_runs_only_the_unfinished_fits(table, tmp_path, monkeyp
     assert sorted(grown) == [0, 0, 1, 1]
 
 
+def test_a_search_on_many_rows_grows_one_forest_for_each_fold_and_records_every_candidate(table, tmp_path, monkeypatch):
+    grown, grow = [], trees.grow_forest
+
+    def watched(table, training_set, *rest):
+        grown.append(training_set.held_out)
+        return grow(table, training_set, *rest)
+
+    monkeypatch.setattr(trees, "MAX_MLLIB_FOREST_ROWS", 0)
+    monkeypatch.setattr(trees, "grow_forest", watched)
+    folded, grid = table.with_folds(2), forest_grid(max_depths=(3, 6), min_leaves=(2, 20), sizes=(4, 8))
+    first, again = (cross_validate(folded, grid, journal_path=str(tmp_path)) for _ in range(2))
+    assert sorted(grown) == [0, 1]
+    assert len(set(map(first.mean, grid))) == len(grid)
+    assert list(map(again.mean, grid)) == list(map(first.mean, grid))
+
+
 @pytest.mark.parametrize(("asked", "used"), [(2, 2), (15, 4), (0, 0), (None, 0)])
 def test_trees_on_components(table, asked, used):
     classifiers = {"forest": SMALL_FOREST, "boosting": SMALL_BOOSTING}
