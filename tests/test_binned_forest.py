@@ -11,7 +11,7 @@ from tests.brute_force import Dense
 from tests.support import cohort_of, made_up_people, noise
 from tests.test_trees import predicted
 from widescore import Forest, Recipe, RiskModel, feature_table, fit
-from widescore.models import binned_forest, trees
+from widescore.models import binned_forest, tree_nodes, trees
 
 PEOPLE = made_up_people(6000)
 FOREST = Forest(n_trees=8, max_depth=8)
@@ -158,3 +158,15 @@ def test_forests_of_several_leaf_sizes_are_grown_together_and_equal_those_grown_
     monkeypatch.setattr(binned_forest, "MAX_SUBTREE_CELLS", subtree_cells)
     assert [probabilities.tolist() for probabilities in predicted(table, *forests)] == apart
     assert grown == [(1, 2, 900)]
+
+
+@pytest.mark.parametrize("depth", [0, 3, 12])
+def test_descending_by_columns_finds_the_leaves_that_the_rows_were_grown_into(depth):
+    cells = np.random.default_rng(0).integers(0, tree_nodes.N_BINS, (5000, 11), np.uint8)
+    cells[:, 0], cells[:, 1] = 1, cells[:, 1:].mean(axis=1) > 15
+    root = tree_nodes.leaves(np.ones(1, np.uint64))
+    root["open_rows"] = len(cells)
+    tree, reached = tree_nodes.SplitRule(9, (1.0, 1.0), depth, 1, 2).finished(root, np.zeros(len(cells), int), cells)
+    rows = np.arange(0, len(cells), 3)
+    assert tree["depth"].max() == depth
+    assert tree_nodes.descend(tree, cells[:, 2:].T.copy(), rows).tolist() == reached[rows].tolist()
