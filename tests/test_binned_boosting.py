@@ -67,3 +67,17 @@ def test_boosting_is_cross_validated_on_components(table, as_if_tall):
     (row,) = reduction_studies.tree_models_on_components(table, 3, 0.55, {"boosting": BOOSTING}).collect()
     assert row.n_components == 3
     assert row.auc_mean > 0.78
+
+
+def test_a_level_is_one_stage_and_no_round_stays_cached(spark, table, as_if_tall):
+    context, stages = spark.sparkContext, []
+    cached_before = set(context._jsc.getPersistentRDDs())
+    for n_trees in (2, 5):
+        context.setLocalProperty("spark.jobGroup.id", f"boosting {n_trees}")
+        predicted(table, replace(BOOSTING, n_trees=n_trees))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = context.statusTracker().getJobIdsForGroup(f"boosting {n_trees}")
+        stages.append(sum(len(context.statusTracker().getJobInfo(job).stageIds) for job in jobs))
+    assert stages[1] - stages[0] == 3 * BOOSTING.max_depth
+    assert set(context._jsc.getPersistentRDDs()) <= cached_before
