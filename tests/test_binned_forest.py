@@ -1,5 +1,6 @@
 """The forests of tables with many rows, on made-up people."""
 
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +11,7 @@ from tests import brute_force
 from tests.brute_force import Dense
 from tests.support import cohort_of, made_up_people, noise
 from tests.test_trees import predicted
-from widescore import Forest, Recipe, RiskModel, feature_table, fit
+from widescore import Forest, Recipe, RiskModel, feature_table, fit, session
 from widescore.models import binned_forest, tree_nodes, trees
 
 PEOPLE = made_up_people(6000)
@@ -170,3 +171,71 @@ def test_descending_by_columns_finds_the_leaves_that_the_rows_were_grown_into(de
     rows = np.arange(0, len(cells), 3)
     assert tree["depth"].max() == depth
     assert tree_nodes.descend(tree, cells[:, 2:].T.copy(), rows).tolist() == reached[rows].tolist()
+
+
+def test_more_waves_take_no_more_passes_for_the_tops_of_their_trees(table, monkeypatch):
+    passes, split = [], binned_forest._split_large_nodes
+
+    def watched(binned, tops, *rest):
+        passes.append(len(tops))
+        return split(binned, tops, *rest)
+
+    forest = replace(FOREST, n_trees=3)
+    (expected,) = predicted(table, forest)
+    monkeypatch.setattr(binned_forest, "_split_large_nodes", watched)
+    monkeypatch.setattr(binned_forest, "MAX_WAVE_NODES", 1)
+    assert predicted(table, forest)[0].tolist() == expected.tolist()
+    assert passes == [3]
+    monkeypatch.setattr(binned_forest, "MAX_TOP_NODES", 40)
+    assert predicted(table, forest)[0].tolist() == expected.tolist()
+    assert passes[1:] == [2, 1]
+
+
+def test_the_next_wave_grows_while_the_rows_are_scored(table, monkeypatch):
+    waves, overlapped, subtrees = threading.Semaphore(0), [], binned_forest._subtrees
+
+    def growing(*arguments):
+        waves.release()
+        return subtrees(*arguments)
+
+    def scoring(rows):
+        overlapped.append(waves.acquire(timeout=20) and waves.acquire(timeout=20))
+        return rows
+
+    monkeypatch.setattr(binned_forest, "_subtrees", growing)
+    monkeypatch.setattr(binned_forest, "checkpointed", scoring)
+    monkeypatch.setattr(binned_forest, "MAX_WAVE_NODES", 1)
+    predicted(table, replace(FOREST, n_trees=2))
+    assert overlapped == [True]
+
+
+def test_reading_ahead_stays_one_item_ahead_closes_its_source_and_passes_on_failures(spark):
+    made = []
+    source = (made.append(number) for number in range(5))
+    items = session.read_ahead(spark, source)
+    next(items)
+    items.close()
+    assert (made, list(source)) == ([0, 1], [])
+    with pytest.raises(ZeroDivisionError):
+        list(session.read_ahead(spark, (1 / number for number in (1, 0))))
+
+
+@pytest.mark.parametrize("n_nodes", [1, 3, 4, 5, 1023, 1024, 1025])
+def test_histograms_count_every_draw_for_any_number_of_nodes(n_nodes):
+    random, rows = np.random.default_rng(0), np.arange(0, 40_000, 2)
+    columns = random.integers(0, tree_nodes.N_BINS, (9, 40_000), np.uint8)
+    tried, slots = random.integers(0, 9, (3, n_nodes)), random.integers(0, n_nodes, len(rows))
+    labels, draws = (random.integers(0, end, len(rows), np.uint8) for end in (2, 5))
+    expected = np.zeros((tree_nodes.N_BINS, 2, *tried.shape), int)
+    for choice, inputs in enumerate(tried):
+        np.add.at(expected, (columns[inputs[slots], rows], labels, choice, slots), draws)
+    assert np.array_equal(tree_nodes.histograms(tried, slots, columns, rows, labels, draws), expected)
+
+
+@pytest.mark.parametrize("left", [1, 255, 65_535])
+def test_routes_in_small_types_reach_both_children(left):
+    node = np.array([(300, 30, left, 0.5)], tree_nodes.NODE)
+    cells = np.zeros((2, 301), np.int8)
+    cells[:, 300] = 30, 31
+    reached = tree_nodes.step_down(tree_nodes.routes(node, binned=True), np.zeros(2, int), cells, np.array([0, 301]))
+    assert reached.tolist() == [left, left + 1]
